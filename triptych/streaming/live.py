@@ -1,0 +1,183 @@
+"""Tables that are brought up to date after every micro-batch."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from triptych.functions.dates import start_of_hour
+from triptych.jobs.season_store import ARCHIVE_VERSION, SeasonStore, feed_change, stored_before
+from triptych.jobs.season_tables import typed
+from triptych.operators import feed, incremental, sketches
+from triptych.operators.counters import APPEARANCE, event_counters
+from triptych.operators.metrics import NO_PLAYER
+from triptych.operators.skew import lookup
+from triptych.session import run_together
+from triptych.sources.csv_files import read_input
+from triptych.sources.keyed_table import KeyedTable
+from triptych.sources.storage import materialize
+from triptych.sources.streams import FILES_PER_BATCH, stream_lines
+from triptych.streaming.runner import checkpoint_folder, start, with_seq
+
+_BOARD_COUNTERS = ["total_shots", "goals", "fouls"]
+_TALLIES = ["events", *_BOARD_COUNTERS]
+_LINE_KINDS = {"events": "event", "records": "match", "rejected": "rejected"}
+_ACTIVITY = ["line_count", *_LINE_KINDS, "active_matches"]
+
+
+def batch_version(batch_id: int) -> int:
+    """Give the store version of a micro-batch, leaving room for an archive before the first."""
+    return ARCHIVE_VERSION + 1 + batch_id
+
+
+def follow_feed(
+    spark: SparkSession,
+    feed_path: str,
+    store_root: str,
+    *,
+    tables: Sequence[str] = ("player_totals",),
+    every_seconds: float | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Keep tables of a season store current while the feed runs, by default every player's totals and rating.
+
+    The store may start empty or from the archive. It then follows this one stream and takes no batch merges.
+    """
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        change = feed_change(with_seq(batch, batch_id), batch_version(batch_id))
+        SeasonStore(batch.sparkSession, store_root, tables).apply(change)
+
+    lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
+    return start(lines, checkpoint_folder(store_root, "store"), revise, every_seconds)
+
+
+def match_board(spark: SparkSession, root: str) -> KeyedTable:
+    """Open the table that `follow_match_board` keeps."""
+    header = "match_id bigint, team_id bigint, team_name string, has_record boolean, date_utc string, gameweek bigint"
+    totals = typed(["events", "players", *_BOARD_COUNTERS], "bigint")
+    return KeyedTable(spark, f"{root}/match_board", f"{header}, {totals}", ["match_id", "team_id"])
+
+
+def follow_match_board(
+    spark: SparkSession,
+    feed_path: str,
+    teams_path: str,
+    root: str,
+    *,
+    every_seconds: float | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Keep live totals per match and team, with the match header whether it comes before or after the events."""
+
+    def revise(batch: DataFrame, version: int) -> None:
+        session, lines = batch.sparkSession, with_seq(batch, version)
+        tallies = KeyedTable(session, f"{root}/board_tallies", typed([*APPEARANCE, *_TALLIES], "bigint"), APPEARANCE)
+        header_schema = "match_id bigint, source_seq bigint, date_utc string, gameweek bigint"
+        headers = KeyedTable(session, f"{root}/board_headers", header_schema, ["match_id"])
+        run_together(
+            session,
+            [
+                lambda: tallies.upsert(version, lambda: _revised_tallies(lines, tallies, version)),
+                lambda: headers.upsert(version, lambda: _revised_headers(lines, headers, version)),
+            ],
+        )
+        changed = tallies.changes(version).select("match_id").union(headers.changes(version).select("match_id"))
+        touched, teams = incremental.among(changed, "match_id"), read_input(session, teams_path, "teams")
+        match_board(session, root).upsert(
+            version, lambda: _board_rows(touched(tallies.read(version)), touched(headers.read(version)), teams)
+        )
+
+    stream = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
+    return start(stream, checkpoint_folder(root, "match_board"), revise, every_seconds)
+
+
+def _revised_tallies(lines: DataFrame, tallies: KeyedTable, version: int) -> DataFrame:
+    sums = [F.count("*").alias("events"), *[F.sum(name).alias(name) for name in _BOARD_COUNTERS]]
+    added = materialize(event_counters(feed.parse_events(lines)).groupBy(*APPEARANCE).agg(*sums))
+    return incremental.add_to_stored(added, stored_before(tallies, version, added, "match_id"), APPEARANCE, _TALLIES)
+
+
+def _revised_headers(lines: DataFrame, headers: KeyedTable, version: int) -> DataFrame:
+    records = feed.parse_records(lines).select("match_id", "seq", "date_utc", "gameweek")
+    latest = materialize(feed.latest_records(records).withColumnRenamed("seq", "source_seq"))
+    return incremental.newer_than_stored(latest, stored_before(headers, version, latest, "match_id"))
+
+
+def _board_rows(tallies: DataFrame, headers: DataFrame, teams: DataFrame) -> DataFrame:
+    players = F.count_if(F.col("player_id") != NO_PLAYER).alias("players")
+    totals = tallies.groupBy("match_id", "team_id").agg(players, *[F.sum(name).alias(name) for name in _TALLIES])
+    with_header = totals.join(headers, "match_id", "left").withColumn("has_record", F.col("source_seq").isNotNull())
+    return lookup(with_header, teams, "team_id", "left")
+
+
+def feed_activity(spark: SparkSession, root: str) -> KeyedTable:
+    """Open the table that `follow_feed_activity` keeps."""
+    schema = f"hour_start timestamp_ntz, {typed(_ACTIVITY, 'bigint')}"
+    return KeyedTable(spark, f"{root}/feed_activity", schema, ["hour_start"])
+
+
+def follow_feed_activity(
+    spark: SparkSession,
+    feed_path: str,
+    root: str,
+    *,
+    every_seconds: float | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Keep hourly counts of the feed's events, records, rejected lines and distinct matches.
+
+    The feed must be a Parquet table of lines, which records when each was received.
+    """
+
+    def revise(batch: DataFrame, version: int) -> None:
+        session, match_hour = batch.sparkSession, ["match_id", "hour_start"]
+        kinds = [F.count_if(F.col("kind") == kind).alias(name) for name, kind in _LINE_KINDS.items()]
+        lines = feed.classify(batch).withColumn("hour_start", start_of_hour("received_at"))
+        counts = materialize(lines.groupBy(*match_hour).agg(F.count("*").alias("line_count"), *kinds))
+
+        # Each match is stored once per hour, so only its first appearance raises that hour's distinct count.
+        seen = KeyedTable(session, f"{root}/active_matches", "match_id bigint, hour_start timestamp_ntz", match_hour)
+        active = counts.where(F.col("match_id").isNotNull())
+        seen.upsert(version, lambda: active.join(stored_before(seen, version, active, "match_id"), match_hour, "left_anti"))
+        newly_active = seen.changes(version).withColumn("active_matches", F.lit(1))
+
+        both = counts.unionByName(newly_active, allowMissingColumns=True).fillna(0, _ACTIVITY)
+        added = both.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in _ACTIVITY])
+        hourly = feed_activity(session, root)
+        hourly.upsert(version, lambda: incremental.add_to_stored(added, hourly.read(version - 1), hourly.key, _ACTIVITY))
+
+    stream = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
+    return start(stream, checkpoint_folder(root, "feed_activity"), revise, every_seconds)
+
+
+def recognition_board(spark: SparkSession, root: str) -> KeyedTable:
+    """Open the table that `follow_sketches` keeps."""
+    schema = "word string, countrycode string, sketches bigint, recognized_count bigint, weekend_misses bigint"
+    return KeyedTable(spark, f"{root}/recognition_counts", schema, ["word", "countrycode"])
+
+
+def follow_sketches(
+    spark: SparkSession,
+    sketch_path: str,
+    root: str,
+    *,
+    every_seconds: float | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Keep recognition and weekend-miss counts per word and country as sketch files arrive.
+
+    The running counts are streaming state, which stays as small as the vocabulary times the countries.
+    """
+
+    def store(changed: DataFrame, version: int) -> None:
+        # A replayed batch has to be read even if it is already stored, or its state is never committed.
+        rows = materialize(changed)
+        recognition_board(changed.sparkSession, root).upsert(version, lambda: rows)
+
+    valid = sketches.valid_sketches(stream_lines(spark, sketch_path, "sketch_lines", files_per_batch))
+    counts = sketches.recognition_counts(valid, ["word", "countrycode"])
+    return start(counts, checkpoint_folder(root, "recognition_counts"), store, every_seconds, mode="update")
