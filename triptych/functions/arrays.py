@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +11,6 @@ def or_empty(items: Column | str) -> Column:
     return F.coalesce(items, F.array())
 
 
-def using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def once(value: Column) -> Column:
     """Select a costly value so that later filters read it rather than compute it again.
 

@@ -3,73 +3,61 @@
 On its own ``from_json`` is too forgiving for validation: it ignores text after the closing brace
 and turns numbers into strings. It is also too harsh: one wrongly typed list element can cost the
 fields that follow it. `parse_object` corrects both.
+
+The conversions are put together as SQL text, because a nested schema would otherwise take thousands of
+calls into the JVM for every micro-batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType, VariantType
 
-from triptych.functions.arrays import using
-
-_ITEMS, _END, _ERROR = "_items_", "_end_", "_error_"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _ERROR,
-}
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error_')"
+)
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """Read ``text`` into a struct of ``schema``, or null unless it is exactly one standard JSON object.
+def parse_object(column: str, schema: str) -> Column:
+    """Read a text column into a struct of ``schema``, or null unless it is exactly one standard JSON object.
 
     A missing or wrongly typed value becomes null and spares the others, at any depth; nothing is
     coerced. Of repeated keys the last one counts. A field declared ``variant`` takes any value and
     is SQL null only if its key is absent.
     """
     wanted = StructType.fromDDL(schema)
-    untyped = StructType([StructField(field.name, VariantType()) for field in wanted])
     # Nearly every document has the expected types. Only the others pay for the slower, untyped read.
-    return F.coalesce(_read(text, _strings_untyped(wanted), wanted), _read(text, untyped, wanted))
+    typed, untyped = _read(column, _strings_untyped(wanted), wanted), _read(column, _one_level(wanted), wanted)
+    return F.expr(f"coalesce({typed}, {untyped})")
 
 
-def as_number(value: Column) -> Column:
-    """Give a variant as a double if it is a JSON number, else null."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+def variant_as(column: str, wanted: DataType) -> Column:
+    """Give a variant column as ``wanted`` if that is its JSON type, and else null. Any number is a double."""
+    return F.expr(_convert(column, VariantType(), wanted))
 
 
-def as_scalar(value: Column, sql_type: str) -> Column:
-    """Give a variant as ``string``, ``bigint`` or ``boolean`` if that is its JSON type, else null."""
-    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
+def to_json_with_nulls(*fields: Column | str) -> Column:
+    """Write fields as a JSON object in which a null value keeps its key."""
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _read(text: Column, read_as: StructType, wanted: StructType) -> Column:
-    """Parse ``text`` as ``read_as``, giving null on any error, and convert the result to ``wanted``.
+def _read(column: str, read_as: StructType, wanted: StructType) -> str:
+    """Parse a text as ``read_as``, giving null on any error, and convert the result to ``wanted``.
 
     The text is read as the first item of a list whose second item is a marker. The marker is only
     found in its place if the text held one whole value and nothing more.
     """
-    item = StructType([*read_as, StructField(_END, BooleanType())])
-    envelope = StructType([StructField(_ITEMS, ArrayType(item)), StructField(_ERROR, StringType())])
-    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    item = StructType(list(read_as)).add("_end_", "boolean")
+    wrapped = f"""concat('{{"_items_":[', {column}, ',{{"_end_":true}}]}}')"""
+    parsed = f"from_json({wrapped}, '_items_ array<{item.simpleString()}>, _error_ string', {_STANDARD_JSON})"
+    is_whole = "doc._error_ IS NULL AND size(doc._items_) = 2 AND get(doc._items_, 1)._end_"
+    return _let("doc", parsed, f"if({is_whole}, {_convert('get(doc._items_, 0)', item, wanted)}, NULL)")
 
-    def unwrap(parsed: Column) -> Column:
-        items = parsed[_ITEMS]
-        whole = parsed[_ERROR].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
-        return F.when(whole, _convert(F.get(items, 0), item, wanted))
 
-    return using(F.from_json(wrapped, envelope, _STANDARD_JSON), unwrap)
+def _let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` mentions it by ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def _strings_untyped(data_type: DataType) -> DataType:
@@ -83,44 +71,35 @@ def _strings_untyped(data_type: DataType) -> DataType:
     return VariantType() if isinstance(data_type, StringType) else data_type
 
 
-def _convert(value: Column, actual: DataType, wanted: DataType) -> Column:
-    """Turn the variants inside ``value`` into the wanted types."""
+def _one_level(container: StructType | ArrayType | MapType) -> DataType:
+    """Keep the outermost level of a type, with variants inside."""
+    if isinstance(container, StructType):
+        return StructType([StructField(name, VariantType()) for name in container.names])
+    return ArrayType(VariantType()) if isinstance(container, ArrayType) else MapType(StringType(), VariantType())
+
+
+def _convert(value: str, actual: DataType, wanted: DataType) -> str:
+    """Turn the variants in ``value`` into the wanted types, or into null where they hold something else."""
     if actual == wanted:
         return value
-    if isinstance(actual, VariantType):
-        return _from_variant(value, wanted)
+    if isinstance(actual, StructType):
+        fields = [f"'{f.name}', {_convert(f'{value}.`{f.name}`', actual[f.name].dataType, f.dataType)}" for f in wanted]
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
     if isinstance(actual, ArrayType):
-        return F.transform(value, lambda item: _convert(item, actual.elementType, wanted.elementType))
+        return f"transform({value}, item -> {_convert('item', actual.elementType, wanted.elementType)})"
     if isinstance(actual, MapType):
-        return F.transform_values(
-            _last_per_key(value), lambda _, item: _convert(item, actual.valueType, wanted.valueType)
-        )
-    fields = [_convert(value[f.name], actual[f.name].dataType, f.dataType).alias(f.name) for f in wanted]
-    return F.when(value.isNotNull(), F.struct(*fields))
-
-
-def _from_variant(value: Column, wanted: DataType) -> Column:
-    """Open one level of a variant, giving null if it is of another kind than ``wanted``."""
-    if isinstance(wanted, StructType):
-        opened = StructType([StructField(field.name, VariantType()) for field in wanted])
-    elif isinstance(wanted, ArrayType):
-        opened = ArrayType(VariantType())
-    elif isinstance(wanted, MapType):
-        opened = MapType(StringType(), VariantType())
-    elif isinstance(wanted, DoubleType):
-        return as_number(value)
-    else:
-        return as_scalar(value, wanted.simpleString())
-    return using(value.try_cast(opened.simpleString()), lambda level: _convert(level, opened, wanted))
-
-
-def _last_per_key(entries: Column) -> Column:
-    """Drop the earlier entries of a repeated key, which ``from_json`` leaves in a map."""
-    keys = F.array_distinct(F.map_keys(entries))
+        item = _convert("item", actual.valueType, wanted.valueType)
+        return f"transform_values({_last_per_key(value)}, (key, item) -> {item})"
+    if isinstance(wanted, StructType | ArrayType | MapType):
+        opened = _one_level(wanted)
+        return _let("opened", f"try_cast({value} AS {opened.simpleString()})", _convert("opened", opened, wanted))
+    sql_type = wanted.simpleString().upper()
+    fits = "RLIKE '^(BIGINT|DECIMAL|DOUBLE)'" if isinstance(wanted, DoubleType) else f"= '{sql_type}'"
+    return f"if(schema_of_variant({value}) {fits}, try_cast({value} AS {sql_type}), NULL)"
 
-    def last_value(key: Column) -> Column:
-        return F.element_at(F.filter(F.map_entries(entries), lambda entry: entry["key"] == key), -1)["value"]
 
-    return F.when(F.size(keys) < F.size(entries), F.map_from_arrays(keys, F.transform(keys, last_value))).otherwise(
-        entries
-    )
+def _last_per_key(entries: str) -> str:
+    """Drop the earlier entries of a repeated key, which ``from_json`` leaves in a map."""
+    keys = f"array_distinct(map_keys({entries}))"
+    values = f"transform({keys}, name -> element_at(filter(map_entries({entries}), e -> e.key = name), -1).value)"
+    return f"if(size({keys}) < size({entries}), map_from_arrays({keys}, {values}), {entries})"

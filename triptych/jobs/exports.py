@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,30 +14,26 @@ from triptych.operators.age_model import SEASON_END
 from triptych.session import run_together
 from triptych.sources.csv_files import read_csv, read_input, write_csv
 from triptych.sources.storage import materialize, require_absent, save_table
-from triptych.sources.tables import SCHEMAS, load
-from triptych.sources.text_files import read_lines, write_lines
+from triptych.sources.tables import column_names, load, read_table, spread, table_path
+from triptych.sources.text_files import write_lines
 
 
 def split_feed(spark: SparkSession, feed_path: str, output_root: str) -> DataFrame:
     """Sort a recorded feed into typed event and match record tables and a quarantine of rejected lines.
 
-    The output root is an archive folder, which the other jobs can read.
+    The two typed tables have the archive's columns. Every version of a record is kept, under its ``seq``.
     """
-    paths = [f"{output_root}/{name}.parquet" for name in ("match_events", "match_records", "rejected_lines")]
+    paths = [table_path(output_root, name) for name in ("match_events", "match_records", "rejected_lines")]
     require_absent(spark, *paths)
     kind = F.col("kind")
-    lines = feed.classify(spark.read.schema(SCHEMAS["feed_lines"]).parquet(feed_path))
+    lines = feed.classify(spread(read_table(spark, feed_path, "feed_lines")))
     classified = materialize(lines.withColumn("line_text", F.when(kind != "event", F.col("line_text"))))
-    events_path, records_path, rejected_path = paths
-    written = run_together(
-        spark,
-        [
-            lambda: save_table(feed.events_of(classified), events_path),
-            lambda: save_table(feed.parse_records(classified.where(kind == "match")), records_path),
-            lambda: save_table(classified.where(kind == "rejected").select("seq", "received_at", "line_text"), rejected_path),
-        ],
-    )
-    return feed.summarise_lines(*written)
+    parts = [
+        classified.where(kind == "event").select(column_names("match_events")),
+        feed.parse_records(classified.where(kind == "match")),
+        classified.where(kind == "rejected").select(column_names("feed_lines")),
+    ]
+    return feed.summarise_lines(*run_together(spark, [partial(save_table, *output) for output in zip(parts, paths)]))
 
 
 def export_timeline(spark: SparkSession, archive_dir: str, output_path: str, *, split_matches: bool = False) -> DataFrame:
@@ -46,7 +43,7 @@ def export_timeline(spark: SparkSession, archive_dir: str, output_path: str, *,
     """
     events, records = load(spark, archive_dir, "match_events"), load(spark, archive_dir, "match_records")
     write_lines(feed.match_timeline(events, records, split_matches=split_matches), "line_text", output_path)
-    return feed.index_timeline(read_lines(spark, output_path))
+    return feed.index_timeline(events, records)
 
 
 def export_profiles(spark: SparkSession, archive_dir: str, output_path: str, *, single_file: bool = False) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.jobs.season_store import ARCHIVE_VERSION, STORE_TABLES, SeasonStore, archive_change, feed_change
+from triptych.operators.feed import parse_events, parse_records
 from triptych.sources.keyed_table import KeyedTable
-from triptych.sources.tables import SCHEMAS
+from triptych.sources.tables import read_table, spread
 
 JOURNAL = "journal"
 
@@ -35,11 +36,12 @@ def merge_feed(
     if store.next_version() == ARCHIVE_VERSION:
         raise FileNotFoundError(f"store the archive in {store_root} before merging the feed")
     journal = KeyedTable(spark, f"{store_root}/{JOURNAL}", "seq bigint, line_text string", ["seq"])
-    delivered = spark.read.schema(SCHEMAS["feed_lines"]).parquet(feed_path)
+    delivered = read_table(spark, feed_path, "feed_lines")
     delivery = (journal.latest_version() or ARCHIVE_VERSION) + 1
     journal.upsert(delivery, lambda: _unseen(delivered, journal))
     for version in range(store.next_version(), delivery + 1):
-        store.apply(feed_change(journal.changes(version), version))
+        lines = journal.changes(version)
+        store.apply(feed_change(parse_events(spread(lines)), parse_records(lines), version))
     return store
 
 

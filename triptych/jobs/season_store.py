@@ -51,12 +51,12 @@ def archive_change(spark: SparkSession, archive_dir: str) -> Change:
     )
 
 
-def feed_change(lines: DataFrame, version: int) -> Change:
-    """Describe feed lines as a change. Its parts are stored, because a step reads them more than once."""
+def feed_change(events: DataFrame, records: DataFrame, version: int) -> Change:
+    """Describe a part of the feed as a change. It is parsed once, though a step reads it several times."""
     return Change(
         version,
-        lambda: materialize(player_match_counters(feed.parse_events(lines))),
-        lambda: materialize(feed.latest_records(feed.parse_records(lines))),
+        lambda: materialize(player_match_counters(events)),
+        lambda: materialize(feed.latest_records(records)),
     )
 
 

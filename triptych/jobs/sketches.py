@@ -12,13 +12,17 @@ from triptych.operators import shapes, sketches
 from triptych.session import run_together
 from triptych.sources.csv_files import read_input, write_csv
 from triptych.sources.storage import materialize, require_absent, save_table
-from triptych.sources.tables import column_names
+from triptych.sources.tables import column_names, spread
 from triptych.sources.text_files import read_lines, write_counts, write_figures
 
 
+def _sketch_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spread(read_lines(spark, path))
+
+
 def count_recognition(spark: SparkSession, word: str, sketch_path: str, output_path: str) -> DataFrame:
     """Write how many sketches of a word were recognized and, on a second line, missed on a weekend."""
-    counts = sketches.recognition_counts(sketches.sketches_of_word(read_lines(spark, sketch_path), word))
+    counts = sketches.recognition_counts(sketches.sketches_of_word(_sketch_lines(spark, sketch_path), word))
     reported = materialize(counts.select("recognized_count", "weekend_misses"))
     write_figures(reported, [F.col(name) for name in reported.columns], output_path)
     return reported
@@ -26,7 +30,7 @@ def count_recognition(spark: SparkSession, word: str, sketch_path: str, output_p
 
 def count_far_starts(spark: SparkSession, word: str, distance: float, sketch_path: str, output_path: str) -> DataFrame:
     """Write per country how many sketches of a word start farther than a distance from the origin."""
-    of_word = sketches.sketches_of_word(read_lines(spark, sketch_path), word)
+    of_word = sketches.sketches_of_word(_sketch_lines(spark, sketch_path), word)
     counts = materialize(sketches.far_starts_by_country(of_word, distance))
     write_counts(counts, output_path)
     return counts
@@ -61,14 +65,14 @@ def count_short_misses(
 
 def quarantine_sketches(spark: SparkSession, sketch_path: str, output_path: str) -> DataFrame:
     """Write the sketch lines that fail validation, unchanged and with their reasons, as a table."""
-    return save_table(sketches.rejected_sketches(read_lines(spark, sketch_path)), output_path)
+    return save_table(sketches.rejected_sketches(_sketch_lines(spark, sketch_path)), output_path)
 
 
 def convert_sketches(spark: SparkSession, sketch_path: str, shapes_path: str, stats_path: str) -> DataFrame:
     """Turn valid sketches into the two CSV tables that the stroke jobs read, with each key once."""
     paths = {"shapes": shapes_path, "shape_stats": stats_path}
     require_absent(spark, *paths.values())
-    rows = materialize(sketches.shape_rows(sketches.valid_sketches(read_lines(spark, sketch_path))))
+    rows = materialize(sketches.shape_rows(sketches.valid_sketches(_sketch_lines(spark, sketch_path))))
     run_together(spark, [partial(write_csv, rows.select(column_names(table)), path) for table, path in paths.items()])
     written_shapes, written_stats = (read_input(spark, path, table) for table, path in paths.items())
     return written_stats.join(written_shapes.drop("word"), "key_id").select(rows.columns)

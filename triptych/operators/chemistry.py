@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from triptych.functions.numbers import or_zero, round5
 from triptych.operators.metrics import NO_PLAYER, season_figures
 from triptych.operators.ratings import last_appearance
-from triptych.operators.skew import lookup, top_per_group
+from triptych.operators.skew import top_per_group
 from triptych.session import shuffle_partitions
 
 NEUTRAL_CHEMISTRY = 0.5
@@ -19,7 +19,7 @@ PLAYERS_PER_TILE = 256
 def _participants(ratings: DataFrame) -> DataFrame:
     """Give each named player of a match once, under the lowest team id they were recorded with."""
     return (
-        ratings.where(F.col("match_id").isNotNull() & (F.col("player_id") != NO_PLAYER))
+        ratings.where(F.col("player_id") != NO_PLAYER)
         .groupBy("match_id", "player_id")
         .agg(F.min("team_id").alias("team_id"), F.min_by("rating_change", "team_id").alias("change"))
     )
@@ -30,11 +30,11 @@ def match_pairs(ratings: DataFrame, players_per_tile: int = PLAYERS_PER_TILE) ->
 
     Chemistry is defined per pair, so these rows are the result rather than candidates for it. A real
     match has about thirty players and is a single tile. A match id with thousands is cut into tiles,
-    and every two tiles form a unit of work of their own, so no task holds or pairs the whole match.
+    and every two tiles form a unit of work of their own, so no task pairs the whole match. Only the head
+    count sees a whole roster, which is one row per player and the square root of the match's result.
     """
-    players = _participants(ratings)
-    crowded = players.groupBy("match_id").agg(F.ceil(F.count("change") / players_per_tile).alias("tiles"))
-    tiled = lookup(players, crowded.where(F.col("tiles") > 1), "match_id", "left").fillna(1, "tiles")
+    roster_size = F.count("*").over(Window.partitionBy("match_id"))
+    tiled = _participants(ratings).withColumn("tiles", F.ceil(roster_size / players_per_tile))
     tile, facing = F.col("tile"), F.col("facing")
     placed = tiled.select(
         "match_id",

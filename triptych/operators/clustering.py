@@ -16,7 +16,7 @@ from triptych.functions.numbers import or_zero, population_deviation, ratio_or_z
 from triptych.operators.chemistry import PAIR, both_ends
 from triptych.operators.formation import ROLES
 from triptych.operators.metrics import NO_PLAYER
-from triptych.operators.skew import lookup
+from triptych.operators.skew import ROWS_PER_TASK, lookup
 from triptych.session import run_together
 from triptych.sources.storage import materialize
 
@@ -28,8 +28,6 @@ CLUSTERS = 5
 SEED = 1
 ESTABLISHED_MATCHES = 5
 
-_POINTS_PER_TASK = 100_000
-_MAX_ITERATIONS = 40
 _MAX_ATTEMPTS = 10
 _DISTANCES = "array<struct<squared_distance: double, cluster: int>>"
 
@@ -68,12 +66,17 @@ class Clustering:
         )
 
 
+def _task_count(points: int) -> int:
+    """Every iteration is a job of its own, so few points get few tasks; no task gets over a million."""
+    return max(min(math.ceil(points / 10_000), 64), math.ceil(points / ROWS_PER_TASK))
+
+
 def fit_clusterings(points: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int = SEED) -> list[Clustering]:
     """Fit k-means to all points for each number of clusters in ``sizes``, side by side on one cache.
 
     No cluster is empty, so there are fewer than asked for only when there are fewer distinct points.
     """
-    tasks = math.ceil(points.count() / _POINTS_PER_TASK)
+    tasks = _task_count(points.count())
     if tasks == 0:
         return [Clustering(features, []) for _ in sizes]
     # The start centres are sampled by position, so a fixed layout makes a seed give the same fit again.
@@ -82,7 +85,7 @@ def fit_clusterings(points: DataFrame, features: Sequence[str], sizes: Sequence[
 
     def fit(size: int) -> Clustering:
         for attempt in range(_MAX_ATTEMPTS):
-            model = KMeans(k=size, seed=seed + attempt, initSteps=2 + attempt, maxIter=_MAX_ITERATIONS).fit(vectors)
+            model = KMeans(k=size, seed=seed + attempt, initSteps=2 + attempt).fit(vectors)
             filled = [centre.tolist() for centre, held in zip(model.clusterCenters(), model.summary.clusterSizes) if held]
             if len(filled) == size or len(filled) == vectors.distinct().count():
                 return Clustering(features, filled)

@@ -50,13 +50,15 @@ def event_counters(events: DataFrame) -> DataFrame:
         "penalty": f"sub_event_code = {PENALTY_SUB_CODE}",
         **{name: f"array_contains(tags.id, {code})" for name, code in TAG_CODES.items()},
     }
-    flags = events.selectExpr("seq", *APPEARANCE, *[f"if({test}, 1L, 0L) AS {name}" for name, test in conditions.items()])
-    return flags.selectExpr("seq", *APPEARANCE, *[f"{formula} AS {name}" for name, formula in _FORMULAS.items()])
+    flags = [f"if({condition}, 1L, 0L) AS {name}" for name, condition in conditions.items()]
+    counters = [f"{formula} AS {name}" for name, formula in _FORMULAS.items()]
+    kept = [name for name in ("seq", *APPEARANCE) if name in events.columns]
+    return events.selectExpr(*kept, *flags).selectExpr(*kept, *counters)
 
 
 def sum_counters(counters: DataFrame) -> DataFrame:
     """Add up counters per match, player and team. Sums of partial sums give the same totals."""
-    return counters.groupBy(*APPEARANCE).agg(*[F.sum(name).alias(name) for name in COUNTERS])
+    return counters.groupBy(*APPEARANCE).agg(*[F.expr(f"sum({name}) AS {name}") for name in COUNTERS])
 
 
 def player_match_counters(events: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from triptych.functions.arrays import once, or_empty
 from triptych.functions.numbers import parse_id
-from triptych.functions.strict_json import parse_object
-from triptych.operators.skew import lookup, number_rows
+from triptych.functions.strict_json import parse_object, to_json_with_nulls
+from triptych.operators.sheets import unique_records
+from triptych.operators.skew import ROWS_PER_TASK, heavy_keys, lookup, number_rows
 from triptych.sources.storage import materialize
 from triptych.sources.tables import SIDES
 
@@ -52,41 +53,41 @@ LATE_AFTER_HOURS = 3
 def classify(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind`` and ``match_id`` and, for an event, its other columns."""
     line = F.col("parsed")
-    has_event_ids = F.lit(True)
+    is_event = line["wyId"].isNull()
     for key in ("eventId", "matchId", "teamId", "playerId"):
-        has_event_ids &= line[key].isNotNull()
-    is_event = line["wyId"].isNull() & has_event_ids
+        is_event &= line[key].isNotNull()
     columns = {name: F.when(is_event, line[key]) for name, key in EVENT_KEYS.items()}
     columns["match_id"] = F.coalesce(line["wyId"], columns["match_id"])
     columns["kind"] = F.when(is_event, "event").when(line["wyId"].isNotNull(), "match").otherwise("rejected")
-    parsed = lines.withColumn("parsed", once(parse_object(F.col("line_text"), EVENT_JSON)))
+    parsed = lines.withColumn("parsed", once(parse_object("line_text", EVENT_JSON)))
     return parsed.withColumns(columns).drop("parsed")
 
 
-def events_of(classified: DataFrame) -> DataFrame:
-    """Take the events out of lines that `classify` has seen."""
-    return classified.where(F.col("kind") == "event").select("seq", *EVENT_KEYS)
-
-
 def parse_events(lines: DataFrame) -> DataFrame:
     """Give the feed's events. Events have no id of their own, so repeats stay."""
-    return events_of(classify(lines))
+    return classify(lines).where(F.col("kind") == "event").drop("kind", "line_text")
+
+
+def possible_records(lines: DataFrame) -> DataFrame:
+    """Keep, without parsing, the few lines that could be a match record: its key is spelled out or escaped."""
+    text = F.col("line_text")
+    return lines.where(text.contains('"wyId"') | text.contains("\\u00"))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Give the feed's match records with their ``seq``, parsing only the lines that could be one."""
-    text, record = F.col("line_text"), F.col("record")
+    """Give the feed's match records with their ``seq``."""
+    record = F.col("record")
 
     def side(team_key: Column) -> Column:
         formation = record["teamsData"][team_key]["formation"]
         return F.struct(parse_id(team_key), *[formation[name] for name in _FORMATION_LISTS])
 
     # A parsed object may come back sorted by key, but the sides have to keep their order in the line.
-    team_keys = F.array_distinct(F.json_object_keys(F.get_json_object(text, "$.teamsData")))
+    team_keys = F.array_distinct(F.json_object_keys(F.get_json_object("line_text", "$.teamsData")))
     sides = F.when(record["teamsData"].isNotNull(), F.transform(team_keys, side))
     return (
-        lines.where(text.contains('"wyId"') | text.contains("\\u00"))
-        .withColumn("record", once(parse_object(text, RECORD_JSON)))
+        possible_records(lines)
+        .withColumn("record", once(parse_object("line_text", RECORD_JSON)))
         .where(record["wyId"].isNotNull())
         .select(
             "seq",
@@ -143,7 +144,7 @@ def audit_order(lines: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> D
 
 def _as_feed_line(keys: dict[str, str], *extra: Column) -> Column:
     fields = [F.col(name).alias(key) for name, key in keys.items()]
-    return F.to_json(F.struct(*fields, *extra, F.col("line_no").alias("lineNo")), {"ignoreNullFields": "false"})
+    return to_json_with_nulls(*fields, *extra).alias("line_text")
 
 
 def _teams_object(sides: Column) -> Column:
@@ -157,35 +158,30 @@ def _teams_object(sides: Column) -> Column:
     return F.map_from_entries(F.transform(F.array_distinct(F.array_compact(sides["team_id"])), entry))
 
 
+def _records_with_events(records: DataFrame, events: DataFrame) -> DataFrame:
+    return unique_records(records).join(events.select("match_id").distinct(), "match_id")
+
+
 def match_timeline(events: DataFrame, records: DataFrame, *, split_matches: bool = False) -> DataFrame:
     """Render the archive as feed lines: each match's record, then its events in ``seq`` order.
 
-    Matches without events are left out. The lines also carry ``lineNo``, 0 for the record, and events
-    their ``seq``. A match lies whole in one partition, where its sort can spill. For a match too large
-    for one task, ``split_matches`` lets it run on through consecutive partitions instead.
+    Matches without events are left out. A match lies whole in one partition; its lines are rendered
+    before they get there, and its sort can spill. For a match too large for one task even so,
+    ``split_matches`` lets it run on through consecutive partitions.
     """
-    played = records.dropDuplicates(["match_id"]).join(events.select("match_id").distinct(), "match_id", "left_semi")
-    headers = played.select("match_id", F.struct(*played.drop("match_id").columns).alias("record"))
-    if split_matches:
-        numbered = number_rows(events, ["match_id"], ["seq"], "line_no")
-        rows = numbered.unionByName(headers.withColumn("line_no", F.lit(0)), allowMissingColumns=True)
-        rows = rows.orderBy("match_id", "line_no")
-    else:
-        so_far = Window.partitionBy("match_id").orderBy(F.asc_nulls_first("seq")).rowsBetween(Window.unboundedPreceding, 0)
-        rows = events.unionByName(headers, allowMissingColumns=True).withColumn("line_no", F.count("seq").over(so_far))
     record_line = _as_feed_line(HEADER_KEYS, _teams_object(F.col("teams_data")).alias("teamsData"))
-    line = F.when(F.col("line_no") == 0, record_line).otherwise(_as_feed_line(EVENT_KEYS, F.col("seq")))
-    return rows.select("*", "record.*").select("match_id", "line_no", line.alias("line_text"))
-
-
-def index_timeline(lines: DataFrame) -> DataFrame:
-    """List the lines of an exported `match_timeline` by match and line number."""
-    schema = "wyId bigint, matchId bigint, lineNo bigint, seq bigint, eventId bigint, playerId bigint"
-    return lines.select(F.inline(F.array(F.from_json("line_text", schema)))).select(
-        F.coalesce("wyId", "matchId").alias("match_id"),
-        F.col("lineNo").alias("line_no"),
-        F.when(F.col("wyId").isNull(), "event").otherwise("match").alias("kind"),
-        "seq",
-        F.col("eventId").alias("event_code"),
-        F.col("playerId").alias("player_id"),
-    )
+    headers = _records_with_events(records, events).select("match_id", record_line)
+    lines = events.select("match_id", "seq", _as_feed_line(EVENT_KEYS)).unionByName(headers, allowMissingColumns=True)
+    order = [F.asc("match_id"), F.asc_nulls_first("seq")]
+    return lines.orderBy(order) if split_matches else lines.repartition("match_id").sortWithinPartitions(order)
+
+
+def index_timeline(events: DataFrame, records: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """List the lines of `match_timeline` with their ``line_no`` in the match, which is 0 for the record."""
+    listed = events.select("match_id", F.lit("event").alias("kind"), "seq", "event_code", "player_id")
+    if heavy_keys(events, "match_id", rows_per_task) is None:
+        numbered = listed.withColumn("line_no", F.row_number().over(Window.partitionBy("match_id").orderBy("seq")))
+    else:
+        numbered = number_rows(listed, ["match_id"], ["seq"], "line_no")
+    headers = _records_with_events(records, events).selectExpr("match_id", "0L AS line_no", "'match' AS kind")
+    return headers.unionByName(numbered, allowMissingColumns=True)

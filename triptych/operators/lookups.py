@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from triptych.functions.dates import calendar_day
 from triptych.functions.numbers import or_zero
+from triptych.functions.strict_json import to_json_with_nulls
 from triptych.operators.predictions import RETIRED_PLAYERS
-from triptych.operators.requests import INVALID_INPUT, KEEP_NULLS, OK, on_route
+from triptych.operators.requests import INVALID_INPUT, OK, on_route
 from triptych.operators.skew import lookup
 
 PLAYER_NOT_FOUND = "player_not_found"
@@ -53,9 +54,8 @@ def answers_by_name(players: DataFrame, totals: DataFrame) -> DataFrame:
     """
     season = totals.withColumnRenamed("shot_effectiveness", "shots_on_target").select("player_id", *SEASON_KEYS)
     biography = [F.col("player_name").alias("name"), *[F.col(name).alias(key) for name, key in BIOGRAPHY_KEYS.items()]]
-    response = F.when(F.col("fouls").isNull(), F.to_json(F.struct(*biography), KEEP_NULLS)).otherwise(
-        F.to_json(F.struct(*biography, *SEASON_KEYS), KEEP_NULLS)
-    )
+    with_season = to_json_with_nulls(*biography, *SEASON_KEYS)
+    response = F.when(F.col("fouls").isNotNull(), with_season).otherwise(to_json_with_nulls(*biography))
     return (
         _lowest_id_per(players, "player_name", "player_id")
         .join(season, "player_id", "left")
@@ -80,7 +80,7 @@ def answers_by_date(profiles: DataFrame, teams: DataFrame) -> DataFrame:
         F.col("player_id").alias("name"), F.col("team_id").alias("team"), "team_name", F.col("figure").alias("goals")
     )
     in_order = F.when(F.col("position").isNotNull(), F.struct("position", goal.alias("goal")))
-    response = F.struct(
+    response = to_json_with_nulls(
         F.col("request_date").alias("date"),
         "duration",
         "winner",
@@ -97,7 +97,7 @@ def answers_by_date(profiles: DataFrame, teams: DataFrame) -> DataFrame:
             F.array_join(F.sort_array(F.collect_set("team_name")), "|").alias("scoring_teams"),
             F.sort_array(F.collect_list(in_order)).alias("listed"),
         )
-        .select("request_date", *details, "scoring_teams", F.to_json(response, KEEP_NULLS).alias("response"))
+        .select("request_date", *details, "scoring_teams", response.alias("response"))
     )
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from triptych.functions.arrays import or_empty
 from triptych.functions.numbers import exact, or_zero
+from triptych.functions.strict_json import to_json_with_nulls
 from triptych.operators.age_model import RETIRED_BELOW, AgeModel
 from triptych.operators.formation import TEAM_SIZE, is_valid_formation
-from triptych.operators.requests import CLUB_KEY, KEEP_NULLS, OK, on_route
+from triptych.operators.requests import CLUB_KEY, OK, on_route
 from triptych.operators.sheets import DRAW
 from triptych.operators.skew import lookup
 
@@ -169,7 +170,7 @@ def answer_predictions(routed: DataFrame, players: DataFrame, form: DataFrame, m
         *if_valid,
         "chance1",
         "chance2",
-        F.when(F.col("status") == OK, F.to_json(F.struct(*teams), KEEP_NULLS)).alias("response"),
+        F.when(F.col("status") == OK, to_json_with_nulls(*teams)).alias("response"),
     )
 
 

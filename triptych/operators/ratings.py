@@ -5,9 +5,12 @@ A player's matches are ordered by match id and then team id, not by date.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triptych.functions.arrays import once
 from triptych.functions.numbers import round5
 from triptych.operators.counters import APPEARANCE
 from triptych.operators.metrics import season_figures
@@ -15,12 +18,13 @@ from triptych.operators.skew import heavy_keys, lookup, number_rows
 from triptych.sources.storage import materialize
 
 NEUTRAL_RATING = 0.5
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 16_384
 
 # No performance that bigint counters can give is this far from zero, and this many matches halve a
 # difference of that size to less than the fifth decimal.
 _RATING_BOUND = 1e40
 _MIN_BLOCK_ROWS = 160
+_STRETCH_ROWS = 64
 
 
 def _blend(rating: Column, performance: Column) -> Column:
@@ -56,37 +60,53 @@ def player_totals(rated: DataFrame) -> DataFrame:
 
 def running_ratings(metrics: DataFrame, prior: float = NEUTRAL_RATING, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Carry each player's rating from match to match, numbering the matches by ``appearance``."""
-
-    def append_next(ratings: Column, performance: Column) -> Column:
-        return F.concat(ratings, F.array(_blend(F.element_at(ratings, -1), performance)))
-
-    ratings, size = F.col("ratings"), F.size("matches")
-    steps = F.arrays_zip("matches", F.slice(ratings, 1, size).alias("before"), F.slice(ratings, 2, size).alias("after"))
-    return (
-        _history_blocks(metrics, prior, block_rows)
-        .withColumn("ratings", F.aggregate("matches.performance", F.array("start"), append_next))
-        .select("player_id", "block", F.posexplode(steps).alias("position", "step"))
-        .select(
-            "step.matches.match_id",
-            "player_id",
-            "step.matches.team_id",
-            (F.col("block") * block_rows + F.col("position") + 1).alias("appearance"),
-            F.col("step.after").alias("rating"),
-            round5(F.col("step.after") - F.col("step.before")).alias("rating_change"),
-        )
+    # Appending to an array copies it, so a block is walked in short stretches, and then each stretch.
+    offsets = F.sequence(F.lit(1), F.size("matches"), F.lit(_STRETCH_ROWS))
+    stretches = F.transform(offsets, lambda offset: F.slice("matches", offset, _STRETCH_ROWS))
+    blocks = _history_blocks(metrics, prior, block_rows).withColumn("matches", stretches)
+    steps = _walk(_walk(blocks, _fold, "stretch"), _after_match, "position")
+    appearance = F.col("block") * block_rows + F.col("stretch") * _STRETCH_ROWS + F.col("position") + 1
+    return steps.select(
+        "matches.match_id",
+        "player_id",
+        "matches.team_id",
+        appearance.alias("appearance"),
+        F.col("end").alias("rating"),
+        round5(F.col("end") - F.col("start")).alias("rating_change"),
     )
 
 
 def carried_ratings(metrics: DataFrame, prior: float = NEUTRAL_RATING, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give each player their number of ``matches`` and the last of their `running_ratings`."""
     ends = _history_blocks(metrics, prior, block_rows).select(
-        "player_id", "block", F.size("matches").alias("size"), _after_block(F.col("start")).alias("end")
+        "player_id", "block", F.size("matches").alias("size"), _fold(F.col("start")).alias("end")
     )
     return ends.groupBy("player_id").agg(F.sum("size").alias("matches"), F.max_by("end", "block").alias("rating"))
 
 
-def _after_block(start: Column) -> Column:
-    return F.aggregate("matches.performance", start, _blend)
+def _after_match(rating: Column, match: Column) -> Column:
+    return _blend(rating, match["performance"])
+
+
+def _fold(rating: Column, matches: Column | str = "matches") -> Column:
+    return F.aggregate(matches, rating, _after_match)
+
+
+def _walk(rows: DataFrame, step: Callable[[Column, Column], Column], position: str) -> DataFrame:
+    """Give each item of the array ``matches`` a row, with the ratings at its ``start`` and its ``end``."""
+
+    def append_next(ratings: Column, item: Column) -> Column:
+        return F.concat(ratings, F.array(step(F.element_at(ratings, -1), item)))
+
+    items = F.arrays_zip("matches", F.col("ratings").alias("start"), F.slice("ratings", 2, F.size("matches")).alias("end"))
+    return (
+        rows.withColumn("ratings", once(F.aggregate("matches", F.array("start"), append_next)))
+        .select("*", F.posexplode(items).alias(position, "item"))
+        .drop("matches", "start", "end", "ratings")
+        .where(F.col("item.end").isNotNull())
+        .select("*", "item.*")
+        .drop("item")
+    )
 
 
 def _history_blocks(metrics: DataFrame, prior: float, block_rows: int) -> DataFrame:
@@ -120,11 +140,11 @@ def _with_starts(blocks: DataFrame, prior: float) -> DataFrame:
     is passed along like the carry of an adder. Only that flag, one per block, enters a window.
     """
     key, next_block = ["player_id", "block"], (F.col("block") + 1).alias("block")
-    bounds = [_after_block(F.lit(bound)) for bound in (-_RATING_BOUND, _RATING_BOUND)]
+    bounds = [_fold(F.lit(bound)) for bound in (-_RATING_BOUND, _RATING_BOUND)]
     candidates = blocks.select("player_id", next_block, bounds[0].alias("low"), bounds[1].alias("high"))
     tried = blocks.join(candidates, key, "left").fillna(float(prior), ["low", "high"])
 
-    from_low, from_high = _after_block(F.col("low")), _after_block(F.col("high"))
+    from_low, from_high = _fold(F.col("low")), _fold(F.col("high"))
     outcomes = tried.select(*key, "low", "high", F.when(from_low == from_high, from_low > bounds[0]).alias("ends_high"))
     earlier = Window.partitionBy("player_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts_high = F.last("ends_high", ignorenulls=True).over(earlier)

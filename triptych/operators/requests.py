@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from triptych.functions.arrays import once
-from triptych.functions.strict_json import as_number, parse_object
+from triptych.functions.strict_json import parse_object, variant_as
 
 # In a team, "name" is the club and every other entry names a player.
 REQUEST_JSON = (
     "req_type variant, date string, name string, label string, team1 map<string, string>, team2 map<string, string>"
 )
 CLUB_KEY = "name"
+
+# The slips of hand-written JSON that are put right before parsing, in this order.
+REPAIRS = {"\t": "", "\n": "", "\r": "", ",}": "}", ",]": "]"}
+
 ROUTES = {1: "predict", 2: "player", 3: "match"}
 DEFAULT_ROUTE = "match"
 INVALID_INPUT = "invalid_input"
 OK = "ok"
 
-KEEP_NULLS = {"ignoreNullFields": "false"}
-
 
 def route_requests(requests: DataFrame) -> DataFrame:
     """Parse each ``body`` and decide by its ``req_type`` which job answers it.
@@ -28,13 +31,16 @@ def route_requests(requests: DataFrame) -> DataFrame:
     request without a type asks for a match. One with an unknown type, or that is still no JSON object,
     is routed to ``invalid_input`` and has no other values.
     """
-    repaired = F.regexp_replace(F.regexp_replace("body", r"[\t\n\r]++", ""), r",(?=[}\]])", "")
+    repaired = F.col("body")
+    for slip, correction in REPAIRS.items():
+        repaired = F.replace(repaired, F.lit(slip), F.lit(correction))
     request = F.col("request")
     routes = F.map_from_arrays(F.lit(list(ROUTES)).cast("array<double>"), F.lit(list(ROUTES.values())))
-    named_route = F.try_element_at(routes, as_number(request["req_type"]))
+    named_route = F.try_element_at(routes, variant_as("request.req_type", DoubleType()))
     route = F.when(request.isNotNull() & request["req_type"].isNull(), DEFAULT_ROUTE).otherwise(named_route)
     return (
-        requests.select("request_id", once(parse_object(repaired, REQUEST_JSON)).alias("request"))
+        requests.withColumn("body", repaired)
+        .select("request_id", once(parse_object("body", REQUEST_JSON)).alias("request"))
         .withColumn("route", route)
         .withColumn("request", F.when(F.col("route").isNotNull(), request))
         .select(

@@ -134,19 +134,24 @@ def join_shapes(shapes: DataFrame, stats: DataFrame, heavy_key_rows: int = HEAVY
 
 def audit_keys(shapes: DataFrame, stats: DataFrame) -> DataFrame:
     """Find the keys that a join of the two tables loses or multiplies, or whose words disagree."""
-    both = shapes.select("key_id", "word", "countrycode", F.lit(True).alias("is_shape")).unionByName(
-        stats.select("key_id", "word", F.lit(False).alias("is_shape")), allowMissingColumns=True
+    # One row per mention of a word or a country lets a single aggregation find both kinds of distinct value.
+    mentions = (
+        shapes.selectExpr("key_id", "true AS is_word", "word AS value", "1 AS shape_rows", "0 AS stat_rows")
+        .union(stats.selectExpr("key_id", "true AS is_word", "word AS value", "0 AS shape_rows", "1 AS stat_rows"))
+        .union(shapes.selectExpr("key_id", "false AS is_word", "countrycode", "0 AS shape_rows", "0 AS stat_rows"))
     )
-    shape_rows, stat_rows = F.count_if("is_shape"), F.count_if(~F.col("is_shape"))
+    row_counts = [F.sum(name).alias(name) for name in ("shape_rows", "stat_rows")]
+    is_word, is_given = F.col("is_word"), F.col("value").isNotNull()
     return (
-        both.where(F.col("key_id").isNotNull())
+        mentions.where(F.col("key_id").isNotNull())
+        .groupBy("key_id", "is_word", "value")
+        .agg(*row_counts)
         .groupBy("key_id")
         .agg(
-            shape_rows.alias("shape_rows"),
-            stat_rows.alias("stat_rows"),
-            (shape_rows * stat_rows).alias("pairs"),
-            F.count_distinct("word").alias("words"),
-            F.count_distinct("countrycode").alias("countries"),
+            *row_counts,
+            (F.sum("shape_rows") * F.sum("stat_rows")).alias("pairs"),
+            F.count_if(is_word & is_given).alias("words"),
+            F.count_if(~is_word & is_given).alias("countries"),
         )
         .where((F.col("pairs") != 1) | (F.col("words") > 1))
     )

@@ -8,10 +8,11 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType
 
 from triptych.functions.arrays import once
 from triptych.functions.dates import is_weekend, parse_drawing_time
-from triptych.functions.strict_json import as_number, as_scalar, parse_object
+from triptych.functions.strict_json import parse_object, variant_as
 
 # A drawing is a list of strokes, and a stroke is [[x, ...], [y, ...]].
 SKETCH_JSON = (
@@ -25,14 +26,13 @@ _REGISTER_BITS = 14
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("sketch", once(parse_object(F.col("line_text"), SKETCH_JSON)))
+    return lines.withColumn("sketch", once(parse_object("line_text", SKETCH_JSON)))
 
 
 def _recognized() -> Column:
     """Read the flag, which is a boolean or the number 1 or 0; null if it is anything else."""
-    flag = F.col("sketch.recognized")
-    number = as_number(flag)
-    return F.coalesce(as_scalar(flag, "boolean"), F.when(number.isin(0, 1), number == 1))
+    flag, number = variant_as("sketch.recognized", BooleanType()), variant_as("sketch.recognized", DoubleType())
+    return F.coalesce(flag, F.when(number.isin(0, 1), number == 1))
 
 
 def _rules() -> dict[str, Column]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from triptych.session import shuffle_partitions
 from triptych.sources.storage import materialize
 
+ROWS_PER_TASK = 1_000_000
 COPIES_PER_CHUNK = 100_000
 
 

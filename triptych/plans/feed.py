@@ -12,7 +12,7 @@ from triptych.jobs.season_tables import SeasonTables
 from triptych.operators import feed
 from triptych.operators.counters import sum_counters
 from triptych.sources.storage import scratch_folder
-from triptych.sources.tables import load, table_path
+from triptych.sources.tables import load, spread, table_path
 from triptych.streaming import live
 from triptych.streaming.ingest import ingest_feed
 
@@ -28,7 +28,7 @@ def feed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per match, whether the record came before the events, and how many lines were resent or late."""
-    return feed.audit_order(load(spark, data_dir, "feed_lines"))
+    return feed.audit_order(spread(load(spark, data_dir, "feed_lines")))
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from triptych.operators.requests import on_route, route_requests
 from triptych.plans.matches import archived_records
 from triptych.plans.models import run_clustering_job
 from triptych.plans.players import player_form
+from triptych.sources.request_files import read_requests
 from triptych.sources.storage import materialize, scratch_folder
 from triptych.sources.tables import load, table_path
 from triptych.streaming.answers import follow_lookups, follow_predictions, read_streamed_answers
@@ -22,7 +23,7 @@ _PREDICTION = ["request_id", "team1_name", "team2_name", "valid", "status", *_SI
 
 
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return route_requests(load(spark, data_dir, "request_files"))
+    return route_requests(read_requests(spark, table_path(data_dir, "request_files")))
 
 
 def _dimension_paths(data_dir: str) -> dict[str, str]:

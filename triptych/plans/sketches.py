@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from triptych.jobs import sketches as jobs
 from triptych.operators import shapes, sketches
 from triptych.sources.storage import scratch_folder
-from triptych.sources.tables import load, table_path
+from triptych.sources.tables import load, spread, table_path
 from triptych.streaming import live
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sketches.valid_sketches(load(spark, data_dir, "sketch_lines"))
+    return sketches.valid_sketches(spread(load(spark, data_dir, "sketch_lines")))
 
 
 def _shape_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from triptych.sources.storage import publish
-from triptych.sources.tables import SCHEMAS, is_parquet
+from triptych.sources.tables import SCHEMAS, is_parquet, read_table
 
 # The headers that suppliers' files use for our columns. Our own names are accepted as well.
 SUPPLIER_HEADERS = {
@@ -59,7 +59,7 @@ def read_input(spark: SparkSession, path: str, table: str, *, multiline: bool =
     CSV columns are found by name, in any order. A value that does not fit its type is null.
     """
     if is_parquet(path):
-        return spark.read.schema(SCHEMAS[table]).parquet(path)
+        return read_table(spark, path, table)
     text = read_csv(spark, path, multiline=multiline).withColumnsRenamed(SUPPLIER_HEADERS[table])
     fields = StructType.fromDDL(SCHEMAS[table])
     return text.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])

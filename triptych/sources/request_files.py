@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triptych.sources.tables import SCHEMAS, is_parquet
+from triptych.sources.tables import is_parquet, read_table, spread
 
 
 def as_requests(documents: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def as_requests(documents: DataFrame) -> DataFrame:
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """Read one document per request, from a folder with a file for each or from a Parquet table of them."""
     if is_parquet(path):
-        return spark.read.schema(SCHEMAS["request_files"]).parquet(path)
+        return spread(read_table(spark, path, "request_files"))
     return as_requests(spark.read.text(path, wholetext=True))
 
 

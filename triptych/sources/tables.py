@@ -49,6 +49,20 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan Parquet data with the schema of an input table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_table(spark, table_path(data_dir, name), name)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan whose few splits would leave most cores idle, ahead of costly parsing.
+
+    A scan of any real size has splits enough and is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan

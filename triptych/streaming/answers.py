@@ -18,8 +18,9 @@ from triptych.session import run_together
 from triptych.sources.csv_files import read_input
 from triptych.sources.storage import exists, materialize
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines, stream_requests
+from triptych.sources.tables import spread
 from triptych.streaming.live import batch_version
-from triptych.streaming.runner import checkpoint_folder, start, with_seq
+from triptych.streaming.runner import checkpoint_folder, events_and_records, start
 
 
 def read_streamed_answers(spark: SparkSession, response_root: str) -> DataFrame:
@@ -53,7 +54,7 @@ def follow_lookups(
     def answer(batch: DataFrame, batch_id: int) -> None:
         folder = f"{response_root}/batch-{batch_id}"
         if not exists(spark, folder):
-            routed = materialize(route_requests(batch).drop("team1", "team2"))
+            routed = materialize(route_requests(spread(batch)).drop("team1", "team2"))
             player, match = lookups.answer_player_requests(routed, by_name), lookups.answer_match_requests(routed, by_date)
             publish_answers(lookups.combine_answers(routed, player=player, match=match), folder)
 
@@ -85,10 +86,10 @@ def follow_predictions(
         store = SeasonStore(session, root, ["player_totals", "pair_chemistry"])
         lines = batch.where(F.col("line_text").isNotNull()).select(feed_lines.columns)
         if not lines.isEmpty():
-            store.apply(feed_change(with_seq(lines, batch_id), batch_version(batch_id)))
+            store.apply(feed_change(*events_and_records(lines, batch_id), batch_version(batch_id)))
         if exists(session, folder):
             return
-        routed = materialize(on_route(route_requests(batch.where(F.col("body").isNotNull())), "predict"))
+        routed = materialize(on_route(route_requests(spread(batch.dropna(subset="body"))), "predict"))
         if batch_id > 0 and routed.isEmpty():
             return
         version = store.next_version() - 1

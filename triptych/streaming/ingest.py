@@ -10,10 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triptych.jobs.season import INGEST_TABLES, append_batch
 from triptych.jobs.season_tables import SeasonTables
-from triptych.operators.feed import parse_events, parse_records
 from triptych.sources.storage import make_folder
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines, stream_socket
-from triptych.streaming.runner import Handler, checkpoint_folder, start, with_seq
+from triptych.streaming.runner import Handler, checkpoint_folder, events_and_records, start
 
 
 def _ingest_handler(spark: SparkSession, table_root: str, names: Sequence[str], first_batch: int = 0) -> Handler:
@@ -22,10 +21,10 @@ def _ingest_handler(spark: SparkSession, table_root: str, names: Sequence[str],
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         number = first_batch + batch_id
-        lines = with_seq(batch, number)
-        records = parse_records(lines).persist()
+        events, records = events_and_records(batch, number)
+        records.persist()
         try:
-            append_batch(SeasonTables(batch.sparkSession, table_root), names, parse_events(lines), records, number)
+            append_batch(SeasonTables(batch.sparkSession, table_root), names, events, records, number)
         finally:
             records.unpersist()
 

@@ -20,7 +20,8 @@ from triptych.sources.csv_files import read_input
 from triptych.sources.keyed_table import KeyedTable
 from triptych.sources.storage import materialize
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines
-from triptych.streaming.runner import checkpoint_folder, start, with_seq
+from triptych.sources.tables import spread
+from triptych.streaming.runner import checkpoint_folder, events_and_records, start
 
 _BOARD_COUNTERS = ["total_shots", "goals", "fouls"]
 _TALLIES = ["events", *_BOARD_COUNTERS]
@@ -48,7 +49,7 @@ def follow_feed(
     """
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        change = feed_change(with_seq(batch, batch_id), batch_version(batch_id))
+        change = feed_change(*events_and_records(batch, batch_id), batch_version(batch_id))
         SeasonStore(batch.sparkSession, store_root, tables).apply(change)
 
     lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
@@ -74,15 +75,16 @@ def follow_match_board(
     """Keep live totals per match and team, with the match header whether it comes before or after the events."""
 
     def revise(batch: DataFrame, version: int) -> None:
-        session, lines = batch.sparkSession, with_seq(batch, version)
+        session = batch.sparkSession
+        events, records = events_and_records(batch, version)
         tallies = KeyedTable(session, f"{root}/board_tallies", typed([*APPEARANCE, *_TALLIES], "bigint"), APPEARANCE)
         header_schema = "match_id bigint, source_seq bigint, date_utc string, gameweek bigint"
         headers = KeyedTable(session, f"{root}/board_headers", header_schema, ["match_id"])
         run_together(
             session,
             [
-                lambda: tallies.upsert(version, lambda: _revised_tallies(lines, tallies, version)),
-                lambda: headers.upsert(version, lambda: _revised_headers(lines, headers, version)),
+                lambda: tallies.upsert(version, lambda: _revised_tallies(events, tallies, version)),
+                lambda: headers.upsert(version, lambda: _revised_headers(records, headers, version)),
             ],
         )
         changed = tallies.changes(version).select("match_id").union(headers.changes(version).select("match_id"))
@@ -95,16 +97,16 @@ def follow_match_board(
     return start(stream, checkpoint_folder(root, "match_board"), revise, every_seconds)
 
 
-def _revised_tallies(lines: DataFrame, tallies: KeyedTable, version: int) -> DataFrame:
+def _revised_tallies(events: DataFrame, tallies: KeyedTable, version: int) -> DataFrame:
     sums = [F.count("*").alias("events"), *[F.sum(name).alias(name) for name in _BOARD_COUNTERS]]
-    added = materialize(event_counters(feed.parse_events(lines)).groupBy(*APPEARANCE).agg(*sums))
+    added = materialize(event_counters(events).groupBy(*APPEARANCE).agg(*sums))
     return incremental.add_to_stored(added, stored_before(tallies, version, added, "match_id"), APPEARANCE, _TALLIES)
 
 
-def _revised_headers(lines: DataFrame, headers: KeyedTable, version: int) -> DataFrame:
-    records = feed.parse_records(lines).select("match_id", "seq", "date_utc", "gameweek")
-    latest = materialize(feed.latest_records(records).withColumnRenamed("seq", "source_seq"))
-    return incremental.newer_than_stored(latest, stored_before(headers, version, latest, "match_id"))
+def _revised_headers(records: DataFrame, headers: KeyedTable, version: int) -> DataFrame:
+    latest = materialize(feed.latest_records(records.select("match_id", "seq", "date_utc", "gameweek")))
+    stored = stored_before(headers, version, latest, "match_id")
+    return incremental.newer_than_stored(latest.withColumnRenamed("seq", "source_seq"), stored)
 
 
 def _board_rows(tallies: DataFrame, headers: DataFrame, teams: DataFrame) -> DataFrame:
@@ -136,7 +138,7 @@ def follow_feed_activity(
     def revise(batch: DataFrame, version: int) -> None:
         session, match_hour = batch.sparkSession, ["match_id", "hour_start"]
         kinds = [F.count_if(F.col("kind") == kind).alias(name) for name, kind in _LINE_KINDS.items()]
-        lines = feed.classify(batch).withColumn("hour_start", start_of_hour("received_at"))
+        lines = feed.classify(spread(batch)).withColumn("hour_start", start_of_hour("received_at"))
         counts = materialize(lines.groupBy(*match_hour).agg(F.count("*").alias("line_count"), *kinds))
 
         # Each match is stored once per hour, so only its first appearance raises that hour's distinct count.

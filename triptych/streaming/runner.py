@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from triptych.operators.feed import parse_events, parse_records, possible_records
 from triptych.operators.skew import number_runs
+from triptych.sources.tables import spread
 
 Handler = Callable[[DataFrame, int], None]
 
-# A line without a seq of its own gets one from its batch and, in this many bits, its place in the batch.
+# A record without a seq of its own gets one from its batch and, in this many bits, its place in the batch.
 _POSITION_BITS = 36
 
 
@@ -35,9 +37,10 @@ def checkpoint_folder(root: str, job: str) -> str:
     return f"{root}/checkpoints/{job}"
 
 
-def with_seq(batch: DataFrame, number: int) -> DataFrame:
-    """Give feed lines that came as plain text a ``seq`` in order of arrival, the same on every replay."""
-    if "seq" in batch.columns:
-        return batch
-    numbered = number_runs(batch.withColumn("row", F.monotonically_increasing_id()), [], "split", "row", "place")
-    return numbered.select((F.col("place") + (number << _POSITION_BITS)).alias("seq"), "line_text")
+def events_and_records(batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """Parse a batch of feed lines. Records that came as plain text get a ``seq`` in order of arrival."""
+    candidates = possible_records(batch)
+    if "seq" not in batch.columns:
+        placed = number_runs(candidates.withColumn("row", F.monotonically_increasing_id()), [], "split", "row", "place")
+        candidates = placed.withColumn("seq", F.col("place") + (number << _POSITION_BITS))
+    return parse_events(spread(batch)), parse_records(candidates)
