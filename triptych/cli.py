@@ -19,8 +19,12 @@ from triptych.plans.catalog import find_query
 from triptych.session import build_session
 from triptych.sources.csv_files import write_csv
 from triptych.sources.storage import require_absent, save_table
-from triptych.streaming import answers as live_answers
-from triptych.streaming import ingest, live
+from triptych.streaming.activity import follow_feed_activity
+from triptych.streaming.answers import follow_lookups, follow_predictions
+from triptych.streaming.ingest import ingest_feed, ingest_socket
+from triptych.streaming.match_board import follow_match_board
+from triptych.streaming.season import follow_feed
+from triptych.streaming.sketches import follow_sketches
 
 
 def save_query(spark: SparkSession, name: str, data_dir: str, output_path: str, *, csv: bool = False) -> None:
@@ -39,14 +43,14 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "quarantine-sketches": sketches.quarantine_sketches,
     "convert-sketches": sketches.convert_sketches,
     "type-stats": sketches.type_stats,
-    "follow-sketches": live.follow_sketches,
+    "follow-sketches": follow_sketches,
     "build-adjacency": graph.build_adjacency,
     "update-ranks": graph.update_ranks,
     "rank-nodes": graph.rank_nodes,
     "refresh-ranks": graph.refresh_ranks,
     "ingest-archive": season.ingest_archive,
-    "ingest-feed": ingest.ingest_feed,
-    "ingest-socket": ingest.ingest_socket,
+    "ingest-feed": ingest_feed,
+    "ingest-socket": ingest_socket,
     "compute-metrics": season.compute_metrics,
     "cluster-players": season.cluster_players,
     "answer-requests": answers.answer_requests,
@@ -54,14 +58,15 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "split-feed": exports.split_feed,
     "export-timeline": exports.export_timeline,
     "export-profiles": exports.export_profiles,
+    "unpack-profiles": exports.unpack_profiles,
     "publish-directory": exports.publish_directory,
     "store-archive": refresh.store_archive,
     "merge-feed": refresh.merge_feed,
-    "follow-feed": live.follow_feed,
-    "follow-match-board": live.follow_match_board,
-    "follow-feed-activity": live.follow_feed_activity,
-    "follow-lookups": live_answers.follow_lookups,
-    "follow-predictions": live_answers.follow_predictions,
+    "follow-feed": follow_feed,
+    "follow-match-board": follow_match_board,
+    "follow-feed-activity": follow_feed_activity,
+    "follow-lookups": follow_lookups,
+    "follow-predictions": follow_predictions,
     "query": save_query,
 }
 

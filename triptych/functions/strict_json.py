@@ -10,6 +10,8 @@ calls into the JVM for every micro-batch.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringType, StructField, StructType, VariantType
@@ -17,14 +19,18 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringTy
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error_')"
 )
+# Random, so that no document can imitate it.
+_END_MARKER = f"end_{uuid4().hex[:8]}"
 
 
 def parse_object(column: str, schema: str) -> Column:
     """Read a text column into a struct of ``schema``, or null unless it is exactly one standard JSON object.
 
     A missing or wrongly typed value becomes null and spares the others, at any depth; nothing is
-    coerced. Of repeated keys the last one counts. A field declared ``variant`` takes any value and
-    is SQL null only if its key is absent.
+    coerced. A field declared ``variant`` takes any value and is SQL null only if its key is absent.
+
+    Of repeated keys the last one counts. For a nested key of a document that also holds a wrongly
+    typed value, that takes the session setting ``spark.sql.variant.allowDuplicateKeys``.
     """
     wanted = StructType.fromDDL(schema)
     # Nearly every document has the expected types. Only the others pay for the slower, untyped read.
@@ -48,10 +54,10 @@ def _read(column: str, read_as: StructType, wanted: StructType) -> str:
     The text is read as the first item of a list whose second item is a marker. The marker is only
     found in its place if the text held one whole value and nothing more.
     """
-    item = StructType(list(read_as)).add("_end_", "boolean")
-    wrapped = f"""concat('{{"_items_":[', {column}, ',{{"_end_":true}}]}}')"""
+    item = StructType(list(read_as)).add(_END_MARKER, "boolean")
+    wrapped = f"""concat('{{"_items_":[', {column}, ',{{"{_END_MARKER}":true}}]}}')"""
     parsed = f"from_json({wrapped}, '_items_ array<{item.simpleString()}>, _error_ string', {_STANDARD_JSON})"
-    is_whole = "doc._error_ IS NULL AND size(doc._items_) = 2 AND get(doc._items_, 1)._end_"
+    is_whole = f"doc._error_ IS NULL AND size(doc._items_) = 2 AND get(doc._items_, 1).{_END_MARKER}"
     return _let("doc", parsed, f"if({is_whole}, {_convert('get(doc._items_, 0)', item, wanted)}, NULL)")
 
 

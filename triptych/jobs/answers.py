@@ -18,18 +18,24 @@ from triptych.operators.age_model import SEASON_END, AgeModel, fit_age_model
 from triptych.operators.metrics import season_figures
 from triptych.operators.requests import ROUTES, route_requests
 from triptych.session import run_together
-from triptych.sources.csv_files import read_input
 from triptych.sources.request_files import read_requests, write_responses, write_unanswered
 from triptych.sources.storage import materialize, publish, require_absent
 
 log = logging.getLogger(__name__)
 
 
-def stored_totals(tables: SeasonTables) -> DataFrame:
-    """Give each player's season figures from the predictions table or, until that exists, from the ingest."""
+def player_answers(tables: SeasonTables, players_path: str | None) -> DataFrame:
+    """Prepare the answer for each name, from the predictions table or, until that exists, from the ingest."""
     if tables.has("predictions"):
-        return tables.read("predictions")
-    return score_ingested(tables).groupBy("player_id").agg(*season_figures())
+        totals = tables.read("predictions")
+    else:
+        totals = score_ingested(tables).groupBy("player_id").agg(*season_figures())
+    return lookups.answers_by_name(tables.read_dimension("players", players_path), totals)
+
+
+def match_answers(tables: SeasonTables, teams_path: str | None) -> DataFrame:
+    """Prepare the answer for each date, from the latest profile of every match."""
+    return lookups.answers_by_date(tables.current_profiles(), tables.read_dimension("teams", teams_path))
 
 
 def publish_answers(answers: DataFrame, path: str, model: AgeModel | None = None) -> None:
@@ -65,32 +71,30 @@ def answer_requests(
     teams_path: str | None = None,
     routes: Sequence[str] = tuple(ROUTES.values()),
     as_of: date = SEASON_END,
+    csv: bool = False,
 ) -> DataFrame:
     """Answer prediction, player and match requests, writing a response or a status for each.
 
     Players and teams are read from ``players`` and ``teams`` under the table root unless their paths are
     given. ``routes`` limits the job to some kinds of request, and it then reads only the tables those
-    need. One rating model, with ages taken on ``as_of``, serves all predictions.
+    need. One rating model, with ages taken on ``as_of``, serves all predictions. ``csv`` says that the
+    clustering job wrote its table as header CSV.
     """
     if unknown := set(routes) - set(ROUTES.values()):
         raise ValueError(f"unknown routes: {sorted(unknown)}")
     require_absent(spark, response_path)
-    tables = SeasonTables(spark, table_root)
+    tables = SeasonTables(spark, table_root, csv)
     routed = materialize(route_requests(read_requests(spark, request_path)))
     by_route, model = {}, None
-    if "predict" in routes or "player" in routes:
-        players = read_input(spark, players_path or tables.path("players"), "players")
-        if "predict" in routes:
-            form = tables.read("predictions")
-            model = fit_age_model(form, players, as_of)
-            log.info("rating model: RMSE %s, R squared %s", model.rmse, model.r2)
-            by_route["predict"] = predictions.answer_predictions(routed, players, form, model)
-        if "player" in routes:
-            by_name = lookups.answers_by_name(players, stored_totals(tables))
-            by_route["player"] = lookups.answer_player_requests(routed, by_name)
+    if "predict" in routes:
+        players, form = tables.read_dimension("players", players_path), tables.read("predictions")
+        model = fit_age_model(form, players, as_of)
+        log.info("rating model: RMSE %s, R squared %s", model.rmse, model.r2)
+        by_route["predict"] = predictions.answer_predictions(routed, players, form, model)
+    if "player" in routes:
+        by_route["player"] = lookups.answer_player_requests(routed, player_answers(tables, players_path))
     if "match" in routes:
-        teams = read_input(spark, teams_path or tables.path("teams"), "teams")
-        by_route["match"] = lookups.answer_match_requests(routed, lookups.answers_by_date(tables.current_profiles(), teams))
+        by_route["match"] = lookups.answer_match_requests(routed, match_answers(tables, teams_path))
     publish_answers(lookups.combine_answers(routed, **by_route), response_path, model)
     return read_answers(spark, response_path)
 

@@ -6,15 +6,15 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triptych.jobs.season_tables import PROFILE
 from triptych.operators import chemistry, feed, metrics, ratings, reports, sheets
 from triptych.operators.age_model import SEASON_END
+from triptych.operators.timeline import EVENTS_PER_FILE, match_timeline
 from triptych.session import run_together
 from triptych.sources.csv_files import read_csv, read_input, write_csv
 from triptych.sources.storage import materialize, require_absent, save_table
-from triptych.sources.tables import column_names, load, read_table, spread, table_path
+from triptych.sources.tables import column_names, load, load_archive, read_table, spread, table_path
 from triptych.sources.text_files import write_lines
 
 
@@ -25,25 +25,28 @@ def split_feed(spark: SparkSession, feed_path: str, output_root: str) -> DataFra
     """
     paths = [table_path(output_root, name) for name in ("match_events", "match_records", "rejected_lines")]
     require_absent(spark, *paths)
-    kind = F.col("kind")
-    lines = feed.classify(spread(read_table(spark, feed_path, "feed_lines")))
-    classified = materialize(lines.withColumn("line_text", F.when(kind != "event", F.col("line_text"))))
+    lines = materialize(feed.classify(spread(read_table(spark, feed_path, "feed_lines"))))
     parts = [
-        classified.where(kind == "event").select(column_names("match_events")),
-        feed.parse_records(classified.where(kind == "match")),
-        classified.where(kind == "rejected").select(column_names("feed_lines")),
+        feed.of_kind(lines, feed.EVENT).select(column_names("match_events")),
+        feed.parse_records(lines),
+        feed.of_kind(lines, feed.REJECTED).select(column_names("feed_lines")),
     ]
-    return feed.summarise_lines(*run_together(spark, [partial(save_table, *output) for output in zip(parts, paths)]))
+    written = run_together(spark, [partial(save_table, rows, path) for rows, path in zip(parts, paths)])
+    return feed.summarise_lines(*written)
 
 
-def export_timeline(spark: SparkSession, archive_dir: str, output_path: str, *, split_matches: bool = False) -> DataFrame:
+def export_timeline(
+    spark: SparkSession, archive_dir: str, output_path: str, *, events_per_file: int = EVENTS_PER_FILE
+) -> DataFrame:
     """Write the archive as feed lines for a backfill, each match's record ahead of its events.
 
-    A match stays within one file, unless ``split_matches`` lets it continue in the next.
+    A match stays within one file. Only one with more than ``events_per_file`` events runs on through
+    consecutive files, so that no task has to sort and write it alone.
     """
-    events, records = load(spark, archive_dir, "match_events"), load(spark, archive_dir, "match_records")
-    write_lines(feed.match_timeline(events, records, split_matches=split_matches), "line_text", output_path)
-    return feed.index_timeline(events, records)
+    require_absent(spark, output_path)
+    timeline = match_timeline(*load_archive(spark, archive_dir), events_per_file)
+    write_lines(timeline.lines(), "line_text", output_path)
+    return timeline.index()
 
 
 def export_profiles(spark: SparkSession, archive_dir: str, output_path: str, *, single_file: bool = False) -> DataFrame:
@@ -53,11 +56,23 @@ def export_profiles(spark: SparkSession, archive_dir: str, output_path: str, *,
     return read_csv(spark, output_path, PROFILE)
 
 
+def unpack_profiles(spark: SparkSession, profile_path: str, output_path: str) -> DataFrame:
+    """Turn the packed lists of CSV match profiles into a table with a row per goal, own goal and card."""
+    return save_table(sheets.profile_incidents(read_csv(spark, profile_path, PROFILE)), output_path)
+
+
 def publish_directory(
-    spark: SparkSession, archive_dir: str, players_path: str, teams_path: str, output_path: str, *, as_of: date = SEASON_END
+    spark: SparkSession,
+    archive_dir: str,
+    players_path: str,
+    teams_path: str,
+    output_path: str,
+    *,
+    as_of: date = SEASON_END,
 ) -> DataFrame:
     """Write a table with the biography, latest club and season figures of every known player who has played."""
-    scored = metrics.archive_metrics(load(spark, archive_dir, "match_events"), load(spark, archive_dir, "match_records"))
-    form = chemistry.player_form(materialize(ratings.rated_metrics(scored)))
+    require_absent(spark, output_path)
     players, teams = read_input(spark, players_path, "players"), read_input(spark, teams_path, "teams")
+    scored = metrics.archive_metrics(*load_archive(spark, archive_dir))
+    form = chemistry.player_form(materialize(ratings.rated_metrics(scored)))
     return save_table(reports.player_directory(form, players, teams, as_of), output_path)

@@ -33,7 +33,12 @@ def write_adjacency_file(
 
 
 def build_adjacency(
-    spark: SparkSession, edge_path: str, adjacency_path: str, rank_path: str, *, targets_per_line: int = TARGETS_PER_LINE
+    spark: SparkSession,
+    edge_path: str,
+    adjacency_path: str,
+    rank_path: str,
+    *,
+    targets_per_line: int = TARGETS_PER_LINE,
 ) -> DataFrame:
     """Write the adjacency file of an edge list, and the rank file that ranking starts from."""
     require_absent(spark, adjacency_path, rank_path)
@@ -46,7 +51,12 @@ def build_adjacency(
 
 
 def update_ranks(
-    spark: SparkSession, adjacency_path: str, old_rank_path: str, new_rank_path: str, *, damping: float = pagerank.DAMPING
+    spark: SparkSession,
+    adjacency_path: str,
+    old_rank_path: str,
+    new_rank_path: str,
+    *,
+    damping: float = pagerank.DAMPING,
 ) -> DataFrame:
     """Apply one PageRank iteration to a rank file and write the next one."""
     require_absent(spark, new_rank_path)
@@ -69,6 +79,8 @@ def rank_nodes(
     Progress is saved every few iterations in the folder ``<rank_path>.progress``. Run again with the same
     edges and damping, a stopped job continues from there.
     """
+    if rounds < 1:
+        raise ValueError(f"rounds must be at least 1, not {rounds}")
     require_absent(spark, rank_path)
     with pagerank.link_graph(read_edges(spark, edge_path), damping) as links:
         progress = f"{rank_path.rstrip('/')}.progress/{links.fingerprint()}"

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.jobs.season_store import ARCHIVE_VERSION, STORE_TABLES, SeasonStore, archive_change, feed_change
-from triptych.operators.feed import parse_events, parse_records
+from triptych.operators import feed
 from triptych.sources.keyed_table import KeyedTable
-from triptych.sources.tables import read_table, spread
+from triptych.sources.tables import SCHEMAS, read_table, spread
 
-JOURNAL = "journal"
+_JOURNAL = f"{SCHEMAS['match_events']}, kind string, line_text string"
 
 
 def store_archive(
@@ -30,24 +30,25 @@ def merge_feed(
     """Bring a season store up to date with a Parquet table of feed lines.
 
     Lines whose ``seq`` has been merged before are ignored, so deliveries may overlap or be repeated.
-    New lines first go to a journal, from which an interrupted merge is finished on the next run.
+    New lines are parsed into a journal first, from which an interrupted merge is finished on the next run.
     """
     store = SeasonStore(spark, store_root, tables)
     if store.next_version() == ARCHIVE_VERSION:
         raise FileNotFoundError(f"store the archive in {store_root} before merging the feed")
-    journal = KeyedTable(spark, f"{store_root}/{JOURNAL}", "seq bigint, line_text string", ["seq"])
-    delivered = read_table(spark, feed_path, "feed_lines")
+    store.reserve_for("merge_feed")
+    journal = KeyedTable(spark, f"{store_root}/journal", _JOURNAL, ["seq"])
+    unseen = _unseen(read_table(spark, feed_path, "feed_lines"), journal)
     delivery = (journal.latest_version() or ARCHIVE_VERSION) + 1
-    journal.upsert(delivery, lambda: _unseen(delivered, journal))
+    journal.upsert(delivery, lambda: feed.classify(unseen).dropDuplicates(["seq"]))
     for version in range(store.next_version(), delivery + 1):
         lines = journal.changes(version)
-        store.apply(feed_change(parse_events(spread(lines)), parse_records(lines), version))
+        store.apply(feed_change(feed.of_kind(lines, feed.EVENT), feed.parse_records(lines), version))
     return store
 
 
 def _unseen(lines: DataFrame, journal: KeyedTable) -> DataFrame:
-    distinct = lines.select("seq", "line_text").dropDuplicates(["seq"])
+    """Drop the lines that the journal holds, reading only the part of it that the delivery could overlap."""
     if journal.latest_version() is None:
-        return distinct
+        return spread(lines)
     lowest, highest = lines.agg(F.min("seq"), F.max("seq")).first()
-    return distinct.join(journal.read().where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+    return spread(lines).join(journal.read().where(F.col("seq").between(lowest, highest)), "seq", "left_anti")

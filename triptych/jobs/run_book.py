@@ -38,5 +38,7 @@ def run_book(
     cluster_players(spark, root, root, resume=True)
     replies = tables.path("replies")
     if not tables.has("replies"):
-        answer_requests(spark, request_path, root, replies, players_path=players_path, teams_path=teams_path, as_of=as_of)
+        answer_requests(
+            spark, request_path, root, replies, players_path=players_path, teams_path=teams_path, as_of=as_of
+        )
     return read_answers(spark, replies)

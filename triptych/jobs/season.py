@@ -52,7 +52,8 @@ def ingest_archive(
 
 def score_ingested(tables: SeasonTables, formulas: metrics.Formulas = metrics.STANDARD) -> DataFrame:
     """Merge the ingested partial sums and score them with the minutes of each match's latest record."""
-    return metrics.player_match_metrics(counters.sum_counters(tables.read("counters")), tables.current_minutes(), formulas)
+    totals = counters.sum_counters(tables.read("counters"))
+    return metrics.player_match_metrics(totals, tables.current_minutes(), formulas)
 
 
 def compute_metrics(
@@ -75,8 +76,11 @@ def compute_metrics(
     ingested, output = SeasonTables(spark, input_root), SeasonTables(spark, output_root, csv, single_file)
     if not resume:
         output.require_absent(*METRICS_TABLES)
-    scored = output.write("player_metrics", score_ingested(ingested, metrics.CORRECTED if corrected else metrics.STANDARD))
-    rated = ratings.running_ratings(scored) if carry_over else ratings.match_ratings(scored)
+    elif output.has(*METRICS_TABLES):
+        return
+    formulas = metrics.CORRECTED if corrected else metrics.STANDARD
+    scored = output.write("player_metrics", score_ingested(ingested, formulas))
+    rated = materialize(ratings.running_ratings(scored)) if carry_over else ratings.match_ratings(scored)
     run_together(
         spark,
         [

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +18,18 @@ from triptych.functions.arrays import or_empty
 from triptych.functions.numbers import EXACT_TYPE, or_zero
 from triptych.jobs.season_tables import PROFILE, SCHEMAS, SEASON_FIGURES, typed
 from triptych.operators import chemistry, feed, incremental, metrics, ratings, sheets
+from triptych.operators.chemistry import PAIR
 from triptych.operators.counters import APPEARANCE, COUNTERS, player_match_counters
 from triptych.operators.incremental import among
 from triptych.session import run_together
 from triptych.sources.keyed_table import KeyedTable
-from triptych.sources.storage import materialize
+from triptych.sources.storage import list_names, make_folder, materialize
 from triptych.sources.tables import load
 
 ARCHIVE_VERSION = 0
 
+_MINUTES_ENTRY = ["player_id", "team_id", "minutes"]
+
 
 @dataclass(frozen=True)
 class Change:
@@ -70,7 +73,7 @@ class SeasonStore:
         for name in reversed(_TABLES):
             if name in needed:
                 needed.update(_TABLES[name].inputs)
-        self.spark = spark
+        self.spark, self.root = spark, root
         self.tables = {
             name: KeyedTable(spark, f"{root}/{name}", table.schema, table.key)
             for name, table in _TABLES.items()
@@ -85,6 +88,15 @@ class SeasonStore:
         """Give the current minutes with one row per match, player and team."""
         return _unnest_minutes(self.read("minutes"))
 
+    def reserve_for(self, job: str) -> None:
+        """Record which job brings the feed to this store, and refuse if another one does.
+
+        Each job numbers its changes itself, so those of a second job would be skipped as already applied.
+        """
+        if others := set(list_names(self.spark, f"{self.root}/fed_by", "*")) - {job}:
+            raise ValueError(f"the store {self.root} is already fed by {others.pop()}")
+        make_folder(self.spark, f"{self.root}/fed_by/{job}")
+
     def next_version(self) -> int:
         """Give the first version that has not yet reached every table."""
         reached = [table.latest_version() for table in self.tables.values()]
@@ -92,11 +104,8 @@ class SeasonStore:
 
     def apply(self, change: Change) -> None:
         """Pass a change through the tables, revising those that do not depend on each other side by side."""
-        waiting = list(self.tables)
-        while waiting:
-            ready = [name for name in waiting if not set(_TABLES[name].inputs) & set(waiting)]
-            run_together(self.spark, [partial(self._revise, name, change) for name in ready])
-            waiting = [name for name in waiting if name not in ready]
+        for stage in _STAGES:
+            run_together(self.spark, [partial(self._revise, name, change) for name in stage if name in self.tables])
 
     def _revise(self, name: str, change: Change) -> None:
         self.tables[name].upsert(change.version, lambda: _TABLES[name].revise(self.tables, change))
@@ -111,6 +120,12 @@ def stored_before(table: KeyedTable, version: int, rows: DataFrame, id_column: s
     return stored if table.latest_version(version - 1) is None else among(rows, id_column)(stored)
 
 
+def changed_matches(version: int, *tables: KeyedTable) -> Callable[[DataFrame], DataFrame]:
+    """Return a filter for the matches that ``version`` changed in any of the tables."""
+    changed = [table.changes(version).select("match_id") for table in tables]
+    return among(reduce(DataFrame.union, changed), "match_id")
+
+
 def _archived_or(change: Change, if_archive: Column, otherwise: Column) -> Column:
     return if_archive if change.version == ARCHIVE_VERSION else otherwise
 
@@ -138,7 +153,7 @@ def _revise_minutes(tables: _Tables, change: Change) -> DataFrame:
     """Hold a record's minutes in one row, so that a newer record replaces them all, even by none."""
     records = change.records()
     stored = stored_before(tables["minutes"], change.version, records, "match_id")
-    players = F.collect_list(F.struct("player_id", "team_id", "minutes")).alias("players")
+    players = F.collect_list(F.struct(*_MINUTES_ENTRY)).alias("players")
     listed = sheets.minutes_played(records).groupBy("match_id").agg(players)
     newer = incremental.newer_than_stored(records.select("match_id", F.col("seq").alias("source_seq")), stored)
     return newer.join(listed, "match_id", "left").withColumn("players", or_empty("players"))
@@ -148,8 +163,7 @@ def _revise_metrics(tables: _Tables, change: Change) -> DataFrame:
     """Score anew every match that has new events or a new record."""
     counters, minutes = (tables[name].read(change.version) for name in ("counters", "minutes"))
     if tables["player_metrics"].latest_version() is not None:
-        new_events, new_records = (tables[name].changes(change.version).select("match_id") for name in ("counters", "minutes"))
-        touched = among(new_events.union(new_records), "match_id")
+        touched = changed_matches(change.version, tables["counters"], tables["minutes"])
         counters, minutes = touched(counters), touched(minutes)
     return ratings.rated_metrics(metrics.player_match_metrics(counters, _unnest_minutes(minutes)))
 
@@ -196,45 +210,37 @@ class _Table:
     inputs: Sequence[str] = ()
 
 
-# Inputs stand before the tables that read them. "outcome" and the "old_" columns compare with the archive.
-_TABLES = {
-    "counters": _Table(f"{SCHEMAS['counters']}, outcome string", APPEARANCE, _revise_counters),
-    "match_profiles": _Table(f"{PROFILE}, source_seq bigint, outcome string", ["match_id"], _revise_profiles),
-    "minutes": _Table(
-        "match_id bigint, source_seq bigint, players array<struct<player_id: bigint, team_id: bigint, minutes: bigint>>",
-        ["match_id"],
-        _revise_minutes,
-    ),
-    "player_metrics": _Table(
-        f"{typed([*APPEARANCE, 'fouls', 'own_goal'], 'bigint')}, "
-        + typed(["pass_accuracy", "shot_effectiveness", "performance", "rating", "rating_change"], "double"),
-        APPEARANCE,
-        _revise_metrics,
-        inputs=["counters", "minutes"],
-    ),
-    "player_totals": _Table(
-        f"player_id bigint, {SEASON_FIGURES}, rating double, "
-        f"pass_accuracy_sum {EXACT_TYPE}, shot_effectiveness_sum {EXACT_TYPE}, "
-        "last struct<match_id: bigint, team_id: bigint, rating: double>",
-        ["player_id"],
-        _revise_totals,
-        inputs=["player_metrics"],
-    ),
-    "ratings": _Table(
-        "player_id bigint, matches bigint, old_rating double, rating double, running_rating double",
-        ["player_id"],
-        _revise_ratings,
-        inputs=["player_metrics"],
-    ),
-    "match_chemistry": _Table(
-        SCHEMAS["match_chemistry"], ["match_id", *chemistry.PAIR], _revise_match_chemistry, inputs=["player_metrics"]
-    ),
-    "pair_chemistry": _Table(
-        "player1 bigint, player2 bigint, old_matches bigint, old_coef double, matches bigint, coef double, "
-        "coef_parts bigint",
-        chemistry.PAIR,
-        _revise_pairs,
-        inputs=["match_chemistry"],
-    ),
-}
+_MINUTES = f"match_id bigint, source_seq bigint, players array<struct<{typed(_MINUTES_ENTRY, 'bigint')}>>"
+_METRICS = (
+    f"{typed(APPEARANCE, 'bigint')}, fouls bigint, own_goal bigint, pass_accuracy double, shot_effectiveness double, "
+    "performance double, rating double, rating_change double"
+)
+_TOTALS = (
+    f"player_id bigint, {SEASON_FIGURES}, rating double, pass_accuracy_sum {EXACT_TYPE}, "
+    f"shot_effectiveness_sum {EXACT_TYPE}, last struct<match_id: bigint, team_id: bigint, rating: double>"
+)
+# "outcome" and the "old_" columns compare a row with the archive.
+_COUNTERS = f"{SCHEMAS['counters']}, outcome string"
+_PROFILES = f"{PROFILE}, source_seq bigint, outcome string"
+_RATINGS = "player_id bigint, matches bigint, old_rating double, rating double, running_rating double"
+_PAIRS = f"{typed(PAIR, 'bigint')}, old_matches bigint, old_coef double, matches bigint, coef double, coef_parts bigint"
+
+# The tables of a stage read only those of earlier stages.
+_STAGES = [
+    {
+        "counters": _Table(_COUNTERS, APPEARANCE, _revise_counters),
+        "match_profiles": _Table(_PROFILES, ["match_id"], _revise_profiles),
+        "minutes": _Table(_MINUTES, ["match_id"], _revise_minutes),
+    },
+    {"player_metrics": _Table(_METRICS, APPEARANCE, _revise_metrics, ["counters", "minutes"])},
+    {
+        "player_totals": _Table(_TOTALS, ["player_id"], _revise_totals, ["player_metrics"]),
+        "ratings": _Table(_RATINGS, ["player_id"], _revise_ratings, ["player_metrics"]),
+        "match_chemistry": _Table(
+            SCHEMAS["match_chemistry"], ["match_id", *PAIR], _revise_match_chemistry, ["player_metrics"]
+        ),
+    },
+    {"pair_chemistry": _Table(_PAIRS, PAIR, _revise_pairs, ["match_chemistry"])},
+]
+_TABLES = {name: table for stage in _STAGES for name, table in stage.items()}
 STORE_TABLES = tuple(_TABLES)

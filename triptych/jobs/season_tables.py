@@ -14,7 +14,7 @@ from triptych.operators.counters import APPEARANCE, COUNTERS
 from triptych.operators.feed import latest_records
 from triptych.operators.metrics import RATIOS
 from triptych.sources import storage
-from triptych.sources.csv_files import read_csv, write_csv
+from triptych.sources.csv_files import read_csv, read_input, write_csv
 
 
 def typed(names: Iterable[str], sql_type: str) -> str:
@@ -30,12 +30,17 @@ PROFILE = (
 )
 SEASON_FIGURES = "matches bigint, fouls bigint, own_goals bigint, pass_accuracy double, shot_effectiveness double"
 
-SCHEMAS = {
-    # Ingest appends to these, a folder per batch. "seq" tells the versions of a match record apart.
+_SCORERS = "array<struct<player_id: bigint, team_id: bigint, figure: string>>"
+
+# Ingest appends to these, a Parquet folder per batch. "seq" tells the versions of a match record apart.
+_INGESTED = {
     "counters": _COUNTERS,
-    "match_profiles": f"seq bigint, {PROFILE}, scorers array<struct<player_id: bigint, team_id: bigint, figure: string>>",
+    "match_profiles": f"seq bigint, {PROFILE}, scorers {_SCORERS}",
     "player_goals": f"seq bigint, {_APPEARANCE}, date_utc string, goals bigint",
     "minutes": f"seq bigint, {_APPEARANCE}, minutes bigint",
+}
+SCHEMAS = {
+    **_INGESTED,
     # The metrics job writes these.
     "player_metrics": f"{_COUNTERS}, minutes bigint, {typed([*RATIOS, 'contribution', 'performance'], 'double')}",
     "rating_changes": f"{_APPEARANCE}, rating double, rating_change double",
@@ -55,7 +60,7 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class SeasonTables:
-    """Reads and writes the tables of `SCHEMAS` under ``root``, as Parquet or else as header CSV."""
+    """Reads and writes the tables of `SCHEMAS` under ``root``. With ``csv``, those after the ingest are header CSV."""
 
     spark: SparkSession
     root: str
@@ -76,10 +81,14 @@ class SeasonTables:
 
     def read(self, name: str) -> DataFrame:
         """Scan a table with its declared schema."""
-        if self.csv:
-            return read_csv(self.spark, self.path(name), SCHEMAS[name], multiline=False)
+        if self._is_csv(name):
+            return read_csv(self.spark, self.path(name), SCHEMAS[name])
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).drop("batch")
 
+    def read_dimension(self, name: str, path: str | None = None) -> DataFrame:
+        """Read ``players`` or ``teams`` from ``path``, or else from header CSV under the root."""
+        return read_input(self.spark, path or self.path(name), name)
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a whole table, unless an earlier attempt has done so, and return a scan of it."""
         self._write_once(name, rows, self.path(name))
@@ -103,11 +112,14 @@ class SeasonTables:
         latest = self.read("match_profiles").groupBy("match_id").agg(F.max("seq").alias("seq"))
         return self.read("minutes").join(latest, ["match_id", "seq"], "left_semi")
 
+    def _is_csv(self, name: str) -> bool:
+        return self.csv and name not in _INGESTED
+
     def _write_once(self, name: str, rows: DataFrame, path: str) -> None:
         if storage.exists(self.spark, path):
             return
         declared = rows.select(StructType.fromDDL(SCHEMAS[name]).names)
-        if self.csv:
+        if self._is_csv(name):
             write_csv(declared, path, single_file=self.single_file)
         else:
             storage.publish(self.spark, path, declared.write.parquet)

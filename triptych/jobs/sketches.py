@@ -22,6 +22,7 @@ def _sketch_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def count_recognition(spark: SparkSession, word: str, sketch_path: str, output_path: str) -> DataFrame:
     """Write how many sketches of a word were recognized and, on a second line, missed on a weekend."""
+    require_absent(spark, output_path)
     counts = sketches.recognition_counts(sketches.sketches_of_word(_sketch_lines(spark, sketch_path), word))
     reported = materialize(counts.select("recognized_count", "weekend_misses"))
     write_figures(reported, [F.col(name) for name in reported.columns], output_path)
@@ -30,34 +31,27 @@ def count_recognition(spark: SparkSession, word: str, sketch_path: str, output_p
 
 def count_far_starts(spark: SparkSession, word: str, distance: float, sketch_path: str, output_path: str) -> DataFrame:
     """Write per country how many sketches of a word start farther than a distance from the origin."""
+    require_absent(spark, output_path)
     of_word = sketches.sketches_of_word(_sketch_lines(spark, sketch_path), word)
     counts = materialize(sketches.far_starts_by_country(of_word, distance))
     write_counts(counts, output_path)
     return counts
 
 
-def average_strokes(
-    spark: SparkSession, word: str, stats_path: str, output_path: str, *, multiline: bool = True
-) -> DataFrame:
+def average_strokes(spark: SparkSession, word: str, stats_path: str, output_path: str) -> DataFrame:
     """Write the mean strokes of a word's recognized drawings and, on a second line, of the others."""
-    means = materialize(shapes.average_strokes(read_input(spark, stats_path, "shape_stats", multiline=multiline), word))
+    require_absent(spark, output_path)
+    means = materialize(shapes.average_strokes(read_input(spark, stats_path, "shape_stats"), word))
     write_figures(means, [five_decimals(name) for name in means.columns], output_path)
     return means
 
 
 def count_short_misses(
-    spark: SparkSession,
-    word: str,
-    stroke_limit: int,
-    shapes_path: str,
-    stats_path: str,
-    output_path: str,
-    *,
-    multiline: bool = True,
+    spark: SparkSession, word: str, stroke_limit: int, shapes_path: str, stats_path: str, output_path: str
 ) -> DataFrame:
     """Write per country a word's unrecognized drawings with fewer strokes than a limit, or the line 0."""
-    shape_rows = read_input(spark, shapes_path, "shapes", multiline=multiline)
-    stats = read_input(spark, stats_path, "shape_stats", multiline=multiline)
+    require_absent(spark, output_path)
+    shape_rows, stats = read_input(spark, shapes_path, "shapes"), read_input(spark, stats_path, "shape_stats")
     counts = materialize(shapes.short_misses_by_country(shape_rows, stats, word, stroke_limit))
     write_counts(counts, output_path, when_empty="0")
     return counts
@@ -78,6 +72,6 @@ def convert_sketches(spark: SparkSession, sketch_path: str, shapes_path: str, st
     return written_stats.join(written_shapes.drop("word"), "key_id").select(rows.columns)
 
 
-def type_stats(spark: SparkSession, stats_path: str, output_path: str, *, multiline: bool = True) -> DataFrame:
+def type_stats(spark: SparkSession, stats_path: str, output_path: str) -> DataFrame:
     """Load the all-text statistics into a typed table that marks the usable rows."""
-    return save_table(shapes.typed_stats(read_input(spark, stats_path, "shape_stats", multiline=multiline)), output_path)
+    return save_table(shapes.typed_stats(read_input(spark, stats_path, "shape_stats")), output_path)

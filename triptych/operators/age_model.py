@@ -50,8 +50,8 @@ def squared_age(as_of: date) -> Column:
 
 def training_set(ratings: DataFrame, players: DataFrame, as_of: date = SEASON_END) -> DataFrame:
     """Give the feature ``x`` and the rating ``y`` of every rated player with a birth date."""
-    dated = players.where(F.col("birth_date").isNotNull())
-    return ratings.join(dated, "player_id").select("player_id", squared_age(as_of).alias("x"), F.col("rating").alias("y"))
+    dated = ratings.join(players.where(F.col("birth_date").isNotNull()), "player_id")
+    return dated.select("player_id", squared_age(as_of).alias("x"), F.col("rating").alias("y"))
 
 
 def fit_lines(training: DataFrame, penalties: Mapping[str, float] = PENALTIES, by: Sequence[str] = ()) -> DataFrame:
@@ -126,10 +126,11 @@ def cross_validate(training: DataFrame, penalties: Sequence[float] = CANDIDATE_P
     # One row per fold and penalty.
     lines = F.broadcast(fit_lines(without_fold, {f"{penalty:g}": penalty for penalty in penalties}, by=["fold"]))
     error = F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))
+    rmse, mae = F.sqrt(F.avg(error * error)), F.avg(F.abs(error))
     scores = (
         players.join(lines, "fold")
         .groupBy(F.col("model").alias("penalty"))
-        .agg(F.count("*").alias("players"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"))
+        .agg(F.count("*").alias("players"), rmse.alias("rmse"), mae.alias("mae"))
     )
     all_penalties, strength = Window.partitionBy(), F.col("penalty").cast("double")
     scores = scores.withColumn("chosen", F.col("rmse") <= F.min("rmse").over(all_penalties) + _EQUAL_ERROR)

@@ -71,7 +71,9 @@ def _task_count(points: int) -> int:
     return max(min(math.ceil(points / 10_000), 64), math.ceil(points / ROWS_PER_TASK))
 
 
-def fit_clusterings(points: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int = SEED) -> list[Clustering]:
+def fit_clusterings(
+    points: DataFrame, features: Sequence[str], sizes: Sequence[int], seed: int = SEED
+) -> list[Clustering]:
     """Fit k-means to all points for each number of clusters in ``sizes``, side by side on one cache.
 
     No cluster is empty, so there are fewer than asked for only when there are fewer distinct points.
@@ -81,12 +83,14 @@ def fit_clusterings(points: DataFrame, features: Sequence[str], sizes: Sequence[
         return [Clustering(features, []) for _ in sizes]
     # The start centres are sampled by position, so a fixed layout makes a seed give the same fit again.
     laid_out = points.repartition(tasks, "player_id").sortWithinPartitions("player_id")
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(laid_out).select("features").persist()
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    vectors = assembler.transform(laid_out).select("features").persist()
 
     def fit(size: int) -> Clustering:
         for attempt in range(_MAX_ATTEMPTS):
             model = KMeans(k=size, seed=seed + attempt, initSteps=2 + attempt).fit(vectors)
-            filled = [centre.tolist() for centre, held in zip(model.clusterCenters(), model.summary.clusterSizes) if held]
+            clusters = zip(model.clusterCenters(), model.summary.clusterSizes)
+            filled = [centre.tolist() for centre, members in clusters if members > 0]
             if len(filled) == size or len(filled) == vectors.distinct().count():
                 return Clustering(features, filled)
         raise RuntimeError(f"k-means left one of {size} clusters empty in {_MAX_ATTEMPTS} attempts")
@@ -164,7 +168,9 @@ def compare_cluster_counts(assignments: DataFrame, features: Sequence[str]) -> D
     return scores.withColumn("chosen", F.row_number().over(Window.orderBy(F.desc("silhouette"), "k")) == 1)
 
 
-def fill_cold_start(players: DataFrame, pairs: DataFrame, group: str, min_matches: int = ESTABLISHED_MATCHES) -> DataFrame:
+def fill_cold_start(
+    players: DataFrame, pairs: DataFrame, group: str, min_matches: int = ESTABLISHED_MATCHES
+) -> DataFrame:
     """Give every player a ``rating`` and a ``chemistry``, leaning on their group if they played little.
 
     ``players`` holds season totals, a ``group`` column and that group's ``group_rating``. Below
@@ -172,9 +178,11 @@ def fill_cold_start(players: DataFrame, pairs: DataFrame, group: str, min_matche
     The rating from their own matches is kept as ``own_rating``.
     """
     for end in PAIR:
-        pairs = lookup(pairs, players.select(F.col("player_id").alias(end), F.col(group).alias(f"{end}_group")), end)
+        groups = players.select(F.col("player_id").alias(end), F.col(group).alias(f"{end}_group"))
+        pairs = lookup(pairs, groups, end)
     peer_coef = F.when(F.col("player1_group") == F.col("player2_group"), F.col("coef"))
-    means = both_ends(pairs).groupBy("player_id").agg(F.avg("coef").alias("overall"), F.avg(peer_coef).alias("with_peers"))
+    by_player = both_ends(pairs).groupBy("player_id")
+    means = by_player.agg(F.avg("coef").alias("overall"), F.avg(peer_coef).alias("with_peers"))
     cold = F.col("matches") < min_matches
     filled = {
         "own_rating": F.col("rating"),
@@ -193,11 +201,11 @@ def cold_start_by_cluster(totals: DataFrame, pairs: DataFrame, clustering: Clust
 
 def cold_start_by_role(totals: DataFrame, pairs: DataFrame, players: DataFrame) -> DataFrame:
     """Apply `fill_cold_start` to roles, each lending its mean rating. Nothing here depends on a seed."""
-    role = F.col("player_role")
+    peer_group = F.when(F.col("player_role").isin(*ROLES), F.col("player_role")).otherwise("other")
     members = materialize(
         totals.where(F.col("player_id") != NO_PLAYER)
         .join(players, "player_id", "left")
-        .select("player_id", F.when(role.isin(*ROLES), role).otherwise("other").alias("peer_group"), "matches", "rating")
+        .select("player_id", peer_group.alias("peer_group"), "matches", "rating")
     )
     # One row for each of the four roles and one for all others.
     means = F.broadcast(members.groupBy("peer_group").agg(F.avg("rating").alias("group_rating")))

@@ -6,17 +6,18 @@ and player are all integers, and else rejected. Parsed lines have the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triptych.functions.arrays import once, or_empty
 from triptych.functions.numbers import parse_id
-from triptych.functions.strict_json import parse_object, to_json_with_nulls
-from triptych.operators.sheets import unique_records
-from triptych.operators.skew import ROWS_PER_TASK, heavy_keys, lookup, number_rows
+from triptych.functions.strict_json import parse_object
+from triptych.operators.skew import lookup
 from triptych.sources.storage import materialize
 from triptych.sources.tables import SIDES
 
+EVENT, RECORD, REJECTED = "event", "match", "rejected"
+
 # The feed's key for each column of an event and of a match header, and the layout of its team sheets.
 EVENT_KEYS = {
     "event_code": "eventId",
@@ -36,8 +37,8 @@ HEADER_KEYS = {
 }
 _MEMBERS = "array<struct<playerId: bigint, goals: string, ownGoals: string, yellowCards: string, redCards: string>>"
 _SUBSTITUTIONS = "array<struct<playerIn: bigint, playerOut: bigint, minute: bigint>>"
-_FORMATION = f"struct<lineup: {_MEMBERS}, bench: {_MEMBERS}, substitutions: {_SUBSTITUTIONS}>"
-_FORMATION_LISTS = ("lineup", "bench", "substitutions")
+FORMATION = f"struct<lineup: {_MEMBERS}, bench: {_MEMBERS}, substitutions: {_SUBSTITUTIONS}>"
+FORMATION_LISTS = ("lineup", "bench", "substitutions")
 
 EVENT_JSON = (
     "wyId bigint, eventId bigint, subEventId bigint, matchId bigint, teamId bigint, playerId bigint, "
@@ -45,27 +46,33 @@ EVENT_JSON = (
 )
 RECORD_JSON = (
     "wyId bigint, dateutc string, duration string, winner bigint, venue string, gameweek bigint, "
-    f"teamsData map<string, struct<formation: {_FORMATION}>>"
+    f"teamsData map<string, struct<formation: {FORMATION}>>"
 )
 LATE_AFTER_HOURS = 3
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Add each line's ``kind`` and ``match_id`` and, for an event, its other columns."""
+    """Add each line's ``kind`` and ``match_id``. An event also gets its other columns, in place of its text."""
     line = F.col("parsed")
     is_event = line["wyId"].isNull()
     for key in ("eventId", "matchId", "teamId", "playerId"):
         is_event &= line[key].isNotNull()
     columns = {name: F.when(is_event, line[key]) for name, key in EVENT_KEYS.items()}
     columns["match_id"] = F.coalesce(line["wyId"], columns["match_id"])
-    columns["kind"] = F.when(is_event, "event").when(line["wyId"].isNotNull(), "match").otherwise("rejected")
+    columns["kind"] = F.when(is_event, EVENT).when(line["wyId"].isNotNull(), RECORD).otherwise(REJECTED)
+    columns["line_text"] = F.when(~is_event, F.col("line_text"))
     parsed = lines.withColumn("parsed", once(parse_object("line_text", EVENT_JSON)))
     return parsed.withColumns(columns).drop("parsed")
 
 
+def of_kind(classified: DataFrame, kind: str) -> DataFrame:
+    """Keep the classified lines of one kind."""
+    return classified.where(F.col("kind") == kind).drop("kind")
+
+
 def parse_events(lines: DataFrame) -> DataFrame:
     """Give the feed's events. Events have no id of their own, so repeats stay."""
-    return classify(lines).where(F.col("kind") == "event").drop("kind", "line_text")
+    return of_kind(classify(lines), EVENT).drop("line_text")
 
 
 def possible_records(lines: DataFrame) -> DataFrame:
@@ -80,7 +87,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     def side(team_key: Column) -> Column:
         formation = record["teamsData"][team_key]["formation"]
-        return F.struct(parse_id(team_key), *[formation[name] for name in _FORMATION_LISTS])
+        return F.struct(parse_id(team_key), *[formation[name] for name in FORMATION_LISTS])
 
     # A parsed object may come back sorted by key, but the sides have to keep their order in the line.
     team_keys = F.array_distinct(F.json_object_keys(F.get_json_object("line_text", "$.teamsData")))
@@ -106,12 +113,12 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 def summarise_lines(events: DataFrame, records: DataFrame, rejected: DataFrame) -> DataFrame:
     """List every line of a split feed with its kind, its ids and the number of its tags."""
-    tag_count = F.size(or_empty("tags")).cast("bigint")
-    typed_events = events.withColumns({"kind": F.lit("event"), "tag_count": tag_count})
+    ids = ["match_id", "event_code", "sub_event_code", "team_id", "player_id"]
+    tag_count = F.size(or_empty("tags")).cast("bigint").alias("tag_count")
     return (
-        typed_events.select("seq", "kind", "match_id", "event_code", "sub_event_code", "team_id", "player_id", "tag_count")
-        .unionByName(records.select("seq", F.lit("match").alias("kind"), "match_id"), allowMissingColumns=True)
-        .unionByName(rejected.select("seq", F.lit("rejected").alias("kind")), allowMissingColumns=True)
+        events.select("seq", F.lit(EVENT).alias("kind"), *ids, tag_count)
+        .unionByName(records.select("seq", F.lit(RECORD).alias("kind"), "match_id"), allowMissingColumns=True)
+        .unionByName(rejected.select("seq", F.lit(REJECTED).alias("kind")), allowMissingColumns=True)
     )
 
 
@@ -120,11 +127,12 @@ def audit_order(lines: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> D
 
     An event is late if it came more than ``late_after_hours`` after the match's first line.
     """
-    accepted = classify(lines).where(F.col("kind") != "rejected")
-    arrivals = materialize(accepted.select("match_id", "seq", "received_at", (F.col("kind") == "event").alias("is_event")))
+    accepted = classify(lines).where(F.col("kind") != REJECTED).withColumn("is_event", F.col("kind") == EVENT)
+    arrivals = materialize(accepted.select("match_id", "seq", "received_at", "is_event"))
     is_event = F.col("is_event")
     firsts = arrivals.groupBy("match_id").agg(
-        F.min(F.when(~is_event, F.col("seq"))).alias("first_record_seq"), F.min("received_at").alias("first_received")
+        F.min(F.when(~is_event, F.col("seq"))).alias("first_record_seq"),
+        F.min("received_at").alias("first_received"),
     )
     is_early = F.coalesce(F.col("seq") < F.col("first_record_seq"), F.lit(True))
     is_late = F.col("received_at") > F.col("first_received") + F.make_dt_interval(hours=F.lit(late_after_hours))
@@ -140,48 +148,3 @@ def audit_order(lines: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> D
             F.count_if(is_event & is_late).alias("late_events"),
         )
     )
-
-
-def _as_feed_line(keys: dict[str, str], *extra: Column) -> Column:
-    fields = [F.col(name).alias(key) for name, key in keys.items()]
-    return to_json_with_nulls(*fields, *extra).alias("line_text")
-
-
-def _teams_object(sides: Column) -> Column:
-    """Key the sides by team id as the feed does, pooling the lists of a team that is listed twice."""
-
-    def entry(team_id: Column) -> Column:
-        own = F.filter(sides, lambda side: side["team_id"] == team_id)
-        lists = [F.flatten(F.array_compact(own[name])) for name in _FORMATION_LISTS]
-        return F.struct(team_id.cast("string"), F.struct(F.struct(*lists).cast(_FORMATION).alias("formation")))
-
-    return F.map_from_entries(F.transform(F.array_distinct(F.array_compact(sides["team_id"])), entry))
-
-
-def _records_with_events(records: DataFrame, events: DataFrame) -> DataFrame:
-    return unique_records(records).join(events.select("match_id").distinct(), "match_id")
-
-
-def match_timeline(events: DataFrame, records: DataFrame, *, split_matches: bool = False) -> DataFrame:
-    """Render the archive as feed lines: each match's record, then its events in ``seq`` order.
-
-    Matches without events are left out. A match lies whole in one partition; its lines are rendered
-    before they get there, and its sort can spill. For a match too large for one task even so,
-    ``split_matches`` lets it run on through consecutive partitions.
-    """
-    record_line = _as_feed_line(HEADER_KEYS, _teams_object(F.col("teams_data")).alias("teamsData"))
-    headers = _records_with_events(records, events).select("match_id", record_line)
-    lines = events.select("match_id", "seq", _as_feed_line(EVENT_KEYS)).unionByName(headers, allowMissingColumns=True)
-    order = [F.asc("match_id"), F.asc_nulls_first("seq")]
-    return lines.orderBy(order) if split_matches else lines.repartition("match_id").sortWithinPartitions(order)
-
-
-def index_timeline(events: DataFrame, records: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """List the lines of `match_timeline` with their ``line_no`` in the match, which is 0 for the record."""
-    listed = events.select("match_id", F.lit("event").alias("kind"), "seq", "event_code", "player_id")
-    if heavy_keys(events, "match_id", rows_per_task) is None:
-        numbered = listed.withColumn("line_no", F.row_number().over(Window.partitionBy("match_id").orderBy("seq")))
-    else:
-        numbered = number_rows(listed, ["match_id"], ["seq"], "line_no")
-    headers = _records_with_events(records, events).selectExpr("match_id", "0L AS line_no", "'match' AS kind")
-    return headers.unionByName(numbered, allowMissingColumns=True)

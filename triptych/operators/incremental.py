@@ -75,7 +75,8 @@ def revise_totals(stored: DataFrame, added: DataFrame, withdrawn: DataFrame) ->
         "pass_accuracy_sum": _signed_sum(exact(F.col("pass_accuracy"))),
         "shot_effectiveness_sum": _signed_sum(exact(F.col("shot_effectiveness"))),
     }
-    change = _signed(added, withdrawn).groupBy("player_id").agg(last.alias("last"), *[s.alias(n) for n, s in sums.items()])
+    named_sums = [total.alias(name) for name, total in sums.items()]
+    change = _signed(added, withdrawn).groupBy("player_id").agg(last.alias("last"), *named_sums)
     stored_is_later = F.expr("(stored.last.match_id, stored.last.team_id) > (last.match_id, last.team_id)")
     return (
         add_to_stored(change, stored, ["player_id"], list(sums))
@@ -92,6 +93,7 @@ def revise_totals(stored: DataFrame, added: DataFrame, withdrawn: DataFrame) ->
 def revise_pairs(stored: DataFrame, added: DataFrame, withdrawn: DataFrame) -> DataFrame:
     """Revise pair chemistry for match chemistry that was ``added`` in place of that ``withdrawn``."""
     parts = F.rint(F.col("coef") * _COEF_PARTS).cast("bigint")
-    change = _signed(added, withdrawn).groupBy(*PAIR).agg(F.sum("sign").alias("matches"), _signed_sum(parts).alias("coef_parts"))
+    by_pair = _signed(added, withdrawn).groupBy(*PAIR)
+    change = by_pair.agg(F.sum("sign").alias("matches"), _signed_sum(parts).alias("coef_parts"))
     revised = add_to_stored(change, stored, PAIR, ["matches", "coef_parts"])
     return revised.withColumn("coef", F.col("coef_parts") / _COEF_PARTS / F.col("matches"))

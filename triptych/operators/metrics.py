@@ -72,11 +72,12 @@ def player_match_metrics(counters: DataFrame, minutes: DataFrame, formulas: Form
     )
     performance = F.col("contribution") - FOUL_PENALTY * F.col("fouls") - OWN_GOAL_PENALTY * F.col("own_goal")
     is_scored = F.lit(formulas.zero_missing) | F.expr("total_duels > 0 AND total_free_kicks > 0")
+    is_not_noise = F.abs(performance) > _ROUNDING_NOISE
     return (
         with_minutes(counters, minutes)
         .withColumns(_ratios(formulas))
         .withColumn("contribution", F.when(is_scored & (mean_ratio > 0), contribution).otherwise(0.0))
-        .withColumn("performance", F.when(is_scored & (F.abs(performance) > _ROUNDING_NOISE), performance).otherwise(0.0))
+        .withColumn("performance", F.when(is_scored & is_not_noise, performance).otherwise(0.0))
     )
 
 

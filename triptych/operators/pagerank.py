@@ -36,6 +36,8 @@ _CYCLE = 6
 
 
 def _damped(inflow: Column, damping: float, rounded: bool = True) -> Column:
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     rank = (1 - damping) + damping * inflow
     return round5(rank) if rounded else rank
 
@@ -58,7 +60,7 @@ def rank_contributions(edges: DataFrame, stored_ranks: DataFrame) -> DataFrame:
 def update_ranks(lists: DataFrame, stored_ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
     """Apply a single iteration to stored ranks, over adjacency rows, keeping five decimals."""
     out_degrees = lists.groupBy("node").agg(F.sum(F.size("targets")).alias("out_degree"))
-    sources = lists.join(_source_shares(out_degrees, stored_ranks), "node")
+    sources = lookup(lists, _source_shares(out_degrees, stored_ranks), "node")
     # Each source also sends itself nothing, which keeps a node without incoming links in the result.
     sent = sources.select("share", F.posexplode(F.array_prepend("targets", F.col("node"))).alias("position", "node"))
     inflow = F.sum(F.when(F.col("position") > 0, F.col("share")).otherwise(0.0))
@@ -111,8 +113,6 @@ def link_graph(
     edges: DataFrame, damping: float = DAMPING, targets_per_slice: int = TARGETS_PER_SLICE
 ) -> Iterator[LinkGraph]:
     """Cache the links of ``edges``, partitioned and sorted for the join of every iteration."""
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     hubs = find_hubs(edges, targets_per_slice)
     links = adjacency(edges, hubs).sortWithinPartitions("node", "slice").persist()
     try:

@@ -62,6 +62,18 @@ def resolve_lineups(routed: DataFrame, players: DataFrame) -> DataFrame:
     return resolved.select("request_id", "side", "slot", "player_id", "player_role")
 
 
+def audit_names(routed: DataFrame, players: DataFrame) -> DataFrame:
+    """List the requested names that no player or several ``players`` bear, and how often they are asked for."""
+    asked = (
+        _entries(routed)
+        .dropna(subset="player_name")
+        .groupBy("player_name")
+        .agg(F.count("*").alias("listings"), F.count_if("first_listing").alias("requests"))
+    )
+    bearers = players.groupBy("player_name").agg(F.count("*").alias("players"))
+    return asked.join(bearers, "player_name", "left").fillna(0, "players").where(F.col("players") != 1)
+
+
 def _head_counts() -> list[Column]:
     by_role = [F.count_if(F.col("player_role") == role).alias(name) for role, name in ROLE_COLUMNS.items()]
     return [F.count("*").alias("resolved"), *by_role]
@@ -74,8 +86,9 @@ def _sum_by_side(routed: DataFrame, by_name: DataFrame, once_per_request: Sequen
     """
 
     def totals(side: int) -> Column:
-        conditions = dict.fromkeys(_HEAD_COUNTS, "true") | dict.fromkeys(once_per_request, "first_listing")
-        sums = [f"coalesce(sum({name}) FILTER (WHERE side = {side} AND {test}), 0) AS {name}" for name, test in conditions.items()]
+        listed = f"side = {side}"
+        counted = dict.fromkeys(_HEAD_COUNTS, listed) | dict.fromkeys(once_per_request, f"{listed} AND first_listing")
+        sums = [f"coalesce(sum({name}) FILTER (WHERE {test}), 0) AS {name}" for name, test in counted.items()]
         return F.expr(f"struct({', '.join(sums)})").alias(f"side{side}")
 
     def side_valid(side: int) -> Column:
@@ -156,21 +169,22 @@ def win_chances(rated: DataFrame) -> DataFrame:
 def answer_predictions(routed: DataFrame, players: DataFrame, form: DataFrame, model: AgeModel) -> DataFrame:
     """Answer every prediction request under one model, with a JSON ``response`` if its status is ok."""
     chances = win_chances(rate_lineups(routed, players, form, {"model": model}))
-    teams = [
-        F.struct(F.col(f"team{side}_name").alias("name"), F.col(f"chance{side}").alias("winning chance")).alias(f"team{side}")
-        for side in SIDES
-    ]
-    if_valid = [F.when(F.col("valid"), F.col(name)).alias(name) for name in ("players1", "players2", "strength1", "strength2")]
+
+    def team(side: int) -> Column:
+        name, chance = F.col(f"team{side}_name"), F.col(f"chance{side}")
+        return F.struct(name.alias("name"), chance.alias("winning chance")).alias(f"team{side}")
+
+    figures = ("players1", "players2", "strength1", "strength2")
     return chances.join(on_route(routed, "predict"), "request_id").select(
         "request_id",
         "team1_name",
         "team2_name",
         "valid",
         "status",
-        *if_valid,
+        *[F.when(F.col("valid"), F.col(name)).alias(name) for name in figures],
         "chance1",
         "chance2",
-        F.when(F.col("status") == OK, to_json_with_nulls(*teams)).alias("response"),
+        F.when(F.col("status") == OK, to_json_with_nulls(*map(team, SIDES))).alias("response"),
     )
 
 
@@ -178,10 +192,13 @@ def backtest(records: DataFrame, players: DataFrame, form: DataFrame, model: Age
     """Predict two-sided matches from their lineups, and compare the favourite with the recorded winner."""
     ids = F.col("teams_data.team_id")
     two_sided = records.where((F.size(ids) == 2) & (F.size(F.array_compact(ids)) == 2))
-    starters = two_sided.select(
-        "match_id", "winner", F.array_min(ids).alias("team1_id"), F.array_max(ids).alias("team2_id"), F.inline("teams_data")
-    ).withColumn("player_id", F.explode_outer(F.array_distinct("lineup.player_id")))
-    points = players.join(form, "player_id").select("player_id", exact(F.col("chemistry") * model.predict()).alias("points"))
+    starters = (
+        two_sided.withColumns({"team1_id": F.array_min(ids), "team2_id": F.array_max(ids)})
+        .select("match_id", "winner", "team1_id", "team2_id", F.inline("teams_data"))
+        .withColumn("player_id", F.explode_outer(F.array_distinct("lineup.player_id")))
+    )
+    worth = exact(F.col("chemistry") * model.predict())
+    points = players.join(form, "player_id").select("player_id", worth.alias("points"))
 
     def strength(side: int) -> Column:
         total = F.sum(F.when(F.col("team_id") == F.col(f"team{side}_id"), F.col("points")))
@@ -195,5 +212,6 @@ def backtest(records: DataFrame, players: DataFrame, form: DataFrame, model: Age
         .agg(*map(strength, SIDES))
         .withColumn("chance1", _first_side_chance())
         .withColumn("favourite", favourite)
-        .select("match_id", "team1_id", "team2_id", "chance1", "favourite", "winner", F.expr("favourite = winner AS correct"))
+        .select("match_id", "team1_id", "team2_id", "chance1", "favourite", "winner")
+        .withColumn("correct", F.col("favourite") == F.col("winner"))
     )

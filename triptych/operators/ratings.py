@@ -98,7 +98,8 @@ def _walk(rows: DataFrame, step: Callable[[Column, Column], Column], position: s
     def append_next(ratings: Column, item: Column) -> Column:
         return F.concat(ratings, F.array(step(F.element_at(ratings, -1), item)))
 
-    items = F.arrays_zip("matches", F.col("ratings").alias("start"), F.slice("ratings", 2, F.size("matches")).alias("end"))
+    starts, ends = F.col("ratings"), F.slice("ratings", 2, F.size("matches"))
+    items = F.arrays_zip("matches", starts.alias("start"), ends.alias("end"))
     return (
         rows.withColumn("ratings", once(F.aggregate("matches", F.array("start"), append_next)))
         .select("*", F.posexplode(items).alias(position, "item"))
@@ -148,4 +149,5 @@ def _with_starts(blocks: DataFrame, prior: float) -> DataFrame:
     outcomes = tried.select(*key, "low", "high", F.when(from_low == from_high, from_low > bounds[0]).alias("ends_high"))
     earlier = Window.partitionBy("player_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts_high = F.last("ends_high", ignorenulls=True).over(earlier)
-    return blocks.join(outcomes.select(*key, F.when(starts_high, F.col("high")).otherwise(F.col("low")).alias("start")), key)
+    start = F.when(starts_high, F.col("high")).otherwise(F.col("low"))
+    return blocks.join(outcomes.select(*key, start.alias("start")), key)

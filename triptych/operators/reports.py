@@ -128,3 +128,27 @@ def reconcile_goals(sheet_goals: DataFrame, counters: DataFrame) -> DataFrame:
         )
         .where(F.col("sheet_goals") != F.col("event_goals"))
     )
+
+
+def sheet_coverage(events: DataFrame, records: DataFrame) -> DataFrame:
+    """Show for every match how far its events and its team sheet back each other.
+
+    ``unattributed_events`` lack a player or a team, so they enter no real player's rating. ``unlisted_players``
+    have events for a team whose sheet does not list them, so their minutes are likely to be a default.
+    """
+    attributed = (F.col("player_id") != NO_PLAYER) & F.col("team_id").isNotNull()
+    listed = match_squads(records).select(*APPEARANCE, F.lit(True).alias("listed")).distinct()
+    per_match = (
+        events.groupBy(*APPEARANCE)
+        .count()
+        .join(listed, APPEARANCE, "left")
+        .groupBy("match_id")
+        .agg(
+            F.sum("count").alias("events"),
+            F.sum(F.when(attributed, 0).otherwise(F.col("count"))).alias("unattributed_events"),
+            F.count_if(attributed).alias("players"),
+            F.count_if(attributed & F.col("listed").isNull()).alias("unlisted_players"),
+        )
+    )
+    recorded = records.select("match_id", F.lit(True).alias("has_record"))
+    return recorded.join(per_match, "match_id", "full").fillna(False).fillna(0)

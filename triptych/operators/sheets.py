@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from triptych.functions.arrays import or_empty
 from triptych.functions.numbers import or_zero, parse_count
-from triptych.functions.packed import pack_goals, pack_players
+from triptych.functions.packed import pack_goals, pack_players, unpack_goals, unpack_players
 from triptych.operators.skew import lookup
 
 REGULAR_MINUTES = 90
@@ -134,7 +134,29 @@ def match_profiles(records: DataFrame) -> DataFrame:
 def match_incidents(records: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """List every goal, own goal and card with its figure and the names of the player and the team."""
     key = ["match_id", "player_id", "team_id"]
-    figures = match_squads(records).withColumnsRenamed(INCIDENT_KINDS)
-    incidents = figures.unpivot(key, list(INCIDENT_KINDS.values()), "kind", "figure").where(is_incident(F.col("figure")))
+    members = match_squads(records).withColumnsRenamed(INCIDENT_KINDS)
+    figures = members.unpivot(key, list(INCIDENT_KINDS.values()), "kind", "figure")
+    incidents = figures.where(is_incident(F.col("figure")))
     named = lookup(incidents, players.select("player_id", "player_name"), "player_id", "left")
     return lookup(named, teams, "team_id", "left").select(*key, "kind", "figure", "player_name", "team_name")
+
+
+def profile_incidents(profiles: DataFrame) -> DataFrame:
+    """Unpack the four lists of `match_profiles` into a row per entry, with its ``place`` in the list.
+
+    Card lists name only the player, so their rows have no team and no figure.
+    """
+
+    def booking(player_id: Column) -> Column:
+        return F.struct(player_id.alias("player_id"), F.lit(None).alias("team_id"), F.lit(None).alias("figure"))
+
+    def entries(figure: str) -> Column:
+        packed = F.col(figure)
+        return F.transform(unpack_players(packed), booking) if figure.endswith("cards") else unpack_goals(packed)
+
+    lists = [entries(figure).alias(kind) for figure, kind in INCIDENT_KINDS.items()]
+    return (
+        profiles.unpivot("match_id", lists, "kind", "entries")
+        .select("match_id", "kind", F.posexplode("entries").alias("position", "entry"))
+        .select("match_id", "kind", (F.col("position") + 1).alias("place"), "entry.*")
+    )

@@ -13,8 +13,10 @@ from triptych.operators import feed
 from triptych.operators.counters import sum_counters
 from triptych.sources.storage import scratch_folder
 from triptych.sources.tables import load, spread, table_path
-from triptych.streaming import live
+from triptych.streaming.activity import feed_activity, follow_feed_activity
 from triptych.streaming.ingest import ingest_feed
+from triptych.streaming.match_board import follow_match_board, match_board
+from triptych.streaming.season import follow_feed
 
 
 def _feed_path(data_dir: str) -> str:
@@ -42,15 +44,18 @@ def stream_match_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed match record's profile, with what it added to the goal and minutes tables."""
     tables = SeasonTables(spark, scratch_folder(spark))
     ingest_feed(spark, _feed_path(data_dir), tables.root, tables=list(RECORD_TABLES)).awaitTermination()
-    goals = tables.read("player_goals").groupBy("seq").agg(F.count("*").alias("goal_rows"), F.sum("goals").alias("goals_total"))
-    minutes = tables.read("minutes").groupBy("seq").agg(F.count("*").alias("minute_rows"), F.sum("minutes").alias("minutes_total"))
+
+    def per_record(table: str, figure: str, rows: str) -> DataFrame:
+        return tables.read(table).groupBy("seq").agg(F.count("*").alias(rows), F.sum(figure).alias(f"{figure}_total"))
+
+    goals, minutes = per_record("player_goals", "goals", "goal_rows"), per_record("minutes", "minutes", "minute_rows")
     joined = tables.read("match_profiles").drop("scorers").join(goals, "seq", "left").join(minutes, "seq", "left")
     return joined.fillna(0, ["goal_rows", "goals_total", "minute_rows", "minutes_total"])
 
 
 def _followed(spark: SparkSession, data_dir: str, table: str) -> SeasonStore:
     root = scratch_folder(spark)
-    live.follow_feed(spark, _feed_path(data_dir), root, tables=[table]).awaitTermination()
+    follow_feed(spark, _feed_path(data_dir), root, tables=[table]).awaitTermination()
     return SeasonStore(spark, root, [table])
 
 
@@ -68,15 +73,15 @@ def stream_player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live totals per match and team, with the match header and the club's name."""
     root = scratch_folder(spark)
-    live.follow_match_board(spark, _feed_path(data_dir), table_path(data_dir, "teams"), root).awaitTermination()
-    return live.match_board(spark, root).read()
+    follow_match_board(spark, _feed_path(data_dir), table_path(data_dir, "teams"), root).awaitTermination()
+    return match_board(spark, root).read()
 
 
 def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume and its rejected lines, hour by hour."""
     root = scratch_folder(spark)
-    live.follow_feed_activity(spark, _feed_path(data_dir), root).awaitTermination()
-    return live.feed_activity(spark, root).read()
+    follow_feed_activity(spark, _feed_path(data_dir), root).awaitTermination()
+    return feed_activity(spark, root).read()
 
 
 def _refreshed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

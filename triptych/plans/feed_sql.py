@@ -85,7 +85,8 @@ FEED_ORDER_AUDIT = f"""
 SELECT match_id, count(*) FILTER (kind = 'match') AS records, count(*) FILTER (kind = 'event') AS events,
        first_record_seq,
        count(*) FILTER (kind = 'event' AND (first_record_seq IS NULL OR seq < first_record_seq)) AS early_events,
-       first_received, count(*) FILTER (kind = 'event' AND received_at > first_received + INTERVAL 3 HOUR) AS late_events
+       first_received,
+       count(*) FILTER (kind = 'event' AND received_at > first_received + INTERVAL 3 HOUR) AS late_events
 FROM (
     SELECT *, min(seq) FILTER (kind = 'match') OVER (PARTITION BY match_id) AS first_record_seq,
            min(received_at) OVER (PARTITION BY match_id) AS first_received
@@ -138,7 +139,9 @@ FROM ({_PARSED_LINES}) GROUP BY ALL
 COUNTERS_MERGE = f"""
 SELECT match_id, player_id, team_id, sum(COLUMNS(* EXCLUDE (match_id, player_id, team_id, archived)))::BIGINT,
        CASE WHEN bool_and(archived) THEN 'kept' WHEN bool_or(archived) THEN 'updated' ELSE 'inserted' END AS outcome
-FROM (SELECT *, true AS archived FROM ({matches_sql.PLAYER_MATCH_COUNTERS}) UNION ALL SELECT *, false FROM ({FEED_INGEST}))
+FROM (
+    SELECT *, true AS archived FROM ({matches_sql.PLAYER_MATCH_COUNTERS}) UNION ALL SELECT *, false FROM ({FEED_INGEST})
+)
 GROUP BY ALL
 """
 

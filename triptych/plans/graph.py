@@ -18,6 +18,11 @@ def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.count_edges(_edges(spark, data_dir))
 
 
+def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node's numbers of distinct sources and distinct targets."""
+    return graph.node_degrees(_edges(spark, data_dir))
+
+
 def sink_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes that link nowhere, where rank drains out of the graph."""
     return graph.sink_nodes(_edges(spark, data_dir))

@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triptych.jobs import exports
 from triptych.operators import counters, reports, sheets
+from triptych.plans import archive
 from triptych.sources.storage import scratch_folder
 from triptych.sources.tables import load
 
 
-def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match record of the archive once."""
-    return sheets.unique_records(load(spark, data_dir, "match_records"))
-
-
 def event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's type and tags as pass, duel, free-kick, shot, foul and goal counters."""
     return counters.event_counters(load(spark, data_dir, "match_events"))
@@ -25,20 +21,25 @@ def player_match_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.player_match_counters(load(spark, data_dir, "match_events"))
 
 
+def match_squads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bench and lineup entry of every match, with its figures as they stand on the sheet."""
+    return sheets.match_squads(archive.records(spark, data_dir))
+
+
 def player_match_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every squad member of every match with the goals on the team sheet."""
-    return sheets.player_match_goals(archived_records(spark, data_dir))
+    return sheets.player_match_goals(archive.records(spark, data_dir))
 
 
 def minutes_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes on the pitch of every substituted or benched player."""
-    return sheets.minutes_played(archived_records(spark, data_dir))
+    return sheets.minutes_played(archive.records(spark, data_dir))
 
 
 def match_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goals, own goals and cards of every match, with player and team names."""
     players, teams = load(spark, data_dir, "players"), load(spark, data_dir, "teams")
-    return sheets.match_incidents(archived_records(spark, data_dir), players, teams)
+    return sheets.match_incidents(archive.records(spark, data_dir), players, teams)
 
 
 def match_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,13 @@ def match_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_profiles(spark, data_dir, f"{scratch_folder(spark)}/profiles")
 
 
+def profile_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The goals, own goals and cards that can be recovered from the packed lists of the CSV profiles."""
+    root = scratch_folder(spark)
+    exports.export_profiles(spark, data_dir, f"{root}/profiles")
+    return exports.unpack_profiles(spark, f"{root}/profiles", f"{root}/incidents")
+
+
 def match_timeline_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the archive's export in feed form, by match and line number."""
     return exports.export_timeline(spark, data_dir, f"{scratch_folder(spark)}/timeline")
@@ -53,9 +61,14 @@ def match_timeline_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_season_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's call-ups, starts, minutes, goals and cards according to the team sheets."""
-    return reports.player_season_sheet(archived_records(spark, data_dir))
+    return reports.player_season_sheet(archive.records(spark, data_dir))
 
 
 def goal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the goals tagged in events disagree with the goals on the team sheets."""
     return reports.reconcile_goals(player_match_goals(spark, data_dir), player_match_counters(spark, data_dir))
+
+
+def sheet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match, the events that no rating uses and the players whose minutes no team sheet backs."""
+    return reports.sheet_coverage(load(spark, data_dir, "match_events"), archive.records(spark, data_dir))

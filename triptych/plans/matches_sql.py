@@ -44,6 +44,10 @@ SELECT * FROM (
 ) WHERE player_id IS NOT NULL
 """
 
+MATCH_SQUADS = f"""
+SELECT match_id, date_utc, team_id, player_id, goals, own_goals, yellow_cards, red_cards, starter FROM ({SQUAD_ENTRIES})
+"""
+
 PLAYER_MATCH_GOALS = f"""
 SELECT DISTINCT match_id, player_id, team_id, date_utc,
        CASE WHEN regexp_full_match(goals, '[0-9]{{1,9}}') THEN goals::BIGINT END AS goals
@@ -98,6 +102,13 @@ SELECT match_id, date_utc, duration, nullif(winner, 0) AS winner, venue, gamewee
 FROM match_records LEFT JOIN lists USING (match_id) GROUP BY ALL
 """
 
+PROFILE_INCIDENTS = f"""
+SELECT match_id, kind,
+       (row_number() OVER (PARTITION BY match_id, kind ORDER BY side_no, starter, entry_no))::INT AS place, player_id,
+       if(kind LIKE '%goal', team_id, NULL) AS team_id, if(kind LIKE '%goal', figure, NULL) AS figure
+FROM ({_INCIDENTS})
+"""
+
 MATCH_TIMELINE_EXPORT = """
 SELECT match_id, row_number() OVER (PARTITION BY match_id ORDER BY seq) AS line_no, 'event' AS kind, seq, event_code,
        player_id
@@ -126,9 +137,27 @@ FROM call_ups JOIN played USING (player_id) JOIN scored USING (player_id)
 """
 
 GOAL_RECONCILIATION = f"""
-WITH sheet AS (SELECT match_id, player_id, team_id, sum(coalesce(goals, 0)) AS listed FROM ({PLAYER_MATCH_GOALS}) GROUP BY ALL)
+WITH sheet AS (
+    SELECT match_id, player_id, team_id, sum(coalesce(goals, 0)) AS listed FROM ({PLAYER_MATCH_GOALS}) GROUP BY ALL
+)
 SELECT match_id, player_id, team_id, coalesce(listed, 0)::BIGINT AS sheet_goals, coalesce(goals, 0) AS event_goals,
        listed IS NOT NULL AS on_sheet, goals IS NOT NULL AS has_events
 FROM sheet FULL JOIN ({PLAYER_MATCH_COUNTERS}) USING (match_id, player_id, team_id)
 WHERE sheet_goals <> event_goals
 """
+
+SHEET_COVERAGE = f"""
+WITH judged AS (
+    SELECT *, (player_id <> 0 AND team_id IS NOT NULL) IS TRUE AS attributed,
+           EXISTS (
+               FROM ({SQUAD_ENTRIES}) AS entry
+               WHERE entry.match_id = e.match_id AND entry.player_id = e.player_id AND entry.team_id = e.team_id
+           ) AS listed
+    FROM match_events AS e
+)
+SELECT match_id, match_id IN (SELECT match_id FROM match_records) AS has_record, count(seq) AS events,
+       count(*) FILTER (NOT attributed) AS unattributed_events,
+       count(DISTINCT (player_id, team_id)) FILTER (attributed) AS players,
+       count(DISTINCT (player_id, team_id)) FILTER (attributed AND NOT listed) AS unlisted_players
+FROM judged FULL JOIN (SELECT DISTINCT match_id FROM match_records) USING (match_id) GROUP BY ALL
+"""

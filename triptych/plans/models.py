@@ -4,27 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triptych.jobs import season
-from triptych.jobs.season_tables import SeasonTables
 from triptych.operators import age_model, chemistry, clustering, feed, predictions, ratings
-from triptych.plans.matches import archived_records
-from triptych.plans.players import final_ratings, player_form, player_totals, rated_metrics, run_metrics_job
+from triptych.plans import archive
+from triptych.plans.players import final_ratings, player_totals
 from triptych.sources.storage import materialize, save_table, scratch_folder
 from triptych.sources.tables import load
 
 CLUSTER_COUNTS = range(2, 9)
 
 
-def run_clustering_job(spark: SparkSession, data_dir: str) -> SeasonTables:
-    """Ingest the archive and run the metrics and clustering jobs in a scratch folder."""
-    tables = run_metrics_job(spark, data_dir)
-    season.cluster_players(spark, tables.root, tables.root)
-    return tables
-
-
 def player_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clustering job's predictions table: each player's cluster, rating and chemistry."""
-    return run_clustering_job(spark, data_dir).read("predictions")
+    return archive.run_clustering_job(spark, data_dir).read("predictions")
 
 
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +39,7 @@ def cluster_count_selection(spark: SparkSession, data_dir: str, assignments_path
 
 def cold_start_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating and chemistry with those of little-seen players filled in from peers of the same role."""
-    rated = materialize(rated_metrics(spark, data_dir))
+    rated = materialize(archive.rated(spark, data_dir))
     pairs = chemistry.pair_chemistry(chemistry.match_chemistry(rated))
     filled = clustering.cold_start_by_role(ratings.player_totals(rated), pairs, load(spark, data_dir, "players"))
     return filled.select("player_id", "peer_group", "matches", "cold_start", "rating", "chemistry")
@@ -63,6 +54,12 @@ def rating_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_model.fit_lines(_training_set(spark, data_dir))
 
 
+def rating_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same regression on the clustering job's ratings, which is the model behind win predictions."""
+    form = archive.run_clustering_job(spark, data_dir).read("predictions")
+    return age_model.fit_lines(age_model.training_set(form, load(spark, data_dir, "players")))
+
+
 def predicted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's rating as predicted from age, and whether that marks them as retired."""
     players = load(spark, data_dir, "players")
@@ -76,8 +73,8 @@ def rating_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFra
 
 def win_chance_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win formula, learnt from the archive, against the results of the feed's new matches."""
-    players, form = load(spark, data_dir, "players"), materialize(player_form(spark, data_dir))
+    players, form = load(spark, data_dir, "players"), materialize(archive.form(spark, data_dir))
     model = age_model.fit_age_model(form, players, penalty=age_model.PENALTIES["plain"])
     streamed = feed.latest_records(feed.parse_records(load(spark, data_dir, "feed_lines")))
-    unseen = streamed.join(archived_records(spark, data_dir), "match_id", "left_anti")
+    unseen = streamed.join(archive.records(spark, data_dir), "match_id", "left_anti")
     return predictions.backtest(unseen, players, form, model)

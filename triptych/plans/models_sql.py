@@ -63,8 +63,9 @@ scores AS MATERIALIZED (
            avg(abs(y - intercept - slope * x)) AS mae
     FROM trials JOIN lines USING (penalty, held_out) WHERE fold = held_out GROUP BY penalty
 )
-SELECT *, penalty::DOUBLE = (SELECT max(penalty::DOUBLE) FROM scores WHERE rmse <= (SELECT min(rmse) + 1e-9 FROM scores))
-    AS chosen
+SELECT *, penalty::DOUBLE = (
+    SELECT max(penalty::DOUBLE) FROM scores WHERE rmse <= (SELECT min(rmse) + 1e-9 FROM scores)
+) AS chosen
 FROM scores
 """
 

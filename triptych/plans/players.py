@@ -5,41 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triptych.jobs import season
-from triptych.jobs.season_tables import SeasonTables
 from triptych.operators import chemistry, formation, metrics, ratings, reports
 from triptych.operators.counters import APPEARANCE
 from triptych.operators.skew import lookup
-from triptych.plans.matches import archived_records
-from triptych.sources.storage import materialize, scratch_folder
+from triptych.plans import archive
 from triptych.sources.tables import load
 
 _METRICS = [*APPEARANCE, "minutes", "fouls", "own_goal", *metrics.RATIOS, "contribution", "performance"]
 
 
-def _scored(spark: SparkSession, data_dir: str, formulas: metrics.Formulas) -> DataFrame:
-    events, records = load(spark, data_dir, "match_events"), load(spark, data_dir, "match_records")
-    return metrics.archive_metrics(events, records, formulas).select(_METRICS)
-
-
 def player_match_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's four ratios, contribution and performance in each match."""
-    return _scored(spark, data_dir, metrics.STANDARD)
+    return archive.scored(spark, data_dir).select(_METRICS)
 
 
 def corrected_match_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same metrics with the formulas as their names suggest."""
-    return _scored(spark, data_dir, metrics.CORRECTED)
-
-
-def rated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each appearance's rating beside the metrics that season totals are made of."""
-    return ratings.rated_metrics(player_match_metrics(spark, data_dir))
+    return archive.scored(spark, data_dir, metrics.CORRECTED).select(_METRICS)
 
 
 def match_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's match rated against the neutral rating."""
-    return rated_metrics(spark, data_dir).select(*APPEARANCE, "rating", "rating_change")
+    return archive.rated(spark, data_dir).select(*APPEARANCE, "rating", "rating_change")
 
 
 def running_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +41,7 @@ def final_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season in the figures that clustering uses."""
-    return ratings.player_totals(rated_metrics(spark, data_dir))
+    return ratings.player_totals(archive.rated(spark, data_dir))
 
 
 def match_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +54,14 @@ def pair_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
     return chemistry.pair_chemistry(match_chemistry(spark, data_dir))
 
 
+def carried_pair_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair's mean chemistry when a match is judged against the players' previous ratings."""
+    return chemistry.pair_chemistry(chemistry.match_chemistry(running_ratings(spark, data_dir)))
+
+
 def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's season figures, last team, final rating and chemistry."""
-    return chemistry.player_form(materialize(rated_metrics(spark, data_dir)))
+    return archive.form(spark, data_dir)
 
 
 def player_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,20 +93,12 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each club's results beside its players' mean match rating."""
     teams = load(spark, data_dir, "teams")
-    return reports.team_season_summary(archived_records(spark, data_dir), match_ratings(spark, data_dir), teams)
-
-
-def run_metrics_job(spark: SparkSession, data_dir: str) -> SeasonTables:
-    """Ingest the archive and run the metrics job in a scratch folder."""
-    root = scratch_folder(spark)
-    season.ingest_archive(spark, data_dir, root, tables=["counters", "match_profiles", "minutes"])
-    season.compute_metrics(spark, root, root)
-    return SeasonTables(spark, root)
+    return reports.team_season_summary(archive.records(spark, data_dir), match_ratings(spark, data_dir), teams)
 
 
 def player_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the four tables of the metrics job say about each appearance."""
-    tables = run_metrics_job(spark, data_dir)
+    tables = archive.run_metrics_job(spark, data_dir)
     final = tables.read("final_ratings").select("player_id", F.col("rating").alias("final_rating"))
     in_match = (
         chemistry.both_ends(tables.read("match_chemistry"))
@@ -122,6 +106,6 @@ def player_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("pairs"), F.avg("coef").alias("mean_coef"))
     )
     rated = tables.read("player_metrics").join(tables.read("rating_changes"), APPEARANCE)
-    figures = ["minutes", "contribution", "performance", "rating", "rating_change", "final_rating", "pairs", "mean_coef"]
+    figures = ["minutes", "contribution", "performance", "rating", "rating_change", "final_rating"]
     joined = lookup(rated, final, "player_id").join(in_match, ["match_id", "player_id"], "left")
-    return joined.fillna(0, "pairs").select(*APPEARANCE, *figures)
+    return joined.fillna(0, "pairs").select(*APPEARANCE, *figures, "pairs", "mean_coef")

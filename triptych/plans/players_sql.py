@@ -79,6 +79,8 @@ SELECT player1, player2, count(*) AS matches, count(*) FILTER (same_team) AS mat
 FROM ({MATCH_CHEMISTRY}) GROUP BY ALL
 """
 
+CARRIED_PAIR_CHEMISTRY = PAIR_CHEMISTRY.replace(MATCH_RATINGS, RUNNING_RATINGS)
+
 BOTH_ENDS = "*, unnest([player1, player2]) AS player_id, unnest([player2, player1]) AS partner_id"
 
 PLAYER_CHEMISTRY = f"""
@@ -120,7 +122,8 @@ FROM picked QUALIFY count(*) OVER (PARTITION BY team_id) = 11
 """
 
 CARRIED_RATINGS = f"""
-SELECT player_id, max(appearance) AS matches, arg_max(rating, appearance) AS rating FROM ({RUNNING_RATINGS}) GROUP BY ALL
+SELECT player_id, max(appearance) AS matches, arg_max(rating, appearance) AS rating
+FROM ({RUNNING_RATINGS}) GROUP BY ALL
 """
 
 TOP_PLAYERS_BY_ROLE = f"""

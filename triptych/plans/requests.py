@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triptych.jobs import answers, season
+from triptych.jobs import answers
 from triptych.jobs.run_book import run_book
 from triptych.operators import age_model, lookups, predictions
-from triptych.operators.requests import on_route, route_requests
-from triptych.plans.matches import archived_records
-from triptych.plans.models import run_clustering_job
-from triptych.plans.players import player_form
+from triptych.operators.requests import ROUTES, on_route, route_requests
+from triptych.plans import archive
 from triptych.sources.request_files import read_requests
 from triptych.sources.storage import materialize, scratch_folder
 from triptych.sources.tables import load, table_path
@@ -45,8 +43,13 @@ def lineup_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.validate_lineups(_routed(spark, data_dir), load(spark, data_dir, "players"))
 
 
+def lineup_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested names that fit no player or several, and so shrink or swell a side unnoticed."""
+    return predictions.audit_names(_routed(spark, data_dir), load(spark, data_dir, "players"))
+
+
 def _rated_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
-    players, form = load(spark, data_dir, "players"), materialize(player_form(spark, data_dir))
+    players, form = load(spark, data_dir, "players"), materialize(archive.form(spark, data_dir))
     return predictions.rate_lineups(_routed(spark, data_dir), players, form, age_model.fit_age_models(form, players))
 
 
@@ -64,23 +67,23 @@ def win_chances(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_lookup_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The very match that each match request means, found by the clubs in its label."""
     teams = load(spark, data_dir, "teams")
-    return lookups.find_matches_by_label(_routed(spark, data_dir), archived_records(spark, data_dir), teams)
+    return lookups.find_matches_by_label(_routed(spark, data_dir), archive.records(spark, data_dir), teams)
+
+
+def _answered(spark: SparkSession, data_dir: str, *routes: str) -> DataFrame:
+    tables, requests = archive.run_clustering_job(spark, data_dir), table_path(data_dir, "request_files")
+    replies = tables.path("replies")
+    return answers.answer_requests(spark, requests, tables.root, replies, routes=routes, **_dimension_paths(data_dir))
 
 
 def win_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each prediction request, from the clustering job's table."""
-    tables, requests = run_clustering_job(spark, data_dir), table_path(data_dir, "request_files")
-    answered = answers.answer_requests(
-        spark, requests, tables.root, tables.path("replies"), routes=["predict"], **_dimension_paths(data_dir)
-    )
-    return on_route(answered, "predict").select(_PREDICTION)
+    return on_route(_answered(spark, data_dir, "predict"), "predict").select(_PREDICTION)
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response or error status of every request, from the recorded archive."""
-    tables, requests = run_clustering_job(spark, data_dir), table_path(data_dir, "request_files")
-    answered = answers.answer_requests(spark, requests, tables.root, tables.path("replies"), **_dimension_paths(data_dir))
-    return answered.select(_OVERVIEW)
+    return _answered(spark, data_dir, *ROUTES.values()).select(_OVERVIEW)
 
 
 def feed_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +94,9 @@ def feed_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers to streamed player and match requests, from the recorded archive."""
-    root, replies, requests = scratch_folder(spark), scratch_folder(spark), table_path(data_dir, "request_files")
-    season.ingest_archive(spark, data_dir, root, tables=["counters", "match_profiles", "minutes"])
-    follow_lookups(spark, requests, root, replies, **_dimension_paths(data_dir)).awaitTermination()
+    tables, replies = archive.run_ingest(spark, data_dir), scratch_folder(spark)
+    requests = table_path(data_dir, "request_files")
+    follow_lookups(spark, requests, tables.root, replies, **_dimension_paths(data_dir)).awaitTermination()
     return read_streamed_answers(spark, replies).select(_LOOKUP)
 
 

@@ -10,7 +10,8 @@ SELECT request_id, coalesce(route, 'invalid_input') AS route, CASE WHEN route IS
 FROM (
     SELECT request_id, {json_object("repaired")} AS doc,
            CASE WHEN NOT json_exists(doc, '$.req_type') THEN 'match'
-                ELSE CASE {json_number("doc", "req_type")} WHEN 1 THEN 'predict' WHEN 2 THEN 'player' WHEN 3 THEN 'match' END
+                ELSE CASE {json_number("doc", "req_type")}
+                     WHEN 1 THEN 'predict' WHEN 2 THEN 'player' WHEN 3 THEN 'match' END
            END AS route
     FROM (
         SELECT *, replace(replace(regexp_replace(body, '[\t\n\r]', '', 'g'), ',}}', '}}'), ',]', ']') AS repaired
@@ -31,13 +32,23 @@ SELECT request_id, unnest([1, 2]) AS side, unnest([doc -> '$.team1', doc -> '$.t
 FROM ({_ROUTED}) WHERE route = 'predict'
 """
 
-LINEUP_RESOLUTION = f"""
-SELECT request_id, side, slot, player_id, player_role
+_LISTED_NAMES = f"""
+SELECT request_id, side, slot, entry ->> '$' AS player_name
 FROM (SELECT *, unnest(json_keys(team)) AS slot, unnest(json_extract(team, '$.*')) AS entry FROM ({_REQUESTED_SIDES}))
-JOIN players ON player_name = (entry ->> '$')
 WHERE slot <> 'name' AND json_type(entry) = 'VARCHAR'
 """
 
+LINEUP_RESOLUTION = f"""
+SELECT request_id, side, slot, player_id, player_role FROM ({_LISTED_NAMES}) JOIN players USING (player_name)
+"""
+
+LINEUP_NAME_AUDIT = f"""
+SELECT player_name, count(DISTINCT (request_id, side, slot)) AS listings, count(DISTINCT request_id) AS requests,
+       count(DISTINCT player_id) AS players
+FROM ({_LISTED_NAMES}) LEFT JOIN players USING (player_name)
+GROUP BY player_name HAVING count(DISTINCT player_id) <> 1
+"""
+
 LINEUP_VALIDATION = f"""
 SELECT *, bool_and(side_valid) OVER (PARTITION BY request_id) AS request_valid FROM (
     SELECT request_id, side, count(player_id) AS resolved, count(*) FILTER (player_role = 'GK') AS keepers,

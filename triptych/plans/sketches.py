@@ -8,7 +8,7 @@ from triptych.jobs import sketches as jobs
 from triptych.operators import shapes, sketches
 from triptych.sources.storage import scratch_folder
 from triptych.sources.tables import load, spread, table_path
-from triptych.streaming import live
+from triptych.streaming.sketches import follow_sketches, recognition_board
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ def approx_distinct_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_recognition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live recognition counts per word and country, once the stream of sketches has caught up."""
     root = scratch_folder(spark)
-    live.follow_sketches(spark, table_path(data_dir, "sketch_lines"), root).awaitTermination()
-    return live.recognition_board(spark, root).read()
+    follow_sketches(spark, table_path(data_dir, "sketch_lines"), root).awaitTermination()
+    return recognition_board(spark, root).read()
 
 
 def shape_stat_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

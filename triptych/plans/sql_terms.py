@@ -20,7 +20,8 @@ def json_object(text: str) -> str:
 
 def json_string(document: str, path: str) -> str:
     """Extract a value if it is a JSON string."""
-    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN json_extract_string({document}, '$.{path}') END"
+    value = f"json_extract_string({document}, '$.{path}')"
+    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN {value} END"
 
 
 def json_integer(document: str, path: str) -> str:

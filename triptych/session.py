@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,21 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.ui.enabled": "false",
+    # A micro-batch uses more generated classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # Every sort and aggregation starts by claiming a page, which by default is sized for large partitions.
+    "spark.buffer.pageSize": "2m",
+    # With one class loader, planning and tasks share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session whose master and resources are those given to ``spark-submit``."""
@@ -28,13 +40,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a quiet single-machine session with one shuffle partition per core."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return build_session("triptych", {**local, **(settings or {})})
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session("triptych", {**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -46,8 +53,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """Run independent Spark actions at once, so that the tail of one does not idle the cluster.
 
     Results come back in order. A failure is raised once all actions have ended. The threads inherit
-    the caller's job group, so cancelling the caller cancels them too.
+    the caller's context and job group, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -14,7 +14,7 @@ from triptych.sources.tables import SCHEMAS, is_parquet, read_table
 # The headers that suppliers' files use for our columns. Our own names are accepted as well.
 SUPPLIER_HEADERS = {
     "shapes": {},
-    "shape_stats": {"timestamp": "drawn_at"},
+    "shape_stats": {"timestamp": "drawn_at", "Total_Strokes": "total_strokes"},
     "players": {
         "Id": "player_id",
         "name": "player_name",
@@ -26,6 +26,8 @@ SUPPLIER_HEADERS = {
     "teams": {"Id": "team_id", "name": "team_name"},
 }
 
+LARGE_FILE_BYTES = 128 * 2**20
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -42,24 +44,31 @@ def write_csv(rows: DataFrame, path: str, *, single_file: bool = False, append:
         publish(rows.sparkSession, path, writer.csv)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, *, multiline: bool = True) -> DataFrame:
-    """Read header CSV with a declared schema, which the header must match, or else all as text.
-
-    A file whose values may hold line breaks cannot be split between tasks. Pass ``multiline=False``
-    for very large files that are known to have none.
-    """
+def read_csv(
+    spark: SparkSession, path: str, schema: str | None = None, *, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
+    """Read header CSV with a declared schema, which the header must match, or else all as text."""
+    whole_files = not _should_split(spark.read.text(path), large_file_bytes)
     # Spark reads a quoted empty string as null too, unless null is spelled like no real value.
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, nullValue=uuid4().hex, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=uuid4().hex, enforceSchema=False)
     return reader.csv(path, schema=schema)
 
 
-def read_input(spark: SparkSession, path: str, table: str, *, multiline: bool = True) -> DataFrame:
+def _should_split(lines: DataFrame, large_file_bytes: int) -> bool:
+    """Tell whether some file is too large for one task, and no value holds a line break at which it could be cut."""
+    if lines.where(F.col("_metadata.file_size") > large_file_bytes).isEmpty():
+        return False
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return lines.where(leaves_quote_open).isEmpty()
+
+
+def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read shapes, shape statistics, players or teams from header CSV or Parquet, with declared types.
 
     CSV columns are found by name, in any order. A value that does not fit its type is null.
     """
     if is_parquet(path):
         return read_table(spark, path, table)
-    text = read_csv(spark, path, multiline=multiline).withColumnsRenamed(SUPPLIER_HEADERS[table])
+    text = read_csv(spark, path).withColumnsRenamed(SUPPLIER_HEADERS[table])
     fields = StructType.fromDDL(SCHEMAS[table])
     return text.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])

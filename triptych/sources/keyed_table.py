@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +11,7 @@ from pyspark.sql.types import StructType
 
 from triptych.sources.storage import empty_table, list_names, publish
 
-
-class _Span(NamedTuple):
-    """A folder with the rows written by versions ``first`` to ``last``, merged ``level`` times."""
-
-    first: int
-    last: int
-    level: int = 0
+_CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
 
 @dataclass(frozen=True)
@@ -26,72 +19,62 @@ class KeyedTable:
     """A table with one row per key, stored as numbered versions that hold only the rows they change.
 
     A version appears all at once and is never written again. Repeating an upsert therefore changes
-    nothing, and a retried step can read the table as it stood before. Whenever ``merge_every`` folders
-    have piled up they are merged into one, which keeps reads short. Nothing is ever deleted, and a
-    table has one writer at a time.
+    nothing, and a retried step can read the table as it stood before. A snapshot after every
+    ``snapshot_every`` upserts keeps reads short. Nothing is deleted, and a table has one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    merge_every: int = 16
+    snapshot_every: int = 32
 
     def latest_version(self, as_of: int | None = None) -> int | None:
         """Give the number of the last upsert, or of the last up to ``as_of``; None if there is none."""
-        spans = self._spans(as_of)
-        return spans[-1].last if spans else None
+        return max(self._versions(_CHANGES, as_of), default=None)
 
     def upsert(self, version: int, changed_rows: Callable[[], DataFrame]) -> None:
         """Insert or replace rows by key as ``version``, unless the table has already come that far."""
-        latest = self.latest_version()
-        if latest is not None and latest >= version:
+        earlier = self._versions(_CHANGES)
+        if earlier and earlier[-1] >= version:
             return
-        self._write(_Span(version, version), changed_rows())
-        while len(newest := self._spans()[-self.merge_every :]) == self.merge_every:
-            if newest[0].level != newest[-1].level:
-                break
-            self._write(_Span(newest[0].first, version, newest[0].level + 1), self._resolve(newest))
+        self._write(_CHANGES, version, changed_rows())
+        if (len(earlier) + 1) % self.snapshot_every == 0:
+            self._write(_SNAPSHOTS, version, self.read())
 
     def changes(self, version: int) -> DataFrame:
         """Give the rows that one upsert wrote."""
-        return self._resolve([_Span(version, version)])
+        return self._scan(_CHANGES, [version]).drop("_version")
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """Give the current rows, or the rows as they stood after version ``as_of``."""
-        return self._resolve(self._spans(as_of))
-
-    def _folder(self, span: _Span) -> str:
-        return f"{self.path}/versions_{span.first:010d}_{span.last:010d}_{span.level}"
-
-    def _spans(self, as_of: int | None = None) -> list[_Span]:
-        """Choose the fewest folders that cover the versions up to ``as_of``, oldest first."""
-        stored = [_Span(*map(int, name.split("_")[1:])) for name in list_names(self.spark, self.path, "versions_*")]
-        chosen: list[_Span] = []
-        for span in sorted(stored, key=lambda span: (span.first, -span.last)):
-            if (as_of is None or span.last <= as_of) and (not chosen or span.first > chosen[-1].last):
-                chosen.append(span)
-        return chosen
-
-    def _write(self, span: _Span, rows: DataFrame) -> None:
-        # Sorting by key lets a reader that wants a few keys skip most of every file.
-        columns = StructType.fromDDL(self.schema).names
-        stamped = rows.select(*columns, F.lit(span.last).cast("bigint").alias("_version")).sortWithinPartitions(*self.key)
-        publish(self.spark, self._folder(span), stamped.write.parquet)
+        """Give the current rows, or the rows as they stood after version ``as_of``.
 
-    def _scan(self, spans: Sequence[_Span]) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*map(self._folder, spans))
-
-    def _resolve(self, spans: Sequence[_Span]) -> DataFrame:
-        """Keep each key's newest row. The oldest folder, the bulk of the table, is only filtered."""
-        if not spans:
+        Only the changes since the last snapshot are aggregated. The bulk of the table is just filtered.
+        """
+        versions, snapshots = self._versions(_CHANGES, as_of), self._versions(_SNAPSHOTS, as_of)
+        if not versions:
             return empty_table(self.spark, self.schema)
-        oldest = self._scan(spans[:1]).drop("_version")
-        if len(spans) == 1:
-            return oldest
-        newer = self._scan(spans[1:])
-        if len(spans) > 2:
-            values = F.struct(*[name for name in oldest.columns if name not in self.key])
-            newer = newer.groupBy(*self.key).agg(F.max_by(values, "_version").alias("row")).select(*self.key, "row.*")
-        unchanged = oldest.join(newer, list(self.key), "left_anti")
-        return unchanged.select(oldest.columns).unionByName(newer.drop("_version"))
+        kind, base_version = (_SNAPSHOTS, snapshots[-1]) if snapshots else (_CHANGES, versions[0])
+        base = self._scan(kind, [base_version]).drop("_version")
+        later = [version for version in versions if version > base_version]
+        if not later:
+            return base
+        newer = self.changes(later[0]) if len(later) == 1 else self._newest_per_key(self._scan(_CHANGES, later))
+        return base.join(newer, list(self.key), "left_anti").select(base.columns).unionByName(newer)
+
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in rows.columns if name not in (*self.key, "_version")])
+        return rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("row")).select(*self.key, "row.*")
+
+    def _versions(self, kind: str, as_of: int | None = None) -> list[int]:
+        stored = map(int, list_names(self.spark, f"{self.path}/{kind}", "[0-9]*"))
+        return sorted(version for version in stored if as_of is None or version <= as_of)
+
+    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+        folders = [f"{self.path}/{kind}/{version}" for version in versions]
+        return self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*folders)
+
+    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+        stamped = rows.select(*StructType.fromDDL(self.schema).names, F.lit(version).cast("bigint").alias("_version"))
+        # Sorting by key lets a reader that wants a few keys skip most of every file.
+        publish(self.spark, f"{self.path}/{kind}/{version}", stamped.sortWithinPartitions(*self.key).write.parquet)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds ``path``, and the path in Hadoop's form."""
@@ -71,21 +75,37 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="triptych-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    path = f"{_shared_root(spark).rstrip('/')}/triptych-{uuid4().hex}"
+    """Create a new folder under ``spark.checkpoint.dir`` that lasts until its `scratch_scope` or application ends."""
+    parent = _scope_folder.get() or _shared_root(spark).rstrip("/")
+    path = f"{parent}/triptych-{uuid4().hex}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if _scope_folder.get() is None:
+        file_system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove it afterwards, so that an endless stream leaves nothing behind."""
+    own_folder = scratch_folder(spark)
+    token = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = _locate(spark, own_folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 

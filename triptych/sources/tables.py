@@ -59,6 +59,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, name), name)
 
 
+def load_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Scan the recorded events and match records of a data folder."""
+    return load(spark, data_dir, "match_events"), load(spark, data_dir, "match_records")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a scan whose few splits would leave most cores idle, ahead of costly parsing.
 

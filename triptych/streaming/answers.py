@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triptych.jobs.answers import publish_answers, read_answers, stored_totals
-from triptych.jobs.season_store import SeasonStore, feed_change
+from triptych.jobs.answers import match_answers, player_answers, publish_answers, read_answers
+from triptych.jobs.season_store import SeasonStore
 from triptych.jobs.season_tables import SeasonTables
 from triptych.operators import clustering, lookups, predictions
 from triptych.operators.age_model import SEASON_END, fit_age_model
@@ -19,8 +20,10 @@ from triptych.sources.csv_files import read_input
 from triptych.sources.storage import exists, materialize
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines, stream_requests
 from triptych.sources.tables import spread
-from triptych.streaming.live import batch_version
-from triptych.streaming.runner import checkpoint_folder, events_and_records, start
+from triptych.streaming.runner import checkpoint_folder, start
+from triptych.streaming.season import batch_change
+
+_MODEL_INPUTS = ["player_totals", "pair_chemistry"]
 
 
 def read_streamed_answers(spark: SparkSession, response_root: str) -> DataFrame:
@@ -41,21 +44,15 @@ def follow_lookups(
 ) -> StreamingQuery:
     """Answer player and match requests from the stored tables, as those stand when the job starts."""
     tables = SeasonTables(spark, table_root)
-    players = read_input(spark, players_path or tables.path("players"), "players")
-    teams = read_input(spark, teams_path or tables.path("teams"), "teams")
-    by_name, by_date = run_together(
-        spark,
-        [
-            lambda: materialize(lookups.answers_by_name(players, stored_totals(tables))),
-            lambda: materialize(lookups.answers_by_date(tables.current_profiles(), teams)),
-        ],
-    )
+    prepared = [player_answers(tables, players_path), match_answers(tables, teams_path)]
+    by_name, by_date = run_together(spark, [partial(materialize, answers) for answers in prepared])
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         folder = f"{response_root}/batch-{batch_id}"
         if not exists(spark, folder):
             routed = materialize(route_requests(spread(batch)).drop("team1", "team2"))
-            player, match = lookups.answer_player_requests(routed, by_name), lookups.answer_match_requests(routed, by_date)
+            player = lookups.answer_player_requests(routed, by_name)
+            match = lookups.answer_match_requests(routed, by_date)
             publish_answers(lookups.combine_answers(routed, player=player, match=match), folder)
 
     requests = stream_requests(spark, request_path, files_per_batch)
@@ -80,16 +77,19 @@ def follow_predictions(
     every batch. The clusters are refitted only when a request finds them out of date, and each answer
     names the ``model_version`` behind it.
     """
+    SeasonStore(spark, root, _MODEL_INPUTS).reserve_for("follow_predictions")
+    feed_lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         session, folder = batch.sparkSession, f"{root}/batch-{batch_id}"
-        store = SeasonStore(session, root, ["player_totals", "pair_chemistry"])
+        store = SeasonStore(session, root, _MODEL_INPUTS)
         lines = batch.where(F.col("line_text").isNotNull()).select(feed_lines.columns)
         if not lines.isEmpty():
-            store.apply(feed_change(*events_and_records(lines, batch_id), batch_version(batch_id)))
+            store.apply(batch_change(lines, batch_id))
         if exists(session, folder):
             return
         routed = materialize(on_route(route_requests(spread(batch.dropna(subset="body"))), "predict"))
+        # The first batch writes its folder even without requests, so that readers always find a table.
         if batch_id > 0 and routed.isEmpty():
             return
         version = store.next_version() - 1
@@ -99,7 +99,6 @@ def follow_predictions(
         labels = {"route": F.lit("predict"), "model_version": F.lit(version).cast("bigint")}
         publish_answers(answers.withColumns(labels), folder, model)
 
-    feed_lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
     both = feed_lines.unionByName(stream_requests(spark, request_path, files_per_batch), allowMissingColumns=True)
     return start(both, checkpoint_folder(root, "predictions"), answer, every_seconds)
 

@@ -46,7 +46,8 @@ def ingest_feed(
     own ``seq``, resent ones included. Malformed and unknown lines are skipped.
     """
     lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
-    return start(lines, checkpoint_folder(table_root, "ingest"), _ingest_handler(spark, table_root, tables), every_seconds)
+    handle = _ingest_handler(spark, table_root, tables)
+    return start(lines, checkpoint_folder(table_root, "ingest"), handle, every_seconds)
 
 
 def ingest_connection(lines: DataFrame, table_root: str, every_seconds: float = 1) -> StreamingQuery:
@@ -56,7 +57,9 @@ def ingest_connection(lines: DataFrame, table_root: str, every_seconds: float =
     return start(lines, checkpoint_folder(table_root, f"connection-{uuid4().hex}"), handle, every_seconds)
 
 
-def ingest_socket(spark: SparkSession, host: str, port: int, table_root: str, *, every_seconds: float = 1) -> StreamingQuery:
+def ingest_socket(
+    spark: SparkSession, host: str, port: int, table_root: str, *, every_seconds: float = 1
+) -> StreamingQuery:
     """Consume the feed from a text socket into the same tables as the file ingest.
 
     A socket cannot be read twice, so lines in flight are lost if the job stops. Where that matters, let

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triptych.operators.feed import parse_events, parse_records, possible_records
 from triptych.operators.skew import number_runs
+from triptych.sources.storage import scratch_scope
 from triptych.sources.tables import spread
 
 Handler = Callable[[DataFrame, int], None]
@@ -27,9 +28,14 @@ def start(
     stream: DataFrame, checkpoint: str, handle: Handler, every_seconds: float | None, mode: str = "append"
 ) -> StreamingQuery:
     """Hand each batch to ``handle``. Without ``every_seconds`` the stream stops once it has caught up."""
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(handle).start()
+    return writer.foreachBatch(handle_in_scope).start()
 
 
 def checkpoint_folder(root: str, job: str) -> str:
