@@ -1,14 +1,15 @@
-"""Comparing Spark results with DuckDB statements and with expected rows."""
+"""Comparing Spark results with DuckDB statements and with expected rows, and looking at their plans."""
 
 from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from triptych.sources.tables import SCHEMAS, table_path
 
@@ -61,3 +62,28 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
         assert columns == list(zip(expected.columns, map(str, expected.types))), expected.types
         assert_rows(actual, expected.fetchall())
+
+
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """Run a statement over a data folder."""
+    with duckdb_over(data_dir) as database:
+        return database.sql(statement).fetchall()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and describe the physical plan that Spark ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
