@@ -20,7 +20,8 @@ Rows = Iterable[Sequence | dict]
 
 def _arrow_table(rows: Rows, schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: Rows, schema: str) -> DataFrame:
@@ -105,7 +106,9 @@ def record(match_id: int, *sides: dict | None, **changes: object) -> dict:
     return {"match_id": match_id, **header, "teams_data": list(sides)} | changes
 
 
-def event(match_id: int, player_id: int | None, team_id: int | None, code: int, *tags: int | None, sub: int = 0) -> dict:
+def event(
+    match_id: int, player_id: int | None, team_id: int | None, code: int, *tags: int | None, sub: int = 0
+) -> dict:
     ids = {"match_id": match_id, "team_id": team_id, "player_id": player_id}
     return {"event_code": code, "sub_event_code": sub, **ids, "tags": [{"id": tag} for tag in tags]}
 

@@ -9,8 +9,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tests import by_hand, odd_tables
 from triptych.sources.tables import SCHEMAS, table_path
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
@@ -64,6 +66,16 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         assert_rows(actual, expected.fetchall())
 
 
+def assert_predictions(answers: DataFrame, form: DataFrame, request_ids: Iterable[int]) -> None:
+    """Assert that these of the odd requests are answered as a predictions table gives by hand."""
+    rows, stored = sorted(answers.collect()), [row.asDict() for row in form.collect()]
+    assert [row.request_id for row in rows] == list(request_ids)
+    blank = dict.fromkeys(["status", "players1", "players2", "strength1", "strength2", "chance1", "chance2"])
+    for row in rows:
+        expected = by_hand.prediction(odd_tables.REQUESTS[row.request_id - 1], odd_tables.PLAYERS, stored)
+        assert {name: row[name] for name in blank} == pytest.approx(blank | expected)
+
+
 def sql_rows(statement: str, data_dir: str) -> list[tuple]:
     """Run a statement over a data folder."""
     with duckdb_over(data_dir) as database:

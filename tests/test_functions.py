@@ -95,8 +95,12 @@ def _typed_by_hand(document: dict) -> dict:
 
 
 _KEYS = st.sampled_from(["n", "s", "items", "names", "other"])
-_SCALARS = st.none() | st.booleans() | st.integers() | st.sampled_from([1.0, 2.5, 1e30, "7", "NaN"]) | st.text(max_size=3)
-_VALUES = st.recursive(_SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_KEYS, inner), max_leaves=6)
+_NEAR_MISSES = st.sampled_from([1.0, 2.5, 1e30, "7", "NaN"])
+_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.text(max_size=3) | _NEAR_MISSES,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_KEYS, inner),
+    max_leaves=6,
+)
 
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)

@@ -83,7 +83,8 @@ def test_a_stopped_ranking_continues_from_its_saved_ranks(spark, tmp_path, edge_
         jobs.rank_nodes(spark, edge_path, f"{tmp_path}/ranks", rounds=7)
     jobs.rank_nodes(spark, edge_path, f"{tmp_path}/ranks", rounds=7)
     assert asked_for == [5, 2, 2]
-    assert set(written_lines(tmp_path / "ranks")) == {f"{node},{rank:.5f}" for node, rank in _iterated(EDGES, 7).items()}
+    expected = [f"{node},{rank:.5f}" for node, rank in _iterated(EDGES, 7).items()]
+    assert sorted(written_lines(tmp_path / "ranks")) == sorted(expected)
 
 
 def test_saved_ranks_are_tied_to_their_links_and_damping(spark):

@@ -6,7 +6,6 @@ import json
 
 import pytest
 
-from tests import odd_tables
 from tests.building import (
     event,
     event_line,
@@ -56,7 +55,8 @@ def test_types_and_tags_give_their_counters(spark):
 )
 def test_minutes_follow_the_substitutions_in_any_order(spark, duration, minutes):
     changes = [(15, 14, 92), (13, 12, 80), (11, 1, 60), (12, 2, 30), (14, 3, 90), (16, 4, None)]
-    records = frame(spark, [record(1, side(7, range(1, 6), range(11, 17), changes), duration=duration)], "match_records")
+    team = side(7, lineup=range(1, 6), bench=range(11, 17), changes=changes)
+    records = frame(spark, [record(1, team, duration=duration)], "match_records")
     assert_rows(sheets.minutes_played(records).select("player_id", "minutes"), minutes.items())
 
 
@@ -116,5 +116,5 @@ def test_ingesting_the_export_gives_back_the_archive(spark, tmp_path, odd_data):
     tables = SeasonTables(spark, f"{tmp_path}/tables")
     assert_matches_sql(counters.sum_counters(tables.read("counters")), matches_sql.PLAYER_MATCH_COUNTERS, odd_data)
     assert_matches_sql(tables.current_minutes().drop("seq"), matches_sql.MINUTES_PLAYED, odd_data)
-    played = {row["match_id"] for row in odd_tables.MATCH_EVENTS} & {row["match_id"] for row in odd_tables.MATCH_RECORDS}
-    assert_rows(tables.read("match_profiles").select("match_id"), zip(played))
+    played = "SELECT match_id FROM match_records INTERSECT SELECT match_id FROM match_events"
+    assert_matches_sql(tables.read("match_profiles").select("match_id"), played, odd_data)

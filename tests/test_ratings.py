@@ -98,12 +98,13 @@ def test_every_two_named_players_of_a_match_pair_once_however_it_is_tiled(spark,
     rosters = {1: range(-3, 40), 2: [0, 1, 3, 12, 23], 3: [5], 4: [0]}
     rows = [(match_id, player_id, player_id % 2, 0.1) for match_id, roster in rosters.items() for player_id in roster]
     under_second_team = (1, 2, 9, -0.4)
+    changes = frame(spark, [*rows, under_second_team], _CHANGES)
     expected = [
         (match_id, one, other, one % 2 == other % 2, 0.6 if one % 2 == other % 2 else 0.4)
         for match_id, roster in rosters.items()
         for one, other in combinations(sorted(set(roster) - {0}), 2)
     ]
-    assert_rows(chemistry.match_chemistry(frame(spark, [*rows, under_second_team], _CHANGES), players_per_tile), expected)
+    assert_rows(chemistry.match_chemistry(changes, players_per_tile), expected)
 
 
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])

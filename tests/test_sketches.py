@@ -48,7 +48,8 @@ def test_a_word_is_found_however_its_json_spells_it(spark):
 def test_recognition_job_writes_both_counts(spark, tmp_path, word, counts):
     monday, no_fraction = "2021-01-11 00:00:00.1 UTC", "2021-01-09 10:00:00 UTC"
     texts = [sketch_line(), sketch_line(), sketch_line(recognized=True, timestamp=None), sketch_line(countrycode="us")]
-    path = write_text(tmp_path / "in.jsonl", [*texts, sketch_line(timestamp=monday), sketch_line(timestamp=no_fraction)])
+    texts += [sketch_line(timestamp=monday), sketch_line(timestamp=no_fraction)]
+    path = write_text(tmp_path / "in.jsonl", texts)
     jobs.count_recognition(spark, word, path, f"{tmp_path}/out")
     assert written_lines(tmp_path / "out") == counts
 

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_TYPE = "decimal(38, 18)"
+# One digit short of the widest decimal, so that adding two values costs no digit of the fraction.
+EXACT_TYPE = "decimal(37, 18)"
 
 # From here on a double has no fifth decimal, and its scaled value would overflow a bigint.
 _LARGEST_ROUNDED = 1e13

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from triptych.operators.clustering import STANDARD_FEATURES
 from triptych.operators.counters import APPEARANCE, COUNTERS
@@ -15,6 +14,7 @@ from triptych.operators.feed import latest_records
 from triptych.operators.metrics import RATIOS
 from triptych.sources import storage
 from triptych.sources.csv_files import read_csv, read_input, write_csv
+from triptych.sources.tables import conform
 
 
 def typed(names: Iterable[str], sql_type: str) -> str:
@@ -118,7 +118,7 @@ class SeasonTables:
     def _write_once(self, name: str, rows: DataFrame, path: str) -> None:
         if storage.exists(self.spark, path):
             return
-        declared = rows.select(StructType.fromDDL(SCHEMAS[name]).names)
+        declared = conform(rows, SCHEMAS[name])
         if self._is_csv(name):
             write_csv(declared, path, single_file=self.single_file)
         else:

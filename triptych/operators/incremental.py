@@ -72,8 +72,8 @@ def revise_totals(stored: DataFrame, added: DataFrame, withdrawn: DataFrame) ->
         "matches": F.sum("sign"),
         "fouls": _signed_sum(F.col("fouls")),
         "own_goals": _signed_sum(F.col("own_goal")),
-        "pass_accuracy_sum": _signed_sum(exact(F.col("pass_accuracy"))),
-        "shot_effectiveness_sum": _signed_sum(exact(F.col("shot_effectiveness"))),
+        "pass_accuracy_sum": exact(_signed_sum(exact(F.col("pass_accuracy")))),
+        "shot_effectiveness_sum": exact(_signed_sum(exact(F.col("shot_effectiveness")))),
     }
     named_sums = [total.alias(name) for name, total in sums.items()]
     change = _signed(added, withdrawn).groupBy("player_id").agg(last.alias("last"), *named_sums)

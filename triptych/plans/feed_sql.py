@@ -62,7 +62,8 @@ def over_feed(statement: str) -> str:
     return _over(statement, FEED_EVENTS, LATEST_FEED_RECORDS)
 
 
-def _over_both(statement: str) -> str:
+def over_both(statement: str) -> str:
+    """Run a statement about the archive on the archive and the feed together."""
     records = f"""
     FROM (FROM match_records UNION ALL BY NAME FROM ({FEED_RECORDS}))
     QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY seq DESC NULLS LAST) = 1
@@ -149,19 +150,19 @@ MATCH_PROFILES_UPSERT = f"""
 SELECT profiles.*, seq AS source_seq,
        CASE WHEN seq IS NULL THEN 'kept' WHEN match_id IN (SELECT match_id FROM match_records) THEN 'replaced'
             ELSE 'inserted' END AS outcome
-FROM ({_over_both(matches_sql.MATCH_PROFILES)}) AS profiles LEFT JOIN ({LATEST_FEED_RECORDS}) USING (match_id)
+FROM ({over_both(matches_sql.MATCH_PROFILES)}) AS profiles LEFT JOIN ({LATEST_FEED_RECORDS}) USING (match_id)
 """
 
 RATINGS_REFRESH = f"""
 SELECT player_id, matches, archived.rating AS old_rating, refreshed.rating, carried.rating AS running_rating
-FROM ({_over_both(players_sql.FINAL_RATINGS)}) AS refreshed
-JOIN ({_over_both(players_sql.CARRIED_RATINGS)}) AS carried USING (player_id)
+FROM ({over_both(players_sql.FINAL_RATINGS)}) AS refreshed
+JOIN ({over_both(players_sql.CARRIED_RATINGS)}) AS carried USING (player_id)
 LEFT JOIN ({players_sql.FINAL_RATINGS}) AS archived USING (player_id)
 """
 
 PAIR_CHEMISTRY_REFRESH = f"""
 SELECT player1, player2, coalesce(archived.matches, 0) AS old_matches, archived.coef AS old_coef, refreshed.matches,
        refreshed.coef
-FROM ({_over_both(players_sql.PAIR_CHEMISTRY)}) AS refreshed
+FROM ({over_both(players_sql.PAIR_CHEMISTRY)}) AS refreshed
 LEFT JOIN ({players_sql.PAIR_CHEMISTRY}) AS archived USING (player1, player2)
 """

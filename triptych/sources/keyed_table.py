@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from triptych.sources.storage import empty_table, list_names, publish
+from triptych.sources.tables import conform
 
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
@@ -75,6 +75,6 @@ class KeyedTable:
         return self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*folders)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        stamped = rows.select(*StructType.fromDDL(self.schema).names, F.lit(version).cast("bigint").alias("_version"))
+        stamped = conform(rows, self.schema).withColumn("_version", F.lit(version).cast("bigint"))
         # Sorting by key lets a reader that wants a few keys skip most of every file.
         publish(self.spark, f"{self.path}/{kind}/{version}", stamped.sortWithinPartitions(*self.key).write.parquet)

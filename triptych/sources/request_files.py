@@ -9,8 +9,13 @@ from triptych.sources.tables import is_parquet, read_table, spread
 
 
 def as_requests(documents: DataFrame) -> DataFrame:
-    """Turn a whole-file text scan into ``request_id`` and ``body``; the file's name is the id."""
-    return documents.select(F.col("_metadata.file_name").alias("request_id"), F.col("value").alias("body"))
+    """Turn a whole-file text scan into ``request_id`` and ``body``; the file's name is the id.
+
+    Spark does not scan a file of no bytes, so such a file is no request.
+    """
+    # The name comes encoded as in a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return documents.select(name.alias("request_id"), F.col("value").alias("body"))
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:

@@ -4,17 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from triptych.sources.request_files import as_requests
 from triptych.sources.tables import SCHEMAS, is_parquet
 
 FILES_PER_BATCH = 1000
 
+# By default Spark silently skips a file that is over a week older than the newest one, as a backfill would be.
+_NO_AGE_LIMIT = "36500d"
 
-def _stream_table(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
+
+def _files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NO_AGE_LIMIT)
+
+
+def _stream_table(files: DataStreamReader, path: str, table: str) -> DataFrame:
     # A plain path has to be a folder, but a glob may also match a table that is a single file.
     pattern = f"{path.rstrip('/').removesuffix('.parquet')}{{.parquet}}"
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return files.schema(SCHEMAS[table]).parquet(pattern)
 
 
 def stream_lines(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -22,11 +30,11 @@ def stream_lines(spark: SparkSession, path: str, table: str, files_per_batch: in
 
     Text has no line numbers, so it comes with the ``split`` of the file that each line was read from.
     """
+    files = _files(spark, files_per_batch)
     if is_parquet(path):
-        return _stream_table(spark, path, table, files_per_batch)
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, lineSep="\n")
+        return _stream_table(files, path, table)
     split = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start")
-    return text.select(split.alias("split"), F.col("value").alias("line_text"))
+    return files.text(path, lineSep="\n").select(split.alias("split"), F.col("value").alias("line_text"))
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -37,6 +45,7 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def stream_requests(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow a Parquet table of requests, or a folder with a file for each."""
+    files = _files(spark, files_per_batch)
     if is_parquet(path):
-        return _stream_table(spark, path, "request_files", files_per_batch)
-    return as_requests(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, wholetext=True))
+        return _stream_table(files, path, "request_files")
+    return as_requests(files.text(path, wholetext=True))

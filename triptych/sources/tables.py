@@ -39,6 +39,12 @@ def column_names(name: str) -> list[str]:
     return StructType.fromDDL(SCHEMAS[name]).names
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Give rows exactly the columns and types of a schema, so that they can be read back with it."""
+    fields = StructType.fromDDL(schema)
+    return rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields])
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Give the location of an input table in a data folder."""
     return f"{data_dir}/{name}.parquet"
