@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import odd_tables
-from tests.building import write_parquet, write_text, written_json
+from tests.building import frame, record, record_line, write_parquet, write_text, written_json
 from tests.comparing import assert_matches_sql, assert_predictions, assert_rows
 from tests.failing import stop_before_writing
 from triptych.jobs.season import RECORD_TABLES
@@ -26,6 +26,7 @@ from triptych.streaming.activity import feed_activity, follow_feed_activity
 from triptych.streaming.answers import follow_lookups, follow_predictions, read_streamed_answers
 from triptych.streaming.ingest import ingest_connection, ingest_feed
 from triptych.streaming.match_board import follow_match_board, match_board
+from triptych.streaming.runner import events_and_records
 from triptych.streaming.season import follow_feed
 from triptych.streaming.sketches import follow_sketches, recognition_board
 
@@ -95,9 +96,12 @@ def test_a_new_connection_adds_to_what_the_last_one_wrote(spark, odd_data, tmp_p
     assert_matches_sql(tables.current_minutes().drop("seq"), _LATEST_MINUTES, odd_data)
 
 
-def test_a_socket_has_the_columns_of_a_folder_of_text(spark, tmp_path):
+def test_records_from_a_socket_are_ordered_by_batch_and_then_by_line(spark):
     never_started = stream_socket(spark, "feed.invalid", 1)
-    assert never_started.columns == stream_lines(spark, str(tmp_path), "feed_lines").columns
+    lines = [(0, record_line(record(match_id))) for match_id in (3, 1, 2)]
+    batch = frame(spark, lines, never_started.schema.toDDL().replace(" NOT NULL", "")).coalesce(1)
+    records = [row for number in (0, 1) for row in events_and_records(batch, number)[1].collect()]
+    assert [row.match_id for row in sorted(records, key=lambda row: row.seq)] == [3, 1, 2, 3, 1, 2]
 
 
 def test_live_totals_and_minutes_are_revised_by_late_lines(spark, odd_data, feed_path, root):

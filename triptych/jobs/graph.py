@@ -16,7 +16,8 @@ from triptych.sources.graph_files import (
 )
 from triptych.sources.storage import list_names, materialize, require_absent, save_table
 
-TARGETS_PER_LINE = 10_000_000
+# A line is one value in one task. This many node ids make about sixty megabytes.
+TARGETS_PER_LINE = 5_000_000
 
 
 def write_adjacency_file(

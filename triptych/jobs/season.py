@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from triptych.jobs.season_tables import SeasonTables
 from triptych.operators import chemistry, clustering, counters, metrics, ratings, sheets
 from triptych.session import run_together
-from triptych.sources.storage import materialize
-from triptych.sources.tables import load
+from triptych.sources.storage import cached, make_folder, materialize
+from triptych.sources.tables import load_archive
 
 RECORD_TABLES = {
     "match_profiles": sheets.match_profiles,
@@ -34,20 +34,40 @@ log = logging.getLogger(__name__)
 def append_batch(tables: SeasonTables, names: Sequence[str], events: DataFrame, records: DataFrame, batch: int) -> None:
     """Append the partial counter sums of ``events`` and the rows of ``records`` to the named ingest tables."""
 
-    def append(name: str) -> None:
-        rows = counters.player_match_counters(events) if name == "counters" else RECORD_TABLES[name](records)
-        tables.append(name, rows, batch)
+    def append_counters() -> None:
+        if "counters" in names:
+            tables.append("counters", counters.player_match_counters(events), batch)
 
-    run_together(tables.spark, [partial(append, name) for name in names])
+    def append_from_records(name: str) -> None:
+        tables.append(name, RECORD_TABLES[name](records), batch)
+
+    def append_records() -> None:
+        writers = [partial(append_from_records, name) for name in names if name in RECORD_TABLES]
+        with cached(records):
+            # Most short batches hold no record, and would only add empty files.
+            if writers and records.count() > 0:
+                run_together(tables.spark, writers)
+
+    run_together(tables.spark, [append_counters, append_records])
+
+
+def create_ingest_tables(tables: SeasonTables, names: Sequence[str]) -> None:
+    """Make the named ingest tables readable, as empty ones if nothing has been appended yet."""
+    if unknown := set(names) - set(INGEST_TABLES):
+        raise ValueError(f"unknown tables: {sorted(unknown)}")
+    for name in names:
+        make_folder(tables.spark, tables.path(name))
 
 
 def ingest_archive(
     spark: SparkSession, archive_dir: str, table_root: str, *, tables: Sequence[str] = INGEST_TABLES
 ) -> None:
     """Load recorded events and match records into the tables that the feed ingest appends to."""
-    records = sheets.unique_records(load(spark, archive_dir, "match_records")).withColumn("seq", F.lit(_ARCHIVE_SEQ))
-    events = load(spark, archive_dir, "match_events")
-    append_batch(SeasonTables(spark, table_root), tables, events, records, _ARCHIVE_BATCH)
+    ingested = SeasonTables(spark, table_root)
+    create_ingest_tables(ingested, tables)
+    events, records = load_archive(spark, archive_dir)
+    numbered = sheets.unique_records(records).withColumn("seq", F.lit(_ARCHIVE_SEQ))
+    append_batch(ingested, tables, events, numbered, _ARCHIVE_BATCH)
 
 
 def score_ingested(tables: SeasonTables, formulas: metrics.Formulas = metrics.STANDARD) -> DataFrame:

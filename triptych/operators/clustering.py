@@ -18,7 +18,7 @@ from triptych.operators.formation import ROLES
 from triptych.operators.metrics import NO_PLAYER
 from triptych.operators.skew import ROWS_PER_TASK, lookup
 from triptych.session import run_together
-from triptych.sources.storage import materialize
+from triptych.sources.storage import cached, materialize
 
 STYLE_FEATURES = ["matches", "fouls", "own_goals", "pass_accuracy", "shot_effectiveness", "rating"]
 STYLE_SCORES = [f"z_{name}" for name in STYLE_FEATURES]
@@ -84,7 +84,7 @@ def fit_clusterings(
     # The start centres are sampled by position, so a fixed layout makes a seed give the same fit again.
     laid_out = points.repartition(tasks, "player_id").sortWithinPartitions("player_id")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    vectors = assembler.transform(laid_out).select("features").persist()
+    vectors = assembler.transform(laid_out).select("features")
 
     def fit(size: int) -> Clustering:
         for attempt in range(_MAX_ATTEMPTS):
@@ -95,10 +95,8 @@ def fit_clusterings(
                 return Clustering(features, filled)
         raise RuntimeError(f"k-means left one of {size} clusters empty in {_MAX_ATTEMPTS} attempts")
 
-    try:
+    with cached(vectors):
         return run_together(points.sparkSession, [partial(fit, size) for size in sizes])
-    finally:
-        vectors.unpersist()
 
 
 def fit_clustering(

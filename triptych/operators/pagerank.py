@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from triptych.functions.numbers import round5
 from triptych.operators.graph import INITIAL_RANK, adjacency, find_hubs, initial_ranks
 from triptych.operators.skew import lookup
-from triptych.sources.storage import materialize
+from triptych.sources.storage import cached, materialize
 
 DAMPING = 0.85
 ROUNDS = 10
@@ -114,11 +114,8 @@ def link_graph(
 ) -> Iterator[LinkGraph]:
     """Cache the links of ``edges``, partitioned and sorted for the join of every iteration."""
     hubs = find_hubs(edges, targets_per_slice)
-    links = adjacency(edges, hubs).sortWithinPartitions("node", "slice").persist()
-    try:
+    with cached(adjacency(edges, hubs).sortWithinPartitions("node", "slice")) as links:
         yield LinkGraph(links, None if hubs is None else materialize(_hub_slices(links)), damping)
-    finally:
-        links.unpersist()
 
 
 def _hub_slices(links: DataFrame) -> DataFrame:
@@ -173,15 +170,16 @@ def warm_start(
     start at the initial rank, and nodes that have left the graph are dropped.
     """
     old_ranks = stored_ranks.select("node", F.col("stored_rank").alias("old_rank"))
-    start = F.coalesce("old_rank", "page_rank").alias("page_rank")
-    ranks = graph.initial_ranks().join(old_ranks, "node", "left").select("node", "old_rank", start)
+    start = materialize(initial_ranks(graph.links).join(old_ranks, "node", "left"))
+    ranks = start.select("node", F.coalesce("old_rank", "page_rank").alias("page_rank"))
     mean_change = F.coalesce(F.avg(F.abs(F.col("page_rank") - F.col("previous_rank"))), F.lit(0.0))
     rounds, settled = 0, False
     while rounds < max_rounds and not settled:
         ranks = materialize(graph.iterate(ranks, 1))
         rounds += 1
         settled = rounds > 1 and ranks.agg(mean_change).first()[0] < threshold
-    return ranks.select("node", "old_rank", "page_rank", F.lit(rounds).alias("rounds"), F.lit(settled).alias("settled"))
+    compared = start.select("node", "old_rank").join(ranks.select("node", "page_rank"), "node")
+    return compared.withColumns({"rounds": F.lit(rounds), "settled": F.lit(settled)})
 
 
 def converge(graph: LinkGraph, tolerance: float = 0.001) -> DataFrame:

@@ -40,6 +40,14 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_counters(SeasonTables(spark, root).read("counters"))
 
 
+def timeline_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counter table after a backfill, which exports the archive as a feed and ingests that."""
+    root = scratch_folder(spark)
+    exports.export_timeline(spark, data_dir, f"{root}/feed")
+    ingest_feed(spark, f"{root}/feed", root).awaitTermination()
+    return sum_counters(SeasonTables(spark, root).read("counters"))
+
+
 def stream_match_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed match record's profile, with what it added to the goal and minutes tables."""
     tables = SeasonTables(spark, scratch_folder(spark))
@@ -70,6 +78,13 @@ def stream_player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("player_id", "matches", "fouls", "own_goals", "pass_accuracy", "shot_effectiveness", "rating")
 
 
+def stream_pair_chemistry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live chemistry of every pair, in a store that starts from the archive and follows the feed."""
+    store = refresh.store_archive(spark, data_dir, scratch_folder(spark), tables=["pair_chemistry"])
+    follow_feed(spark, _feed_path(data_dir), store.root, tables=["pair_chemistry"]).awaitTermination()
+    return store.read("pair_chemistry").select("player1", "player2", "matches", "coef")
+
+
 def stream_match_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live totals per match and team, with the match header and the club's name."""
     root = scratch_folder(spark)

@@ -98,6 +98,8 @@ GROUP BY ALL
 
 FEED_INGEST = over_feed(matches_sql.PLAYER_MATCH_COUNTERS)
 
+TIMELINE_REPLAY = matches_sql.PLAYER_MATCH_COUNTERS
+
 STREAM_MATCH_TABLES = f"""
 WITH scored AS (
     SELECT seq, count(*) AS entries, sum(goals)::BIGINT AS total
@@ -166,3 +168,5 @@ SELECT player1, player2, coalesce(archived.matches, 0) AS old_matches, archived.
 FROM ({over_both(players_sql.PAIR_CHEMISTRY)}) AS refreshed
 LEFT JOIN ({players_sql.PAIR_CHEMISTRY}) AS archived USING (player1, player2)
 """
+
+STREAM_PAIR_CHEMISTRY = f"SELECT player1, player2, matches, coef FROM ({PAIR_CHEMISTRY_REFRESH})"

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,9 +17,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system that holds ``path``, and the path in Hadoop's form."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -38,7 +42,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the names in a folder that match a glob pattern; none if the folder is missing."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
-    return [status.getPath().getName() for status in file_system.globStatus(location) or ()]
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # A long stream leaves thousands of folders. Fetching their names one by one would take seconds.
+    paths = spark._jvm.scala.Predef.genericWrapArray(_hadoop(spark, "FileUtil").stat2Paths(found))
+    return [posixpath.basename(path) for path in paths.mkString("\0").split("\0")]
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:
@@ -118,6 +127,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. Their lineage stays, so lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Return no rows, in a form that lets the optimizer drop the joins and unions that use it."""
     return spark.createDataFrame([], schema).limit(0)

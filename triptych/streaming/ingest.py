@@ -8,25 +8,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from triptych.jobs.season import INGEST_TABLES, append_batch
+from triptych.jobs.season import INGEST_TABLES, append_batch, create_ingest_tables
 from triptych.jobs.season_tables import SeasonTables
-from triptych.sources.storage import make_folder
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines, stream_socket
 from triptych.streaming.runner import Handler, checkpoint_folder, events_and_records, start
 
 
 def _ingest_handler(spark: SparkSession, table_root: str, names: Sequence[str], first_batch: int = 0) -> Handler:
-    for name in names:
-        make_folder(spark, SeasonTables(spark, table_root).path(name))
+    create_ingest_tables(SeasonTables(spark, table_root), names)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         number = first_batch + batch_id
-        events, records = events_and_records(batch, number)
-        records.persist()
-        try:
-            append_batch(SeasonTables(batch.sparkSession, table_root), names, events, records, number)
-        finally:
-            records.unpersist()
+        append_batch(SeasonTables(batch.sparkSession, table_root), names, *events_and_records(batch, number), number)
 
     return ingest
 
