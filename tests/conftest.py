@@ -21,12 +21,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "3g",
         # Tests run each plan once on few rows, which the optimising compiler would only slow down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "3",
         # A zone far from UTC, with a half-hour offset and summer time, shows up any use of the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = local_session(4, settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

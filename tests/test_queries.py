@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.comparing import assert_matches_sql
 from triptych.plans.catalog import all_queries
+from triptych.sources.storage import materialize
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -35,17 +39,31 @@ WITHOUT_STATEMENT = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future[DataFrame]]]:
+    """Run the queries of the selected tests side by side, since planning takes most of their time and one core."""
+
+    def run(name: str, data_dir: str) -> DataFrame:
+        return materialize(QUERIES[name](spark, data_dir))
+
+    selected = [test.callspec.params for test in request.session.items if "results" in test.fixturenames]
+    cases = [(case["name"], case["data"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_no_query_lacks_a_statement_by_accident():
     assert set(QUERIES) - set(STATEMENTS) == WITHOUT_STATEMENT
 
 
 @pytest.mark.parametrize("data", ["sample_data", "odd_data"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_statement(request, results, name, data):
+    assert_matches_sql(results[name, data].result(), STATEMENTS[name], request.getfixturevalue(data))
 
 
+@pytest.mark.parametrize("data", ["empty_data"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_empty_tables_give_no_rows(results, name, data):
+    assert results[name, data].result().collect() == []

@@ -93,7 +93,7 @@ def test_chemistry_rewards_aligned_teammates_and_unaligned_opponents(spark):
     assert_rows(chemistry.match_chemistry(frame(spark, rows, _CHANGES)), expected)
 
 
-@pytest.mark.parametrize("players_per_tile", [1, 7, 256])
+@pytest.mark.parametrize("players_per_tile", [1, 7, chemistry.PLAYERS_PER_TILE])
 def test_every_two_named_players_of_a_match_pair_once_however_it_is_tiled(spark, players_per_tile):
     rosters = {1: range(-3, 40), 2: [0, 1, 3, 12, 23], 3: [5], 4: [0]}
     rows = [(match_id, player_id, player_id % 2, 0.1) for match_id, roster in rosters.items() for player_id in roster]

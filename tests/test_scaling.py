@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, executed_plan, settings
-from triptych.operators import incremental, pagerank, shapes, skew
+from triptych.operators import chemistry, incremental, pagerank, shapes, skew
 from triptych.plans import graph, matches, players, requests, sketches
 from triptych.sources.graph_files import parse_edges
+from triptych.sources.storage import materialize
 from triptych.sources.tables import load
 
 # As on a large cluster: nothing is small enough to broadcast or to merge, and a hot partition stands out.
@@ -41,7 +42,9 @@ def _shuffles(rows) -> int:
 
 
 def _largest_share(rows) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    """Give the share of rows in the fullest partition, with Spark free to merge those that look small."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -56,7 +59,7 @@ def _largest_share(rows) -> float:
         (matches.minutes_played, 1),
         (players.player_match_metrics, 3),
         (players.player_totals, 4),
-        (players.pair_chemistry, 7),
+        (players.pair_chemistry, 6),
         (requests.lineup_validation, 5),
     ],
 )
@@ -111,6 +114,11 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
     assert _largest_share(copies) < 0.2
 
 
+def test_the_pairs_of_one_huge_match_are_made_by_many_tasks(spark):
+    roster = spark.range(1, 1501).selectExpr("1 AS match_id", "id AS player_id", "1 AS team_id", "0D AS rating_change")
+    assert _largest_share(chemistry.match_chemistry(materialize(roster))) < 0.2
+
+
 @pytest.mark.parametrize(("max_listed", "is_join"), [(3, False), (2, True)])
 def test_only_a_few_ids_become_a_list(spark, hot_rows, max_listed, is_join):
     narrowed = incremental.among(spark.range(1, 4).toDF("key"), "key", max_listed)(hot_rows)

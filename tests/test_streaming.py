@@ -108,7 +108,7 @@ def test_live_totals_and_minutes_are_revised_by_late_lines(spark, odd_data, feed
     scratch = Path(spark.conf.get(CHECKPOINT_SETTING))
     scratch_before = set(scratch.iterdir())
     _run_with_a_stop(lambda: follow_feed(spark, feed_path, root, files_per_batch=1), "player_totals/changes/2")
-    store = SeasonStore(spark, root, ["player_totals"])
+    store = SeasonStore(spark, root)
     assert_matches_sql(store.minutes(), feed_sql.STREAM_LATEST_MINUTES, odd_data)
     assert_matches_sql(store.read("player_totals").select(*_TOTALS, "rating"), feed_sql.STREAM_PLAYER_RATINGS, odd_data)
     assert set(scratch.iterdir()) == scratch_before

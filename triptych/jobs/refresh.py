@@ -18,29 +18,27 @@ _JOURNAL = f"{SCHEMAS['match_events']}, kind string, line_text string"
 def store_archive(
     spark: SparkSession, archive_dir: str, store_root: str, *, tables: Sequence[str] = STORE_TABLES
 ) -> SeasonStore:
-    """Start a season store from the recorded archive. Tables that are already there are left alone."""
-    store = SeasonStore(spark, store_root, tables)
+    """Start a season store from the recorded archive, or finish doing so after a stop."""
+    store = SeasonStore.create(spark, store_root, tables)
     store.apply(archive_change(spark, archive_dir))
     return store
 
 
-def merge_feed(
-    spark: SparkSession, feed_path: str, store_root: str, *, tables: Sequence[str] = STORE_TABLES
-) -> SeasonStore:
+def merge_feed(spark: SparkSession, feed_path: str, store_root: str) -> SeasonStore:
     """Bring a season store up to date with a Parquet table of feed lines.
 
     Lines whose ``seq`` has been merged before are ignored, so deliveries may overlap or be repeated.
     New lines are parsed into a journal first, from which an interrupted merge is finished on the next run.
     """
-    store = SeasonStore(spark, store_root, tables)
-    if store.next_version() == ARCHIVE_VERSION:
-        raise FileNotFoundError(f"store the archive in {store_root} before merging the feed")
+    store = SeasonStore(spark, store_root)
     store.reserve_for("merge_feed")
     journal = KeyedTable(spark, f"{store_root}/journal", _JOURNAL, ["seq"])
-    unseen = _unseen(read_table(spark, feed_path, "feed_lines"), journal)
+    delivered = read_table(spark, feed_path, "feed_lines")
+    # Events are nearly all of the feed, and a store without counters has no use for them.
+    unseen = _unseen(spread(delivered) if "counters" in store.tables else feed.possible_records(delivered), journal)
     delivery = (journal.latest_version() or ARCHIVE_VERSION) + 1
     journal.upsert(delivery, lambda: feed.classify(unseen).dropDuplicates(["seq"]))
-    for version in range(store.next_version(), delivery + 1):
+    for version in range(store.version() + 1, delivery + 1):
         lines = journal.changes(version)
         store.apply(feed_change(feed.of_kind(lines, feed.EVENT), feed.parse_records(lines), version))
     return store
@@ -49,6 +47,6 @@ def merge_feed(
 def _unseen(lines: DataFrame, journal: KeyedTable) -> DataFrame:
     """Drop the lines that the journal holds, reading only the part of it that the delivery could overlap."""
     if journal.latest_version() is None:
-        return spread(lines)
+        return lines
     lowest, highest = lines.agg(F.min("seq"), F.max("seq")).first()
-    return spread(lines).join(journal.read().where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+    return lines.join(journal.read().where(F.col("seq").between(lowest, highest)), "seq", "left_anti")

@@ -23,7 +23,7 @@ from triptych.operators.counters import APPEARANCE, COUNTERS, player_match_count
 from triptych.operators.incremental import among
 from triptych.session import run_together
 from triptych.sources.keyed_table import KeyedTable
-from triptych.sources.storage import list_names, make_folder, materialize
+from triptych.sources.storage import exists, list_names, make_folder, materialize, publish
 from triptych.sources.tables import load
 
 ARCHIVE_VERSION = 0
@@ -64,22 +64,43 @@ def feed_change(events: DataFrame, records: DataFrame, version: int) -> Change:
 
 
 class SeasonStore:
-    """The tables under ``root`` that are named in ``keep``, and those they are computed from."""
+    """An existing store under ``root``. Start a new one with `SeasonStore.create`."""
 
-    def __init__(self, spark: SparkSession, root: str, keep: Sequence[str]) -> None:
-        if unknown := set(keep) - set(_TABLES):
-            raise ValueError(f"unknown tables: {sorted(unknown)}")
-        needed = set(keep)
-        for name in reversed(_TABLES):
-            if name in needed:
-                needed.update(_TABLES[name].inputs)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        kept = list_names(spark, f"{root}/tables", "*")
+        if not kept:
+            raise FileNotFoundError(f"there is no season store in {root}")
         self.spark, self.root = spark, root
         self.tables = {
-            name: KeyedTable(spark, f"{root}/{name}", table.schema, table.key)
+            name: KeyedTable(spark, f"{root}/tables/{name}", table.schema, table.key)
             for name, table in _TABLES.items()
-            if name in needed
+            if name in kept
         }
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, keep: Sequence[str]) -> SeasonStore:
+        """Start a store of the tables in ``keep`` and those they are computed from, unless there is one.
+
+        No table can join later, since it would lack the earlier changes.
+        """
+        if not keep or not set(keep) <= set(_TABLES):
+            raise ValueError(f"choose tables from {', '.join(_TABLES)}")
+        needed = set(keep)
+        for name in reversed(_TABLES):
+            if name in needed:
+                needed.update(_TABLES[name].inputs)
+
+        def make_tables(folder: str) -> None:
+            for name in needed:
+                make_folder(spark, f"{folder}/{name}")
+
+        if not exists(spark, f"{root}/tables"):
+            publish(spark, f"{root}/tables", make_tables)
+        store = cls(spark, root)
+        if missing := needed - set(store.tables):
+            raise ValueError(f"the store {root} was started without {', '.join(sorted(missing))}")
+        return store
+
     def read(self, name: str) -> DataFrame:
         """Give the current rows of a table."""
         return self.tables[name].read()
@@ -89,18 +110,19 @@ class SeasonStore:
         return _unnest_minutes(self.read("minutes"))
 
     def reserve_for(self, job: str) -> None:
-        """Record which job brings the feed to this store, and refuse if another one does.
+        """Record which job brings the feed to this store. Refuse a second job, and a half-stored archive.
 
         Each job numbers its changes itself, so those of a second job would be skipped as already applied.
         """
+        if len({table.latest_version(ARCHIVE_VERSION) for table in self.tables.values()}) > 1:
+            raise ValueError(f"finish storing the archive in {self.root} first")
         if others := set(list_names(self.spark, f"{self.root}/fed_by", "*")) - {job}:
             raise ValueError(f"the store {self.root} is already fed by {others.pop()}")
         make_folder(self.spark, f"{self.root}/fed_by/{job}")
 
-    def next_version(self) -> int:
-        """Give the first version that has not yet reached every table."""
-        reached = [table.latest_version() for table in self.tables.values()]
-        return ARCHIVE_VERSION if None in reached else min(reached) + 1
+    def version(self) -> int:
+        """Give the last version that has reached every table. Before the first feed change, that is the archive's."""
+        return min(table.latest_version() or ARCHIVE_VERSION for table in self.tables.values())
 
     def apply(self, change: Change) -> None:
         """Pass a change through the tables, revising those that do not depend on each other side by side."""

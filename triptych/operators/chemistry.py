@@ -13,15 +13,20 @@ from triptych.session import shuffle_partitions
 
 NEUTRAL_CHEMISTRY = 0.5
 PAIR = ["player1", "player2"]
-PLAYERS_PER_TILE = 256
+PLAYERS_PER_TILE = 128
 
 
 def _participants(ratings: DataFrame) -> DataFrame:
-    """Give each named player of a match once, under the lowest team id they were recorded with."""
+    """Give each named player of a match once, under their lowest team id, with the match's ``roster_size``.
+
+    Only this step sees a whole roster, which is no more than the square root of the pairs that it stands for.
+    """
+    in_order = Window.partitionBy("match_id").orderBy("player_id", "team_id")
+    whole_match = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         ratings.where(F.col("player_id") != NO_PLAYER)
-        .groupBy("match_id", "player_id")
-        .agg(F.min("team_id").alias("team_id"), F.min_by("rating_change", "team_id").alias("change"))
+        .withColumns({"previous": F.lag("player_id").over(in_order), "roster_size": F.count("*").over(whole_match)})
+        .where("previous IS DISTINCT FROM player_id")
     )
 
 
@@ -30,22 +35,19 @@ def match_pairs(ratings: DataFrame, players_per_tile: int = PLAYERS_PER_TILE) ->
 
     Chemistry is defined per pair, so these rows are the result rather than candidates for it. A real
     match has about thirty players and is a single tile. A match id with thousands is cut into tiles,
-    and every two tiles form a unit of work of their own, so no task pairs the whole match. Only the head
-    count sees a whole roster, which is one row per player and the square root of the match's result.
+    and every two tiles form a unit of work of their own, so no task pairs the whole match.
     """
-    roster_size = F.count("*").over(Window.partitionBy("match_id"))
-    tiled = _participants(ratings).withColumn("tiles", F.ceil(roster_size / players_per_tile))
-    tile, facing = F.col("tile"), F.col("facing")
-    placed = tiled.select(
+    tiles, tile, facing = F.ceil(F.col("roster_size") / players_per_tile), F.col("tile"), F.col("facing")
+    placed = _participants(ratings).select(
         "match_id",
-        F.struct("player_id", "team_id", "change").alias("player"),
-        F.pmod(F.xxhash64("player_id"), F.col("tiles")).alias("tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("facing"),
-    ).withColumns({"low": F.least(tile, facing), "high": F.greatest(tile, facing)})
-
+        F.struct("player_id", "team_id", "rating_change").alias("player"),
+        F.pmod(F.xxhash64("player_id"), tiles).alias("tile"),
+        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("facing"),
+    )
     # A fixed partition count keeps the units from being coalesced before they multiply.
     units = (
-        placed.repartition(shuffle_partitions(ratings.sparkSession), "match_id", "low", "high")
+        placed.withColumns({"low": F.least(tile, facing), "high": F.greatest(tile, facing)})
+        .repartition(shuffle_partitions(ratings.sparkSession), "match_id", "low", "high")
         .groupBy("match_id", "low", "high")
         .agg(*[F.collect_list(F.when(tile == F.col(end), F.col("player"))).alias(f"{end}s") for end in ("low", "high")])
     )
@@ -63,7 +65,7 @@ def match_chemistry(ratings: DataFrame, players_per_tile: int = PLAYERS_PER_TILE
     Two rating changes are aligned if both are gains or both are losses. ``coef`` lies above neutral for
     aligned teammates and unaligned opponents, and below it otherwise, by the mean size of the changes.
     """
-    one, other = F.col("one.change"), F.col("other.change")
+    one, other = F.col("one.rating_change"), F.col("other.rating_change")
     pairs = match_pairs(ratings, players_per_tile).select(
         "match_id",
         F.least("one.player_id", "other.player_id").alias("player1"),

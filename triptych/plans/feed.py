@@ -64,7 +64,7 @@ def stream_match_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def _followed(spark: SparkSession, data_dir: str, table: str) -> SeasonStore:
     root = scratch_folder(spark)
     follow_feed(spark, _feed_path(data_dir), root, tables=[table]).awaitTermination()
-    return SeasonStore(spark, root, [table])
+    return SeasonStore(spark, root)
 
 
 def stream_latest_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _refreshed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     root = scratch_folder(spark)
     refresh.store_archive(spark, data_dir, root, tables=[table])
-    return refresh.merge_feed(spark, _feed_path(data_dir), root, tables=[table]).read(table)
+    return refresh.merge_feed(spark, _feed_path(data_dir), root).read(table)
 
 
 def counters_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,19 +36,29 @@ LOCAL_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session whose master and resources are those given to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """Return a session whose master and resources are those given to ``spark-submit``.
+
+    On a single machine a shuffle gets one partition per core, unless the caller chose a number.
+    """
+    spark = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a quiet single-machine session with one shuffle partition per core."""
-    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
-    return build_session("triptych", {**LOCAL_SETTINGS, **sized, **(settings or {})})
+    """Return a quiet session on this many cores of the local machine."""
+    return build_session("triptych", {"spark.master": f"local[{cores}]", **LOCAL_SETTINGS, **(settings or {})})
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -23,8 +23,6 @@ from triptych.sources.tables import spread
 from triptych.streaming.runner import checkpoint_folder, start
 from triptych.streaming.season import batch_change
 
-_MODEL_INPUTS = ["player_totals", "pair_chemistry"]
-
 
 def read_streamed_answers(spark: SparkSession, response_root: str) -> DataFrame:
     """Scan the answers of all batches so far."""
@@ -77,12 +75,12 @@ def follow_predictions(
     every batch. The clusters are refitted only when a request finds them out of date, and each answer
     names the ``model_version`` behind it.
     """
-    SeasonStore(spark, root, _MODEL_INPUTS).reserve_for("follow_predictions")
+    SeasonStore.create(spark, root, ["player_totals", "pair_chemistry"]).reserve_for("follow_predictions")
     feed_lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         session, folder = batch.sparkSession, f"{root}/batch-{batch_id}"
-        store = SeasonStore(session, root, _MODEL_INPUTS)
+        store = SeasonStore(session, root)
         lines = batch.where(F.col("line_text").isNotNull()).select(feed_lines.columns)
         if not lines.isEmpty():
             store.apply(batch_change(lines, batch_id))
@@ -92,7 +90,7 @@ def follow_predictions(
         # The first batch writes its folder even without requests, so that readers always find a table.
         if batch_id > 0 and routed.isEmpty():
             return
-        version = store.next_version() - 1
+        version = store.version()
         form, players = _fitted_form(store, f"{root}/models/{version}"), read_input(session, players_path, "players")
         model = fit_age_model(form, players, as_of)
         answers = predictions.answer_predictions(routed, players, form, model)

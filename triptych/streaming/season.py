@@ -28,14 +28,13 @@ def follow_feed(
 ) -> StreamingQuery:
     """Keep tables of a season store current while the feed runs, by default every player's totals and rating.
 
-    The store may start empty or from the archive. It then follows this one stream, always with the same
-    tables, since a table that joined later would lack the earlier batches.
+    The store may start empty or from the archive, in which case all its tables are kept current. It then
+    follows this one stream and takes no batch merges.
     """
-    store = SeasonStore(spark, store_root, tables)
-    store.reserve_for("-".join(["follow_feed", *store.tables]))
+    SeasonStore.create(spark, store_root, tables).reserve_for("follow_feed")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        SeasonStore(batch.sparkSession, store_root, tables).apply(batch_change(batch, batch_id))
+        SeasonStore(batch.sparkSession, store_root).apply(batch_change(batch, batch_id))
 
     lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
     return start(lines, checkpoint_folder(store_root, "store"), revise, every_seconds)
