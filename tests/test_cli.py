@@ -18,7 +18,7 @@ def run(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-@pytest.mark.parametrize("command", cli.COMMANDS)
+@pytest.mark.parametrize("command", [*cli.COMMANDS, "query"])
 def test_every_command_explains_itself_and_refuses_missing_arguments(command, capsys):
     for arguments, code in (([command, "--help"], 0), ([command], 2)):
         with pytest.raises(SystemExit) as stopped:
@@ -46,8 +46,14 @@ def test_a_stream_is_awaited(spark, run, tmp_path):
     assert_rows(recognition_board(spark, f"{tmp_path}/out").read(), [("kite", "US", 1, 0, 1)])
 
 
-def test_a_query_is_saved_by_name(run, odd_data, tmp_path):
+def test_a_query_is_saved_by_name_but_not_over_an_earlier_output(run, odd_data, tmp_path):
     run("query", "sink_nodes", odd_data, tmp_path / "out", "--csv")
     assert {"node,in_degree", "04,1"} <= set(written_lines(tmp_path / "out"))
-    with pytest.raises(ValueError, match="choose from .*sink_nodes"):
-        run("query", "sinks", odd_data, tmp_path / "other")
+    with pytest.raises(SystemExit, match="refusing to overwrite"):
+        run("query", "sink_nodes", odd_data, tmp_path / "out")
+
+
+def test_an_unknown_query_is_refused_with_the_choices(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "sinks", "data", "out"])
+    assert "sink_nodes" in capsys.readouterr().err

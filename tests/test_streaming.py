@@ -94,6 +94,8 @@ def test_a_new_connection_adds_to_what_the_last_one_wrote(spark, odd_data, tmp_p
     tables = SeasonTables(spark, root)
     assert_matches_sql(sum_counters(tables.read("counters")), feed_sql.FEED_INGEST, odd_data)
     assert_matches_sql(tables.current_minutes().drop("seq"), _LATEST_MINUTES, odd_data)
+    with pytest.raises(ValueError, match="already fed by ingest_socket"):
+        ingest_feed(spark, f"{tmp_path}/first", root)
 
 
 def test_records_from_a_socket_are_ordered_by_batch_and_then_by_line(spark):

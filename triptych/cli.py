@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triptych.jobs import answers, exports, graph, refresh, season, sketches
 from triptych.jobs.run_book import run_book
-from triptych.plans.catalog import find_query
+from triptych.plans.catalog import all_queries
 from triptych.session import build_session
 from triptych.sources.csv_files import write_csv
 from triptych.sources.storage import require_absent, save_table
@@ -29,10 +29,9 @@ from triptych.streaming.sketches import follow_sketches
 
 def save_query(spark: SparkSession, name: str, data_dir: str, output_path: str, *, csv: bool = False) -> None:
     """Run a ready-made query over a folder of Parquet tables and write its result as Parquet or header CSV."""
-    query = find_query(name)
     require_absent(spark, output_path)
     write = write_csv if csv else save_table
-    write(query(spark, data_dir), output_path)
+    write(all_queries()[name](spark, data_dir), output_path)
 
 
 COMMANDS: dict[str, Callable[..., object]] = {
@@ -67,7 +66,6 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "follow-feed-activity": follow_feed_activity,
     "follow-lookups": follow_lookups,
     "follow-predictions": follow_predictions,
-    "query": save_query,
 }
 
 
@@ -82,30 +80,46 @@ def _how_to_read(annotation: Any) -> dict[str, Any]:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
+def _add_job(command: argparse.ArgumentParser, job: Callable[..., object], **extra: dict[str, Any]) -> None:
+    """Make a job's positional parameters required arguments, and its keyword-only ones options."""
+    command.set_defaults(job=job)
+    _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
+    for parameter in parameters:
+        settings = _how_to_read(parameter.annotation) | extra.get(parameter.name, {})
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            option = "--" + parameter.name.replace("_", "-")
+            command.add_argument(option, default=parameter.default, help="default: %(default)s", **settings)
+        else:
+            command.add_argument(parameter.name, **settings)
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """Build the parser. A job's positional parameters are required and its keyword-only ones are options."""
+    """Build the parser, with a command for each job and one for the ready-made queries."""
     parser = argparse.ArgumentParser(prog="triptych")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def new_command(name: str, job: Callable[..., object], epilog: str | None = None) -> argparse.ArgumentParser:
+        text, as_written = inspect.getdoc(job).replace("`", ""), argparse.RawDescriptionHelpFormatter
+        summary = text.splitlines()[0]
+        return commands.add_parser(name, help=summary, description=text, epilog=epilog, formatter_class=as_written)
+
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job).replace("`", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
-        for parameter in parameters:
-            settings = _how_to_read(parameter.annotation)
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **settings)
-            else:
-                command.add_argument(parameter.name, **settings)
+        _add_job(new_command(name, job), job)
+    queries = all_queries()
+    listing = "queries:" + "".join(f"\n  {name}\n      {inspect.getdoc(query)}" for name, query in queries.items())
+    _add_job(new_command("query", save_query, listing), save_query, name={"choices": queries, "metavar": "name"})
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and wait for it if it is a stream. Bad arguments are refused before Spark starts."""
     arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
+    name, job = f"triptych {arguments.pop('command')}", arguments.pop("job")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("triptych").setLevel(logging.INFO)
-    result = COMMANDS[command](build_session(f"triptych {command}"), **arguments)
+    try:
+        result = job(build_session(name), **arguments)
+    except (FileExistsError, FileNotFoundError) as refusal:
+        raise SystemExit(f"{name}: {refusal}") from refusal
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

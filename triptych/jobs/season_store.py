@@ -23,7 +23,7 @@ from triptych.operators.counters import APPEARANCE, COUNTERS, player_match_count
 from triptych.operators.incremental import among
 from triptych.session import run_together
 from triptych.sources.keyed_table import KeyedTable
-from triptych.sources.storage import exists, list_names, make_folder, materialize, publish
+from triptych.sources.storage import exists, list_names, make_folder, materialize, publish, reserve
 from triptych.sources.tables import load
 
 ARCHIVE_VERSION = 0
@@ -110,15 +110,10 @@ class SeasonStore:
         return _unnest_minutes(self.read("minutes"))
 
     def reserve_for(self, job: str) -> None:
-        """Record which job brings the feed to this store. Refuse a second job, and a half-stored archive.
-
-        Each job numbers its changes itself, so those of a second job would be skipped as already applied.
-        """
+        """Let only ``job`` bring the feed to this store, and only once an archive is stored in full or not at all."""
         if len({table.latest_version(ARCHIVE_VERSION) for table in self.tables.values()}) > 1:
             raise ValueError(f"finish storing the archive in {self.root} first")
-        if others := set(list_names(self.spark, f"{self.root}/fed_by", "*")) - {job}:
-            raise ValueError(f"the store {self.root} is already fed by {others.pop()}")
-        make_folder(self.spark, f"{self.root}/fed_by/{job}")
+        reserve(self.spark, self.root, job)
 
     def version(self) -> int:
         """Give the last version that has reached every table. Before the first feed change, that is the archive's."""

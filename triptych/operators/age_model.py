@@ -132,6 +132,7 @@ def cross_validate(training: DataFrame, penalties: Sequence[float] = CANDIDATE_P
         .groupBy(F.col("model").alias("penalty"))
         .agg(F.count("*").alias("players"), rmse.alias("rmse"), mae.alias("mae"))
     )
+    # This window holds one row per penalty.
     all_penalties, strength = Window.partitionBy(), F.col("penalty").cast("double")
     scores = scores.withColumn("chosen", F.col("rmse") <= F.min("rmse").over(all_penalties) + _EQUAL_ERROR)
     return scores.withColumn("chosen", strength == F.max(F.when(F.col("chosen"), strength)).over(all_penalties))

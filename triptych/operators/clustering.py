@@ -131,7 +131,7 @@ def cluster_for_each_size(points: DataFrame, features: Sequence[str], sizes: Seq
 
 
 def compare_cluster_counts(assignments: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Judge each ``k`` of `cluster_for_each_size` by squared error and silhouette, and mark the best.
+    """Score each ``k`` of `cluster_for_each_size` by squared error and silhouette, and mark the best.
 
     A point's mean squared distance to the members of a cluster is its squared distance to their mean
     plus their variance. The exact silhouette therefore needs no pairs of points.
@@ -163,6 +163,7 @@ def compare_cluster_counts(assignments: DataFrame, features: Sequence[str]) -> D
     scores = distances.groupBy("k").agg(
         F.count("*").alias("players"), F.sum("variance").alias("squared_error"), F.avg(silhouette).alias("silhouette")
     )
+    # This window holds one row per k.
     return scores.withColumn("chosen", F.row_number().over(Window.orderBy(F.desc("silhouette"), "k")) == 1)
 
 

@@ -32,7 +32,7 @@ def _blend(rating: Column, performance: Column) -> Column:
 
 
 def match_ratings(metrics: DataFrame, prior: float = NEUTRAL_RATING) -> DataFrame:
-    """Add a ``rating`` and ``rating_change`` that judge every match alone, against the same prior."""
+    """Add a ``rating`` and ``rating_change`` that take every match alone, against the same prior."""
     rated = metrics.withColumn("rating", _blend(F.lit(prior), F.col("performance")))
     return rated.withColumn("rating_change", round5(F.col("rating") - prior))
 

@@ -1,4 +1,4 @@
-"""Finding a ready-made query by its name."""
+"""All ready-made queries by name."""
 
 from __future__ import annotations
 
@@ -13,20 +13,10 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """List the public functions of the query modules that return a DataFrame."""
+    """List the public functions that the query modules define, in the order in which they do."""
     return {
         name: function
         for module in (sketches, graph, feed, matches, players, models, requests)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and not name.startswith("_")
-        and inspect.signature(function, eval_str=True).return_annotation is DataFrame
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def find_query(name: str) -> Query:
-    """Give the query of this name, or raise an error that lists the choices."""
-    queries = all_queries()
-    if name not in queries:
-        raise ValueError(f"unknown query {name!r}; choose from {', '.join(queries)}")
-    return queries[name]

@@ -59,6 +59,16 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"refusing to overwrite {path}")
 
 
+def reserve(spark: SparkSession, root: str, job: str) -> None:
+    """Record which job brings the feed to the tables under ``root``, and refuse any other.
+
+    Each job numbers its batches itself, so those of a second job would be skipped as already written.
+    """
+    if others := set(list_names(spark, f"{root}/fed_by", "*")) - {job}:
+        raise ValueError(f"{root} is already fed by {others.pop()}")
+    make_folder(spark, f"{root}/fed_by/{job}")
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a hidden folder beside ``path``, then rename that folder to ``path``.
 

@@ -71,9 +71,9 @@ def load_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a scan whose few splits would leave most cores idle, ahead of costly parsing.
+    """Share out a scan whose few splits would leave cores idle, ahead of costly parsing.
 
     A scan of any real size has splits enough and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores // 2 else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

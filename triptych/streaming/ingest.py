@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triptych.jobs.season import INGEST_TABLES, append_batch, create_ingest_tables
 from triptych.jobs.season_tables import SeasonTables
+from triptych.sources.storage import reserve
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines, stream_socket
 from triptych.streaming.runner import Handler, checkpoint_folder, events_and_records, start
 
@@ -39,6 +40,7 @@ def ingest_feed(
     own ``seq``, resent ones included. Malformed and unknown lines are skipped.
     """
     lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
+    reserve(spark, table_root, "ingest_feed")
     handle = _ingest_handler(spark, table_root, tables)
     return start(lines, checkpoint_folder(table_root, "ingest"), handle, every_seconds)
 
@@ -46,6 +48,7 @@ def ingest_feed(
 def ingest_connection(lines: DataFrame, table_root: str, every_seconds: float = 1) -> StreamingQuery:
     """Consume a stream of plain lines that cannot be replayed, adding to what earlier connections wrote."""
     spark = lines.sparkSession
+    reserve(spark, table_root, "ingest_socket")
     handle = _ingest_handler(spark, table_root, INGEST_TABLES, SeasonTables(spark, table_root).next_batch())
     return start(lines, checkpoint_folder(table_root, f"connection-{uuid4().hex}"), handle, every_seconds)
 
