@@ -64,25 +64,20 @@ def fit_lines(training: DataFrame, penalties: Mapping[str, float] = PENALTIES, b
         population_deviation("y").alias("sy"),
         F.covar_pop("x", "y").alias("covariance"),
     )
-    models = [F.struct(F.lit(name).alias("model"), F.lit(float(p)).alias("penalty")) for name, p in penalties.items()]
-    sx, sy, covariance, penalty, slope = map(F.col, ("sx", "sy", "covariance", "penalty", "slope"))
-    shrunk = F.signum(covariance) * F.greatest(F.abs(covariance) / sx - L1_SHARE * penalty, F.lit(0.0))
-    optimum = shrunk / ((1 + (1 - L1_SHARE) * penalty / sy) * sx)
-    mean_squared_error = F.greatest(sy * sy - slope * (2 * covariance - slope * sx * sx), F.lit(0.0))
+    models = F.map_from_arrays(F.lit(list(penalties)), F.lit([float(penalty) for penalty in penalties.values()]))
     return (
-        moments.where(F.col("players") > 0)
-        .select("*", F.inline(F.array(*models)))
-        .withColumn("slope", F.when((sx > 0) & (sy > 0), F.when(shrunk != 0, optimum)))
-        .fillna(0.0, "slope")
-        .select(
-            *by,
-            "model",
-            "players",
-            "slope",
-            (F.col("mean_y") - slope * F.col("mean_x")).alias("intercept"),
-            F.sqrt(mean_squared_error).alias("rmse"),
-            F.round(1 - F.try_divide(mean_squared_error, sy * sy), 6).alias("r2"),
+        moments.where("players > 0")
+        .select("*", F.explode(models).alias("model", "penalty"))
+        .selectExpr(
+            "*",
+            f"if(sx > 0 AND sy > 0, abs(covariance) / sx - {L1_SHARE} * penalty, 0) AS shrunk",
+            f"if(shrunk > 0, sign(covariance) * shrunk / ((1 + (1 - {L1_SHARE}) * penalty / sy) * sx), 0) AS slope",
+            "mean_y - slope * mean_x AS intercept",
+            "greatest(sy * sy - slope * (2 * covariance - slope * sx * sx), 0) AS mean_squared_error",
+            "sqrt(mean_squared_error) AS rmse",
+            "round(1 - try_divide(mean_squared_error, sy * sy), 6) AS r2",
         )
+        .select(*by, "model", "players", "slope", "intercept", "rmse", "r2")
     )
 
 

@@ -37,23 +37,22 @@ def match_pairs(ratings: DataFrame, players_per_tile: int = PLAYERS_PER_TILE) ->
     match has about thirty players and is a single tile. A match id with thousands is cut into tiles,
     and every two tiles form a unit of work of their own, so no task pairs the whole match.
     """
-    tiles, tile, facing = F.ceil(F.col("roster_size") / players_per_tile), F.col("tile"), F.col("facing")
-    placed = _participants(ratings).select(
+    placed = _participants(ratings).selectExpr(
         "match_id",
-        F.struct("player_id", "team_id", "rating_change").alias("player"),
-        F.pmod(F.xxhash64("player_id"), tiles).alias("tile"),
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("facing"),
-    )
-    # A fixed partition count keeps the units from being coalesced before they multiply.
-    units = (
-        placed.withColumns({"low": F.least(tile, facing), "high": F.greatest(tile, facing)})
-        .repartition(shuffle_partitions(ratings.sparkSession), "match_id", "low", "high")
-        .groupBy("match_id", "low", "high")
-        .agg(*[F.collect_list(F.when(tile == F.col(end), F.col("player"))).alias(f"{end}s") for end in ("low", "high")])
+        "struct(player_id, team_id, rating_change) AS player",
+        f"ceil(roster_size / {players_per_tile}) AS tiles",
+        "pmod(xxhash64(player_id), tiles) AS tile",
     )
+    unit = ["match_id", "low", "high"]
     return (
-        units.withColumn("one", F.explode("lows"))
-        .withColumn("other", F.explode("highs"))
+        placed.selectExpr("*", "explode(sequence(0, tiles - 1)) AS facing")
+        .selectExpr("*", "least(tile, facing) AS low", "greatest(tile, facing) AS high")
+        # A fixed partition count keeps the units from being coalesced before they multiply.
+        .repartition(shuffle_partitions(ratings.sparkSession), *unit)
+        .groupBy(*unit)
+        .agg(*[F.expr(f"collect_list(player) FILTER (WHERE tile = {end}) AS {end}_players") for end in ("low", "high")])
+        .selectExpr("*", "explode(low_players) AS one")
+        .selectExpr("*", "explode(high_players) AS other")
         .where("low < high OR one.player_id < other.player_id")
         .select("match_id", "one", "other")
     )
@@ -65,17 +64,16 @@ def match_chemistry(ratings: DataFrame, players_per_tile: int = PLAYERS_PER_TILE
     Two rating changes are aligned if both are gains or both are losses. ``coef`` lies above neutral for
     aligned teammates and unaligned opponents, and below it otherwise, by the mean size of the changes.
     """
-    one, other = F.col("one.rating_change"), F.col("other.rating_change")
-    pairs = match_pairs(ratings, players_per_tile).select(
+    pairs = match_pairs(ratings, players_per_tile).selectExpr(
         "match_id",
-        F.least("one.player_id", "other.player_id").alias("player1"),
-        F.greatest("one.player_id", "other.player_id").alias("player2"),
-        (F.col("one.team_id") == F.col("other.team_id")).alias("same_team"),
-        (one * other > 0).alias("aligned"),
-        round5((F.abs(one) + F.abs(other)) / 2).alias("size"),
+        "least(one.player_id, other.player_id) AS player1",
+        "greatest(one.player_id, other.player_id) AS player2",
+        "one.team_id = other.team_id AS same_team",
+        "one.rating_change * other.rating_change > 0 AS aligned",
+        "(abs(one.rating_change) + abs(other.rating_change)) / 2 AS size",
     )
-    direction = F.when(F.col("same_team") == F.col("aligned"), 1).otherwise(-1)
-    return pairs.withColumn("coef", round5(NEUTRAL_CHEMISTRY + direction * F.col("size"))).drop("aligned", "size")
+    coef = round5(NEUTRAL_CHEMISTRY + F.expr("if(same_team = aligned, 1, -1)") * round5(F.col("size")))
+    return pairs.withColumn("coef", coef).drop("aligned", "size")
 
 
 def pair_chemistry(chemistry: DataFrame) -> DataFrame:
@@ -87,8 +85,8 @@ def pair_chemistry(chemistry: DataFrame) -> DataFrame:
 
 def both_ends(pairs: DataFrame) -> DataFrame:
     """Show each pair from either player's side, as ``player_id`` and ``partner_id``."""
-    ends = F.stack(F.lit(2), "player1", "player2", "player2", "player1").alias("player_id", "partner_id")
-    return pairs.select(ends, *[name for name in pairs.columns if name not in PAIR])
+    ends = "stack(2, player1, player2, player2, player1) AS (player_id, partner_id)"
+    return pairs.selectExpr(ends, "* EXCEPT (player1, player2)")
 
 
 def with_chemistry(players: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -65,19 +65,15 @@ def player_match_metrics(counters: DataFrame, minutes: DataFrame, formulas: Form
     ``contribution`` is the mean of the four `RATIOS`, weighted by the minutes played. ``performance`` is
     what remains after the penalties for fouls and own goals.
     """
-    played = F.col("minutes")
-    mean_ratio = F.expr(" + ".join(RATIOS)) / len(RATIOS)
-    contribution = F.when(played == REGULAR_MINUTES, mean_ratio * FULL_MATCH_BONUS).otherwise(
-        mean_ratio * played / REGULAR_MINUTES
-    )
-    performance = F.col("contribution") - FOUL_PENALTY * F.col("fouls") - OWN_GOAL_PENALTY * F.col("own_goal")
-    is_scored = F.lit(formulas.zero_missing) | F.expr("total_duels > 0 AND total_free_kicks > 0")
-    is_not_noise = F.abs(performance) > _ROUNDING_NOISE
+    is_scored = "true" if formulas.zero_missing else "total_duels > 0 AND total_free_kicks > 0"
+    weighted = f"if(minutes = {REGULAR_MINUTES}, mean * {FULL_MATCH_BONUS}, mean * minutes / {REGULAR_MINUTES})"
+    remainder = f"contribution - {FOUL_PENALTY}D * fouls - {OWN_GOAL_PENALTY}D * own_goal"
     return (
         with_minutes(counters, minutes)
         .withColumns(_ratios(formulas))
-        .withColumn("contribution", F.when(is_scored & (mean_ratio > 0), contribution).otherwise(0.0))
-        .withColumn("performance", F.when(is_scored & is_not_noise, performance).otherwise(0.0))
+        .selectExpr("*", f"({' + '.join(RATIOS)}) / {len(RATIOS)} AS mean")
+        .selectExpr("* EXCEPT (mean)", f"if({is_scored} AND mean > 0, {weighted}, 0) AS contribution")
+        .selectExpr("*", f"if({is_scored} AND abs({remainder}) > {_ROUNDING_NOISE}, {remainder}, 0) AS performance")
     )
 
 

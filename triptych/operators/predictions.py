@@ -11,7 +11,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triptych.functions.arrays import or_empty
 from triptych.functions.numbers import exact, or_zero
 from triptych.functions.strict_json import to_json_with_nulls
 from triptych.operators.age_model import RETIRED_BELOW, AgeModel
@@ -34,25 +33,17 @@ def _entries(routed: DataFrame) -> DataFrame:
     ``first_listing`` marks the first time that a request names someone, reading side 1 before side 2.
     """
 
-    def of_side(side: int) -> Column:
-        named = F.map_filter(f"team{side}", lambda slot, name: (slot != CLUB_KEY) & name.isNotNull())
-        return F.transform(
-            or_empty(F.map_entries(named)),
-            lambda entry: F.struct(F.lit(side).alias("side"), entry["key"].alias("slot"), entry["value"].alias("name")),
-        )
+    def of_side(side: int) -> str:
+        named = f"map_filter(team{side}, (slot, name) -> slot <> '{CLUB_KEY}' AND name IS NOT NULL)"
+        entry = f"struct({side} AS side, e.key AS slot, e.value AS player_name)"
+        return f"transform(coalesce(map_entries({named}), array()), e -> {entry})"
 
     return (
         on_route(routed, "predict")
-        .select("request_id", F.concat(*map(of_side, SIDES)).alias("entries"))
-        .withColumn("names", F.col("entries.name"))
-        .select("request_id", "names", F.posexplode_outer("entries").alias("position", "entry"))
-        .select(
-            "request_id",
-            "entry.side",
-            "entry.slot",
-            F.col("entry.name").alias("player_name"),
-            (F.array_position("names", F.col("entry.name")) == F.col("position") + 1).alias("first_listing"),
-        )
+        .selectExpr("request_id", f"{' || '.join(map(of_side, SIDES))} AS entries")
+        .selectExpr("*", "entries.player_name AS names")
+        .selectExpr("request_id", "names", "posexplode_outer(entries) AS (position, entry)")
+        .selectExpr("request_id", "entry.*", "array_position(names, entry.player_name) = position + 1 AS first_listing")
     )
 
 
@@ -130,15 +121,14 @@ def rate_lineups(routed: DataFrame, players: DataFrame, form: DataFrame, models:
     )
 
     def under_model(number: int, name: str) -> Column:
-        fields = [F.lit(name).alias("model")]
+        fields = []
         for side in SIDES:
-            totals = F.col(f"side{side}")
             fields += [
-                totals[f"players_{number}"].alias(f"players{side}"),
-                (totals[f"points_{number}"].cast("double") / TEAM_SIZE).alias(f"strength{side}"),
-                totals[f"retired_{number}"].alias(f"retired{side}"),
+                f"side{side}.players_{number} AS players{side}",
+                f"double(side{side}.points_{number}) / {TEAM_SIZE} AS strength{side}",
+                f"side{side}.retired_{number} AS retired{side}",
             ]
-        return F.struct(*fields)
+        return F.struct(F.lit(name).alias("model"), *map(F.expr, fields))
 
     per_model = F.inline(F.array(*[under_model(number, name) for number, name in enumerate(models)]))
     requests = _sum_by_side(routed, by_name, once_per_request=list(figures))

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triptych.functions.arrays import or_empty
-from triptych.functions.numbers import or_zero, parse_count
+from triptych.functions.numbers import parse_count
 from triptych.functions.packed import pack_goals, pack_players, unpack_goals, unpack_players
 from triptych.operators.skew import lookup
 
@@ -23,6 +22,27 @@ DRAW = 0
 INCIDENT_KINDS = {"goals": "goal", "own_goals": "own_goal", "yellow_cards": "yellow_card", "red_cards": "red_card"}
 NO_INCIDENT = ("0", "null")
 
+# A side's moves in list order: on (1) and off (-1) for each complete substitution, then none (0) for its bench.
+_MOVES = """concat(
+    flatten(transform(
+        filter(substitutions, s -> s.player_in IS NOT NULL AND s.player_out IS NOT NULL AND s.at_minute IS NOT NULL),
+        s -> array(
+            struct(s.player_in AS player_id, s.at_minute AS minute, 1 AS direction),
+            struct(s.player_out AS player_id, s.at_minute AS minute, -1 AS direction)
+        )
+    )),
+    transform(bench, member -> struct(member.player_id AS player_id, bigint(NULL) AS minute, 0 AS direction))
+)"""
+
+# All members of a record with their team, in the order of its profile: sides as recorded, bench before lineup.
+_ENTRIES = """flatten(transform(
+    filter(coalesce(teams_data, array()), side -> side.team_id IS NOT NULL),
+    side -> transform(
+        filter(coalesce(side.bench, array()) || coalesce(side.lineup, array()), member -> member.player_id IS NOT NULL),
+        member -> struct(side.team_id AS team_id, member AS member)
+    )
+))"""
+
 
 def unique_records(records: DataFrame) -> DataFrame:
     """Keep one of the identical copies of each archived record."""
@@ -40,20 +60,22 @@ def _record_key(records: DataFrame) -> list[str]:
 
 def match_sides(records: DataFrame) -> DataFrame:
     """Give one row per side, with the record's header, the side's fields and its place ``side_no``."""
-    sides = records.select("*", F.posexplode("teams_data").alias("side_no", "side")).select("*", "side.*")
-    return sides.where(F.col("team_id").isNotNull()).drop("teams_data", "side")
+    lists = [f"coalesce(side.{name}, array()) AS {name}" for name in ("lineup", "bench", "substitutions")]
+    return (
+        records.selectExpr("*", "posexplode(teams_data) AS (side_no, side)")
+        .selectExpr("* EXCEPT (teams_data, side)", "side.team_id", *lists)
+        .where("team_id IS NOT NULL")
+    )
 
 
 def match_squads(records: DataFrame) -> DataFrame:
     """Give one row per entry of every bench and lineup, with its figures and whether it is a ``starter``."""
-    bench = or_empty("bench")
-    members = F.posexplode(F.concat(bench, or_empty("lineup"))).alias("position", "member")
+    kept = [*_record_key(records), "date_utc", "team_id"]
     return (
         match_sides(records)
-        .select(*_record_key(records), "date_utc", "team_id", F.size(bench).alias("benched"), members)
-        .select("*", "member.*", (F.col("position") >= F.col("benched")).alias("starter"))
-        .where(F.col("player_id").isNotNull())
-        .drop("benched", "position", "member")
+        .selectExpr(*kept, "size(bench) AS benched", "posexplode(bench || lineup) AS (position, member)")
+        .selectExpr(*kept, "member.*", "position >= benched AS starter")
+        .where("player_id IS NOT NULL")
     )
 
 
@@ -69,46 +91,23 @@ def minutes_played(records: DataFrame) -> DataFrame:
     Coming on adds the time left in the match and going off takes it away. A player whose first move
     is off was playing from the start. Nothing is clamped, so coming on in added time is negative.
     """
-
-    def move(player: Column, minute: Column, direction: int) -> Column:
-        return F.struct(player.alias("player_id"), minute.alias("minute"), F.lit(direction).alias("direction"))
-
-    def on_and_off(change: Column) -> Column:
-        player_in, player_out, minute = change["player_in"], change["player_out"], change["at_minute"]
-        complete = player_in.isNotNull() & player_out.isNotNull() & minute.isNotNull()
-        return or_empty(F.when(complete, F.array(move(player_in, minute, 1), move(player_out, minute, -1))))
-
-    substituted = F.flatten(F.transform(or_empty("substitutions"), on_and_off))
-    seated = F.transform(or_empty("bench"), lambda member: move(member["player_id"], F.lit(None).cast("bigint"), 0))
-    full_time = F.when(F.col("duration") == "Regular", REGULAR_MINUTES).otherwise(EXTRA_TIME_MINUTES)
-    moves = (
+    full_time = f"if(duration = 'Regular', {REGULAR_MINUTES}, {EXTRA_TIME_MINUTES}) AS full_time"
+    first_move = "min_by(direction, struct(minute, side_no, move_no)) FILTER (WHERE direction <> 0)"
+    minutes = f"if({first_move} < 0, max(full_time), 0) + coalesce(sum(direction * (full_time - minute)), 0)"
+    return (
         match_sides(records)
-        .select("*", F.posexplode(F.concat(substituted, seated)).alias("move_no", "move"))
-        .select(*_record_key(records), "team_id", "side_no", "move_no", "move.*", full_time.alias("full_time"))
-        .where(F.col("player_id").isNotNull())
+        .selectExpr("*", full_time, f"posexplode({_MOVES}) AS (move_no, move)")
+        .selectExpr("*", "move.*")
+        .where("player_id IS NOT NULL")
+        .groupBy(*_record_key(records), "player_id", "team_id")
+        .agg(F.expr(f"{minutes} AS minutes"))
     )
-    direction = F.col("direction")
-    first_direction = F.min_by(direction, F.when(direction != 0, F.struct("minute", "side_no", "move_no")))
-    from_start = F.when(first_direction < 0, F.max("full_time")).otherwise(0)
-    from_moves = or_zero(F.sum(direction * (F.col("full_time") - F.col("minute"))))
-    return moves.groupBy(*_record_key(records), "player_id", "team_id").agg((from_start + from_moves).alias("minutes"))
 
 
 def _incidents(figure: str) -> Column:
-    """List a record's members with this figure: sides as recorded, bench before lineup."""
-
-    def of_side(side: Column) -> Column:
-        squad = F.concat(or_empty(side["bench"]), or_empty(side["lineup"]))
-        involved = F.filter(squad, lambda member: member["player_id"].isNotNull() & is_incident(member[figure]))
-        return F.transform(
-            involved,
-            lambda member: F.struct(
-                member["player_id"].alias("player_id"), side["team_id"].alias("team_id"), member[figure].alias("figure")
-            ),
-        )
-
-    sides = F.filter(or_empty("teams_data"), lambda side: side["team_id"].isNotNull())
-    return F.flatten(F.transform(sides, of_side))
+    """List those of a record's ``entries`` in which this figure records something."""
+    incident = f"struct(e.member.player_id AS player_id, e.team_id AS team_id, e.member.{figure} AS figure)"
+    return F.expr(f"transform(filter(entries, e -> e.member.{figure} NOT IN {NO_INCIDENT}), e -> {incident})")
 
 
 def match_profiles(records: DataFrame) -> DataFrame:
@@ -116,7 +115,8 @@ def match_profiles(records: DataFrame) -> DataFrame:
 
     ``scorers`` repeats the goals as an array, for formats that can hold one.
     """
-    return records.withColumns({figure: _incidents(figure) for figure in INCIDENT_KINDS}).select(
+    listed = records.withColumn("entries", F.expr(_ENTRIES))
+    return listed.withColumns({figure: _incidents(figure) for figure in INCIDENT_KINDS}).select(
         *_record_key(records),
         "date_utc",
         "duration",
