@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import odd_tables
-from tests.building import frame, record, record_line, write_parquet, write_text, written_json
+from tests.building import frame, record, record_line, side, write_parquet, write_text, written_json
 from tests.comparing import assert_matches_sql, assert_predictions, assert_rows
 from tests.failing import stop_before_writing
 from triptych.jobs.season import RECORD_TABLES
@@ -68,6 +68,17 @@ def test_ingest_appends_every_line_once_to_each_table(spark, odd_data, feed_path
         assert_rows(tables.read(name), operator(records))
 
 
+def test_readers_keep_the_old_minutes_while_a_correction_is_half_written(spark, tmp_path, root):
+    def ingest_substitution(minute: int) -> None:
+        write_text(tmp_path / "feed" / str(minute), [record_line(record(1, side(7, changes=[(2, 1, minute)])))])
+        ingest_feed(spark, f"{tmp_path}/feed", root).awaitTermination()
+
+    ingest_substitution(60)
+    with stop_before_writing("minutes/batch=1"):
+        ingest_substitution(70)
+    assert_rows(SeasonTables(spark, root).current_minutes().select("player_id", "minutes"), [(1, 60), (2, 30)])
+
+
 def test_plain_text_records_are_ordered_by_file_arrival_and_then_by_line(spark, odd_data, tmp_path, root):
     lines = odd_tables.FEED_LINES
     for arrival, (name, part) in enumerate({"c": lines[:1], "b": lines[1:5] + lines[:1], "a": lines[5:]}.items(), 1):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from triptych.jobs.season import score_ingested
 from triptych.jobs.season_tables import SeasonTables
 from triptych.operators import lookups, predictions
-from triptych.operators.age_model import SEASON_END, AgeModel, fit_age_model
+from triptych.operators.age_model import PENALTIES, SEASON_END, AgeModel, fit_age_model
 from triptych.operators.metrics import season_figures
 from triptych.operators.requests import ROUTES, route_requests
 from triptych.session import run_together
@@ -71,14 +71,15 @@ def answer_requests(
     teams_path: str | None = None,
     routes: Sequence[str] = tuple(ROUTES.values()),
     as_of: date = SEASON_END,
+    penalty: float = PENALTIES["penalized"],
     csv: bool = False,
 ) -> DataFrame:
     """Answer prediction, player and match requests, writing a response or a status for each.
 
     Players and teams are read from ``players`` and ``teams`` under the table root unless their paths are
     given. ``routes`` limits the job to some kinds of request, and it then reads only the tables those
-    need. One rating model, with ages taken on ``as_of``, serves all predictions. ``csv`` says that the
-    clustering job wrote its table as header CSV.
+    need. One rating model, with ages taken on ``as_of`` and the elastic-net ``penalty``, serves all
+    predictions. ``csv`` says that the clustering job wrote its table as header CSV.
     """
     if unknown := set(routes) - set(ROUTES.values()):
         raise ValueError(f"unknown routes: {sorted(unknown)}")
@@ -88,7 +89,7 @@ def answer_requests(
     by_route, model = {}, None
     if "predict" in routes:
         players, form = tables.read_dimension("players", players_path), tables.read("predictions")
-        model = fit_age_model(form, players, as_of)
+        model = fit_age_model(form, players, as_of, penalty)
         log.info("rating model: RMSE %s, R squared %s", model.rmse, model.r2)
         by_route["predict"] = predictions.answer_predictions(routed, players, form, model)
     if "player" in routes:

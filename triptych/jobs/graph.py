@@ -46,9 +46,14 @@ def build_adjacency(
     lists = write_adjacency_file(spark, edge_path, adjacency_path, targets_per_line)
     ranks = materialize(graph.initial_ranks(lists))
     write_ranks(ranks, rank_path)
-    return ranks.join(lists, "node", "left").select(
-        "node", "out_degree", neighbor_list("targets").alias("neighbors"), F.col("page_rank").alias("initial_rank")
+    sources = lists.select(
+        "node",
+        F.size("targets").alias("out_degree"),
+        neighbor_list("targets").alias("neighbors"),
+        F.lit(graph.INITIAL_RANK).alias("initial_rank"),
     )
+    sinks = ranks.where("out_degree = 0").selectExpr("node", "out_degree", "page_rank AS initial_rank")
+    return sources.unionByName(sinks, allowMissingColumns=True)
 
 
 def update_ranks(

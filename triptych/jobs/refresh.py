@@ -20,6 +20,8 @@ def store_archive(
 ) -> SeasonStore:
     """Start a season store from the recorded archive, or finish doing so after a stop."""
     store = SeasonStore.create(spark, store_root, tables)
+    if store.version() > ARCHIVE_VERSION and not store.has_archive():
+        raise ValueError(f"the archive has to come first, but {store_root} already holds feed lines")
     store.apply(archive_change(spark, archive_dir))
     return store
 

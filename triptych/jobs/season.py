@@ -38,17 +38,21 @@ def append_batch(tables: SeasonTables, names: Sequence[str], events: DataFrame,
         if "counters" in names:
             tables.append("counters", counters.player_match_counters(events), batch)
 
-    def append_from_records(name: str) -> None:
-        tables.append(name, RECORD_TABLES[name](records), batch)
+    run_together(tables.spark, [append_counters, partial(_append_records, tables, names, records, batch)])
 
-    def append_records() -> None:
-        writers = [partial(append_from_records, name) for name in names if name in RECORD_TABLES]
-        with cached(records):
-            # Most short batches hold no record, and would only add empty files.
-            if writers and records.count() > 0:
-                run_together(tables.spark, writers)
 
-    run_together(tables.spark, [append_counters, append_records])
+def _append_records(tables: SeasonTables, names: Sequence[str], records: DataFrame, batch: int) -> None:
+    def append(name: str) -> None:
+        if name in names:
+            tables.append(name, RECORD_TABLES[name](records), batch)
+
+    with cached(records):
+        # Most short batches hold no record, and would only add empty files.
+        if RECORD_TABLES.keys().isdisjoint(names) or records.count() == 0:
+            return
+        run_together(tables.spark, [partial(append, "player_goals"), partial(append, "minutes")])
+        # Readers find a match's latest record by its profile, so that must not appear before its other rows.
+        append("match_profiles")
 
 
 def create_ingest_tables(tables: SeasonTables, names: Sequence[str]) -> None:

@@ -109,6 +109,10 @@ class SeasonStore:
         """Give the current minutes with one row per match, player and team."""
         return _unnest_minutes(self.read("minutes"))
 
+    def has_archive(self) -> bool:
+        """Tell whether the archive has reached every table."""
+        return all(table.latest_version(ARCHIVE_VERSION) is not None for table in self.tables.values())
+
     def reserve_for(self, job: str) -> None:
         """Let only ``job`` bring the feed to this store, and only once an archive is stored in full or not at all."""
         if len({table.latest_version(ARCHIVE_VERSION) for table in self.tables.values()}) > 1:

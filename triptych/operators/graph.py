@@ -65,14 +65,22 @@ def adjacency(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     )
 
 
+def list_members(lists: DataFrame, *carried: str) -> DataFrame:
+    """Give the source and each target of `adjacency` rows a row as ``node``, marked by ``is_target``.
+
+    Grouping these rows reaches every node in one pass, including those that nothing links to.
+    """
+    members = F.posexplode(F.array_prepend("targets", F.col("node"))).alias("position", "node")
+    return lists.select(*carried, members).withColumn("is_target", F.col("position") > 0).drop("position")
+
+
 def initial_ranks(lists: DataFrame) -> DataFrame:
     """Give every node of `adjacency` rows its degrees and the rank it starts from: 1 with targets, else 0."""
-    sources = lists.select("node", F.size("targets").alias("out_links"), F.lit(0).alias("in_links"))
-    targets = lists.select(F.explode("targets").alias("node"), F.lit(0).alias("out_links"), F.lit(1).alias("in_links"))
+    out_degree = F.sum(F.when(F.col("is_target"), 0).otherwise(F.col("links")))
     return (
-        sources.unionByName(targets)
+        list_members(lists.withColumn("links", F.size("targets")), "links")
         .groupBy("node")
-        .agg(F.sum("in_links").alias("in_degree"), F.sum("out_links").alias("out_degree"))
+        .agg(F.count_if("is_target").alias("in_degree"), out_degree.alias("out_degree"))
         .withColumn("page_rank", F.when(F.col("out_degree") > 0, INITIAL_RANK).otherwise(0.0))
     )
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triptych.functions.numbers import round5
-from triptych.operators.graph import INITIAL_RANK, adjacency, find_hubs, initial_ranks
+from triptych.operators.graph import INITIAL_RANK, adjacency, find_hubs, initial_ranks, list_members
 from triptych.operators.skew import lookup
 from triptych.sources.storage import cached, materialize
 
@@ -61,10 +61,8 @@ def update_ranks(lists: DataFrame, stored_ranks: DataFrame, damping: float = DAM
     """Apply a single iteration to stored ranks, over adjacency rows, keeping five decimals."""
     out_degrees = lists.groupBy("node").agg(F.sum(F.size("targets")).alias("out_degree"))
     sources = lookup(lists, _source_shares(out_degrees, stored_ranks), "node")
-    # Each source also sends itself nothing, which keeps a node without incoming links in the result.
-    sent = sources.select("share", F.posexplode(F.array_prepend("targets", F.col("node"))).alias("position", "node"))
-    inflow = F.sum(F.when(F.col("position") > 0, F.col("share")).otherwise(0.0))
-    return sent.groupBy("node").agg(_damped(inflow, damping).alias("page_rank"))
+    inflow = F.sum(F.when(F.col("is_target"), F.col("share")).otherwise(0.0))
+    return list_members(sources, "share").groupBy("node").agg(_damped(inflow, damping).alias("page_rank"))
 
 
 @dataclass(frozen=True)

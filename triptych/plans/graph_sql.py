@@ -39,7 +39,8 @@ FROM ({LINK_EDGES}) LEFT JOIN ({STORED_RANKS}) ON node = src
 """
 
 
-def _rank_history(start_ranks: str, iterations: int) -> str:
+def rank_history(start_ranks: str, iterations: int) -> str:
+    """State every node's rank and change after each iteration from the given start."""
     new_rank = round5("0.15 + 0.85 * coalesce(sum(page_rank / out_degree), 0)")
     return f"""
     WITH RECURSIVE routes AS MATERIALIZED (
@@ -56,12 +57,7 @@ def _rank_history(start_ranks: str, iterations: int) -> str:
     """
 
 
-RANK_HISTORY = _rank_history(f"SELECT node, sign(out_degree) AS page_rank FROM ({NODE_DEGREES})", 10)
-
-WARM_RANK_HISTORY = _rank_history(
-    f"SELECT node, coalesce(stored_rank, 1) AS page_rank FROM ({NODE_DEGREES}) LEFT JOIN ({STORED_RANKS}) USING (node)",
-    30,
-)
+RANK_HISTORY = rank_history(f"SELECT node, sign(out_degree) AS page_rank FROM ({NODE_DEGREES})", 10)
 
 TOP_RANKED_NODES = f"""
 SELECT node, (row_number() OVER (ORDER BY page_rank DESC, node))::INT AS place, page_rank, in_degree, out_degree
