@@ -96,6 +96,12 @@ def test_a_lookup_between_two_aggregations_on_its_key_still_splits_the_hot_key(h
     assert_rows(joined, plain)
 
 
+def test_a_lookup_matches_keys_of_different_widths(spark):
+    wide = spark.range(3).union(spark.range(2**40, 2**40 + 1))
+    narrow = spark.range(2).selectExpr("int(id) AS id")
+    assert skew.lookup(wide, narrow, "id").count() == skew.lookup(narrow, wide, "id").count() == 2
+
+
 def test_rows_of_a_hot_group_are_numbered_across_partitions(hot_rows):
     numbered = skew.number_rows(hot_rows, ["key"], ["id"], "number")
     assert_rows(numbered.select("id", "number"), [(row, row // 3 + 1 if row % 3 == 0 else 1) for row in range(30_000)])

@@ -22,7 +22,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     the same key, before or after it. Joining on the key's hash as well gives the join its own.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    key_hash = F.hash(*keys)
+    # Equal numbers of different widths hash differently, so both sides are hashed as one type.
+    key_hash = F.hash(*[F.col(name).try_cast(facts.schema[name].dataType) for name in keys])
     joined = facts.withColumn("_hash", key_hash).join(dimension.withColumn("_hash", key_hash), [*keys, "_hash"], how)
     return joined.drop("_hash")
 
