@@ -87,6 +87,13 @@ def test_a_rank_iteration_costs_one_shuffle(spark, odd_data):
         assert _shuffles(links.iterate(ranks, 3)) == _shuffles(links.iterate(ranks, 2)) + 1
 
 
+def test_stored_ranks_are_shuffled_once_though_an_iteration_reads_them_twice(spark, odd_data):
+    with pagerank.link_graph(parse_edges(load(spark, odd_data, "edge_lines"))) as links:
+        advanced = links.iterate(links.initial_ranks().select("node", "page_rank"), 1)
+        advanced.collect()
+        assert "ReusedExchange" in advanced._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_lookup_between_two_aggregations_on_its_key_still_splits_the_hot_key(hot_rows):
     sizes = hot_rows.groupBy("key").count()
     joined = skew.lookup(hot_rows, sizes, "key").groupBy("key").agg(F.max("text"), F.sum("count"))

@@ -88,15 +88,15 @@ def rank_nodes(
     if rounds < 1:
         raise ValueError(f"rounds must be at least 1, not {rounds}")
     require_absent(spark, rank_path)
-    with pagerank.link_graph(read_edges(spark, edge_path), damping) as links:
-        progress = f"{rank_path.rstrip('/')}.progress/{links.fingerprint()}"
+    with pagerank.link_graph(read_edges(spark, edge_path), damping) as web:
+        progress = f"{rank_path.rstrip('/')}.progress/{web.fingerprint()}"
         saved = [int(name) for name in list_names(spark, progress, "[0-9]*")]
         done = max((number for number in saved if number <= rounds), default=0)
-        ranks = spark.read.parquet(f"{progress}/{done}") if done else links.initial_ranks()
+        ranks = spark.read.parquet(f"{progress}/{done}") if done else web.initial_ranks()
         while done < rounds:
             steps = min(pagerank.ROUNDS_PER_SAVE, rounds - done)
             done += steps
-            ranks = save_table(links.iterate(ranks, steps), f"{progress}/{done}")
+            ranks = save_table(web.iterate(ranks.select("node", "page_rank"), steps), f"{progress}/{done}")
     write_ranks(ranks, rank_path)
     return ranks.select("node", "page_rank")
 
@@ -112,7 +112,7 @@ def refresh_ranks(
 ) -> DataFrame:
     """Rank a new crawl, starting from an earlier rank file and iterating until the ranks settle."""
     require_absent(spark, new_rank_path)
-    with pagerank.link_graph(read_edges(spark, edge_path)) as links:
-        ranks = pagerank.warm_start(links, read_ranks(spark, old_rank_path), threshold, max_rounds)
+    with pagerank.link_graph(read_edges(spark, edge_path)) as web:
+        ranks = pagerank.warm_start(web, read_ranks(spark, old_rank_path), threshold, max_rounds)
     write_ranks(ranks, new_rank_path)
     return ranks

@@ -80,17 +80,21 @@ class LinkGraph:
     def iterate(self, ranks: DataFrame, rounds: int, *, rounded: bool = True) -> DataFrame:
         """Advance the ``page_rank`` of all nodes, keeping the old one as ``previous_rank`` and other columns."""
         unreached = _damped(F.lit(0.0), self.damping, rounded)
-        rank = F.coalesce("page_rank", unreached)
-        share = (rank / F.col("out_degree")).alias("share")
+        share = (F.coalesce("page_rank", unreached) / F.col("out_degree")).alias("share")
         new_rank = _damped(F.sum("share"), self.damping, rounded).alias("page_rank")
 
+        # Spark would add this filter to only one of the two uses of the ranks, which then cannot share a shuffle.
+        before = ranks.drop("previous_rank").where("node IS NOT NULL")
         # Nodes without incoming links all have the same rank, so only the others are tracked meanwhile.
-        reached = ranks.select("node", "page_rank")
+        reached = before.select("node", "page_rank")
         for _ in range(rounds):
             sent = self._with_source_ranks(reached).select("targets", share)
             reached = sent.select(F.explode("targets").alias("node"), "share").groupBy("node").agg(new_rank)
-        before = ranks.withColumn("previous_rank", F.col("page_rank")).drop("page_rank")
-        return before.join(reached.hint("merge"), "node", "left").withColumn("page_rank", rank)
+        return (
+            before.join(reached.withColumnRenamed("page_rank", "new_rank").hint("merge"), "node", "left")
+            .withColumns({"previous_rank": F.col("page_rank"), "page_rank": F.coalesce("new_rank", unreached)})
+            .drop("new_rank")
+        )
 
     def _with_source_ranks(self, ranks: DataFrame) -> DataFrame:
         """Bring ranks to the links, which stay where they are. A hub's rank goes to each of its slices."""
