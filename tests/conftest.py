@@ -20,8 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "3g",
-        # Tests run each plan once on few rows, which the optimising compiler would only slow down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g -Xmn700m",
+        # Describing and remembering thousands of plans that nobody looks at would take a good share of the time.
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "3",
