@@ -69,6 +69,13 @@ def test_slicing_hubs_changes_no_rank(spark):
     assert_rows(ranks.select("node", "page_rank"), _iterated(_web(), 6).items())
 
 
+def test_links_that_drop_out_of_the_cache_are_computed_again(spark):
+    with pagerank.link_graph(frame(spark, _web(), "src string, dst string"), targets_per_slice=16) as graph:
+        ranks = pagerank.pagerank(graph, rounds=1)
+        spark.catalog.clearCache()
+        assert_rows(graph.iterate(ranks, 1).select("node", "page_rank"), _iterated(_web(), 2).items())
+
+
 def test_a_stopped_ranking_continues_from_its_saved_ranks(spark, tmp_path, edge_path, monkeypatch):
     iterate, asked_for = pagerank.LinkGraph.iterate, []
 

@@ -19,7 +19,7 @@ PLAYERS_PER_TILE = 128
 def _participants(ratings: DataFrame) -> DataFrame:
     """Give each named player of a match once, under their lowest team id, with the match's ``roster_size``.
 
-    Only this step sees a whole roster, which is no more than the square root of the pairs that it stands for.
+    Only this step sees a whole roster, which grows with the square root of the match's number of pairs.
     """
     in_order = Window.partitionBy("match_id").orderBy("player_id", "team_id")
     whole_match = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

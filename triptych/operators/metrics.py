@@ -72,6 +72,7 @@ def player_match_metrics(counters: DataFrame, minutes: DataFrame, formulas: Form
         with_minutes(counters, minutes)
         .withColumns(_ratios(formulas))
         .selectExpr("*", f"({' + '.join(RATIOS)}) / {len(RATIOS)} AS mean")
+        # Testing the mean keeps negative minutes from turning a contribution of 0 into -0.0.
         .selectExpr("* EXCEPT (mean)", f"if({is_scored} AND mean > 0, {weighted}, 0) AS contribution")
         .selectExpr("*", f"if({is_scored} AND abs({remainder}) > {_ROUNDING_NOISE}, {remainder}, 0) AS performance")
     )
