@@ -11,3 +11,8 @@ from pyspark.sql import functions as F
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for all its uses in ``body``. Inside a lambda, Spark would compute it per element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def text_digest(column: str = "text") -> Column:
+    """Address a text by the 32 bytes of its SHA-256. A null text has the address of the empty one."""
+    return F.unhex(F.sha2(F.coalesce(column, F.lit("")), 256))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triptych.llm.batches import attach
-from triptych.llm.text_statistics import STATISTICS
+from triptych.llm.text_statistics import STATISTICS, with_statistics
 from triptych.sources.storage import materialize
 
 FEATURES = 512
@@ -139,7 +139,9 @@ def fit_quality(
         return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.ones(1))
 
     gram, targets = _normal_equations(examples, features)
-    inverse = np.linalg.inv(gram + penalty * np.eye(len(gram)))
+    # Not `np.linalg.inv`: its threaded factorisation can deadlock in a process that has forked to start the JVM.
+    strengths, directions = np.linalg.eigh(gram)
+    inverse = directions / (np.maximum(strengths, 0) + penalty) @ directions.T
     weights = inverse @ targets
     return QualityModel(features, weights, *_calibration(examples, features, weights, inverse))
 
@@ -156,3 +158,9 @@ def with_quality(measured: DataFrame, model: QualityModel, threshold: float = TH
 
     scored = attach(measured, score=F.arrow_udf(score, "double")("statistics"))
     return attach(scored, predicted=(F.col("score") >= threshold).cast("int"))
+
+
+def drop_poor_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """Keep the rows, with all their columns as they are, whose ``text`` scores at least ``threshold``."""
+    scored = with_quality(with_statistics(docs.select(F.struct("*").alias("row"), "text")), model, threshold)
+    return scored.where(F.col("predicted") == 1).select("row.*")

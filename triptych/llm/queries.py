@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from triptych.llm import bpe
 from triptych.llm.batches import attach
+from triptych.llm.decontamination import find_contamination
+from triptych.llm.jaccard_join import jaccard_components
 from triptych.llm.license_scan import scan_licenses
+from triptych.llm.neighbours import build_index, search
 from triptych.llm.quality import fit_quality, with_quality
 from triptych.llm.secret_scan import BASE_RULES, scan_secrets
 from triptych.llm.substring_dedup import remove_repeated_passages
@@ -32,6 +35,10 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _listed(records: Column, *fields: str) -> Column:
+    return F.array_join(F.transform(records, lambda record: F.concat_ws(":", *[record[name] for name in fields])), ",")
+
+
 def _sha256_of_ids(lists: pa.Array) -> pa.Array:
     ends = np.cumsum(pc.list_value_length(lists).to_numpy())
     rows = np.split(lists.flatten().to_numpy().astype("<u4"), ends)[:-1]
@@ -54,6 +61,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_round_trip(spread(_texts(spark, data_dir))).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that quote benchmark items, and list these as ``item:edits:start:end``, in words."""
+    found = find_contamination(spread(_texts(spark, data_dir)), load(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size("matches").cast("long").alias("n_items"),
+        _listed(F.col("matches"), "item_id", "edits", "start", "end").alias("matches"),
+    )
+
+
 def is_held_out() -> Column:
     """Tell the quarter of all documents whose labels are kept for measuring the classifier."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -77,21 +95,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard_components(_texts(spark, data_dir))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the secrets of every document, starting from an empty ledger."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
     base = [rule.kind for rule in BASE_RULES]
     return scan_secrets(_texts(spark, data_dir), scratch_folder(spark)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base],
-        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kinds(*base), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
     )
 
 
@@ -118,3 +138,10 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the SentencePiece tokens of every document, and flag those that exceed a context of 4,096."""
     counted = count_tokens(spread(_texts(spark, data_dir)), tokenizer_file(PIECES_FILE))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest others of each whose id is divisible by 100."""
+    embeddings = load(spark, data_dir, "embeddings")
+    found = search(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
+    return found.withColumnRenamed("distance", "score")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triptych.llm.batches import whole_text
-from triptych.llm.expressions import let
+from triptych.llm.expressions import let, text_digest
 from triptych.operators.skew import lookup
 from triptych.sources.storage import empty_table, list_names, materialize, save_table
 
@@ -69,10 +69,6 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.schema(LEDGER).parquet(f"{ledger}/scan-*")
 
 
-def _blob() -> Column:
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-
-
 def _rule_versions(rules: Sequence[Rule]) -> list[str]:
     return [rule.version for rule in rules]
 
@@ -152,7 +148,7 @@ def _with_findings(rows: DataFrame, ledger: str, rules: Sequence[Rule]) -> DataF
 
 def _record(versions: DataFrame, ledger: str, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     """Bring the ledger up to date, and give the keys of every row as ``_row`` with its ``_blob``."""
-    address = [_blob().alias("_blob"), F.xxhash64(*keys).alias("_holder")]
+    address = [text_digest().alias("_blob"), F.xxhash64(*keys).alias("_holder")]
     paths = materialize(versions.select(F.struct(*keys).alias("_row"), *address))
     unseen = materialize(_unseen(paths, ledger, rules))
     if not unseen.isEmpty():
@@ -195,13 +191,17 @@ def redact_secrets(
     keys: Sequence[str] = ("doc_id",),
     rules: Sequence[Rule] = RULES,
     marker: str = REDACTED,
+    length: str | None = None,
 ) -> DataFrame:
     """Replace what `scan_secrets` finds by ``marker``, once for spans that touch or overlap.
 
-    All rows and columns stay, and a text without secrets, null included, is returned as it is.
+    All rows and columns stay, and a row without secrets is returned as it is, also if its text is null.
+    The column that ``length`` names, if any, gets the number of code points of a changed text.
     """
     _record(versions, ledger, keys, rules)
-    found = _with_findings(versions.select(F.struct("*").alias("_row"), _blob().alias("_blob")), ledger, rules)
-    cleaned = _redacted(whole_text("_row.text"), F.col("secrets"), marker)
-    text = F.when(F.size("secrets") > 0, cleaned).otherwise(F.col("_row.text"))
-    return found.select(F.col("_row").withField("text", text).alias("_row")).select("_row.*")
+    found = _with_findings(versions.select(F.struct("*").alias("_row"), text_digest().alias("_blob")), ledger, rules)
+    cleaned = F.when(F.size("secrets") > 0, _redacted(whole_text("_row.text"), F.col("secrets"), marker))
+    row = F.col("_row").withField("text", F.coalesce("cleaned", "_row.text"))
+    if length:
+        row = row.withField(length, F.coalesce(F.length("cleaned"), F.col("_row")[length]))
+    return found.withColumn("cleaned", cleaned).select(F.inline(F.array(row)))
