@@ -72,6 +72,7 @@ def test_only_one_standard_object_parses(spark):
     # Damaged documents made up for this test.
     texts = ["", "null", "7", "[{}]", "{}{}", "{},{}", "{}}", "{} x", "{}]}", '{"n": 1', '{"n": 1,}', "{'n': 1}"]
     texts += ["{n: 1}", '{"n": 01}', '{"x": NaN}', '{"x": "\t"}', '{"x": "\\q"}', '{"n": 1} // one', None]
+    texts += ['],"_items_":[{"n": 1}']
     assert _parse(spark, texts) == [None] * len(texts)
 
 

@@ -11,6 +11,7 @@ from tests.building import frame, numbered, write_tables, write_text, written_li
 from tests.comparing import assert_rows
 from triptych.jobs import graph as jobs
 from triptych.operators import pagerank
+from triptych.operators.graph import adjacency as gather_targets
 from triptych.plans import graph as queries
 
 LINES = ["# from to", "1\t2", "1 2", "1\t3", "2\t3", "3\t1", "3\t4", "5\t1", "", "1 2 3"]
@@ -53,14 +54,21 @@ def test_each_update_reads_the_files_of_the_step_before(spark, tmp_path, edge_pa
     ]
 
 
-def test_a_hub_that_continues_on_several_lines_is_read_as_one_list(spark, tmp_path):
+def test_a_hub_gets_one_row_and_one_sorted_line(spark, tmp_path):
     edge_path = write_text(tmp_path / "edges.txt", [f"{src} {dst}" for src, dst in _web()] * 2)
     adjacency, start = f"{tmp_path}/adjacency", f"{tmp_path}/start"
-    jobs.build_adjacency(spark, edge_path, adjacency, start, targets_per_line=25)
-    assert sum(line.startswith("hub\t") for line in written_lines(adjacency)) > 1
+    built = jobs.build_adjacency(spark, edge_path, adjacency, start, targets_per_slice=25)
+    targets = {node: sorted(dst for src, dst in _web() if src == node) for edge in _web() for node in edge}
+    assert_rows(built, [(node, len(own), str(own) if own else None, float(bool(own))) for node, own in targets.items()])
+    assert sorted(written_lines(adjacency)) == sorted(f"{node}\t{own}" for node, own in targets.items() if own)
     assert_rows(jobs.update_ranks(spark, adjacency, start, f"{tmp_path}/next"), _iterated(_web(), 1).items())
 
 
+def test_a_list_too_large_for_one_row_is_refused_by_name(spark):
+    with pytest.raises(ValueError, match="node hub .* too many for one line"):
+        gather_targets(frame(spark, _web(), "src string, dst string"), targets_per_slice=25, max_list_bytes=1000)
+
+
 def test_slicing_hubs_changes_no_rank(spark):
     edges = frame(spark, [*_web(), *_web()], "src string, dst string")
     with pagerank.link_graph(edges, targets_per_slice=16) as graph:

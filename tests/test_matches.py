@@ -96,16 +96,12 @@ def _exported_files(spark, tmp_path, **options) -> list[list[tuple[int, int]]]:
     return [[(line.get("wyId") or line["matchId"], line.get("playerId", 0)) for line in lines] for lines in files]
 
 
-def test_an_exported_match_lies_in_order_in_one_file(spark, tmp_path):
-    files = _exported_files(spark, tmp_path)
+@pytest.mark.parametrize("events_per_run", [1000, 10, 1])
+def test_an_exported_match_lies_in_order_in_one_file_however_long(spark, tmp_path, events_per_run):
+    files = _exported_files(spark, tmp_path, events_per_run=events_per_run)
     assert all(lines == sorted(lines) for lines in files)
     assert sorted(match for lines in files for match in dict(lines)) == [1, 2, 6]
     assert sum(map(len, files)) == 62
-
-
-def test_only_an_overlong_match_runs_on_through_several_files(spark, tmp_path):
-    files = _exported_files(spark, tmp_path, events_per_file=10)
-    assert sorted(match for lines in files for match in dict(lines)) == [1, 1, 1, 2, 6]
     positions = [position for lines in files for match, position in lines if match == 1]
     assert positions == [0, *[seq for seq in range(1, 61) if seq % 4]]
 

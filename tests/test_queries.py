@@ -28,6 +28,7 @@ WITHOUT_STATEMENT = {
     "approx_rating_quantiles",
     "pagerank_converged",
     "player_clustering_job",
+    "predictions_refresh",
     "cluster_centres",
     "player_style_clusters",
     "cluster_count_selection",

@@ -87,6 +87,19 @@ def test_a_rank_iteration_costs_one_shuffle(spark, odd_data):
         assert _shuffles(links.iterate(ranks, 3)) == _shuffles(links.iterate(ranks, 2)) + 1
 
 
+def test_with_a_hub_all_ranks_are_still_shuffled_once_per_iteration(spark):
+    edges = spark.range(300).selectExpr("string(if(id < 100, 0, id - 100)) AS src", "string(id % 150) AS dst")
+
+    def shuffles_by_node(rounds: int) -> int:
+        plan = executed_plan(links.iterate(ranks, rounds))
+        return len(set(re.findall(r"Exchange hashpartitioning\(node#\d+, \d+\).*plan_id=(\d+)", plan)))
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pagerank.link_graph(edges, 0.85, 20) as links:
+        ranks = links.initial_ranks().select("node", "page_rank")
+        assert links.hub_lists is not None
+        assert shuffles_by_node(3) == shuffles_by_node(2) + 1
+
+
 def test_stored_ranks_are_shuffled_once_though_an_iteration_reads_them_twice(spark, odd_data):
     with pagerank.link_graph(parse_edges(load(spark, odd_data, "edge_lines"))) as links:
         advanced = links.iterate(links.initial_ranks().select("node", "page_rank"), 1)
@@ -134,6 +147,6 @@ def test_the_pairs_of_one_huge_match_are_made_by_many_tasks(spark):
 
 @pytest.mark.parametrize(("max_listed", "is_join"), [(3, False), (2, True)])
 def test_only_a_few_ids_become_a_list(spark, hot_rows, max_listed, is_join):
-    narrowed = incremental.among(spark.range(1, 4).toDF("key"), "key", max_listed)(hot_rows)
+    narrowed = incremental.Among(spark.range(1, 4).toDF("key"), "key", max_listed).narrow(hot_rows)
     assert ("Join" in executed_plan(narrowed)) == is_join
     assert_rows(narrowed.select("id"), [(1,), (2,)])

@@ -12,7 +12,8 @@ from tests import by_hand, odd_tables
 from tests.building import frame, part_files, write_text, written_json
 from tests.comparing import assert_matches_sql, assert_predictions, assert_rows, sql_rows
 from tests.failing import stop_before_writing
-from triptych.jobs import answers, season
+from triptych.jobs import answers, predictions, season
+from triptych.jobs.refresh import merge_feed, store_archive
 from triptych.jobs.run_book import run_book
 from triptych.jobs.season_tables import SeasonTables
 from triptych.operators.chemistry import pair_chemistry
@@ -86,9 +87,9 @@ def test_every_request_gets_one_answer_on_its_own_route(spark, sample_data, quer
 
 
 def test_a_folder_of_requests_gets_a_response_or_a_status_for_each_file(spark, tmp_path, tables):
-    names = [f"100% request+{number}.json" for number in range(len(odd_tables.REQUESTS))]
-    for name, body in zip(names, odd_tables.REQUESTS):
-        write_text(tmp_path / "requests" / name, [body])
+    files = {f"100% request+{number}.json": [body] for number, body in enumerate(odd_tables.REQUESTS)}
+    files |= {"empty.json": [], "_mine.json": odd_tables.REQUESTS[:1]}
+    names = [write_text(tmp_path / "requests" / name, lines) for name, lines in files.items()]
     answers.answer_requests(spark, f"{tmp_path}/requests", tables.root, f"{tmp_path}/out")
 
     responses, unanswered = written_json(tmp_path / "out/responses"), written_json(tmp_path / "out/unanswered")
@@ -121,7 +122,7 @@ def test_the_jobs_can_hand_their_tables_on_as_csv(spark, odd_data, tmp_path, tab
     answered = answers.answer_requests(
         spark, request, root, f"{root}/out", players_path=tables.path("players"), routes=["predict"], csv=True
     )
-    assert_rows(answered.select("request_id", "status"), [("in.json", "ok")])
+    assert_rows(answered.select("request_id", "status"), [(request, "ok")])
 
 
 def test_the_metrics_job_can_carry_ratings_over_or_correct_the_formulas(spark, odd_data, tmp_path, tables):
@@ -148,3 +149,48 @@ def test_the_run_book_continues_with_its_unfinished_stage(spark, odd_data, tmp_p
     assert_matches_sql(looked_up, feed_sql.over_feed(_LOOKUPS), odd_data)
     form = SeasonTables(spark, str(tmp_path)).read("predictions")
     assert_predictions(answered.where("route = 'predict'"), form, range(1, 10))
+    with pytest.raises(FileExistsError):
+        run_book(spark, *inputs, str(tmp_path))
+
+
+def test_refreshed_predictions_use_the_archives_centres(spark, sample_data):
+    refreshed = models.predictions_refresh(spark, sample_data).collect()
+    centres = np.array([row[-7:] for row in sorted(models.cluster_centres(spark, sample_data).collect())])
+    archived = {row[0]: row for row in sql_rows(players_sql.PLAYER_TOTALS, sample_data)}
+    assert_rows([row[:7] for row in refreshed], sql_rows(feed_sql.over_both(players_sql.PLAYER_TOTALS), sample_data))
+
+    def nearest(totals: tuple) -> int:
+        return np.square(centres - [totals[1], totals[0], *totals[2:7]]).sum(axis=1).argmin()
+
+    cluster_of, coefs = {row.player_id: row.cluster for row in refreshed}, {row.player_id: [] for row in refreshed}
+    for one, other, *_, coef in sql_rows(feed_sql.over_both(players_sql.PAIR_CHEMISTRY), sample_data):
+        for end in (one, other):
+            coefs[end].append((coef, cluster_of[one] == cluster_of[other]))
+    for row in refreshed:
+        assert row.cluster == nearest(row) and row[-7:] == pytest.approx(centres[row.cluster])
+        assert row.old_cluster == (nearest(archived[row.player_id]) if row.player_id in archived else None)
+        assert row.rating == (row.centre_rating if row.matches < 5 else row.own_rating)
+        counted = [coef for coef, is_peer in coefs[row.player_id] if is_peer or row.matches >= 5]
+        assert row.chemistry == pytest.approx(fmean(counted or [0]))
+
+
+def test_a_stopped_or_repeated_refresh_leaves_one_table_that_answers_requests(spark, odd_data, tmp_path):
+    root, model_root, feed_path = f"{tmp_path}/store", f"{tmp_path}/model", table_path(odd_data, "feed_lines")
+    store_archive(spark, odd_data, root, tables=predictions.STORE_TABLES)
+    archived = predictions.fit_predictions(spark, root, model_root).collect()
+    model_files = set(Path(model_root).rglob("*"))
+    with stop_before_writing("pair_chemistry/changes/1"):
+        merge_feed(spark, feed_path, root)
+    with pytest.raises(ValueError, match="interrupted change"):
+        predictions.refresh_predictions(spark, root, model_root)
+    merge_feed(spark, feed_path, root)
+    with stop_before_writing("predictions/2"):
+        predictions.refresh_predictions(spark, root, model_root)
+    assert_rows(SeasonTables(spark, root).read("predictions"), archived)
+
+    once, twice = (predictions.refresh_predictions(spark, root, model_root) for _ in range(2))
+    assert once.inputFiles() == twice.inputFiles() and sorted(once.collect()) != sorted(archived)
+    assert set(Path(model_root).rglob("*")) == model_files
+    request_path, players = table_path(odd_data, "request_files"), table_path(odd_data, "players")
+    answered = answers.answer_requests(spark, request_path, root, f"{root}/out", players_path=players, routes=["predict"])
+    assert_predictions(answered.where("route = 'predict'"), once, range(1, 10))

@@ -10,10 +10,13 @@ import pytest
 
 from tests.building import frame, part_files, write_text, written_lines
 from tests.comparing import assert_rows, settings
+from triptych.jobs.sketches import average_strokes
+from triptych.operators.incremental import Among
 from triptych.session import run_together
 from triptych.sources import graph_files, storage
 from triptych.sources.csv_files import read_csv, read_input, write_csv
-from triptych.sources.keyed_table import KeyedTable
+from triptych.sources.keyed_table import MAX_PARTITIONS, RANGE_WIDTHS, KeyedTable
+from triptych.sources.request_files import read_requests
 from triptych.sources.text_files import read_lines
 
 _TEXTS = "id bigint, text string"
@@ -24,17 +27,24 @@ _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "40"}
 def test_csv_reads_back_exactly(spark, tmp_path):
     rows = [*_AWKWARD_TEXTS, (20, "two\nlines"), (21, "a\r\nb\rc"), (None, None)]
     write_csv(frame(spark, rows, _TEXTS), f"{tmp_path}/out")
-    assert_rows(read_csv(spark, f"{tmp_path}/out", _TEXTS), rows)
+    assert_rows(read_csv(spark, f"{tmp_path}/out", _TEXTS, multi_line=True), rows)
 
 
-@pytest.mark.parametrize(("extra", "is_split"), [("one line", True), ("two\nlines", False)])
-def test_a_large_csv_file_is_split_unless_a_value_holds_a_line_break(spark, tmp_path, extra, is_split):
-    rows = [*_AWKWARD_TEXTS, (20, extra)]
-    write_csv(frame(spark, rows, _TEXTS), f"{tmp_path}/out", single_file=True)
+def test_a_csv_file_is_split_between_tasks(spark, tmp_path):
+    write_csv(frame(spark, _AWKWARD_TEXTS, _TEXTS), f"{tmp_path}/out", single_file=True)
     with settings(spark, _SMALL_SPLITS):
-        scan = read_csv(spark, f"{tmp_path}/out", _TEXTS, large_file_bytes=40)
-        assert (scan.rdd.getNumPartitions() > 1) == is_split
-        assert_rows(scan, rows)
+        scan = read_csv(spark, f"{tmp_path}/out", _TEXTS)
+        assert scan.rdd.getNumPartitions() > 1
+        assert_rows(scan, _AWKWARD_TEXTS)
+
+
+@pytest.mark.parametrize("splits", [{}, _SMALL_SPLITS])
+def test_mixed_line_endings_lose_no_row_and_an_open_quote_only_its_own(spark, tmp_path, splits):
+    # Damaged lines made up for this test.
+    lines = ["word,timestamp,recognized,key_id,Total_Strokes", "kite,,True,1,2", 'kite,"cut off']
+    path = write_text(tmp_path / "stats.csv", [*lines, "kite,,True,2,10\r", "kite,,True,3,12\r"])
+    with settings(spark, splits):
+        assert_rows(average_strokes(spark, "kite", path, f"{tmp_path}/out"), [(8.0, 0.0)])
 
 
 def test_csv_is_appended_only_on_request_and_every_file_has_a_header(spark, tmp_path):
@@ -76,12 +86,36 @@ def test_the_last_rank_line_counts_across_files_and_splits(spark, tmp_path):
 
 def test_adjacency_reads_back_whatever_the_node_ids_hold(spark, tmp_path):
     rows = [("1", ["10", "9"]), ("it's", ["',", "['x']", "a,b"])]
-    graph_files.write_adjacency(frame(spark, rows, "node string, targets array<string>"), f"{tmp_path}/out")
+    lists = graph_files.with_neighbor_list(frame(spark, rows, "node string, targets array<string>"))
+    graph_files.write_adjacency(lists, f"{tmp_path}/out")
     assert "1\t['10', '9']" in written_lines(tmp_path / "out")
     write_text(tmp_path / "out" / "padded.txt", ["2 \t ['3']", "no list"])
     assert_rows(graph_files.read_adjacency(spark, f"{tmp_path}/out"), [*rows, ("2", ["3"])])
 
 
+def test_ranks_that_cannot_be_read_back_are_reported(spark, tmp_path, caplog):
+    ranks = frame(spark, [("a,b", 1.0), ("c", 0.5)], "node string, page_rank double")
+    assert graph_files.write_ranks(ranks, f"{tmp_path}/out") == 1
+    assert "1 nodes" in caplog.text
+    assert_rows(graph_files.read_ranks(spark, f"{tmp_path}/out"), [("c", 0.5, 1)])
+
+
+def test_every_file_is_one_request_under_its_path(spark, tmp_path):
+    bodies = {"a/r.json": ["1"], "b/r.json": ["2"], "a/_mine.json": ["é"], "a/.dot": ["4"], "b/100% empty+é": []}
+    for name, lines in {**bodies, "a/_SUCCESS": []}.items():
+        write_text(tmp_path / name, lines)
+    expected = [(f"{tmp_path}/{name}", "".join(f"{line}\n" for line in lines)) for name, lines in bodies.items()]
+    assert_rows(read_requests(spark, f"{tmp_path}/*"), expected)
+    assert_rows(read_requests(spark, f"{tmp_path}/*/*.json"), expected[:3])
+
+
+def test_only_folders_that_this_run_made_replaceable_are_discarded(spark, tmp_path):
+    storage.save_table(spark.range(1), f"{tmp_path}/output")
+    storage.publish_replaceable(spark, f"{tmp_path}/own", spark.range(1).write.parquet)
+    assert [storage.discard(spark, f"{tmp_path}{name}") for name in ("", "/output", "/own")] == [False, False, True]
+    assert [path.name for path in tmp_path.iterdir()] == ["output"]
+
+
 def test_a_failed_write_leaves_no_output(spark, tmp_path):
     def fail_halfway(folder: str) -> None:
         spark.range(3).write.parquet(folder)
@@ -115,11 +149,11 @@ def test_a_scope_removes_only_the_scratch_made_within_it(spark):
 
 
 def test_a_keyed_table_can_be_read_as_of_any_version_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), _TEXTS, ["id"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), _TEXTS, ["id"], snapshot_every=2)
     upserts = {0: {1: "a", 2: "b"}, 1: {2: None}, 4: {}, 9: {1: "c", 3: "d"}, 10: {3: "e"}}
     for version, rows in upserts.items():
         table.upsert(version, lambda rows=rows: frame(spark, rows.items(), _TEXTS))
-    assert (tmp_path / "snapshots" / "4").exists()
+    assert (tmp_path / "snapshots" / "9").exists()
     assert table.read(-1).collect() == []
     expected = {}
     for version, rows in upserts.items():
@@ -128,6 +162,30 @@ def test_a_keyed_table_can_be_read_as_of_any_version_across_snapshots(spark, tmp
     assert_rows(table.changes(9), upserts[9].items())
 
 
+def test_a_hundred_upserts_leave_few_folders_and_never_rewrite_an_untouched_partition(spark, tmp_path):
+    schema, cold = "match_id bigint, figure bigint", 5 * RANGE_WIDTHS["match_id"]
+    table, expected = KeyedTable(spark, str(tmp_path), schema, ["match_id"], snapshot_every=8), {}
+    for version in range(101):
+        before, rows = dict(expected), {version % 7: version} if version else {cold: 0, -1: 0, 0: 0}
+        table.upsert(version, lambda rows=rows: frame(spark, rows.items(), schema))
+        expected |= rows
+    assert_rows(table.read(), expected.items())
+    assert_rows(table.read(99), before.items())
+    assert len(list(tmp_path.glob("*/[0-9]*"))) <= 2 * 8 + 3 and table.expired() == []
+    assert list(tmp_path.glob("*/*/range=5")) == [tmp_path / "changes/0/range=5"]
+    with pytest.raises(ValueError, match="expired"):
+        table.read(50)
+
+
+@pytest.mark.parametrize("count", [10, 3000])
+def test_a_lookup_opens_only_the_partitions_of_its_ids(spark, tmp_path, count):
+    width, table = RANGE_WIDTHS["match_id"], KeyedTable(spark, str(tmp_path), "match_id bigint", ["match_id"])
+    table.upsert(0, lambda: spark.range(-2 * width, 6 * width).toDF("match_id"))
+    found = Among(spark.range(-5, count - 5).toDF("match_id"), "match_id").read(table, 0)
+    assert found.count() == count
+    assert {Path(name).parent.name for name in found.inputFiles()} == {"range=0", f"range={MAX_PARTITIONS - 1}"}
+
+
 def test_a_repeated_upsert_is_not_even_computed(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), _TEXTS, ["id"])
     table.upsert(5, lambda: frame(spark, [(1, "a")], _TEXTS))

@@ -26,7 +26,7 @@ from triptych.streaming.activity import feed_activity, follow_feed_activity
 from triptych.streaming.answers import follow_lookups, follow_predictions, read_streamed_answers
 from triptych.streaming.ingest import ingest_connection, ingest_feed
 from triptych.streaming.match_board import follow_match_board, match_board
-from triptych.streaming.runner import events_and_records
+from triptych.streaming.runner import counters_and_records
 from triptych.streaming.season import follow_feed
 from triptych.streaming.sketches import follow_sketches, recognition_board
 
@@ -113,7 +113,7 @@ def test_records_from_a_socket_are_ordered_by_batch_and_then_by_line(spark):
     never_started = stream_socket(spark, "feed.invalid", 1)
     lines = [(0, record_line(record(match_id))) for match_id in (3, 1, 2)]
     batch = frame(spark, lines, never_started.schema.toDDL().replace(" NOT NULL", "")).coalesce(1)
-    records = [row for number in (0, 1) for row in events_and_records(batch, number)[1].collect()]
+    records = [row for number in (0, 1) for row in counters_and_records(batch, number)[1].collect()]
     assert [row.match_id for row in sorted(records, key=lambda row: row.seq)] == [3, 1, 2, 3, 1, 2]
 
 
@@ -173,3 +173,18 @@ def test_predictions_use_the_feed_as_it_stood_when_they_arrived(spark, odd_data,
     assert_predictions(answered.where("model_version = 2"), final, range(2, 10))
     assert_matches_sql(final.selectExpr(*_TOTALS, "own_rating AS rating"), feed_sql.STREAM_PLAYER_RATINGS, odd_data)
     assert answered.where("request_id <= 2").select("strength1").distinct().count() == 2
+
+
+def test_waiting_requests_see_all_waiting_feed_files_whatever_the_batch_size(spark, odd_data, feed_path, tmp_path):
+    inputs = feed_path, _in_three_files(tmp_path, "request_files"), table_path(odd_data, "players")
+    small, large = f"{tmp_path}/small", f"{tmp_path}/large"
+    _run_with_a_stop(lambda: follow_predictions(spark, *inputs, small, files_per_batch=1), "pair_chemistry/changes/1")
+    follow_predictions(spark, *inputs, large, files_per_batch=1000).awaitTermination()
+    assert_rows(read_streamed_answers(spark, small), read_streamed_answers(spark, large))
+
+
+def test_a_batch_is_read_once(spark, tmp_path, root):
+    write_text(tmp_path / "feed" / "lines", odd_tables.FEED_LINES)
+    query = ingest_feed(spark, f"{tmp_path}/feed", root)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(odd_tables.FEED_LINES)

@@ -13,7 +13,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from triptych.jobs import answers, exports, graph, refresh, season, sketches
+from triptych.jobs import answers, compaction, exports, graph, predictions, refresh, season, sketches
 from triptych.jobs.run_book import run_book
 from triptych.plans.catalog import all_queries
 from triptych.session import build_session
@@ -50,7 +50,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "ingest-archive": season.ingest_archive,
     "ingest-feed": ingest_feed,
     "ingest-socket": ingest_socket,
+    "compact-ingest": compaction.compact_ingest,
     "compute-metrics": season.compute_metrics,
+    "score-csv-files": season.score_csv_files,
     "cluster-players": season.cluster_players,
     "answer-requests": answers.answer_requests,
     "run-book": run_book,
@@ -61,6 +63,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "publish-directory": exports.publish_directory,
     "store-archive": refresh.store_archive,
     "merge-feed": refresh.merge_feed,
+    "fit-predictions": predictions.fit_predictions,
+    "refresh-predictions": predictions.refresh_predictions,
     "follow-feed": follow_feed,
     "follow-match-board": follow_match_board,
     "follow-feed-activity": follow_feed_activity,

@@ -19,8 +19,8 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, MapType, StringTy
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error_')"
 )
-# Random, so that no document can imitate it.
-_END_MARKER = f"end_{uuid4().hex[:8]}"
+# Random, so that no document can imitate them.
+_ITEMS, _END_MARKER = (f"{name}_{uuid4().hex[:8]}" for name in ("items", "end"))
 
 
 def parse_object(column: str, schema: str) -> Column:
@@ -55,10 +55,10 @@ def _read(column: str, read_as: StructType, wanted: StructType) -> str:
     found in its place if the text held one whole value and nothing more.
     """
     item = StructType(list(read_as)).add(_END_MARKER, "boolean")
-    wrapped = f"""concat('{{"_items_":[', {column}, ',{{"{_END_MARKER}":true}}]}}')"""
-    parsed = f"from_json({wrapped}, '_items_ array<{item.simpleString()}>, _error_ string', {_STANDARD_JSON})"
-    is_whole = f"doc._error_ IS NULL AND size(doc._items_) = 2 AND get(doc._items_, 1).{_END_MARKER}"
-    return _let("doc", parsed, f"if({is_whole}, {_convert('get(doc._items_, 0)', item, wanted)}, NULL)")
+    wrapped = f"""concat('{{"{_ITEMS}":[', {column}, ',{{"{_END_MARKER}":true}}]}}')"""
+    parsed = f"from_json({wrapped}, '{_ITEMS} array<{item.simpleString()}>, _error_ string', {_STANDARD_JSON})"
+    is_whole = f"doc._error_ IS NULL AND size(doc.{_ITEMS}) = 2 AND get(doc.{_ITEMS}, 1).{_END_MARKER}"
+    return _let("doc", parsed, f"if({is_whole}, {_convert(f'get(doc.{_ITEMS}, 0)', item, wanted)}, NULL)")
 
 
 def _let(name: str, value: str, body: str) -> str:

@@ -24,18 +24,18 @@ from triptych.sources.storage import materialize, publish, require_absent
 log = logging.getLogger(__name__)
 
 
-def player_answers(tables: SeasonTables, players_path: str | None) -> DataFrame:
+def player_answers(tables: SeasonTables, players_path: str | None, multi_line: bool = False) -> DataFrame:
     """Prepare the answer for each name, from the predictions table or, until that exists, from the ingest."""
     if tables.has("predictions"):
         totals = tables.read("predictions")
     else:
         totals = score_ingested(tables).groupBy("player_id").agg(*season_figures())
-    return lookups.answers_by_name(tables.read_dimension("players", players_path), totals)
+    return lookups.answers_by_name(tables.read_dimension("players", players_path, multi_line), totals)
 
 
-def match_answers(tables: SeasonTables, teams_path: str | None) -> DataFrame:
+def match_answers(tables: SeasonTables, teams_path: str | None, multi_line: bool = False) -> DataFrame:
     """Prepare the answer for each date, from the latest profile of every match."""
-    return lookups.answers_by_date(tables.current_profiles(), tables.read_dimension("teams", teams_path))
+    return lookups.answers_by_date(tables.current_profiles(), tables.read_dimension("teams", teams_path, multi_line))
 
 
 def publish_answers(answers: DataFrame, path: str, model: AgeModel | None = None) -> None:
@@ -73,13 +73,15 @@ def answer_requests(
     as_of: date = SEASON_END,
     penalty: float = PENALTIES["penalized"],
     csv: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Answer prediction, player and match requests, writing a response or a status for each.
 
     Players and teams are read from ``players`` and ``teams`` under the table root unless their paths are
     given. ``routes`` limits the job to some kinds of request, and it then reads only the tables those
     need. One rating model, with ages taken on ``as_of`` and the elastic-net ``penalty``, serves all
-    predictions. ``csv`` says that the clustering job wrote its table as header CSV.
+    predictions. ``csv`` says that the clustering job wrote its table as header CSV, and ``multi_line`` that
+    quoted values in the files of players and teams may hold line breaks.
     """
     if unknown := set(routes) - set(ROUTES.values()):
         raise ValueError(f"unknown routes: {sorted(unknown)}")
@@ -88,14 +90,14 @@ def answer_requests(
     routed = materialize(route_requests(read_requests(spark, request_path)))
     by_route, model = {}, None
     if "predict" in routes:
-        players, form = tables.read_dimension("players", players_path), tables.read("predictions")
+        players, form = tables.read_dimension("players", players_path, multi_line), tables.read("predictions")
         model = fit_age_model(form, players, as_of, penalty)
         log.info("rating model: RMSE %s, R squared %s", model.rmse, model.r2)
         by_route["predict"] = predictions.answer_predictions(routed, players, form, model)
     if "player" in routes:
-        by_route["player"] = lookups.answer_player_requests(routed, player_answers(tables, players_path))
+        by_route["player"] = lookups.answer_player_requests(routed, player_answers(tables, players_path, multi_line))
     if "match" in routes:
-        by_route["match"] = lookups.answer_match_requests(routed, match_answers(tables, teams_path))
+        by_route["match"] = lookups.answer_match_requests(routed, match_answers(tables, teams_path, multi_line))
     publish_answers(lookups.combine_answers(routed, **by_route), response_path, model)
     return read_answers(spark, response_path)
 

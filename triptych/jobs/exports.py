@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from triptych.jobs.season_tables import PROFILE
 from triptych.operators import chemistry, feed, metrics, ratings, reports, sheets
 from triptych.operators.age_model import SEASON_END
-from triptych.operators.timeline import EVENTS_PER_FILE, match_timeline
+from triptych.operators.timeline import EVENTS_PER_RUN, match_timeline
 from triptych.session import run_together
 from triptych.sources.csv_files import read_csv, read_input, write_csv
 from triptych.sources.storage import materialize, require_absent, save_table
@@ -36,15 +36,15 @@ def split_feed(spark: SparkSession, feed_path: str, output_root: str) -> DataFra
 
 
 def export_timeline(
-    spark: SparkSession, archive_dir: str, output_path: str, *, events_per_file: int = EVENTS_PER_FILE
+    spark: SparkSession, archive_dir: str, output_path: str, *, events_per_run: int = EVENTS_PER_RUN
 ) -> DataFrame:
     """Write the archive as feed lines for a backfill, each match's record ahead of its events.
 
-    A match stays within one file. Only one with more than ``events_per_file`` events runs on through
-    consecutive files, so that no task has to sort and write it alone.
+    Every match lies whole and in order within one file. One with more than ``events_per_run`` events is
+    sorted and rendered by many tasks, and only the finished text is appended by one.
     """
     require_absent(spark, output_path)
-    timeline = match_timeline(*load_archive(spark, archive_dir), events_per_file)
+    timeline = match_timeline(*load_archive(spark, archive_dir), events_per_run)
     write_lines(timeline.lines(), "line_text", output_path)
     return timeline.index()
 
@@ -53,12 +53,13 @@ def export_profiles(spark: SparkSession, archive_dir: str, output_path: str, *,
     """Write one profile per archived match as header CSV, with its goals and cards as packed lists."""
     profiles = sheets.match_profiles(sheets.unique_records(load(spark, archive_dir, "match_records")))
     write_csv(profiles.drop("scorers"), output_path, single_file=single_file)
-    return read_csv(spark, output_path, PROFILE)
+    return read_csv(spark, output_path, PROFILE, multi_line=True)
 
 
 def unpack_profiles(spark: SparkSession, profile_path: str, output_path: str) -> DataFrame:
     """Turn the packed lists of CSV match profiles into a table with a row per goal, own goal and card."""
-    return save_table(sheets.profile_incidents(read_csv(spark, profile_path, PROFILE)), output_path)
+    profiles = read_csv(spark, profile_path, PROFILE, multi_line=True)
+    return save_table(sheets.profile_incidents(profiles), output_path)
 
 
 def publish_directory(
@@ -69,10 +70,12 @@ def publish_directory(
     output_path: str,
     *,
     as_of: date = SEASON_END,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Write a table with the biography, latest club and season figures of every known player who has played."""
     require_absent(spark, output_path)
-    players, teams = read_input(spark, players_path, "players"), read_input(spark, teams_path, "teams")
+    players = read_input(spark, players_path, "players", multi_line)
+    teams = read_input(spark, teams_path, "teams", multi_line)
     scored = metrics.archive_metrics(*load_archive(spark, archive_dir))
     form = chemistry.player_form(materialize(ratings.rated_metrics(scored)))
     return save_table(reports.player_directory(form, players, teams, as_of), output_path)

@@ -6,31 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.operators import graph, pagerank
+from triptych.session import run_together
 from triptych.sources.graph_files import (
-    neighbor_list,
     read_adjacency,
     read_edges,
     read_ranks,
+    with_neighbor_list,
     write_adjacency,
     write_ranks,
 )
 from triptych.sources.storage import list_names, materialize, require_absent, save_table
 
-# A line is one value in one task. This many node ids make about sixty megabytes.
-TARGETS_PER_LINE = 5_000_000
 
-
-def write_adjacency_file(
-    spark: SparkSession, edge_path: str, adjacency_path: str, targets_per_line: int = TARGETS_PER_LINE
-) -> DataFrame:
-    """Write a line with the distinct targets of each source of an edge list.
-
-    Only a hub with more edges than a line can hold continues on further lines, which the rank update
-    reads as one list.
-    """
-    edges = read_edges(spark, edge_path)
-    write_adjacency(graph.adjacency(edges, graph.find_hubs(edges, targets_per_line)), adjacency_path)
-    return read_adjacency(spark, adjacency_path)
+def write_adjacency_file(spark: SparkSession, edge_path: str, adjacency_path: str) -> None:
+    """Write one line with the distinct targets of each source of an edge list."""
+    write_adjacency(with_neighbor_list(graph.adjacency(read_edges(spark, edge_path))), adjacency_path)
 
 
 def build_adjacency(
@@ -39,21 +29,21 @@ def build_adjacency(
     adjacency_path: str,
     rank_path: str,
     *,
-    targets_per_line: int = TARGETS_PER_LINE,
+    targets_per_slice: int = graph.TARGETS_PER_SLICE,
 ) -> DataFrame:
-    """Write the adjacency file of an edge list, and the rank file that ranking starts from."""
+    """Write the adjacency file of an edge list, with one line per source, and the rank file that ranking starts from."""
     require_absent(spark, adjacency_path, rank_path)
-    lists = write_adjacency_file(spark, edge_path, adjacency_path, targets_per_line)
-    ranks = materialize(graph.initial_ranks(lists))
-    write_ranks(ranks, rank_path)
-    sources = lists.select(
-        "node",
-        F.size("targets").alias("out_degree"),
-        neighbor_list("targets").alias("neighbors"),
-        F.lit(graph.INITIAL_RANK).alias("initial_rank"),
-    )
+    lists = materialize(with_neighbor_list(graph.adjacency(read_edges(spark, edge_path), targets_per_slice)))
+
+    def write_initial_ranks() -> DataFrame:
+        initial = materialize(graph.initial_ranks(lists))
+        write_ranks(initial, rank_path)
+        return initial
+
+    ranks, _ = run_together(spark, [write_initial_ranks, lambda: write_adjacency(lists, adjacency_path)])
+    sources = lists.selectExpr("node", "size(targets) AS out_degree", "neighbors")
     sinks = ranks.where("out_degree = 0").selectExpr("node", "out_degree", "page_rank AS initial_rank")
-    return sources.unionByName(sinks, allowMissingColumns=True)
+    return sources.withColumn("initial_rank", F.lit(graph.INITIAL_RANK)).unionByName(sinks, allowMissingColumns=True)
 
 
 def update_ranks(

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from triptych.jobs.season_store import ARCHIVE_VERSION, STORE_TABLES, SeasonStore, archive_change, feed_change
 from triptych.operators import feed
+from triptych.operators.counters import player_match_counters
 from triptych.sources.keyed_table import KeyedTable
+from triptych.sources.storage import materialize
 from triptych.sources.tables import SCHEMAS, read_table, spread
 
 _JOURNAL = f"{SCHEMAS['match_events']}, kind string, line_text string"
@@ -35,20 +37,26 @@ def merge_feed(spark: SparkSession, feed_path: str, store_root: str) -> SeasonSt
     store = SeasonStore(spark, store_root)
     store.reserve_for("merge_feed")
     journal = KeyedTable(spark, f"{store_root}/journal", _JOURNAL, ["seq"])
+    _catch_up(store, journal)
     delivered = read_table(spark, feed_path, "feed_lines")
     # Events are nearly all of the feed, and a store without counters has no use for them.
     unseen = _unseen(spread(delivered) if "counters" in store.tables else feed.possible_records(delivered), journal)
-    delivery = (journal.latest_version() or ARCHIVE_VERSION) + 1
-    journal.upsert(delivery, lambda: feed.classify(unseen).dropDuplicates(["seq"]))
-    for version in range(store.version() + 1, delivery + 1):
-        lines = journal.changes(version)
-        store.apply(feed_change(feed.of_kind(lines, feed.EVENT), feed.parse_records(lines), version))
+    journal.upsert(store.version() + 1, lambda: feed.classify(unseen).dropDuplicates(["seq"]))
+    _catch_up(store, journal)
     return store
 
 
+def _catch_up(store: SeasonStore, journal: KeyedTable) -> None:
+    """Apply the journal's last delivery, unless it has reached every table."""
+    version = journal.latest_version() or ARCHIVE_VERSION
+    if version > store.version():
+        lines = journal.changes(version)
+        counters = player_match_counters(feed.of_kind(lines, feed.EVENT))
+        store.apply(feed_change(lambda: materialize(counters), feed.parse_records(lines), version))
+
+
 def _unseen(lines: DataFrame, journal: KeyedTable) -> DataFrame:
     """Drop the lines that the journal holds, reading only the part of it that the delivery could overlap."""
     if journal.latest_version() is None:
         return lines
-    lowest, highest = lines.agg(F.min("seq"), F.max("seq")).first()
-    return lines.join(journal.read().where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+    return lines.join(journal.read(partitions=journal.partitions_of(lines)), "seq", "left_anti")

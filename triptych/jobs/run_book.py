@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triptych.jobs.answers import answer_requests, read_answers
+from triptych.jobs.answers import answer_requests
 from triptych.jobs.season import cluster_players, compute_metrics
 from triptych.jobs.season_tables import SeasonTables
 from triptych.operators.age_model import SEASON_END
 from triptych.sources.streams import FILES_PER_BATCH
 from triptych.streaming.ingest import ingest_feed
 
+log = logging.getLogger(__name__)
+
 
 def run_book(
     spark: SparkSession,
@@ -29,16 +32,17 @@ def run_book(
 
     Each stage reads the tables that the earlier ones wrote under ``root``. Started again after a stop, the
     run continues with its unfinished stage. A root stands for one run: once the metrics exist, feed
-    files that arrive later are left for a run with a new root.
+    files that arrive later are left for a run with a new root, and a finished root is refused.
     """
     tables = SeasonTables(spark, root)
-    if not tables.has("player_metrics"):
+    if tables.has("replies"):
+        raise FileExistsError(f"the run in {root} is finished; new feed files and requests need a new root")
+    if tables.has("player_metrics"):
+        log.warning("continuing from the metrics in %s; feed files that arrived since are not read", root)
+    else:
         ingest_feed(spark, feed_path, root, files_per_batch=files_per_batch).awaitTermination()
     compute_metrics(spark, root, root, resume=True)
     cluster_players(spark, root, root, resume=True)
-    replies = tables.path("replies")
-    if not tables.has("replies"):
-        answer_requests(
-            spark, request_path, root, replies, players_path=players_path, teams_path=teams_path, as_of=as_of
-        )
-    return read_answers(spark, replies)
+    return answer_requests(
+        spark, request_path, root, tables.path("replies"), players_path=players_path, teams_path=teams_path, as_of=as_of
+    )

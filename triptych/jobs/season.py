@@ -9,9 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triptych.jobs.season_tables import SeasonTables
+from triptych.jobs.season_tables import SCHEMAS, SeasonTables
 from triptych.operators import chemistry, clustering, counters, metrics, ratings, sheets
+from triptych.operators.skew import lookup
 from triptych.session import run_together
+from triptych.sources.csv_files import read_supplied
 from triptych.sources.storage import cached, make_folder, materialize
 from triptych.sources.tables import load_archive
 
@@ -31,12 +33,12 @@ _ARCHIVE_SEQ = -(2**63)
 log = logging.getLogger(__name__)
 
 
-def append_batch(tables: SeasonTables, names: Sequence[str], events: DataFrame, records: DataFrame, batch: int) -> None:
-    """Append the partial counter sums of ``events`` and the rows of ``records`` to the named ingest tables."""
+def append_batch(tables: SeasonTables, names: Sequence[str], sums: DataFrame, records: DataFrame, batch: int) -> None:
+    """Append a batch's partial counter ``sums`` and the rows of ``records`` to the named ingest tables."""
 
     def append_counters() -> None:
         if "counters" in names:
-            tables.append("counters", counters.player_match_counters(events), batch)
+            tables.append("counters", sums, batch)
 
     run_together(tables.spark, [append_counters, partial(_append_records, tables, names, records, batch)])
 
@@ -69,9 +71,11 @@ def ingest_archive(
     """Load recorded events and match records into the tables that the feed ingest appends to."""
     ingested = SeasonTables(spark, table_root)
     create_ingest_tables(ingested, tables)
+    if any(map(ingested.is_compacted, tables)):
+        raise ValueError(f"the archive has to be loaded before {table_root} is compacted")
     events, records = load_archive(spark, archive_dir)
     numbered = sheets.unique_records(records).withColumn("seq", F.lit(_ARCHIVE_SEQ))
-    append_batch(ingested, tables, events, numbered, _ARCHIVE_BATCH)
+    append_batch(ingested, tables, counters.player_match_counters(events), numbered, _ARCHIVE_BATCH)
 
 
 def score_ingested(tables: SeasonTables, formulas: metrics.Formulas = metrics.STANDARD) -> DataFrame:
@@ -87,6 +91,7 @@ def compute_metrics(
     *,
     corrected: bool = False,
     carry_over: bool = False,
+    csv_input: bool = False,
     csv: bool = False,
     single_file: bool = False,
     resume: bool = False,
@@ -94,19 +99,43 @@ def compute_metrics(
     """From ingested counters and minutes, write player metrics, rating changes, final ratings and chemistry.
 
     ``corrected`` uses the corrected formulas, and ``carry_over`` rates each match against the player's
-    previous rating instead of the neutral one. ``csv`` writes header CSV, with ``single_file`` one file per
-    table. An existing output is an error, unless ``resume`` asks to write only the missing tables.
+    previous rating instead of the neutral one. ``csv_input`` reads an ingest that wrote header CSV. ``csv``
+    writes header CSV, with ``single_file`` one file per table. An existing output is an error, unless
+    ``resume`` asks to write only the missing tables.
     """
-    ingested, output = SeasonTables(spark, input_root), SeasonTables(spark, output_root, csv, single_file)
+    output = SeasonTables(spark, output_root, csv, single_file)
     if not resume:
         output.require_absent(*METRICS_TABLES)
     elif output.has(*METRICS_TABLES):
         return
     formulas = metrics.CORRECTED if corrected else metrics.STANDARD
-    scored = output.write("player_metrics", score_ingested(ingested, formulas))
+    _write_metrics(score_ingested(SeasonTables(spark, input_root, csv_ingest=csv_input), formulas), output, carry_over)
+
+
+def score_csv_files(
+    spark: SparkSession, counters_path: str, minutes_path: str, output_root: str, *, single_file: bool = False
+) -> None:
+    """Write the four tables of the metrics job as header CSV, from existing counter and minutes CSV files.
+
+    The files may have our headers or the suppliers'. The two counters that no formula needs may be missing and are
+    then 0. Rows without a match, player or team are skipped. If the minutes have a ``seq``, only each match's
+    highest counts. A player who is listed more than once keeps the largest figure.
+    """
+    output = SeasonTables(spark, output_root, csv=True, single_file=single_file)
+    output.require_absent(*METRICS_TABLES)
+    sums = read_supplied(spark, counters_path, "counters", SCHEMAS["counters"], ["accurate_key_pass", "goals"])
+    listed = read_supplied(spark, minutes_path, "minutes", SCHEMAS["minutes"], ["seq"]).fillna(0, "seq")
+    latest = listed.join(listed.groupBy("match_id").agg(F.max("seq").alias("seq")), ["match_id", "seq"], "left_semi")
+    minutes = latest.groupBy(*counters.APPEARANCE).agg(F.max("minutes").alias("minutes"))
+    totals = counters.sum_counters(sums.dropna(subset=list(counters.APPEARANCE)).fillna(0))
+    _write_metrics(metrics.player_match_metrics(totals, minutes), output, carry_over=False)
+
+
+def _write_metrics(scored: DataFrame, output: SeasonTables, carry_over: bool) -> None:
+    scored = output.write("player_metrics", scored)
     rated = materialize(ratings.running_ratings(scored)) if carry_over else ratings.match_ratings(scored)
     run_together(
-        spark,
+        output.spark,
         [
             lambda: output.write("rating_changes", rated),
             lambda: output.write("final_ratings", ratings.final_ratings(rated)),
@@ -115,6 +144,20 @@ def compute_metrics(
     )
 
 
+def describe_metrics(tables: SeasonTables) -> DataFrame:
+    """Give what the four tables of the metrics job say about each appearance."""
+    final = tables.read("final_ratings").select("player_id", F.col("rating").alias("final_rating"))
+    in_match = (
+        chemistry.both_ends(tables.read("match_chemistry"))
+        .groupBy("match_id", "player_id")
+        .agg(F.count("*").alias("pairs"), F.avg("coef").alias("mean_coef"))
+    )
+    rated = tables.read("player_metrics").join(tables.read("rating_changes"), counters.APPEARANCE)
+    figures = ["minutes", "contribution", "performance", "rating", "rating_change", "final_rating"]
+    joined = lookup(rated, final, "player_id").join(in_match, ["match_id", "player_id"], "left")
+    return joined.fillna(0, "pairs").select(*counters.APPEARANCE, *figures, "pairs", "mean_coef")
+
+
 def cluster_players(
     spark: SparkSession,
     input_root: str,

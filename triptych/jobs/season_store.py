@@ -20,7 +20,7 @@ from triptych.jobs.season_tables import PROFILE, SCHEMAS, SEASON_FIGURES, typed
 from triptych.operators import chemistry, feed, incremental, metrics, ratings, sheets
 from triptych.operators.chemistry import PAIR
 from triptych.operators.counters import APPEARANCE, COUNTERS, player_match_counters
-from triptych.operators.incremental import among
+from triptych.operators.incremental import Among
 from triptych.session import run_together
 from triptych.sources.keyed_table import KeyedTable
 from triptych.sources.storage import exists, list_names, make_folder, materialize, publish, reserve
@@ -54,13 +54,9 @@ def archive_change(spark: SparkSession, archive_dir: str) -> Change:
     )
 
 
-def feed_change(events: DataFrame, records: DataFrame, version: int) -> Change:
-    """Describe a part of the feed as a change. It is parsed once, though a step reads it several times."""
-    return Change(
-        version,
-        lambda: materialize(player_match_counters(events)),
-        lambda: materialize(feed.latest_records(records)),
-    )
+def feed_change(counters: Callable[[], DataFrame], records: DataFrame, version: int) -> Change:
+    """Describe a part of the feed as a change. Its records are parsed once, though a step reads them several times."""
+    return Change(version, counters, lambda: materialize(feed.latest_records(records)))
 
 
 class SeasonStore:
@@ -137,14 +133,15 @@ _Tables = dict[str, KeyedTable]
 
 def stored_before(table: KeyedTable, version: int, rows: DataFrame, id_column: str) -> DataFrame:
     """Give what a table held before ``version`` for the ids found in ``rows``."""
-    stored = table.read(version - 1)
-    return stored if table.latest_version(version - 1) is None else among(rows, id_column)(stored)
+    if table.latest_version(version - 1) is None:
+        return table.read(version - 1)
+    return Among(rows, id_column).read(table, version - 1)
 
 
-def changed_matches(version: int, *tables: KeyedTable) -> Callable[[DataFrame], DataFrame]:
-    """Return a filter for the matches that ``version`` changed in any of the tables."""
+def changed_matches(version: int, *tables: KeyedTable) -> Among:
+    """Give the matches that ``version`` changed in any of the tables."""
     changed = [table.changes(version).select("match_id") for table in tables]
-    return among(reduce(DataFrame.union, changed), "match_id")
+    return Among(reduce(DataFrame.union, changed), "match_id")
 
 
 def _archived_or(change: Change, if_archive: Column, otherwise: Column) -> Column:
@@ -182,10 +179,10 @@ def _revise_minutes(tables: _Tables, change: Change) -> DataFrame:
 
 def _revise_metrics(tables: _Tables, change: Change) -> DataFrame:
     """Score anew every match that has new events or a new record."""
-    counters, minutes = (tables[name].read(change.version) for name in ("counters", "minutes"))
-    if tables["player_metrics"].latest_version() is not None:
-        touched = changed_matches(change.version, tables["counters"], tables["minutes"])
-        counters, minutes = touched(counters), touched(minutes)
+    inputs = tables["counters"], tables["minutes"]
+    is_first = tables["player_metrics"].latest_version() is None
+    read = KeyedTable.read if is_first else changed_matches(change.version, *inputs).read
+    counters, minutes = (read(table, change.version) for table in inputs)
     return ratings.rated_metrics(metrics.player_match_metrics(counters, _unnest_minutes(minutes)))
 
 
@@ -196,12 +193,16 @@ def _revise_totals(tables: _Tables, change: Change) -> DataFrame:
     return incremental.revise_totals(stored, added, withdrawn)
 
 
+def _revise_histories(tables: _Tables, change: Change) -> DataFrame:
+    """Keep the performances by player too, so that a player's matches are found without reading all others."""
+    return tables["player_metrics"].changes(change.version)
+
+
 def _revise_ratings(tables: _Tables, change: Change) -> DataFrame:
     """Rate the players of the rescored matches anew, since a change carries through all their later matches."""
-    history, stored = tables["player_metrics"].read(change.version), tables["ratings"].read(change.version - 1)
-    if tables["ratings"].latest_version() is not None:
-        affected = among(tables["player_metrics"].changes(change.version), "player_id")
-        history, stored = affected(history), affected(stored)
+    is_first = tables["ratings"].latest_version() is None
+    read = KeyedTable.read if is_first else Among(tables["histories"].changes(change.version), "player_id").read
+    history, stored = read(tables["histories"], change.version), read(tables["ratings"], change.version - 1)
     carried = ratings.carried_ratings(history).withColumnRenamed("rating", "running_rating")
     rated = incremental.with_stored(carried.join(ratings.final_ratings(history), "player_id"), stored, ["player_id"])
     return rated.withColumn("old_rating", _archived_or(change, F.col("rating"), F.col("stored.old_rating")))
@@ -236,6 +237,7 @@ _METRICS = (
     f"{typed(APPEARANCE, 'bigint')}, fouls bigint, own_goal bigint, pass_accuracy double, shot_effectiveness double, "
     "performance double, rating double, rating_change double"
 )
+_HISTORIES = f"{typed(APPEARANCE, 'bigint')}, performance double, rating double"
 _TOTALS = (
     f"player_id bigint, {SEASON_FIGURES}, rating double, pass_accuracy_sum {EXACT_TYPE}, "
     f"shot_effectiveness_sum {EXACT_TYPE}, last struct<match_id: bigint, team_id: bigint, rating: double>"
@@ -256,12 +258,15 @@ _STAGES = [
     {"player_metrics": _Table(_METRICS, APPEARANCE, _revise_metrics, ["counters", "minutes"])},
     {
         "player_totals": _Table(_TOTALS, ["player_id"], _revise_totals, ["player_metrics"]),
-        "ratings": _Table(_RATINGS, ["player_id"], _revise_ratings, ["player_metrics"]),
+        "histories": _Table(_HISTORIES, ["player_id", "match_id", "team_id"], _revise_histories, ["player_metrics"]),
         "match_chemistry": _Table(
             SCHEMAS["match_chemistry"], ["match_id", *PAIR], _revise_match_chemistry, ["player_metrics"]
         ),
     },
-    {"pair_chemistry": _Table(_PAIRS, PAIR, _revise_pairs, ["match_chemistry"])},
+    {
+        "ratings": _Table(_RATINGS, ["player_id"], _revise_ratings, ["histories"]),
+        "pair_chemistry": _Table(_PAIRS, PAIR, _revise_pairs, ["match_chemistry"]),
+    },
 ]
 _TABLES = {name: table for stage in _STAGES for name, table in stage.items()}
 STORE_TABLES = tuple(_TABLES)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from triptych.operators.counters import APPEARANCE, COUNTERS
 from triptych.operators.feed import latest_records
 from triptych.operators.metrics import RATIOS
 from triptych.sources import storage
-from triptych.sources.csv_files import read_csv, read_input, write_csv
+from triptych.sources.csv_files import csv_writer, read_csv, read_input
 from triptych.sources.tables import conform
 
 
@@ -32,7 +33,7 @@ SEASON_FIGURES = "matches bigint, fouls bigint, own_goals bigint, pass_accuracy
 
 _SCORERS = "array<struct<player_id: bigint, team_id: bigint, figure: string>>"
 
-# Ingest appends to these, a Parquet folder per batch. "seq" tells the versions of a match record apart.
+# Ingest appends to these, a folder per batch. "seq" tells the versions of a match record apart.
 _INGESTED = {
     "counters": _COUNTERS,
     "match_profiles": f"seq bigint, {PROFILE}, scorers {_SCORERS}",
@@ -58,18 +59,32 @@ SCHEMAS = {
 }
 
 
+class _Batches(NamedTuple):
+    """The folders that make up an ingest table, those that a compaction has replaced, and its ``last`` batch."""
+
+    current: list[str]
+    replaced: list[str]
+    last: int | None
+    compactions: int
+
+
 @dataclass(frozen=True)
 class SeasonTables:
-    """Reads and writes the tables of `SCHEMAS` under ``root``. With ``csv``, those after the ingest are header CSV."""
+    """Reads and writes the tables of `SCHEMAS` under ``root``.
+
+    They are Parquet, except that ``csv_ingest`` makes those of the ingest header CSV, and ``csv`` all later ones.
+    """
 
     spark: SparkSession
     root: str
     csv: bool = False
     single_file: bool = False
+    csv_ingest: bool = False
 
     def path(self, name: str) -> str:
-        """Give a table's folder."""
-        return f"{self.root}/{name}"
+        """Give a table's folder, which is that of its latest revision if it has been revised."""
+        revisions = [] if name in _INGESTED else storage.list_names(self.spark, self._revisions(name), "[0-9]*")
+        return f"{self._revisions(name)}/{max(map(int, revisions))}" if revisions else f"{self.root}/{name}"
 
     def has(self, *names: str) -> bool:
         """Tell whether all these tables have been written."""
@@ -81,27 +96,48 @@ class SeasonTables:
 
     def read(self, name: str) -> DataFrame:
         """Scan a table with its declared schema."""
-        if self._is_csv(name):
-            return read_csv(self.spark, self.path(name), SCHEMAS[name])
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).drop("batch")
+        return self._scan(name, self._batches(name).current if name in _INGESTED else [self.path(name)])
 
-    def read_dimension(self, name: str, path: str | None = None) -> DataFrame:
+    def read_dimension(self, name: str, path: str | None = None, multi_line: bool = False) -> DataFrame:
         """Read ``players`` or ``teams`` from ``path``, or else from header CSV under the root."""
-        return read_input(self.spark, path or self.path(name), name)
+        return read_input(self.spark, path or self.path(name), name, multi_line)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a whole table, unless an earlier attempt has done so, and return a scan of it."""
-        self._write_once(name, rows, self.path(name))
+        if not self.has(name):
+            storage.publish(self.spark, self.path(name), self._writer(name, rows))
+        return self.read(name)
+
+    def revise(self, name: str, rows: DataFrame, revision: int) -> DataFrame:
+        """Put ``rows`` in the place of a whole table, unless that revision exists, and return a scan of it."""
+        folder = f"{self._revisions(name)}/{revision}"
+        if not storage.exists(self.spark, folder):
+            storage.publish(self.spark, folder, self._writer(name, rows))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, batch: int) -> None:
         """Add one batch to a table, unless an earlier attempt has done so."""
-        self._write_once(name, rows, f"{self.path(name)}/batch={batch}")
+        folder, compactions = f"{self.path(name)}/batch={batch}", self._compactions(name)
+        if not (compactions and batch <= compactions[-1][1]) and not storage.exists(self.spark, folder):
+            storage.publish_replaceable(self.spark, folder, self._writer(name, rows))
+
+    def compact(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Put the ``fold`` of an ingest table in the place of all its batches, and list the folders now replaced."""
+        batches = self._batches(name)
+        if batches.last is None:
+            return []
+        folded = fold(self._scan(name, batches.current)).hint("rebalance")
+        folder = f"{self.path(name)}/compacted={batches.compactions + 1}_{batches.last}"
+        storage.publish_replaceable(self.spark, folder, self._writer(name, folded))
+        return batches.replaced + batches.current
+
+    def is_compacted(self, name: str) -> bool:
+        """Tell whether an ingest table has ever been compacted."""
+        return bool(self._compactions(name))
 
     def next_batch(self) -> int:
         """Give the first batch number above all that any table holds."""
-        used = [int(name.removeprefix("batch=")) for name in storage.list_names(self.spark, self.root, "*/batch=*")]
-        return max(used, default=-1) + 1
+        return max((last for name in _INGESTED if (last := self._batches(name).last) is not None), default=-1) + 1
 
     def current_profiles(self) -> DataFrame:
         """Give each match the profile of its latest record."""
@@ -112,14 +148,40 @@ class SeasonTables:
         latest = self.read("match_profiles").groupBy("match_id").agg(F.max("seq").alias("seq"))
         return self.read("minutes").join(latest, ["match_id", "seq"], "left_semi")
 
-    def _is_csv(self, name: str) -> bool:
-        return self.csv and name not in _INGESTED
+    def _revisions(self, name: str) -> str:
+        return f"{self.root}/revisions/{name}"
+
+    def _compactions(self, name: str) -> list[tuple[int, ...]]:
+        """List the number of each compaction of a table with the last batch that it covers, oldest first."""
+        names = storage.list_names(self.spark, self.path(name), "compacted=*")
+        return sorted(tuple(map(int, found.removeprefix("compacted=").split("_"))) for found in names)
 
-    def _write_once(self, name: str, rows: DataFrame, path: str) -> None:
-        if storage.exists(self.spark, path):
-            return
+    def _batches(self, name: str) -> _Batches:
+        table, compactions = self.path(name), self._compactions(name)
+        numbers = [int(found.removeprefix("batch=")) for found in storage.list_names(self.spark, table, "batch=*")]
+        count, covered = compactions[-1] if compactions else (0, None)
+        compacted = [f"{table}/compacted={number}_{last}" for number, last in compactions]
+        newer = {number for number in numbers if covered is None or number > covered}
+        current = compacted[-1:] + [f"{table}/batch={number}" for number in sorted(newer)]
+        replaced = compacted[:-1] + [f"{table}/batch={number}" for number in numbers if number not in newer]
+        return _Batches(current, replaced, max(newer, default=covered), count)
+
+    def _is_csv(self, name: str) -> bool:
+        return self.csv_ingest if name in _INGESTED else self.csv
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        folders = folders or [self.path(name)]
+        if not self._is_csv(name):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(*folders, recursiveFileLookup=True)
+        # Only the text of a record can hold a line break. Tables of numbers stay splittable.
+        schema = SCHEMAS[name].replace(_SCORERS, "string")
+        rows = read_csv(self.spark, folders, schema, multi_line="string" in schema)
+        return rows.withColumn("scorers", F.from_json("scorers", _SCORERS)) if "scorers" in rows.columns else rows
+
+    def _writer(self, name: str, rows: DataFrame) -> Callable[[str], None]:
         declared = conform(rows, SCHEMAS[name])
-        if self._is_csv(name):
-            write_csv(declared, path, single_file=self.single_file)
-        else:
-            storage.publish(self.spark, path, declared.write.parquet)
+        if not self._is_csv(name):
+            return declared.write.parquet
+        if "scorers" in declared.columns:
+            declared = declared.withColumn("scorers", F.to_json("scorers"))
+        return csv_writer(declared.repartition(1) if self.single_file else declared).csv

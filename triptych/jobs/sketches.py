@@ -1,4 +1,7 @@
-"""Jobs on drawing records and on the two shape tables. Each returns the rows that it reported."""
+"""Jobs on drawing records and on the two shape tables. Each returns the rows that it reported.
+
+``multi_line`` is for CSV files whose quoted values hold line breaks; see `triptych.sources.csv_files.read_csv`.
+"""
 
 from __future__ import annotations
 
@@ -38,20 +41,30 @@ def count_far_starts(spark: SparkSession, word: str, distance: float, sketch_pat
     return counts
 
 
-def average_strokes(spark: SparkSession, word: str, stats_path: str, output_path: str) -> DataFrame:
+def average_strokes(
+    spark: SparkSession, word: str, stats_path: str, output_path: str, *, multi_line: bool = False
+) -> DataFrame:
     """Write the mean strokes of a word's recognized drawings and, on a second line, of the others."""
     require_absent(spark, output_path)
-    means = materialize(shapes.average_strokes(read_input(spark, stats_path, "shape_stats"), word))
+    means = materialize(shapes.average_strokes(read_input(spark, stats_path, "shape_stats", multi_line), word))
     write_figures(means, [five_decimals(name) for name in means.columns], output_path)
     return means
 
 
 def count_short_misses(
-    spark: SparkSession, word: str, stroke_limit: int, shapes_path: str, stats_path: str, output_path: str
+    spark: SparkSession,
+    word: str,
+    stroke_limit: int,
+    shapes_path: str,
+    stats_path: str,
+    output_path: str,
+    *,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Write per country a word's unrecognized drawings with fewer strokes than a limit, or the line 0."""
     require_absent(spark, output_path)
-    shape_rows, stats = read_input(spark, shapes_path, "shapes"), read_input(spark, stats_path, "shape_stats")
+    shape_rows = read_input(spark, shapes_path, "shapes", multi_line)
+    stats = read_input(spark, stats_path, "shape_stats", multi_line)
     counts = materialize(shapes.short_misses_by_country(shape_rows, stats, word, stroke_limit))
     write_counts(counts, output_path, when_empty="0")
     return counts
@@ -68,10 +81,11 @@ def convert_sketches(spark: SparkSession, sketch_path: str, shapes_path: str, st
     require_absent(spark, *paths.values())
     rows = materialize(sketches.shape_rows(sketches.valid_sketches(_sketch_lines(spark, sketch_path))))
     run_together(spark, [partial(write_csv, rows.select(column_names(table)), path) for table, path in paths.items()])
-    written_shapes, written_stats = (read_input(spark, path, table) for table, path in paths.items())
+    # A valid word may hold any white space, line breaks included.
+    written_shapes, written_stats = (read_input(spark, path, table, multi_line=True) for table, path in paths.items())
     return written_stats.join(written_shapes.drop("word"), "key_id").select(rows.columns)
 
 
-def type_stats(spark: SparkSession, stats_path: str, output_path: str) -> DataFrame:
+def type_stats(spark: SparkSession, stats_path: str, output_path: str, *, multi_line: bool = False) -> DataFrame:
     """Load the all-text statistics into a typed table that marks the usable rows."""
-    return save_table(shapes.typed_stats(read_input(spark, stats_path, "shape_stats")), output_path)
+    return save_table(shapes.typed_stats(read_input(spark, stats_path, "shape_stats", multi_line)), output_path)

@@ -176,13 +176,13 @@ def fill_cold_start(
     ``min_matches`` a player takes that rating, and their mean chemistry with members of the group only.
     The rating from their own matches is kept as ``own_rating``.
     """
-    for end in PAIR:
-        groups = players.select(F.col("player_id").alias(end), F.col(group).alias(f"{end}_group"))
-        pairs = lookup(pairs, groups, end)
-    peer_coef = F.when(F.col("player1_group") == F.col("player2_group"), F.col("coef"))
-    by_player = both_ends(pairs).groupBy("player_id")
-    means = by_player.agg(F.avg("coef").alias("overall"), F.avg(peer_coef).alias("with_peers"))
-    cold = F.col("matches") < min_matches
+    cold, ends = F.col("matches") < min_matches, both_ends(pairs.select(*PAIR, "coef"))
+    overall = ends.groupBy("player_id").agg(F.avg("coef").alias("overall"))
+    # Only the few pairs of cold starters need their partner's group.
+    of_cold = lookup(ends, players.where(cold).select("player_id", group), "player_id")
+    partners = players.select(F.col("player_id").alias("partner_id"), group)
+    among_peers = lookup(of_cold, partners, ["partner_id", group], "left_semi")
+    means = overall.join(among_peers.groupBy("player_id").agg(F.avg("coef").alias("with_peers")), "player_id", "left")
     filled = {
         "own_rating": F.col("rating"),
         "cold_start": cold,

@@ -43,7 +43,7 @@ _FORMULAS = {
 COUNTERS = list(_FORMULAS)
 
 
-def event_counters(events: DataFrame) -> DataFrame:
+def event_counters(events: DataFrame, *carried: str) -> DataFrame:
     """Give every event its sixteen counters. A tag counts once, however often the event lists it."""
     conditions = {
         **{name: f"event_code = {code}" for name, code in EVENT_CODES.items()},
@@ -52,7 +52,7 @@ def event_counters(events: DataFrame) -> DataFrame:
     }
     flags = [f"if({condition}, 1L, 0L) AS {name}" for name, condition in conditions.items()]
     counters = [f"{formula} AS {name}" for name, formula in _FORMULAS.items()]
-    kept = [name for name in ("seq", *APPEARANCE) if name in events.columns]
+    kept = [name for name in ("seq", *APPEARANCE, *carried) if name in events.columns]
     return events.selectExpr(*kept, *flags).selectExpr(*kept, *counters)
 
 

@@ -70,11 +70,6 @@ def of_kind(classified: DataFrame, kind: str) -> DataFrame:
     return classified.where(F.col("kind") == kind).drop("kind")
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
-    """Give the feed's events. Events have no id of their own, so repeats stay."""
-    return of_kind(classify(lines), EVENT).drop("line_text")
-
-
 def possible_records(lines: DataFrame) -> DataFrame:
     """Keep, without parsing, the few lines that could be a match record: its key is spelled out or escaped."""
     text = F.col("line_text")

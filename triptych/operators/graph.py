@@ -10,9 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triptych.operators.skew import heavy_keys, lookup
+from triptych.sources.storage import materialize
 
 INITIAL_RANK = 1.0
 POPULAR_SHARE = 0.002
+TARGETS_PER_SLICE = 50_000
+# A row of Spark holds at most 2 GiB, and has to take a list both as an array and as text.
+MAX_LIST_BYTES = 2**30
+_BYTES_PER_ELEMENT = 16
 
 
 def count_edges(edges: DataFrame) -> DataFrame:
@@ -40,29 +45,36 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
     return by_direction.groupBy("direction", "degree").agg(F.count("*").alias("nodes"))
 
 
-def find_hubs(edges: DataFrame, targets_per_slice: int) -> DataFrame | None:
-    """Find the sources with too many edges for one list, and the ``slices`` each needs; None if there are none."""
-    hubs = heavy_keys(edges, "src", targets_per_slice)
+def split_adjacency(edges: DataFrame, targets_per_slice: int) -> tuple[DataFrame, DataFrame | None]:
+    """Gather the distinct ``targets`` of every ordinary source ``node``, and apart those of the hubs, if any.
+
+    A hub has more than ``targets_per_slice`` edges. It takes several rows, numbered by ``slice``, so that no list
+    grows without bound. A target's hash picks its slice, where its repeats still meet and count once.
+    """
+    edges = materialize(edges.withColumnRenamed("src", "node"))
+    targets, hubs = F.collect_set("dst").alias("targets"), heavy_keys(edges, "node", targets_per_slice)
     if hubs is None:
-        return None
-    return hubs.select("src", F.ceil(F.col("row_count") / targets_per_slice).alias("slices"))
+        return edges.groupBy("node").agg(targets), None
+    hub_slice = F.pmod(F.xxhash64("dst"), F.ceil(F.col("row_count") / targets_per_slice)).alias("slice")
+    ordinary = lookup(edges, hubs, "node", "left_anti").groupBy("node").agg(targets)
+    return ordinary, lookup(edges, hubs, "node").groupBy("node", hub_slice).agg(targets)
 
 
-def adjacency(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
-    """Gather the distinct ``targets`` of every source ``node``.
+def adjacency(
+    edges: DataFrame, targets_per_slice: int = TARGETS_PER_SLICE, max_list_bytes: int = MAX_LIST_BYTES
+) -> DataFrame:
+    """Give every source ``node`` one row with all its distinct ``targets``.
 
-    Each of the `find_hubs` takes several rows, marked by ``is_hub`` and numbered by ``slice``, so no list
-    grows without bound. A target's hash picks its slice, where its repeats still meet and count once.
+    A hub's repeats are dropped in slices, which are then merged. A list too large for one row is an error.
     """
-    node, targets = F.col("src").alias("node"), F.collect_set("dst").alias("targets")
-    if hubs is None:
-        return edges.groupBy(node).agg(F.lit(0).cast("bigint").alias("slice"), F.lit(False).alias("is_hub"), targets)
-    hub_slice = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("slices")), F.lit(0))
-    return (
-        lookup(edges, hubs, "src", "left")
-        .groupBy(node, hub_slice.alias("slice"))
-        .agg(F.bool_or(F.col("slices").isNotNull()).alias("is_hub"), targets)
-    )
+    ordinary, slices = split_adjacency(edges, targets_per_slice)
+    if slices is None:
+        return ordinary
+    by_hub = materialize(slices).groupBy("node")
+    size = F.sum(F.octet_length(F.array_join("targets", "")) + _BYTES_PER_ELEMENT * F.size("targets"))
+    if too_large := by_hub.agg(size.alias("bytes")).where(F.col("bytes") > max_list_bytes).first():
+        raise ValueError(f"the targets of node {too_large.node} take {too_large.bytes} bytes, too many for one line")
+    return ordinary.unionByName(by_hub.agg(F.flatten(F.collect_list("targets")).alias("targets")))
 
 
 def list_members(lists: DataFrame, *carried: str) -> DataFrame:

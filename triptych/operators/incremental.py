@@ -5,7 +5,7 @@ Every operator returns only the rows to insert or replace.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from triptych.functions.numbers import exact
 from triptych.operators.chemistry import PAIR
 from triptych.operators.skew import lookup
+from triptych.sources.keyed_table import KeyedTable
 
 MAX_LISTED_IDS = 1000
 
@@ -20,16 +21,25 @@ MAX_LISTED_IDS = 1000
 _COEF_PARTS = 100_000
 
 
-def among(rows: DataFrame, id_column: str, max_listed: int = MAX_LISTED_IDS) -> Callable[[DataFrame], DataFrame]:
-    """Return a filter that narrows a table to the ids that ``rows`` has in a non-null integer column.
+class Among:
+    """The ids that ``rows`` has in a non-null integer column, to which other tables are narrowed."""
 
-    A few ids become a condition that the scan uses to skip data. More than that become a semi-join.
-    """
-    ids = rows.select(id_column).distinct()
-    listed = [str(row[0]) for row in ids.take(max_listed + 1)]
-    if len(listed) > max_listed:
-        return lambda table: lookup(table, ids, id_column, "left_semi")
-    return lambda table: table.where(f"{id_column} IN ({', '.join(listed) or 'NULL'})")
+    def __init__(self, rows: DataFrame, id_column: str, max_listed: int = MAX_LISTED_IDS) -> None:
+        self.column, self.ids = id_column, rows.select(id_column).distinct()
+        listed = [row[0] for row in self.ids.take(max_listed + 1)]
+        self.listed = listed if len(listed) <= max_listed else None
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows with these ids: a few by a condition that the scan uses to skip data, more by a semi-join."""
+        if self.listed is None:
+            return lookup(rows, self.ids, self.column, "left_semi")
+        return rows.where(f"{self.column} IN ({', '.join(map(str, self.listed)) or 'NULL'})")
+
+    def read(self, table: KeyedTable, as_of: int) -> DataFrame:
+        """`narrow` a table. If it is partitioned by these ids, only the partitions that hold them are opened."""
+        if table.key[0] != self.column:
+            return self.narrow(table.read(as_of))
+        return self.narrow(table.read(as_of, table.partitions_of(self.ids if self.listed is None else self.listed)))
 
 
 def with_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

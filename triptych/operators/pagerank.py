@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,16 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from triptych.functions.numbers import round5
-from triptych.operators.graph import INITIAL_RANK, adjacency, find_hubs, initial_ranks, list_members
+from triptych.operators.graph import INITIAL_RANK, TARGETS_PER_SLICE, initial_ranks, list_members, split_adjacency
 from triptych.operators.skew import lookup
-from triptych.sources.storage import cached, materialize
+from triptych.sources.storage import cached, discard, materialize, publish_replaceable, scratch_folder
 
 DAMPING = 0.85
 ROUNDS = 10
 ROUNDS_PER_SAVE = 5
 SETTLED_CHANGE = 0.001
 MAX_ROUNDS = 30
-TARGETS_PER_SLICE = 50_000
 
 # Iterations between two convergence checks. Rank in a loop of one, two or three links is back by then.
 _CYCLE = 6
@@ -67,12 +66,22 @@ def update_ranks(lists: DataFrame, stored_ranks: DataFrame, damping: float = DAM
 
 @dataclass(frozen=True)
 class LinkGraph:
-    """A graph laid out for iterating. Open one with `link_graph`."""
+    """A graph laid out for iterating. Open one with `link_graph`.
 
-    links: DataFrame
+    ``ordinary`` lists are partitioned by node. The lists of hubs, if any, are in ``hub_lists``, partitioned by node
+    and slice, and ``hub_slices`` names each slice with the out-degree of its whole hub.
+    """
+
+    ordinary: DataFrame
+    hub_lists: DataFrame | None
     hub_slices: DataFrame | None
     damping: float
 
+    @property
+    def links(self) -> DataFrame:
+        """All rows of a ``node`` and its ``targets``."""
+        return self.ordinary if self.hub_lists is None else self.ordinary.unionByName(self.hub_lists.drop("slice"))
+
     def initial_ranks(self) -> DataFrame:
         """Give every node its degrees and its start value as ``page_rank``."""
         return materialize(initial_ranks(self.links))
@@ -98,11 +107,13 @@ class LinkGraph:
 
     def _with_source_ranks(self, ranks: DataFrame) -> DataFrame:
         """Bring ranks to the links, which stay where they are. A hub's rank goes to each of its slices."""
-        if self.hub_slices is None:
-            return self.links.join(ranks.hint("merge"), "node", "left").withColumn("out_degree", F.size("targets"))
-        per_slice = ranks.join(self.hub_slices, "node", "full").fillna(0, "slice")
-        sources = self.links.join(per_slice.hint("merge"), ["node", "slice"], "left")
-        return sources.withColumn("out_degree", F.coalesce("hub_degree", F.size("targets")))
+        ranks = ranks.hint("merge")
+        sources = self.ordinary.join(ranks, "node", "left").withColumn("out_degree", F.size("targets"))
+        if self.hub_lists is None:
+            return sources
+        # Both joins read the same shuffle of the ranks. Only the few ranks of hubs are shuffled again.
+        per_slice = self.hub_slices.join(ranks, "node", "left").hint("merge")
+        return sources.unionByName(self.hub_lists.join(per_slice, ["node", "slice"]).drop("slice"))
 
     def fingerprint(self) -> str:
         """Identify the links and the damping, so that saved ranks are never applied to another graph."""
@@ -115,15 +126,14 @@ def link_graph(
     edges: DataFrame, damping: float = DAMPING, targets_per_slice: int = TARGETS_PER_SLICE
 ) -> Iterator[LinkGraph]:
     """Cache the links of ``edges``, partitioned and sorted for the join of every iteration."""
-    hubs = find_hubs(edges, targets_per_slice)
-    with cached(adjacency(edges, hubs).sortWithinPartitions("node", "slice")) as links:
-        yield LinkGraph(links, None if hubs is None else materialize(_hub_slices(links)), damping)
-
-
-def _hub_slices(links: DataFrame) -> DataFrame:
-    """List the slices of every hub, each with the out-degree of the whole hub."""
-    sizes = links.where("is_hub").select("node", "slice", F.size("targets").alias("size"))
-    return sizes.select("node", "slice", F.sum("size").over(Window.partitionBy("node")).alias("hub_degree"))
+    ordinary, hub_lists = split_adjacency(edges, targets_per_slice)
+    with ExitStack() as caches:
+        ordinary, hub_slices = caches.enter_context(cached(ordinary.sortWithinPartitions("node"))), None
+        if hub_lists is not None:
+            hub_lists = caches.enter_context(cached(hub_lists.sortWithinPartitions("node", "slice")))
+            out_degree = F.sum(F.size("targets")).over(Window.partitionBy("node"))
+            hub_slices = materialize(hub_lists.select("node", "slice", out_degree.alias("out_degree")))
+        yield LinkGraph(ordinary, hub_lists, hub_slices, damping)
 
 
 def pagerank(graph: LinkGraph, rounds: int = ROUNDS) -> DataFrame:
@@ -175,10 +185,14 @@ def warm_start(
     start = materialize(initial_ranks(graph.links).join(old_ranks, "node", "left"))
     ranks = start.select("node", F.coalesce("old_rank", "page_rank").alias("page_rank"))
     mean_change = F.coalesce(F.avg(F.abs(F.col("page_rank") - F.col("previous_rank"))), F.lit(0.0))
-    rounds, settled = 0, False
+    spark, rounds, settled = ranks.sparkSession, 0, False
+    folder = scratch_folder(spark)
     while rounds < max_rounds and not settled:
-        ranks = materialize(graph.iterate(ranks, 1))
+        advanced = graph.iterate(ranks, 1)
         rounds += 1
+        publish_replaceable(spark, f"{folder}/{rounds}", advanced.write.parquet)
+        discard(spark, f"{folder}/{rounds - 1}")
+        ranks = spark.read.schema(advanced.schema).parquet(f"{folder}/{rounds}")
         settled = rounds > 1 and ranks.agg(mean_change).first()[0] < threshold
     compared = start.select("node", "old_rank").join(ranks.select("node", "page_rank"), "node")
     return compared.withColumns({"rounds": F.lit(rounds), "settled": F.lit(settled)})

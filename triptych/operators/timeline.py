@@ -13,53 +13,54 @@ from triptych.operators.sheets import unique_records
 from triptych.operators.skew import lookup, number_rows
 from triptych.sources.storage import materialize
 
-# Thousands of times the events of a real match, and about half a gigabyte of text.
-EVENTS_PER_FILE = 5_000_000
+# A hundred times the events of a real match, and about ten megabytes of text.
+EVENTS_PER_RUN = 100_000
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The events to export, the records of their matches, and the matches too long for one task, if any."""
+    """The events of ordinary matches, the numbered events of overlong ones if there are any, and all their records."""
 
     events: DataFrame
+    long_events: DataFrame | None
     records: DataFrame
-    long_matches: DataFrame | None
+    events_per_run: int
 
     def lines(self) -> DataFrame:
-        """Give every ``line_text`` in order. A match lies whole in one partition, a long one in consecutive ones."""
+        """Give the ``line_text`` in order, with each match in one partition. A long match has many lines per row."""
         record_line = _as_feed_line(HEADER_KEYS, _teams_object(F.col("teams_data")).alias("teamsData"))
-        headers = self.records.select("match_id", record_line.alias("record_line"))
-        short, long = self._by_length(self.events.unionByName(headers, allowMissingColumns=True))
-        order = [F.asc("match_id"), F.asc_nulls_first("seq")]
-        ordered = short.repartition("match_id").sortWithinPartitions(order)
-        if long is not None:
-            ordered = ordered.unionByName(long.orderBy(order))
-        # Events become text only here, because they are much smaller to shuffle as columns.
-        return ordered.select(F.coalesce("record_line", _as_feed_line(EVENT_KEYS)).alias("line_text"))
+        rendered = self.records.select("match_id", record_line.alias("rendered"))
+        if self.long_events is not None:
+            rendered = rendered.unionByName(self._rendered_runs(), allowMissingColumns=True)
+        rows = self.events.unionByName(rendered, allowMissingColumns=True)
+        ordered = rows.repartition("match_id").sortWithinPartitions("match_id", F.asc_nulls_first("seq"))
+        # Other events become text only here, because they are much smaller to shuffle as columns.
+        return ordered.select(F.coalesce("rendered", _as_feed_line(EVENT_KEYS)).alias("line_text"))
 
     def index(self) -> DataFrame:
         """List the `lines` with their ``line_no`` in the match, which is 0 for the record."""
-        listed = self.events.select("match_id", F.lit("event").alias("kind"), "seq", "event_code", "player_id")
-        short, long = self._by_length(listed)
-        numbered = short.withColumn("line_no", F.row_number().over(Window.partitionBy("match_id").orderBy("seq")))
-        if long is not None:
-            numbered = numbered.unionByName(number_rows(long, ["match_id"], ["seq"], "line_no"))
+        numbered = self.events.withColumn("line_no", F.row_number().over(Window.partitionBy("match_id").orderBy("seq")))
+        if self.long_events is not None:
+            numbered = numbered.unionByName(self.long_events)
+        listed = numbered.selectExpr("match_id", "line_no", "'event' AS kind", "seq", "event_code", "player_id")
         headers = self.records.selectExpr("match_id", "0L AS line_no", "'match' AS kind")
-        return headers.unionByName(numbered, allowMissingColumns=True)
+        return headers.unionByName(listed, allowMissingColumns=True)
 
-    def _by_length(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        if self.long_matches is None:
-            return rows, None
-        short, long = (lookup(rows, self.long_matches, "match_id", how) for how in ("left_anti", "left_semi"))
-        return short, long
+    def _rendered_runs(self) -> DataFrame:
+        lines = F.sort_array(F.collect_list(F.struct("seq", _as_feed_line(EVENT_KEYS).alias("line"))))["line"]
+        runs = self.long_events.groupBy("match_id", F.ceil(F.col("line_no") / self.events_per_run).alias("run"))
+        return runs.agg(F.min("seq").alias("seq"), F.array_join(lines, "\n").alias("rendered")).drop("run")
 
 
-def match_timeline(events: DataFrame, records: DataFrame, events_per_file: int = EVENTS_PER_FILE) -> Timeline:
+def match_timeline(events: DataFrame, records: DataFrame, events_per_run: int = EVENTS_PER_RUN) -> Timeline:
     """Lay out the archive for export. A record is exported once, and not at all if its match has no events."""
     sizes = materialize(events.groupBy("match_id").count())
-    long_matches = sizes.where(F.col("count") > events_per_file)
+    long_matches = sizes.where(F.col("count") > events_per_run)
     played = unique_records(records).join(sizes, "match_id", "left_semi")
-    return Timeline(events, played, None if long_matches.isEmpty() else long_matches)
+    if long_matches.isEmpty():
+        return Timeline(events, None, played, events_per_run)
+    short, long = (lookup(events, long_matches, "match_id", how) for how in ("left_anti", "left_semi"))
+    return Timeline(short, number_rows(long, ["match_id"], ["seq"], "line_no"), played, events_per_run)
 
 
 def _as_feed_line(keys: dict[str, str], *extra: Column) -> Column:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.jobs import exports, refresh
-from triptych.jobs.season import RECORD_TABLES
+from triptych.jobs.season import RECORD_TABLES, compute_metrics, describe_metrics
 from triptych.jobs.season_store import SeasonStore
 from triptych.jobs.season_tables import SeasonTables
 from triptych.operators import feed
-from triptych.operators.counters import sum_counters
+from triptych.operators.counters import APPEARANCE, sum_counters
+from triptych.operators.skew import lookup
 from triptych.sources.storage import scratch_folder
 from triptych.sources.tables import load, spread, table_path
 from triptych.streaming.activity import feed_activity, follow_feed_activity
@@ -40,6 +41,18 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return sum_counters(SeasonTables(spark, root).read("counters"))
 
 
+def feed_csv_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics, ratings and chemistry from a feed that was ingested as header CSV, with each match's sheet figures."""
+    tables = SeasonTables(spark, scratch_folder(spark), csv=True, csv_ingest=True)
+    ingest_feed(spark, _feed_path(data_dir), tables.root, csv=True).awaitTermination()
+    compute_metrics(spark, tables.root, tables.root, csv_input=True, csv=True)
+    profiles = tables.current_profiles().select("match_id", "seq", "date_utc", "venue")
+    goals = tables.read("player_goals").groupBy("seq", *APPEARANCE).agg(F.sum("goals").alias("sheet_goals"))
+    described = describe_metrics(tables)
+    joined = lookup(described, profiles, "match_id", "left").join(goals, ["seq", *APPEARANCE], "left")
+    return joined.select(*described.columns, "date_utc", "venue", "sheet_goals")
+
+
 def timeline_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter table after a backfill, which exports the archive as a feed and ingests that."""
     root = scratch_folder(spark)

@@ -98,6 +98,16 @@ GROUP BY ALL
 
 FEED_INGEST = over_feed(matches_sql.PLAYER_MATCH_COUNTERS)
 
+FEED_CSV_TO_METRICS = over_feed(f"""
+SELECT scored.*, date_utc, venue, sheet_goals
+FROM ({players_sql.PLAYER_METRICS_JOB}) AS scored
+LEFT JOIN (SELECT match_id, date_utc, venue FROM ({matches_sql.MATCH_PROFILES})) USING (match_id)
+LEFT JOIN (
+    SELECT match_id, player_id, team_id, sum(goals)::BIGINT AS sheet_goals
+    FROM ({matches_sql.PLAYER_MATCH_GOALS}) GROUP BY ALL
+) USING (match_id, player_id, team_id)
+""")
+
 TIMELINE_REPLAY = matches_sql.PLAYER_MATCH_COUNTERS
 
 STREAM_MATCH_TABLES = f"""

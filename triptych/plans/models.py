@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triptych.jobs.predictions import STORE_TABLES, fit_predictions, load_model, refresh_predictions
+from triptych.jobs.refresh import merge_feed, store_archive
 from triptych.operators import age_model, chemistry, clustering, feed, predictions, ratings
 from triptych.plans import archive
 from triptych.plans.players import final_ratings, player_totals
 from triptych.sources.storage import materialize, save_table, scratch_folder
-from triptych.sources.tables import load
+from triptych.sources.tables import load, table_path
 
 CLUSTER_COUNTS = range(2, 9)
 
@@ -18,6 +20,19 @@ def player_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.run_clustering_job(spark, data_dir).read("predictions")
 
 
+def predictions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictions table after the feed, from clusters that were fitted on the archive and not again."""
+    root, model_root = scratch_folder(spark), scratch_folder(spark)
+    store_archive(spark, data_dir, root, tables=STORE_TABLES)
+    before = fit_predictions(spark, root, model_root).selectExpr("player_id", "cluster AS old_cluster")
+    merge_feed(spark, table_path(data_dir, "feed_lines"), root)
+    after, model = refresh_predictions(spark, root, model_root), load_model(spark, model_root)
+    *figures, cluster, rating, chemistry_figure = after.columns
+    centres = [model.centre(name).alias(f"centre_{name}") for name in model.features]
+    compared = after.join(before, "player_id", "left")
+    return compared.select(*figures, "old_cluster", cluster, rating, chemistry_figure, *centres)
+
+
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre, size and spread of the five standard player clusters."""
     totals = materialize(player_totals(spark, data_dir))

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from triptych.jobs import season
 from triptych.operators import chemistry, formation, metrics, ratings, reports
 from triptych.operators.counters import APPEARANCE
-from triptych.operators.skew import lookup
 from triptych.plans import archive
 from triptych.sources.tables import load
 
@@ -98,14 +97,4 @@ def team_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the four tables of the metrics job say about each appearance."""
-    tables = archive.run_metrics_job(spark, data_dir)
-    final = tables.read("final_ratings").select("player_id", F.col("rating").alias("final_rating"))
-    in_match = (
-        chemistry.both_ends(tables.read("match_chemistry"))
-        .groupBy("match_id", "player_id")
-        .agg(F.count("*").alias("pairs"), F.avg("coef").alias("mean_coef"))
-    )
-    rated = tables.read("player_metrics").join(tables.read("rating_changes"), APPEARANCE)
-    figures = ["minutes", "contribution", "performance", "rating", "rating_change", "final_rating"]
-    joined = lookup(rated, final, "player_id").join(in_match, ["match_id", "player_id"], "left")
-    return joined.fillna(0, "pairs").select(*APPEARANCE, *figures, "pairs", "mean_coef")
+    return season.describe_metrics(archive.run_metrics_job(spark, data_dir))

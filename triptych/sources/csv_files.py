@@ -1,10 +1,11 @@
-"""Header CSV that reads back exactly: nulls, empty strings, padding, quotes and line breaks survive."""
+"""Header CSV that reads back exactly: nulls, empty strings, padding, quotes and, on request, line breaks survive."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,7 @@ from triptych.sources.storage import publish
 from triptych.sources.tables import SCHEMAS, is_parquet, read_table
 
 # The headers that suppliers' files use for our columns. Our own names are accepted as well.
+_APPEARANCE_HEADERS = {"matchId": "match_id", "playerId": "player_id", "team": "team_id"}
 SUPPLIER_HEADERS = {
     "shapes": {},
     "shape_stats": {"timestamp": "drawn_at", "Total_Strokes": "total_strokes"},
@@ -24,20 +26,25 @@ SUPPLIER_HEADERS = {
         "passportArea": "passport_area",
     },
     "teams": {"Id": "team_id", "name": "team_name"},
+    "counters": {**_APPEARANCE_HEADERS, "t_and_goal": "on_target_goal", "t_an_nogoal": "on_target_no_goal"},
+    "minutes": {**_APPEARANCE_HEADERS, "Time": "minutes"},
 }
 
-LARGE_FILE_BYTES = 128 * 2**20
-
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """Prepare the writing of rows in the form that `read_csv` expects."""
+    return rows.write.options(**_DIALECT)
+
+
 def write_csv(rows: DataFrame, path: str, *, single_file: bool = False, append: bool = False) -> None:
     """Write a folder of CSV files, each with a header. Null is an empty field and empty text is ``""``.
 
     An existing folder is refused unless ``append`` is set. ``single_file`` sends every row through
     one task, so it suits only outputs that a person will open.
     """
-    writer = (rows.repartition(1) if single_file else rows).write.options(**_DIALECT)
+    writer = csv_writer(rows.repartition(1) if single_file else rows)
     if append:
         writer.mode("append").csv(path)
     else:
@@ -45,30 +52,34 @@ def write_csv(rows: DataFrame, path: str, *, single_file: bool = False, append:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, *, large_file_bytes: int = LARGE_FILE_BYTES
+    spark: SparkSession, path: str | list[str], schema: str | None = None, *, multi_line: bool = False
 ) -> DataFrame:
-    """Read header CSV with a declared schema, which the header must match, or else all as text."""
-    whole_files = not _should_split(spark.read.text(path), large_file_bytes)
+    """Read header CSV with a declared schema, which the header must match, or else all as text.
+
+    Every line is a row, whatever its ending, so a large file is split between tasks and a damaged line harms
+    no other. ``multi_line`` lets quoted values hold line breaks instead. Each file then goes to one task, and
+    needs balanced quotes and one kind of line ending, as those of `write_csv` have.
+    """
     # Spark reads a quoted empty string as null too, unless null is spelled like no real value.
-    reader = spark.read.options(**_DIALECT, multiLine=whole_files, nullValue=uuid4().hex, enforceSchema=False)
-    return reader.csv(path, schema=schema)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, nullValue=uuid4().hex, enforceSchema=False)
+    return reader.csv(path, schema=schema, recursiveFileLookup=True)
 
 
-def _should_split(lines: DataFrame, large_file_bytes: int) -> bool:
-    """Tell whether some file is too large for one task, and no value holds a line break at which it could be cut."""
-    if lines.where(F.col("_metadata.file_size") > large_file_bytes).isEmpty():
-        return False
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return lines.where(leaves_quote_open).isEmpty()
+def read_supplied(
+    spark: SparkSession, path: str, table: str, schema: str, optional: Collection[str] = (), multi_line: bool = False
+) -> DataFrame:
+    """Read header CSV whose columns are found by our names or by the `SUPPLIER_HEADERS` of a table, in any order.
 
+    A value that does not fit its type is null, and so is an ``optional`` column that the files lack.
+    """
+    text = read_csv(spark, path, multi_line=multi_line).withColumnsRenamed(SUPPLIER_HEADERS[table])
+    text = text.withColumns({name: F.lit(None) for name in optional if name not in text.columns})
+    fields = StructType.fromDDL(schema)
+    return text.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])
 
-def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read shapes, shape statistics, players or teams from header CSV or Parquet, with declared types.
 
-    CSV columns are found by name, in any order. A value that does not fit its type is null.
-    """
+def read_input(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+    """Read shapes, shape statistics, players or teams with declared types, from Parquet or by `read_supplied`."""
     if is_parquet(path):
         return read_table(spark, path, table)
-    text = read_csv(spark, path).withColumnsRenamed(SUPPLIER_HEADERS[table])
-    fields = StructType.fromDDL(SCHEMAS[table])
-    return text.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])
+    return read_supplied(spark, path, table, SCHEMAS[table], multi_line=multi_line)

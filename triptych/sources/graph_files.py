@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.functions.arrays import once
 from triptych.functions.numbers import five_decimals, parse_finite
+from triptych.session import run_together
 from triptych.sources.text_files import read_lines, write_lines
 
+log = logging.getLogger(__name__)
+
 # A neighbour list reads ['a', 'b']. Node ids hold no white space, so the separator is unambiguous.
 _LIST_START, _LIST_SEPARATOR, _LIST_END = "['", "', '", "']"
 
@@ -51,19 +57,28 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     return parse_ranks(read_lines(spark, path))
 
 
-def write_ranks(ranks: DataFrame, path: str) -> None:
-    """Write headerless ``node,rank`` lines with five decimals."""
-    write_lines(ranks, F.concat_ws(",", "node", five_decimals("page_rank")), path)
+def write_ranks(ranks: DataFrame, path: str) -> int:
+    """Write a stored table as headerless ``node,rank`` lines with five decimals.
+
+    The format has no quoting, so the line of a node whose id holds a comma cannot be read back, and that node
+    starts anew in a job that reads the file. The number of such nodes is logged and returned.
+    """
+    write = partial(write_lines, ranks, F.concat_ws(",", "node", five_decimals("page_rank")), path)
+    _, unreadable = run_together(ranks.sparkSession, [write, ranks.where(F.col("node").contains(",")).count])
+    if unreadable:
+        log.warning("%d nodes in %s have a comma in their id; their ranks cannot be read back", unreadable, path)
+    return unreadable
 
 
-def neighbor_list(targets: Column | str) -> Column:
-    """Print an array of node ids in ascending order, as in ``['10', '9']``."""
-    return F.concat(F.lit(_LIST_START), F.array_join(F.sort_array(targets), _LIST_SEPARATOR), F.lit(_LIST_END))
+def with_neighbor_list(adjacency: DataFrame) -> DataFrame:
+    """Print the ``targets`` in ascending order as ``neighbors``, as in ``['10', '9']``."""
+    listed = F.array_join(F.sort_array("targets"), _LIST_SEPARATOR)
+    return adjacency.withColumn("neighbors", F.concat(F.lit(_LIST_START), listed, F.lit(_LIST_END)))
 
 
 def write_adjacency(adjacency: DataFrame, path: str) -> None:
-    """Write a line of ``node``, a tab and the `neighbor_list` of ``targets`` for every row."""
-    write_lines(adjacency, F.concat_ws("\t", "node", neighbor_list("targets")), path)
+    """Write a line of ``node``, a tab and ``neighbors`` for every row of `with_neighbor_list`."""
+    write_lines(adjacency, F.concat_ws("\t", "node", "neighbors"), path)
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:

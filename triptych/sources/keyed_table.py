@@ -2,79 +2,145 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triptych.sources.storage import empty_table, list_names, publish
+from triptych.sources.storage import discard, empty_table, list_names, list_paths, publish_replaceable
 from triptych.sources.tables import conform
 
+# A partition holds this many consecutive values of a table's first key. Other tables are small, and have one.
+RANGE_WIDTHS = {"match_id": 1 << 12, "player_id": 1 << 15, "player1": 1 << 15, "seq": 1 << 22}
+# Ranges wrap around after so many, which bounds the number of folders however the ids are scattered.
+MAX_PARTITIONS = 4096
+
 _CHANGES, _SNAPSHOTS = "changes", "snapshots"
 
 
+class _Layer(NamedTuple):
+    """The folder with one version's changes to a partition, or with the whole partition as of that version."""
+
+    version: int
+    kind: str
+    partition: int
+
+
+def _snapshot_places(layers: Sequence[_Layer]) -> list[int]:
+    return [place for place, layer in enumerate(layers) if layer.kind == _SNAPSHOTS]
+
+
+def _since_snapshot(layers: Sequence[_Layer], back: int = 1) -> Sequence[_Layer]:
+    """Give a partition's layers from its last snapshot on, or with ``back`` 2 from the one before."""
+    places = _snapshot_places(layers)
+    return layers[places[-back] :] if len(places) >= back else layers
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, stored as numbered versions that hold only the rows they change.
 
     A version appears all at once and is never written again. Repeating an upsert therefore changes
-    nothing, and a retried step can read the table as it stood before. A snapshot after every
-    ``snapshot_every`` upserts keeps reads short. Nothing is deleted, and a table has one writer at a time.
+    nothing, and a retried step can read the table as it stood before. A table has one writer at a time.
+
+    Rows are partitioned by ranges of the first key. A partition that has taken ``snapshot_every`` changes
+    is rewritten on its own, and what precedes its previous snapshot expires. A run removes the expired
+    folders that it wrote itself. Those of earlier runs are ignored, and `expired` lists them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    snapshot_every: int = 32
+    snapshot_every: int = 16
 
     def latest_version(self, as_of: int | None = None) -> int | None:
-        """Give the number of the last upsert, or of the last up to ``as_of``; None if there is none."""
-        return max(self._versions(_CHANGES, as_of), default=None)
+        """Give the number of the last upsert, or of the last remaining up to ``as_of``; None if there is none."""
+        return max((version for version in self._versions() if as_of is None or version <= as_of), default=None)
 
     def upsert(self, version: int, changed_rows: Callable[[], DataFrame]) -> None:
         """Insert or replace rows by key as ``version``, unless the table has already come that far."""
-        earlier = self._versions(_CHANGES)
-        if earlier and earlier[-1] >= version:
+        if any(earlier >= version for earlier in self._versions()):
             return
         self._write(_CHANGES, version, changed_rows())
-        if (len(earlier) + 1) % self.snapshot_every == 0:
-            self._write(_SNAPSHOTS, version, self.read())
+        layers = self._layers()
+        if crowded := {number for number, own in layers.items() if len(_since_snapshot(own)) > self.snapshot_every}:
+            self._write(_SNAPSHOTS, version, self.read(partitions=crowded))
+            for folder in self.expired():
+                discard(self.spark, folder)
 
     def changes(self, version: int) -> DataFrame:
-        """Give the rows that one upsert wrote."""
-        return self._scan(_CHANGES, [version]).drop("_version")
+        """Give the rows that a recent upsert wrote."""
+        layers = self._layers(version).values()
+        return self._scan(layer for own in layers for layer in own if layer[:2] == (version, _CHANGES)).drop("_version")
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """Give the current rows, or the rows as they stood after version ``as_of``.
+    def partitions_of(self, ids: Collection[int] | DataFrame) -> set[int]:
+        """Give the partitions that hold these values of the first key."""
+        if isinstance(ids, DataFrame):
+            return {number for (number,) in ids.selectExpr(self._partition()).distinct().collect()}
+        width = RANGE_WIDTHS.get(self.key[0])
+        return {value // width % MAX_PARTITIONS if width else 0 for value in ids}
 
-        Only the changes since the last snapshot are aggregated. The bulk of the table is just filtered.
+    def read(self, as_of: int | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """Give the current rows, or those after a recent version ``as_of``, of all or only some partitions.
+
+        Only the changes since a partition's last snapshot are aggregated. The bulk of it is just filtered.
         """
-        versions, snapshots = self._versions(_CHANGES, as_of), self._versions(_SNAPSHOTS, as_of)
-        if not versions:
-            return empty_table(self.spark, self.schema)
-        kind, base_version = (_SNAPSHOTS, snapshots[-1]) if snapshots else (_CHANGES, versions[0])
-        base = self._scan(kind, [base_version]).drop("_version")
-        later = [version for version in versions if version > base_version]
+        wanted = [own for number, own in self._layers(as_of).items() if partitions is None or number in partitions]
+        current = [_since_snapshot(own) for own in wanted if own]
+        base = self._scan(own[0] for own in current).drop("_version")
+        later = [layer for own in current for layer in own[1:]]
         if not later:
             return base
-        newer = self.changes(later[0]) if len(later) == 1 else self._newest_per_key(self._scan(_CHANGES, later))
+        newer = self._scan(later)
+        newer = self._newest_per_key(newer) if any(len(own) > 2 for own in current) else newer.drop("_version")
         return base.join(newer, list(self.key), "left_anti").select(base.columns).unionByName(newer)
 
+    def expired(self) -> list[str]:
+        """List the folders that no read needs any more. Those of the first and last version stay as markers."""
+        layers, versions = self._layers().values(), self._versions()
+        needed = {layer for own in layers for layer in _since_snapshot(own, 2)}
+        kept = {layer[:2] for layer in needed} | {(version, _CHANGES) for version in versions[:1] + versions[-1:]}
+        stored = {(version, kind) for kind in (_CHANGES, _SNAPSHOTS) for version in self._versions(kind)}
+        parts = [self._folder(layer) for own in layers for layer in own if layer not in needed and layer[:2] in kept]
+        return parts + [f"{self.path}/{kind}/{version}" for version, kind in sorted(stored - kept)]
+
+    def _partition(self) -> str:
+        width = RANGE_WIDTHS.get(self.key[0])
+        return f"pmod(`{self.key[0]}`, {width * MAX_PARTITIONS}L) div {width}" if width else "0L"
+
+    def _folder(self, layer: _Layer) -> str:
+        return f"{self.path}/{layer.kind}/{layer.version}/range={layer.partition}"
+
+    def _versions(self, kind: str = _CHANGES) -> list[int]:
+        return sorted(map(int, list_names(self.spark, f"{self.path}/{kind}", "[0-9]*")))
+
+    def _layers(self, as_of: int | None = None) -> dict[int, list[_Layer]]:
+        """List every partition's layers up to a version, oldest first."""
+        found = [path.split("/")[-3:] for path in list_paths(self.spark, f"{self.path}/*/[0-9]*/range=*")]
+        layers = defaultdict(list)
+        for layer in sorted(_Layer(int(number), kind, int(name.removeprefix("range="))) for kind, number, name in found):
+            layers[layer.partition].append(layer)
+        if as_of is None:
+            return layers
+        if any(len(_snapshot_places(own)) > 1 and _since_snapshot(own, 2)[0].version > as_of for own in layers.values()):
+            raise ValueError(f"version {as_of} of {self.path} has expired")
+        return {number: [layer for layer in own if layer.version <= as_of] for number, own in layers.items()}
+
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in rows.columns if name not in (*self.key, "_version")])
         return rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("row")).select(*self.key, "row.*")
 
-    def _versions(self, kind: str, as_of: int | None = None) -> list[int]:
-        stored = map(int, list_names(self.spark, f"{self.path}/{kind}", "[0-9]*"))
-        return sorted(version for version in stored if as_of is None or version <= as_of)
-
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        folders = [f"{self.path}/{kind}/{version}" for version in versions]
-        return self.spark.read.schema(f"{self.schema}, _version bigint").parquet(*folders)
+    def _scan(self, layers: Iterable[_Layer]) -> DataFrame:
+        folders, schema = list(map(self._folder, layers)), f"{self.schema}, _version bigint"
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        stamped = conform(rows, self.schema).withColumn("_version", F.lit(version).cast("bigint"))
-        # Sorting by key lets a reader that wants a few keys skip most of every file.
-        publish(self.spark, f"{self.path}/{kind}/{version}", stamped.sortWithinPartitions(*self.key).write.parquet)
+        stamped = conform(rows, self.schema).selectExpr("*", f"{version}L AS _version", f"{self._partition()} AS range")
+        # Rebalancing gives a partition few files and still splits a hot one. Sorting lets a reader skip most of each.
+        ordered = stamped.hint("rebalance", "range").sortWithinPartitions("range", *self.key)
+        publish_replaceable(self.spark, f"{self.path}/{kind}/{version}", ordered.write.partitionBy("range").parquet)

@@ -2,27 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triptych.sources.storage import file_size, list_paths, read_small_file
 from triptych.sources.tables import is_parquet, read_table, spread
 
+# Spark's readers pass over names that start so. Such files are fetched directly, up to this size in all.
+_HIDDEN = ("_", ".")
+MAX_HIDDEN_BYTES = 64 << 20
+_COMMIT_MARKER = "_SUCCESS"
+
+
+def _request_id(path: Column) -> Column:
+    return F.regexp_replace(path, "^file:/+", "/").alias("request_id")
+
 
 def as_requests(documents: DataFrame) -> DataFrame:
-    """Turn a whole-file text scan into ``request_id`` and ``body``; the file's name is the id.
+    """Turn a whole-file text scan into ``request_id`` and ``body``; the file's path is the id."""
+    # The path comes encoded as in a URI, where a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return documents.select(_request_id(path), F.col("value").alias("body"))
 
-    Spark does not scan a file of no bytes, so such a file is no request.
-    """
-    # The name comes encoded as in a URI, where a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return documents.select(name.alias("request_id"), F.col("value").alias("body"))
+
+def _hidden_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Fetch the files that ``path`` names, or that lie in the folders it names, and that a scan would not see."""
+    listed = list_paths(spark, path) + list_paths(spark, f"{path}/[_.]*")
+    names = {found: posixpath.basename(found) for found in listed}
+    hidden = [found for found, name in names.items() if name.startswith(_HIDDEN) and name != _COMMIT_MARKER]
+    sizes = {found: size for found in hidden if (size := file_size(spark, found)) is not None}
+    if sum(sizes.values()) > MAX_HIDDEN_BYTES:
+        raise ValueError(f"the files in {path} whose names start with _ or . are too large to be requests")
+    return {found: read_small_file(spark, found).decode(errors="replace") for found in sizes}
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
-    """Read one document per request, from a folder with a file for each or from a Parquet table of them."""
+    """Read one document per request, from a Parquet table of them or from folders with a file for each.
+
+    Every file but a ``_SUCCESS`` marker is a request, also an empty one and one with a hidden name.
+    """
     if is_parquet(path):
         return spread(read_table(spark, path, "request_files"))
-    return as_requests(spark.read.text(path, wholetext=True))
+    scan = spark.read.text(path, wholetext=True)
+    # The scan lists a file of no bytes, but gives it no row.
+    files = dict.fromkeys(map(unquote, scan.inputFiles()), "") | _hidden_files(spark, path)
+    listed = spark.createDataFrame(list(files.items()), "path string, body string")
+    both = listed.select(_request_id(F.regexp_replace("path", ":///", ":/")), "body").union(as_requests(scan))
+    return both.groupBy("request_id").agg(F.max("body").alias("body"))
 
 
 def write_responses(answers: DataFrame, path: str) -> None:

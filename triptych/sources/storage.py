@@ -5,8 +5,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import cache
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -17,6 +18,8 @@ from triptych.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+# The folders that this run has made and may remove again.
+_replaceable: set[str] = set()
 
 
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:
@@ -41,15 +44,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """List the names in a folder that match a glob pattern; none if the folder is missing."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """List the full paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
     found = file_system.globStatus(location)
     if not found:
         return []
     # A long stream leaves thousands of folders. Fetching their names one by one would take seconds.
     paths = spark._jvm.scala.Predef.genericWrapArray(_hadoop(spark, "FileUtil").stat2Paths(found))
-    return [posixpath.basename(path) for path in paths.mkString("\0").split("\0")]
+    return paths.mkString("\0").split("\0")
+
+
+def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List the names in a folder that match a glob pattern; none if the folder is missing."""
+    return [posixpath.basename(path) for path in list_paths(spark, f"{folder}/{pattern}")]
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """Give the bytes of a file, or None for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """Fetch a whole file, whose `file_size` the caller has checked."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def require_absent(spark: SparkSession, *paths: str) -> None:
@@ -85,6 +107,22 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> Non
         raise OSError(f"could not rename {attempt} to {path}")
 
 
+def publish_replaceable(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """`publish` a folder that the library has named itself, and that this run may `discard` once it is superseded."""
+    publish(spark, path, write)
+    _replaceable.add(path)
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this run made it, or its parent, by `publish_replaceable`. Tell whether that was so."""
+    if path not in _replaceable and posixpath.dirname(path) not in _replaceable:
+        return False
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    _replaceable.discard(path)
+    return True
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """`publish` rows as a Parquet table and return a scan of it."""
     publish(rows.sparkSession, path, rows.write.parquet)
@@ -98,8 +136,13 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="triptych-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    """Stand in for the shared folder where one machine is the whole cluster. The session is left as it is."""
+    return tempfile.mkdtemp(prefix="triptych-")
 
 
 def scratch_folder(spark: SparkSession) -> str:

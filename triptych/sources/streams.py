@@ -15,8 +15,9 @@ FILES_PER_BATCH = 1000
 _NO_AGE_LIMIT = "36500d"
 
 
-def _files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NO_AGE_LIMIT)
+def _files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    files = spark.readStream.option("maxFileAge", _NO_AGE_LIMIT)
+    return files if files_per_batch is None else files.option("maxFilesPerTrigger", files_per_batch)
 
 
 def _stream_table(files: DataStreamReader, path: str, table: str) -> DataFrame:
@@ -25,8 +26,10 @@ def _stream_table(files: DataStreamReader, path: str, table: str) -> DataFrame:
     return files.schema(SCHEMAS[table]).parquet(pattern)
 
 
-def stream_lines(spark: SparkSession, path: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Follow a Parquet table of lines, or a folder of text files.
+def stream_lines(
+    spark: SparkSession, path: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Follow a Parquet table of lines, or a folder of text files. Without a limit, a batch takes all that wait.
 
     Text has no line numbers, so it comes with the ``split`` of the file that each line was read from.
     """
@@ -44,7 +47,10 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def stream_requests(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Follow a Parquet table of requests, or a folder with a file for each."""
+    """Follow a Parquet table of requests, or a folder with a file for each.
+
+    Files have to appear whole, so one that is empty or has a hidden name counts as still being written.
+    """
     files = _files(spark, files_per_batch)
     if is_parquet(path):
         return _stream_table(files, path, "request_files")

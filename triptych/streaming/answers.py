@@ -21,7 +21,7 @@ from triptych.sources.storage import exists, materialize
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines, stream_requests
 from triptych.sources.tables import spread
 from triptych.streaming.runner import checkpoint_folder, start
-from triptych.streaming.season import batch_change
+from triptych.streaming.season import apply_batch
 
 
 def read_streamed_answers(spark: SparkSession, response_root: str) -> DataFrame:
@@ -73,17 +73,18 @@ def follow_predictions(
     One stream carries both inputs, so a replayed batch sees the same matches and gives the same answers.
     ``root`` is a season store, which may start from the archive. Totals and pair chemistry are revised with
     every batch. The clusters are refitted only when a request finds them out of date, and each answer
-    names the ``model_version`` behind it.
+    names the ``model_version`` behind it. ``files_per_batch`` limits only the requests: every batch takes all
+    feed files that are waiting, so that no answer rests on a part of them.
     """
     SeasonStore.create(spark, root, ["player_totals", "pair_chemistry"]).reserve_for("follow_predictions")
-    feed_lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
+    feed_lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch=None)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         session, folder = batch.sparkSession, f"{root}/batch-{batch_id}"
         store = SeasonStore(session, root)
         lines = batch.where(F.col("line_text").isNotNull()).select(feed_lines.columns)
         if not lines.isEmpty():
-            store.apply(batch_change(lines, batch_id))
+            apply_batch(store, lines, batch_id)
         if exists(session, folder):
             return
         routed = materialize(on_route(route_requests(spread(batch.dropna(subset="body"))), "predict"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from triptych.jobs.season import INGEST_TABLES, append_batch, create_ingest_tables
 from triptych.jobs.season_tables import SeasonTables
+from triptych.operators.feed import possible_records
 from triptych.sources.storage import reserve
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines, stream_socket
-from triptych.streaming.runner import Handler, checkpoint_folder, events_and_records, start
+from triptych.streaming.runner import Handler, checkpoint_folder, counters_and_records, start
 
 
-def _ingest_handler(spark: SparkSession, table_root: str, names: Sequence[str], first_batch: int = 0) -> Handler:
-    create_ingest_tables(SeasonTables(spark, table_root), names)
+def _ingest_handler(tables: SeasonTables, names: Sequence[str], first_batch: int = 0) -> Handler:
+    create_ingest_tables(tables, names)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         number = first_batch + batch_id
-        append_batch(SeasonTables(batch.sparkSession, table_root), names, *events_and_records(batch, number), number)
+        counters, records = counters_and_records(batch if "counters" in names else possible_records(batch), number)
+        append_batch(replace(tables, spark=batch.sparkSession), names, counters, records, number)
 
     return ingest
 
@@ -31,25 +34,27 @@ def ingest_feed(
     table_root: str,
     *,
     tables: Sequence[str] = INGEST_TABLES,
+    csv: bool = False,
     every_seconds: float | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Consume feed files into the counter, match profile, player goal and minutes tables.
 
     Counters are appended as partial sums, which readers add up. Every match record is appended under its
-    own ``seq``, resent ones included. Malformed and unknown lines are skipped.
+    own ``seq``, resent ones included. Malformed and unknown lines are skipped. ``csv`` appends header CSV
+    instead of Parquet; a root keeps the format that it starts with.
     """
     lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
-    reserve(spark, table_root, "ingest_feed")
-    handle = _ingest_handler(spark, table_root, tables)
+    reserve(spark, table_root, "ingest_feed_as_csv" if csv else "ingest_feed")
+    handle = _ingest_handler(SeasonTables(spark, table_root, csv_ingest=csv), tables)
     return start(lines, checkpoint_folder(table_root, "ingest"), handle, every_seconds)
 
 
 def ingest_connection(lines: DataFrame, table_root: str, every_seconds: float = 1) -> StreamingQuery:
     """Consume a stream of plain lines that cannot be replayed, adding to what earlier connections wrote."""
-    spark = lines.sparkSession
-    reserve(spark, table_root, "ingest_socket")
-    handle = _ingest_handler(spark, table_root, INGEST_TABLES, SeasonTables(spark, table_root).next_batch())
+    tables = SeasonTables(lines.sparkSession, table_root)
+    reserve(tables.spark, table_root, "ingest_socket")
+    handle = _ingest_handler(tables, INGEST_TABLES, tables.next_batch())
     return start(lines, checkpoint_folder(table_root, f"connection-{uuid4().hex}"), handle, every_seconds)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from triptych.jobs.season_store import changed_matches, stored_before
 from triptych.jobs.season_tables import typed
 from triptych.operators import feed, incremental
-from triptych.operators.counters import APPEARANCE, event_counters
+from triptych.operators.counters import APPEARANCE
 from triptych.operators.metrics import NO_PLAYER
 from triptych.operators.skew import lookup
 from triptych.session import run_together
@@ -17,7 +17,7 @@ from triptych.sources.csv_files import read_input
 from triptych.sources.keyed_table import KeyedTable
 from triptych.sources.storage import materialize
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines
-from triptych.streaming.runner import checkpoint_folder, events_and_records, start
+from triptych.streaming.runner import checkpoint_folder, counters_and_records, start
 
 _COUNTERS = ["total_shots", "goals", "fouls"]
 _SUMS = ["events", *_COUNTERS]
@@ -49,13 +49,13 @@ def follow_match_board(
 
     def revise(batch: DataFrame, version: int) -> None:
         session = batch.sparkSession
-        events, records = events_and_records(batch, version)
+        counters, records = counters_and_records(batch, version)
         tallies = KeyedTable(session, f"{root}/board_tallies", _TALLIES, APPEARANCE)
         headers = KeyedTable(session, f"{root}/board_headers", _HEADERS, ["match_id"])
         run_together(
             session,
             [
-                lambda: tallies.upsert(version, lambda: _revised_tallies(events, tallies, version)),
+                lambda: tallies.upsert(version, lambda: _revised_tallies(counters, tallies, version)),
                 lambda: headers.upsert(version, lambda: _revised_headers(records, headers, version)),
             ],
         )
@@ -66,9 +66,8 @@ def follow_match_board(
     return start(lines, checkpoint_folder(root, "match_board"), revise, every_seconds)
 
 
-def _revised_tallies(events: DataFrame, tallies: KeyedTable, version: int) -> DataFrame:
-    sums = [F.count("*").alias("events"), *[F.sum(name).alias(name) for name in _COUNTERS]]
-    added = materialize(event_counters(events).groupBy(*APPEARANCE).agg(*sums))
+def _revised_tallies(counters: DataFrame, tallies: KeyedTable, version: int) -> DataFrame:
+    added = counters.select(*APPEARANCE, *_SUMS)
     return incremental.add_to_stored(added, stored_before(tallies, version, added, "match_id"), APPEARANCE, _SUMS)
 
 
@@ -82,10 +81,10 @@ def _revised_board(tallies: KeyedTable, headers: KeyedTable, teams: DataFrame, v
     touched = changed_matches(version, tallies, headers)
     players = F.count_if(F.col("player_id") != NO_PLAYER).alias("players")
     rows = (
-        touched(tallies.read(version))
+        touched.read(tallies, version)
         .groupBy("match_id", "team_id")
         .agg(players, *[F.sum(name).alias(name) for name in _SUMS])
-        .join(touched(headers.read(version)), "match_id", "left")
+        .join(touched.read(headers, version), "match_id", "left")
         .withColumn("has_record", F.col("source_seq").isNotNull())
     )
     return lookup(rows, teams, "team_id", "left")

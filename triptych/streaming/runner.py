@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triptych.operators.feed import parse_events, parse_records, possible_records
+from triptych.operators import feed
+from triptych.operators.counters import APPEARANCE, COUNTERS, event_counters
 from triptych.operators.skew import number_runs
-from triptych.sources.storage import scratch_scope
+from triptych.sources.storage import materialize, scratch_scope
 from triptych.sources.tables import spread
 
 Handler = Callable[[DataFrame, int], None]
@@ -43,10 +44,22 @@ def checkpoint_folder(root: str, job: str) -> str:
     return f"{root}/checkpoints/{job}"
 
 
-def events_and_records(batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
-    """Parse a batch of feed lines. Records that came as plain text get a ``seq`` in order of arrival."""
-    candidates = possible_records(batch)
-    if "seq" not in batch.columns:
-        placed = number_runs(candidates.withColumn("row", F.monotonically_increasing_id()), [], "split", "row", "place")
-        candidates = placed.withColumn("seq", F.col("place") + (number << _POSITION_BITS))
-    return parse_events(spread(batch)), parse_records(candidates)
+def counters_and_records(batch: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+    """Give a batch's counter sums, each with its number of ``events``, and its match records.
+
+    The lines are scanned and classified once, by an aggregation that folds the events and lets the few records
+    through. Records that came as plain text get a ``seq`` in order of arrival.
+    """
+    has_seq = "seq" in batch.columns
+    lines = feed.classify(spread(batch if has_seq else batch.withColumn("row", F.monotonically_increasing_id())))
+    record = F.when(F.col("kind") == feed.RECORD, F.struct(*(["seq"] if has_seq else ["split", "row"]), "line_text"))
+    counted = event_counters(lines.where(F.col("kind") != feed.REJECTED).withColumn("record", record), "record")
+    sums = [F.expr("count(*) AS events"), *[F.expr(f"sum({name}) AS {name}") for name in COUNTERS]]
+    folded = materialize(counted.groupBy(*APPEARANCE, "record").agg(*sums))
+
+    records = folded.where("record IS NOT NULL").select("record.*")
+    if not has_seq:
+        in_split = records.withColumn("row", F.row_number().over(Window.partitionBy("split").orderBy("row")))
+        placed = number_runs(in_split, [], "split", "row", "place")
+        records = placed.withColumn("seq", F.col("place") + (number << _POSITION_BITS))
+    return folded.where("record IS NULL").drop("record"), feed.parse_records(records)

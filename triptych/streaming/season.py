@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from triptych.jobs.season_store import ARCHIVE_VERSION, Change, SeasonStore, feed_change
+from triptych.jobs.season_store import ARCHIVE_VERSION, SeasonStore, feed_change
+from triptych.operators.feed import possible_records
 from triptych.sources.streams import FILES_PER_BATCH, stream_lines
-from triptych.streaming.runner import checkpoint_folder, events_and_records, start
+from triptych.streaming.runner import checkpoint_folder, counters_and_records, start
 
 
-def batch_change(lines: DataFrame, batch_id: int) -> Change:
-    """Describe a micro-batch of feed lines as a change, leaving room for an archive before the first."""
-    return feed_change(*events_and_records(lines, batch_id), ARCHIVE_VERSION + 1 + batch_id)
+def apply_batch(store: SeasonStore, lines: DataFrame, batch_id: int) -> None:
+    """Apply a micro-batch of feed lines as a change, leaving room for an archive before the first."""
+    counters, records = counters_and_records(lines if "counters" in store.tables else possible_records(lines), batch_id)
+    store.apply(feed_change(lambda: counters, records, ARCHIVE_VERSION + 1 + batch_id))
 
 
 def follow_feed(
@@ -34,7 +36,7 @@ def follow_feed(
     SeasonStore.create(spark, store_root, tables).reserve_for("follow_feed")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        SeasonStore(batch.sparkSession, store_root).apply(batch_change(batch, batch_id))
+        apply_batch(SeasonStore(batch.sparkSession, store_root), batch, batch_id)
 
     lines = stream_lines(spark, feed_path, "feed_lines", files_per_batch)
     return start(lines, checkpoint_folder(store_root, "store"), revise, every_seconds)
