@@ -20,10 +20,11 @@ ODD_TEXTS = [
     "a",
     "  Leading and   trailing  ",
     "it's we'll I'M 12345 3.14 ?!…",
-    "no break   wide　 space   x\x85 y\x1c z​ w",
+    "no\xa0break \xa0 wide\u3000 space\u2028 \u2003x\x85 y\x1c z\u200b w",
     "▁ marked▁ ▁words ▁▁ x",
     "<s> </s> <unk> <|endoftext|> <0x41>",
-    "Größe ÉCOLE İstanbul ſ K señor 日本語 の テキスト 한국어 नमस्ते 👩‍👩‍👧 🙂",
+    "Größe ÉCOLE İstanbul ſ \u212a señor",
+    "日本語 の テキスト 한국어 नमस्ते 👩\u200d👧 🙂",
     "nul\x00inside nul\x00 nul",
     "lines\n\n\nwith \n gaps\r\n\tand tabs \t",
     "x" * 30_000,

@@ -15,10 +15,11 @@ from triptych.llm.chat_template import TEMPLATE, ChatTemplate, format_chats
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
 POSTS = [{"author": {"role": role, "id": 3}, "body": {"text": text}} for role, text in EXCHANGE]
+INCOMPLETE = [{"role": "human", "content": None}, None, {"content": 7}]
 RECORDS = [
     ({"messages": MESSAGES}, "messages", EXCHANGE),
     ({"meta": {"a": [[{"b": [1]}]]}, "messages": MESSAGES, "system": "S"}, "messages", [("system", "S"), *EXCHANGE]),
-    ({"messages": [{"role": "human", "content": None}, None, {"content": 7}]}, "messages", [("human", ""), ("", ""), ("", "7")]),
+    ({"messages": INCOMPLETE}, "messages", [("human", ""), ("", ""), ("", "7")]),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "conversations", EXCHANGE),
     ({"thread": {"posts": POSTS}}, "thread", EXCHANGE),
     ({"instruction": "Q", "input": "", "output": "A"}, "instruction", EXCHANGE),
@@ -73,18 +74,18 @@ def test_any_turns_are_read_back_exactly(spark, template):
     chats = [[(rng.choice(["user", "assistant", text()]), text()) for _ in range(n % 7)] for n in range(400)]
     chats.append([("assistant", odd) for odd in ODD_TEXTS] + [(None, "no role")])
     rendered = format_chats(frame(spark, [(turns,) for turns in chats], f"turns {TURNS}"), template)
-    formatted = F.col("formatted")
-    rows = rendered.select(formatted, template.read_turns(formatted), template.read_loss_text(formatted, F.col("loss_spans")))
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    rows = rendered.select(formatted, template.read_turns(formatted), template.read_loss_text(formatted, spans))
     for turns, (rendering, read, loss) in zip(chats, rows.collect(), strict=True):
         assert read == [(role or "", said or "") for role, said in turns]
         assert loss == "".join(said or "" for role, said in turns if role == "assistant")
         assert list(map(rendering.count, template.controls)) == [len(turns)] * 3 + [0] * len(template.reserved)
 
 
-@pytest.mark.parametrize("controls", [("<a>", "<a>", "<c>"), ("<a>", "><", "<c>"), ("##", "<b>", "<c>"), ("a", "<b>", "<c>")])
+@pytest.mark.parametrize("controls", [("<a>", "<a>"), ("<a>", "><"), ("##", "<b>"), ("a", "<b>")])
 def test_ambiguous_control_strings_are_refused(controls):
     with pytest.raises(ValueError):
-        ChatTemplate(*controls)
+        ChatTemplate(*controls, "<c>")
 
 
 def test_rows_are_gathered_in_order_and_long_conversations_in_parts(spark):

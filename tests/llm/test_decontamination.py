@@ -49,10 +49,8 @@ def test_recall_with_all_allowed_edits_and_no_false_match():
     items = [prose(rng, length) for length in (3, 5, 9, 15, 19, 23, 31, 40, 55, 63, 70, 200)]
     index = BenchmarkIndex(pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))}), 20, 0.99)
     planted = [(number, share) for number in range(len(items)) for share in (0, 0.1, 0.2, 0.2, 0.2, 0.4)] * 6
-    documents = [
-        prose(rng, rng.choice([0, 20])) + edited(rng, items[n], int(share * len(items[n]))) + prose(rng, rng.choice([0, 9]))
-        for n, share in planted
-    ]
+    copies = [edited(rng, items[number], int(share * len(items[number]))) for number, share in planted]
+    documents = [prose(rng, rng.choice([0, 20])) + copy + prose(rng, rng.choice([0, 9])) for copy in copies]
     found = index.search(pa.array(map(" ".join, documents))).to_pylist()
 
     caught = []
@@ -72,7 +70,7 @@ def test_odd_rows_case_and_punctuation(spark, shard_bytes):
     question = "Which Éclair is the best of all the ones sold here?"
     benchmark = frame(spark, [(1, question), (1, question), (2, None), (3, "?!"), (None, "one two three")], ITEMS)
     quoted = "So: WHICH éclair, is the best of\nall the cakes sold here -- one two three"
-    rows = [*enumerate(ODD_TEXTS), (None, quoted), (None, quoted), (98, "which éclair is the best"), (99, question[25:])]
+    rows = [*enumerate(ODD_TEXTS), (None, quoted), (None, quoted), (98, question[:24]), (99, question[25:])]
     found = find_contamination(with_clashes(frame(spark, rows), "matches", "row"), benchmark, shard_bytes=shard_bytes)
     results = found.collect()
     assert len(results) == len(rows)
@@ -96,5 +94,6 @@ def test_the_query_flags_the_documents_that_hold_an_item(spark, sample_data):
     items = [text for (text,) in stored(sample_data, "benchmark", "text")]
     documents = stored(sample_data, "documents", "doc_id", "text")
     expected = {doc_id: any(item in text for item in items) for doc_id, text in documents}
-    assert dict(queries.benchmark_contamination(spark, sample_data).select("doc_id", "contaminated").collect()) == expected
+    flagged = queries.benchmark_contamination(spark, sample_data).select("doc_id", "contaminated")
+    assert dict(flagged.collect()) == expected
     assert any(expected.values())

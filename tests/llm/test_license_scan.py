@@ -12,7 +12,7 @@ from triptych.llm import queries
 from triptych.llm.license_scan import WORD, scan_licenses
 from triptych.llm.license_templates import NAMES, TEMPLATES, Template
 
-FRAGMENTS = ["GNU general public", "License", "licensé", "Apache", "CC", "by", "MİT", "mit", "x", "the", "under", "2.0"]
+FRAGMENTS = ["GNU general public", *"License licensé Apache CC by MİT mit x the under 2.0".split()]
 
 
 def words_of(text):
@@ -22,20 +22,19 @@ def words_of(text):
 def places_of_names(text):
     words = words_of(text)
     phrases = [(words_of(name.text), name.label) for name in NAMES]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    return [(at, label) for at in range(len(words)) for own, label in phrases if words[at : at + len(own)] == own]
 
 
 def test_every_place_of_a_name_in_random_and_odd_texts(spark):
     rng = random.Random(7)
     texts = [
-        "".join(word + rng.choice([" ", " ", "-", "_", "\n", " "]) for word in rng.choices(FRAGMENTS, k=n % 30))
+        "".join(word + rng.choice([" ", " ", "-", "_", "\n", "\xa0"]) for word in rng.choices(FRAGMENTS, k=n % 30))
         for n in range(500)
     ]
     texts += [*ODD_TEXTS, "cc by " * 3000, "mit license", "mit"]
     found = scan_licenses(with_clashes(numbered(spark, texts), "words", "template", "n_words"))
-    assert {row.doc_id: (row.n_words, [(n.start, n.label) for n in row.notices if n.exact]) for row in found.collect()} == {
-        doc_id: (len(words_of(text)), places_of_names(text)) for doc_id, text in enumerate(texts)
-    }
+    exact = [(row.n_words, [(n.start, n.label) for n in row.notices if n.exact]) for row in sorted(found.collect())]
+    assert exact == [(len(words_of(text)), places_of_names(text)) for text in texts]
     assert not runs_python(found)
 
 
@@ -58,12 +57,14 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
         ([word for at in range(0, 40, 10) for word in notice[at + 5 : at + 10] + notice[at : at + 5]], []),
     ]
     found = scan_licenses(numbered(spark, [" ".join(words) for words, _ in cases]), [Template("x", " ".join(notice))])
-    assert [[(n.start, n.end, n.score) for n in row.notices] for row in sorted(found.collect())] == [s for _, s in cases]
+    spans = [[(n.start, n.end, n.score) for n in row.notices] for row in sorted(found.collect())]
+    assert spans == [expected for _, expected in cases]
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(None, "CC BY"), (None, "CC BY"), (None, "by cc it")]
-    assert sorted((row.n_words, len(row.notices)) for row in scan_licenses(frame(spark, rows)).collect()) == [(2, 1), (3, 0)]
+    found = scan_licenses(frame(spark, rows)).collect()
+    assert sorted((row.n_words, len(row.notices)) for row in found) == [(2, 1), (3, 0)]
     assert scan_licenses(numbered(spark, [])).collect() == []
     with pytest.raises(ValueError, match="a word each"):
         scan_licenses(numbered(spark, []), [Template("x", "...")])

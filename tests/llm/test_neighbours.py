@@ -62,7 +62,8 @@ def test_recall(spark, shape):
 
 def test_unusable_vectors_ties_repeats_and_short_vectors(spark):
     usable = [(0, [1, 0]), (5, [1, 1]), (5, [1, 1]), (3, [1, -1]), (4, [1]), (9, [3e38, 0])]
-    unusable = [(1, None), (2, [0, 0]), (6, [1, None]), (7, [math.nan, 1]), (8, [-math.inf, 1]), (100, []), (None, [1, 0])]
+    unusable = [(1, None), (2, [0, 0]), (6, [1, None]), (7, [math.nan, 1]), (8, [-math.inf, 1])]
+    unusable += [(100, []), (None, [1, 0])]
     rows = with_clashes(frame(spark, usable + unusable, VECTORS), "list", "rank", "distance")
     found = search(build_index(rows), rows.where("vec_id % 100 = 0"))
     assert sorted(found.collect()) == [(0, 1, 4, 0), (0, 2, 3, 1), (0, 3, 5, 1), (0, 4, 9, float(np.float32(3e38)))]

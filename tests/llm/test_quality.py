@@ -72,7 +72,8 @@ def test_odd_rows_get_scores_and_keep_their_columns(spark):
     scored = with_quality(with_statistics(docs), model).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scored)
     assert [row.predicted for row in scored[:3]] == [1, 1, 0] and scored[3].score == scored[4].score
-    assert drop_poor_quality(docs, model).collect() == [row for row, own in zip(docs.collect(), scored) if own.predicted]
+    accepted = [row for row, own in zip(docs.collect(), scored) if own.predicted]
+    assert drop_poor_quality(docs, model).collect() == accepted
     assert drop_poor_quality(numbered(spark, []), model).collect() == []
 
 
@@ -91,4 +92,5 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_data, tmp_
     assert [row.score for row in again] == pytest.approx([row.score for row in scores], abs=1e-4)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in scores)
     labels = dict(stored(sample_data, "labels", "doc_id", "quality"))
-    assert np.mean([row.predicted == labels[row.doc_id] for row in scores if row.held_out and row.doc_id in labels]) > 0.95
+    tested = [row for row in scores if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.95

@@ -12,7 +12,8 @@ from triptych.llm.secret_scan import BASE_RULES, RULES, Rule, read_ledger, redac
 
 # All credentials in this file are made up.
 ACCESS, HEX = "AKIA" + "EXAMPLE0" * 2, "0123456789abcdef" * 2
-FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "é", "🙂", "abc", "x.y/z+", "AKIA", ACCESS, HEX]
+FRAGMENTS = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "é", "🙂", "abc", "x.y/z+"]
+FRAGMENTS += ["AKIA", ACCESS, HEX]
 PLAIN_RULES = [
     ("assign", BASE_RULES[0].pattern, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
@@ -97,7 +98,8 @@ def test_no_documents(spark, tmp_path):
 def test_the_query_counts_and_digests_the_base_spans(spark, sample_data):
     expected = []
     for doc_id, text in stored(sample_data, "documents", "doc_id", "text"):
-        kinds, listed = [span[0] for span in by_hand(text)], ",".join("{}:{}:{}".format(*span) for span in by_hand(text))
+        kinds = [span[0] for span in by_hand(text)]
+        listed = ",".join("{}:{}:{}".format(*span) for span in by_hand(text))
         counts = map(kinds.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert sorted(queries.secret_findings(spark, sample_data).collect()) == sorted(expected)

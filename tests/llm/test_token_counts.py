@@ -15,11 +15,9 @@ from triptych.llm.batches import balanced_slices
 from triptych.llm.tables import PIECES_FILE, tokenizer_file
 from triptych.llm.token_counts import JsonCounter, PieceCounter, count_batch, count_tokens
 
-COUNTERS = {
-    name: kind(Path(tokenizer_file(name)).read_bytes())
-    for name, kind in {PIECES_FILE: PieceCounter, "byte_bpe_50k.json": JsonCounter, "word_bpe_49k.json": JsonCounter}.items()
-}
-FRAGMENTS = [" ", "  ", "\n", "\t", "▁", " ", "　", "\x85", "a", "the", "é", "語", "न", "🙂", ".", "'s", "7", "<s>"]
+KINDS = {PIECES_FILE: PieceCounter, "byte_bpe_50k.json": JsonCounter, "word_bpe_49k.json": JsonCounter}
+COUNTERS = {name: kind(Path(tokenizer_file(name)).read_bytes()) for name, kind in KINDS.items()}
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u3000", "\x85", *"▁ a the é 語 न 🙂 . 's 7 <s>".split()]
 
 
 def whole_count(name, text):

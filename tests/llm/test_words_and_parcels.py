@@ -16,7 +16,7 @@ LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aAbÉ\x00 \n\x0b ", max_size=40) | st.text("ab", max_size=30)))
+@given(st.lists(st.text("aAbÉ\x00 \n\x0b\xa0", max_size=40) | st.text("ab", max_size=30)))
 def test_words_are_split_at_ascii_white_space_and_hash_alike_only_if_equal(texts):
     words = split_words(pa.array(["skipped", *texts])[1:], LOWER_CASE)
     expected = [blank_separated(ascii_lower(text)) for text in texts]

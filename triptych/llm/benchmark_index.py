@@ -97,7 +97,7 @@ class _SizeClass:
 
 
 class BenchmarkIndex:
-    """Finds the items, by ``item_id`` and ``text``, that a text holds with up to ``edit_percent`` of their words edited."""
+    """Finds items (``item_id``, ``text``) that a text holds with up to ``edit_percent`` of their words edited."""
 
     def __init__(self, items: pa.Table, edit_percent: int, recall: float) -> None:
         words = _plain_words(items["text"].combine_chunks())

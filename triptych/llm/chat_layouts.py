@@ -110,8 +110,10 @@ def field_paths(value: Column, depth: int, prefix: Column) -> Column:
     def in_field(entry: Column) -> Column:
         return field_paths(entry["value"], depth - 1, F.concat_ws(".", prefix, F.translate(entry["key"], ".[", "__")))
 
-    in_elements = F.transform(elements, lambda element: field_paths(element, depth - 1, F.concat_ws("", prefix, F.lit("[]"))))
-    nested = F.coalesce(F.transform(F.map_entries(fields), in_field), in_elements)
+    def in_element(element: Column) -> Column:
+        return field_paths(element, depth - 1, F.concat_ws("", prefix, F.lit("[]")))
+
+    nested = F.coalesce(F.transform(F.map_entries(fields), in_field), F.transform(elements, in_element))
     return F.coalesce(F.array_distinct(F.flatten(nested)), F.array(prefix))
 
 

@@ -18,6 +18,8 @@ from triptych.llm.expressions import let
 
 LOSS_ROLE = "assistant"
 
+_PLACED = "struct<length: int, spans: array<struct<start: int, end: int>>>"
+
 
 def _literal(text: str) -> str:
     """Write a Java pattern that matches exactly this text."""
@@ -62,8 +64,8 @@ class ChatTemplate:
 
         def escaped(turn: Column) -> Column:
             header = F.concat(F.lit(self.opening), self.escape(turn["role"]), F.lit(self.divider))
-            is_trained = turn["role"] == LOSS_ROLE
-            return F.struct(header.alias("header"), self.escape(turn["text"]).alias("body"), is_trained.alias("trained"))
+            body, is_trained = self.escape(turn["text"]), turn["role"] == LOSS_ROLE
+            return F.struct(header.alias("header"), body.alias("body"), is_trained.alias("trained"))
 
         def place(state: Column, turn: Column) -> Column:
             start = state["length"] + F.length(turn["header"])
@@ -74,8 +76,7 @@ class ChatTemplate:
 
         def assemble(parts: Column) -> Column:
             pieces = F.transform(parts, lambda turn: F.concat(turn["header"], turn["body"], F.lit(self.closing)))
-            blank = F.struct(F.lit(0), F.array()).cast("struct<length: int, spans: array<struct<start: int, end: int>>>")
-            spans = F.aggregate(parts, blank, place)["spans"]
+            spans = F.aggregate(parts, F.struct(F.lit(0), F.array()).cast(_PLACED), place)["spans"]
             return F.struct(F.array_join(pieces, "").alias("formatted"), spans.alias("loss_spans"))
 
         return let(F.transform(turns, escaped), assemble)

@@ -34,7 +34,9 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> tuple[int, Iterator[pa.Ta
     return count, (items.where(shard == number).toArrow() for number in range(count))
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, edit_percent: int, recall: float, shard_bytes: int) -> DataFrame:
+def _with_matches(
+    docs: DataFrame, benchmark: DataFrame, edit_percent: int, recall: float, shard_bytes: int
+) -> DataFrame:
     """Give every document as a ``row`` with its ``matches``."""
     if not 0 <= edit_percent <= 30 or not 0 < recall < 1:
         raise ValueError("up to 30 percent of the words may be edited, and recall must lie between 0 and 1")

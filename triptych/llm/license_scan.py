@@ -82,7 +82,8 @@ def _votes(docs: DataFrame, grams: DataFrame, widths: Sequence[int]) -> DataFram
     positions = split.select("*", F.posexplode_outer("words").alias("position", "word"))
     hashes = F.array(*[_gram_hash("words", F.col("position"), width) for width in widths])
     rolling = positions.withColumn("hash", F.explode_outer(hashes))
-    hits = rolling.join(F.broadcast(grams.withColumn("hash", _gram_hash("gram", F.lit(0), max(widths)))), "hash", "left")
+    hashed_grams = grams.withColumn("hash", _gram_hash("gram", F.lit(0), max(widths)))
+    hits = rolling.join(F.broadcast(hashed_grams), "hash", "left")
     hits = hits.where(F.col("template").isNotNull() | (F.coalesce("position", F.lit(0)) == 0))
     same_words = F.slice("words", F.col("position") + 1, F.size("gram")) == F.col("gram")
     return hits.select(

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +58,9 @@ def _first_hits(hits: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
     return distinct.filter(expand(np.diff(run_bounds(distinct["query_id"].to_numpy())))[1] < k)
 
 
-def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
+def _nearest(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> pa.RecordBatch:
     """Give the exact `_HITS` within one block. A matrix product only shortlists, with a margin for its rounding."""
     is_other = query_ids[:, None] != ids
     rough = np.where(is_other, squared_distances(queries, vectors), np.inf)
@@ -69,7 +70,8 @@ def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vector
     distances = np.zeros(len(query))
     for pairs in row_blocks(len(query), queries.shape[1]):
         distances[pairs] = np.sqrt(np.cumsum(np.square(queries[query[pairs]] - vectors[vector[pairs]]), axis=1)[:, -1])
-    return _first_hits([pa.record_batch({"query_id": query_ids[query], "vec_id": ids[vector], "distance": distances})], k)
+    hits = pa.record_batch({"query_id": query_ids[query], "vec_id": ids[vector], "distance": distances})
+    return _first_hits([hits], k)
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
