@@ -7,7 +7,17 @@ from pathlib import Path
 import pytest
 
 from tests import odd_tables
-from tests.building import event, event_line, received, record, record_line, side, write_parquet, write_tables, write_text
+from tests.building import (
+    event,
+    event_line,
+    received,
+    record,
+    record_line,
+    side,
+    write_parquet,
+    write_tables,
+    write_text,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.failing import stop_before_writing
 from triptych.jobs import season
@@ -54,7 +64,8 @@ def test_stopped_compactions_and_batches_lose_and_double_nothing(spark, odd_data
     assert len(list(Path(tables.path("counters")).glob("*/part-*"))) == 1
     assert_matches_sql(tables.read("counters"), feed_sql.FEED_INGEST, odd_data)
     latest = f"SELECT match_id, seq AS source_seq, 1::BIGINT AS profile_rows FROM ({feed_sql.LATEST_FEED_RECORDS})"
-    assert_matches_sql(describe_ingest(tables).select("match_id", "source_seq", "profile_rows").dropna(), latest, odd_data)
+    recorded = describe_ingest(tables).select("match_id", "source_seq", "profile_rows").dropna()
+    assert_matches_sql(recorded, latest, odd_data)
     season.compute_metrics(spark, tables.root, tables.root, csv_input=csv)
     assert_matches_sql(season.describe_metrics(tables), _FEED_METRICS, odd_data)
 

@@ -100,7 +100,8 @@ def test_coverage_counts_unattributed_events_and_unlisted_players(spark, dispute
 
 
 def test_a_label_is_cut_at_its_last_comma_and_fits_either_order(spark):
-    labels = ["South - North, United, 0 - 9", "North, United - South,", "North, United - South", "south - North, United,"]
+    labels = ["South - North, United, 0 - 9", "North, United - South,"]
+    labels += ["North, United - South", "south - North, United,"]
     bodies = [json.dumps({"date": "2021-08-07", "label": label}) for label in labels]
     records = [record(n, side(1), side(2), winner=n) for n in (5, 4)]
     records += [record(2, side(1), side(2), side(3)), record(1, side(1), side(2), date_utc="2021-08-08 14:00:00")]
@@ -130,7 +131,7 @@ def test_equal_errors_choose_the_largest_penalty_and_a_clean_line_none(spark):
     schema = "player_id bigint, x double, y double"
     # Ids -1 and 4 share a fold. Either fold is predicted the mean of the other, so every error is 0.25.
     level = age_model.cross_validate(frame(spark, [(-1, 1.0, 0.5), (4, 1.0, 0.5), (5, 2.0, 0.75)], schema))
-    assert_rows(level, [(penalty, 3, 0.25, 0.25, penalty == "0.3") for penalty in ("0", "0.003", "0.01", "0.03", "0.3")])
+    assert_rows(level, [(name, 3, 0.25, 0.25, name == "0.3") for name in ("0", "0.003", "0.01", "0.03", "0.3")])
     line = age_model.cross_validate(frame(spark, [(n, float(n), n / 10) for n in range(10)], schema))
     assert_rows(line.where("chosen"), [("0", 10, 0.0, 0.0, True)])
 

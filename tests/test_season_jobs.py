@@ -191,6 +191,6 @@ def test_a_stopped_or_repeated_refresh_leaves_one_table_that_answers_requests(sp
     once, twice = (predictions.refresh_predictions(spark, root, model_root) for _ in range(2))
     assert once.inputFiles() == twice.inputFiles() and sorted(once.collect()) != sorted(archived)
     assert set(Path(model_root).rglob("*")) == model_files
-    request_path, players = table_path(odd_data, "request_files"), table_path(odd_data, "players")
-    answered = answers.answer_requests(spark, request_path, root, f"{root}/out", players_path=players, routes=["predict"])
+    asked, players = table_path(odd_data, "request_files"), table_path(odd_data, "players")
+    answered = answers.answer_requests(spark, asked, root, f"{root}/out", players_path=players, routes=["predict"])
     assert_predictions(answered.where("route = 'predict'"), once, range(1, 10))

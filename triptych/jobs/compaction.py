@@ -49,7 +49,7 @@ def compact_ingest(spark: SparkSession, table_root: str, *, csv: bool = False) -
 
 
 def describe_ingest(tables: SeasonTables) -> DataFrame:
-    """Give per match the rows that each ingest table stores, their sums, and the ``source_seq`` of its latest record."""
+    """Give per match the rows in each ingest table, their sums, and the ``source_seq`` of its latest record."""
     parts = [
         tables.read("counters").selectExpr("match_id", "1 AS counter_rows", *COUNTERS),
         tables.read("match_profiles").selectExpr("match_id", "1 AS profile_rows", "seq"),

@@ -31,7 +31,7 @@ def build_adjacency(
     *,
     targets_per_slice: int = graph.TARGETS_PER_SLICE,
 ) -> DataFrame:
-    """Write the adjacency file of an edge list, with one line per source, and the rank file that ranking starts from."""
+    """Write the adjacency file of an edge list, a line per source, and the rank file that ranking starts from."""
     require_absent(spark, adjacency_path, rank_path)
     lists = materialize(with_neighbor_list(graph.adjacency(read_edges(spark, edge_path), targets_per_slice)))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triptych.jobs.season_store import ARCHIVE_VERSION, STORE_TABLES, SeasonStore, archive_change, feed_change
 from triptych.operators import feed

@@ -122,11 +122,12 @@ class KeyedTable:
         """List every partition's layers up to a version, oldest first."""
         found = [path.split("/")[-3:] for path in list_paths(self.spark, f"{self.path}/*/[0-9]*/range=*")]
         layers = defaultdict(list)
-        for layer in sorted(_Layer(int(number), kind, int(name.removeprefix("range="))) for kind, number, name in found):
+        for layer in sorted(_Layer(int(version), kind, int(name.split("=")[1])) for kind, version, name in found):
             layers[layer.partition].append(layer)
         if as_of is None:
             return layers
-        if any(len(_snapshot_places(own)) > 1 and _since_snapshot(own, 2)[0].version > as_of for own in layers.values()):
+        trimmed = [_since_snapshot(own, 2) for own in layers.values() if len(_snapshot_places(own)) > 1]
+        if any(own[0].version > as_of for own in trimmed):
             raise ValueError(f"version {as_of} of {self.path} has expired")
         return {number: [layer for layer in own if layer.version <= as_of] for number, own in layers.items()}
 
