@@ -11,8 +11,18 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, ascii_lower, blank_separated, edited, frame, numbered, prose, stored, with_clashes
-from triptych.llm import queries
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    ascii_lower,
+    blank_separated,
+    edited,
+    frame,
+    numbered,
+    prose,
+    stored,
+    with_clashes,
+)
+from triptych.llm import jaccard_join, queries
 from triptych.llm.components import connected_components
 from triptych.llm.jaccard_join import drop_near_duplicates, jaccard_components, probe_tiles
 
@@ -63,8 +73,8 @@ def related_documents():
     ("width", "percent", "limits"),
     [
         (5, 80, {}),
-        (5, 80, {"block_bytes": 40_000, "hop_bits": 2, "max_members": 7, "slice_entries": 5}),
-        (2, 50, {"max_members": 30}),
+        (5, 80, {"block_bytes": 40_000, "hop_bits": 2, "family_members": 7, "slice_entries": 5}),
+        (2, 50, {"family_members": 30}),
     ],
 )
 def test_copies_chains_shared_passages_and_odd_texts(spark, width, percent, limits):
@@ -73,6 +83,25 @@ def test_copies_chains_shared_passages_and_odd_texts(spark, width, percent, limi
     assert sorted(result.collect()) == brute_force(rows, width, percent)
 
 
+def test_hubs_spare_most_comparisons_in_a_large_group_and_change_no_component(spark, monkeypatch):
+    rng, compared, links = random.Random(6), [], jaccard_join._links
+    base = prose(rng, 150)
+    rows = related_documents() + [(1000 + n, " ".join(edited(rng, base, 1))) for n in range(900)]
+
+    def count_pairs(families, pairs, *arguments, **options):
+        """Count the comparisons within the large group, whose ids start at 1000."""
+        compared[-1] += pairs.where("left_id >= 1000").count()
+        return links(families, pairs, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_links", count_pairs)
+    expected = brute_force(rows)
+    for count_links, columns in ((True, 4), (False, 3)):
+        compared.append(0)
+        result = jaccard_components(frame(spark, rows), count_links=count_links, family_members=10, slice_entries=8)
+        assert sorted(result.collect()) == [row[:columns] for row in expected]
+    assert compared[1] < compared[0] / 4
+
+
 def test_the_threshold_itself_links_and_one_row_of_each_group_stays(spark):
     words = prose(random.Random(1), 104)
     rows = [(7, " ".join(words)), (8, " ".join(words[:84])), (9, " ".join(words[21:]))]

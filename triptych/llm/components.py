@@ -9,11 +9,15 @@ from triptych.operators.skew import lookup
 from triptych.sources.storage import empty_table, materialize
 
 
-def _choose_parents(edges: DataFrame, priority: Column) -> DataFrame:
-    """Give every node the ``other`` node of least priority among its neighbours and itself."""
-    pairs = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    neighbours = pairs.select("node", F.explode(F.array("a", "b")).alias("other"))
-    return neighbours.groupBy("node").agg(F.min_by("other", priority).alias("parent"))
+def _choose_parents(edges: DataFrame, seed: int) -> DataFrame:
+    """Give every node the node of least priority among its neighbours and itself. Seed 0 ranks nodes by their ids."""
+
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node) if seed else F.col(node)
+
+    preferred = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("preferred"))
+    return ends.groupBy("node").agg(F.min_by("preferred", priority("preferred")).alias("parent"))
 
 
 def _contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
@@ -31,8 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        priority = F.xxhash64(F.lit(len(passes)), "other") if passes else F.col("other")
-        passes.append(materialize(_choose_parents(edges, priority)))
+        passes.append(materialize(_choose_parents(edges, len(passes))))
         edges = materialize(_contract(edges, passes[-1]))
     if not passes:
         return empty_table(edges.sparkSession, "node long, component long")

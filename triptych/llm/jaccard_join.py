@@ -7,8 +7,8 @@ Zhang and Chang, "Leveraging Set Relations in Exact Set Similarity Join" (2017):
   of the shingle. The first entry that fails the position filter rules out the rest of its block.
 * Highly similar sets form a family, whose intersections are derived from those of its pivot.
 
-No pair of documents is ever emitted. Exact copies are one set, and two families report only how many
-links each member has and the smallest member that it reaches.
+No pair of documents is ever emitted. Exact copies are one set, and two families report only which of
+their components join and how many links each member has.
 """
 
 from __future__ import annotations
@@ -26,15 +26,19 @@ from triptych.llm.batches import BATCH_BYTES, limit_batches, whole_groups, whole
 from triptych.llm.components import connected_components
 from triptych.llm.expressions import text_digest
 from triptych.llm.parcels import HOP_BITS, bucket_bits
-from triptych.llm.set_families import FAMILIES, LINKS, MAX_MEMBERS, families_of, form_families, summarise_links
+from triptych.llm.set_families import FAMILIES, LINKS, families_of, form_families, summarise_links
 from triptych.llm.shingle_sets import shingle_sets
 from triptych.operators.skew import lookup
-from triptych.sources.storage import materialize
+from triptych.sources.storage import empty_table, materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+FAMILY_MEMBERS = 1024
 SLICE_ENTRIES = 128
 
+# A set with more shared shingles than this takes the room of several members.
+_MEMBER_SHINGLES = 1024
+
 
 def probe_tiles(entries: pa.RecordBatch) -> pa.RecordBatch:
     """Give the pairs of families that pass the position filter, from entries sorted by tile, size and position."""
@@ -59,26 +63,46 @@ def probe_tiles(entries: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"left_id": np.minimum(*ends), "right_id": np.maximum(*ends)})
 
 
-def _families(sets: DataFrame, percent: int, max_members: int) -> DataFrame:
-    """Bring together the sets with the same least shingle hash. Ranges cut a large group between tasks."""
+def _families(sets: DataFrame, percent: int, family_members: int) -> tuple[DataFrame, DataFrame]:
+    """Form families among the sets with the same least shingle hash, their ``anchor``.
+
+    An anchor with too many sets for one family is salted into several groups. These anchors are returned too.
+    """
     linkable = sets.where(F.size("shared") > 0).drop("digest").withColumn("anchor", F.array_min("shared"))
-    ordered = linkable.repartitionByRange("anchor", "set_id").sortWithinPartitions("anchor", "set_id")
-    schema = from_arrow_schema(FAMILIES)
-    return ordered.mapInArrow(lambda batches: (form_families(batch, percent, max_members) for batch in batches), schema)
+    salts = F.ceil(F.sum(F.ceil(F.size("shared") / _MEMBER_SHINGLES)) / family_members)
+    crowded = materialize(linkable.groupBy("anchor").agg(salts.alias("salts")).where("salts > 1"))
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("salts")))
+    grouped = lookup(linkable, crowded, "anchor", "left").withColumn("group", group).repartition("group")
+
+    def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (form_families(batch, percent) for batch in whole_groups(batches, "group"))
+
+    families = grouped.sortWithinPartitions("group", "set_id").mapInArrow(form, from_arrow_schema(FAMILIES))
+    return materialize(families), crowded
 
 
 def _candidates(families: DataFrame, slice_entries: int) -> DataFrame:
-    """Find the pairs of different families that may hold a link.
+    """Find the pairs of families that may hold a link. Those with the same ``hub`` need not be among them.
 
-    A long index list is cut into slices, and every two of them form a tile, whose entries have the
-    sides 1 and -1. A slice is also a tile on its own, with side 0.
+    A long index list is cut into slices, and every two of them form a tile, whose entries have the sides 1 and -1.
+    A slice is also a tile on its own, with side 0. The entries of the list's commonest hub get the slices with
+    negative numbers, which form no tiles with each other.
     """
     fields = [F.col(f"entries.{name}").alias(name) for name in ("shingle", "size", "reach")]
-    entries = families.select("family_id", F.inline(F.arrays_zip(*fields)))
-    lists = entries.groupBy("shingle").count().where(F.col("count") > 1)
-    listed = lookup(entries, lists.select("shingle", F.ceil(F.col("count") / slice_entries).alias("slices")), "shingle")
-    own, other = F.pmod(F.xxhash64("family_id"), F.col("slices")), F.col("other")
-    tiled = listed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).select(
+    entries = families.select("family_id", "hub", F.inline(F.arrays_zip(*fields)))
+    by_hub = entries.groupBy("shingle", "hub").agg(F.count("*").alias("entries"), F.count("hub").alias("joined"))
+    lists = by_hub.groupBy("shingle").agg(
+        F.max(F.struct("joined", "hub"))["hub"].alias("commonest"),
+        F.ceil(F.max("joined") / slice_entries).alias("hub_slices"),
+        F.ceil((F.sum("entries") - F.max("joined")) / slice_entries).alias("slices"),
+        F.sum("entries").alias("length"),
+    )
+    listed = lookup(entries, lists.where("length > 1 AND slices > 0"), "shingle")
+
+    in_hub, lot, other = F.col("hub") == F.col("commonest"), F.xxhash64("family_id"), F.col("other")
+    own = F.when(in_hub, -1 - F.pmod(lot, F.col("hub_slices"))).otherwise(F.pmod(lot, F.col("slices")))
+    others = F.sequence(F.when(in_hub, 0).otherwise(-F.col("hub_slices")), F.col("slices") - 1)
+    tiled = listed.withColumn("other", F.explode(others)).select(
         F.xxhash64("shingle", F.least(own, other), F.greatest(own, other)).alias("tile"),
         F.signum(own - other).cast("int").alias("side"),
         *("family_id", "size", "reach"),
@@ -88,20 +112,41 @@ def _candidates(families: DataFrame, slice_entries: int) -> DataFrame:
     return pairs.distinct()
 
 
-def _links(families: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
-    """Compare the members of every candidate pair of families, and those of every family among themselves."""
-    pairs = candidates
+def _links(families: DataFrame, pairs: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """Compare the members of these pairs of families, and store the summed rows of `summarise_links`."""
     for side in ("left", "right"):
         pairs = lookup(pairs, families.select("family_id", "family").toDF(f"{side}_id", side), f"{side}_id")
-    inner = families.where(F.size("family.ids") > 1).select("family", "family")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(families_of(batch["left"]), families_of(batch["right"]))
-            rows = np.concatenate([summarise_links(left, right, percent) for left, right in both])
+            rows = np.concatenate([summarise_links(left, right, percent, count_links) for left, right in both])
             yield pa.record_batch(list(rows.T.copy()), ["set_id", "root", "links"])
 
-    return pairs.select("left", "right").union(inner).mapInArrow(compare, LINKS)
+    summaries = pairs.select("left", "right").mapInArrow(compare, LINKS)
+    return materialize(summaries.groupBy("set_id", "root").agg(F.sum("links").alias("links")))
+
+
+def _hubs(families: DataFrame, crowded: DataFrame, percent: int, slice_entries: int) -> DataFrame:
+    """Give the families of large groups a ``hub``: a family that they are known to be connected with.
+
+    The connected families of a crowded anchor are compared with its largest, and then these with each other.
+    """
+    is_connected = F.array_min("family.roots") == F.array_max("family.roots")
+    connected = families.where(is_connected).select("family_id", "anchor", F.size("family.ids").alias("members"))
+    tried = lookup(connected, crowded, "anchor", "left_semi")
+    largest = tried.groupBy("anchor").agg(F.max(F.struct("members", "family_id"))["family_id"].alias("hub"))
+    pairs = materialize(lookup(tried, largest, "anchor").where("family_id <> hub").select("family_id", "hub"))
+    joins = _links(families, pairs.toDF("left_id", "right_id"), percent, count_links=False)
+    ends = {"set_id": F.greatest("family_id", "hub"), "root": F.least("family_id", "hub")}
+    spokes = pairs.withColumns(ends).join(joins, list(ends), "left_semi").select("family_id", "hub")
+    centres = pairs.select(F.col("hub").alias("family_id"), "hub").distinct()
+    hubs = materialize(spokes.union(centres))
+    if centres.count() < 2:
+        return hubs
+    bridges = _links(families, _candidates(families.join(centres, "family_id"), slice_entries), percent, False)
+    firsts = connected_components(bridges.drop("links").toDF("a", "b")).toDF("hub", "first")
+    return materialize(lookup(hubs, firsts, "hub", "left").select("family_id", F.coalesce("first", "hub").alias("hub")))
 
 
 def jaccard_components(
@@ -109,9 +154,10 @@ def jaccard_components(
     width: int = SHINGLE_WORDS,
     percent: int = PERCENT,
     *,
+    count_links: bool = True,
     block_bytes: int = BATCH_BYTES,
     hop_bits: int = HOP_BITS,
-    max_members: int = MAX_MEMBERS,
+    family_members: int = FAMILY_MEMBERS,
     slice_entries: int = SLICE_ENTRIES,
 ) -> DataFrame:
     """Give every ``doc_id`` its ``n_shingles``, ``component_id`` and ``n_links``.
@@ -121,9 +167,13 @@ def jaccard_components(
     of their union. ``n_links`` counts the other documents linked, and ``component_id`` is the smallest id that
     links lead to, the document's own included.
 
+    Counting links takes a comparison of every two families in a group of near copies. Without ``count_links`` that
+    column is left out, and families that are already known to be connected are not compared, so a huge group
+    costs in proportion to its size. The components are the same.
+
     A null text or one without words has an empty set and links with nothing. Rows without an id are left
     out. Rows with the same id are one document, with the text of the greatest SHA-256 if they differ.
-    Other columns are ignored. The keyword arguments bound what one task holds, and never change the result.
+    Other columns are ignored. The other keywords bound what one task holds, and never change the result.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must be from 1 to 100 percent")
@@ -132,24 +182,32 @@ def jaccard_components(
     texts = texts.where(F.col("doc_id").isNotNull())
     members = materialize(texts.groupBy("doc_id").agg(F.max("digest").alias("digest")))
     sets = materialize(shingle_sets(texts, members, width, percent, bucket_bits(docs, block_bytes), hop_bits))
-    families = materialize(_families(sets, percent, max_members))
-    links = materialize(_links(families, _candidates(families, slice_entries), percent))
-
-    components = connected_components(links.where(F.col("set_id") != F.col("root")).toDF("a", "b", "_").drop("_"))
-    outer_links = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-    classes = sets.join(outer_links, "set_id", "left").join(components.toDF("set_id", "component"), "set_id", "left")
+    families, crowded = _families(sets, percent, family_members)
+    if count_links or crowded.isEmpty():
+        hubs = empty_table(docs.sparkSession, "family_id long, hub long")
+    else:
+        hubs = _hubs(families, crowded, percent, slice_entries)
+    candidates = _candidates(families.join(hubs, "family_id", "left"), slice_entries)
+    outer = _links(families, candidates, percent, count_links)
+    components = connected_components(outer.where("set_id <> root").select("set_id", "root").union(hubs).toDF("a", "b"))
+
+    inner = families.select(F.inline(F.arrays_zip("family.ids", "family.roots", "family.links"))).toDF(*outer.columns)
+    counted = inner.union(outer.where("set_id = root"))
+    per_set = counted.groupBy("set_id").agg(F.min("root").alias("node"), F.sum("links").alias("links"))
+    classes = sets.join(lookup(per_set, components, "node", "left"), "set_id", "left")
     has_words = F.col("size") > 0
+    n_links = F.when(has_words, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0)
     return lookup(members, classes, "digest").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.when(has_words, F.coalesce("component", "set_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(has_words, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"),
+        F.when(has_words, F.coalesce("component", "node", "set_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        *([n_links.alias("n_links")] if count_links else []),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Keep one row, with all its columns, of the first document in each of the `jaccard_components`."""
-    firsts = jaccard_components(docs, width, percent).where(F.col("doc_id") == F.col("component_id"))
+    firsts = jaccard_components(docs, width, percent, count_links=False).where("doc_id = component_id")
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(text_digest("row.text").desc()))
     return rows.withColumn("place", place).where(F.col("place") == 1).select("row.*")

@@ -8,7 +8,7 @@ little more than the cost of one. How sets are grouped affects speed alone, neve
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -16,17 +16,17 @@ import pyarrow as pa
 
 from triptych.llm.arrays import columns_of, expand, locate, offsets_of, run_bounds
 
-MAX_MEMBERS = 1024
 KINSHIP = 0.7
 
 _CELLS_AT_ONCE = 1 << 22
 
 
 class Family(NamedTuple):
-    """Members by ``ids``, ``copies`` and ``sizes``, and their shared shingles.
+    """Members by ``ids``, ``copies`` and ``sizes``, their shared shingles, and how they link among themselves.
 
     Member ``change_members[i]`` has ``change_shingles[i]`` unlike the pivot if ``change_signs[i]`` is 1,
-    and lacks it if that is -1.
+    and lacks it if that is -1. Within the family, a member links with ``links`` documents and reaches the
+    member ``roots`` but no smaller one.
     """
 
     ids: np.ndarray
@@ -36,6 +36,8 @@ class Family(NamedTuple):
     change_members: np.ndarray
     change_shingles: np.ndarray
     change_signs: np.ndarray
+    roots: np.ndarray
+    links: np.ndarray
 
 
 def _struct_of_lists(*names: str) -> pa.StructType:
@@ -45,6 +47,7 @@ def _struct_of_lists(*names: str) -> pa.StructType:
 FAMILIES = pa.schema(
     {
         "family_id": pa.int64(),
+        "anchor": pa.int64(),
         "family": _struct_of_lists(*Family._fields),
         "entries": _struct_of_lists("shingle", "size", "reach"),
     }
@@ -88,20 +91,31 @@ def _entries(own: np.ndarray, sizes: np.ndarray, remaining: np.ndarray, percent:
     return {"shingle": own[prefix][starts], "size": smallest, "reach": longest}
 
 
-def form_families(sets: pa.RecordBatch, percent: int, max_members: int) -> pa.RecordBatch:
-    """Turn sets into rows of `FAMILIES`. Only neighbouring sets with the same ``anchor`` are tried as kin."""
-    ids, copies, sizes, anchors = columns_of(sets, "set_id", "copies", "size", "anchor")
+def form_families(sets: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """Turn sets that are sorted by ``group`` into rows of `FAMILIES`. Only the sets of one group are tried as kin.
+
+    Kin that are not all connected become two families: the largest component, and the rest.
+    """
+    ids, copies, sizes, anchors, groups = columns_of(sets, "set_id", "copies", "size", "anchor", "group")
     shingles, counts = sets["shared"].flatten().to_numpy(), sets["shared"].value_lengths().to_numpy()
-    offsets = offsets_of(counts)
-    rows = []
-    for start, end in pairwise(run_bounds(anchors, expand(np.diff(run_bounds(anchors)))[1] // max_members)):
+    offsets, rows = offsets_of(counts), []
+
+    def describe(kin: np.ndarray) -> dict:
+        member, place = expand(counts[kin])
+        own = shingles[offsets[kin][member] + place]
+        pivot = np.sort(own[: counts[kin[0]]])
+        family = Family(ids[kin], copies[kin], sizes[kin], pivot, *_changes(member, own, pivot), ids[kin], 0 * kin)
+        family = _with_inner_links(family, percent) if len(kin) > 1 else family
+        entries = _entries(own, sizes[kin][member], counts[kin][member] - place, percent)
+        return {"family_id": ids[kin[0]], "anchor": anchors[kin[0]], "family": family._asdict(), "entries": entries}
+
+    for start, end in pairwise(run_bounds(groups)):
         for kin in _kin_groups(shingles, offsets, np.arange(start, end)):
-            member, place = expand(counts[kin])
-            own = shingles[offsets[kin][member] + place]
-            pivot = np.sort(own[: counts[kin[0]]])
-            family = Family(ids[kin], copies[kin], sizes[kin], pivot, *_changes(member, own, pivot))
-            entries = _entries(own, sizes[kin][member], counts[kin][member] - place, percent)
-            rows.append({"family_id": ids[kin[0]], "family": family._asdict(), "entries": entries})
+            whole = describe(kin)
+            components = np.unique(whole["family"]["roots"], return_inverse=True)[1]
+            in_largest = components == np.bincount(components).argmax()
+            is_divided = 1 < in_largest.sum() < len(kin)
+            rows += [describe(kin[in_largest]), describe(kin[~in_largest])] if is_divided else [whole]
     return pa.RecordBatch.from_pylist(rows, FAMILIES)
 
 
@@ -141,21 +155,31 @@ def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.
         left = reached
 
 
-def summarise_links(left: Family, right: Family, percent: int) -> np.ndarray:
-    """Give a row of `LINKS` per member that links with the other family, which may be its own.
+def _linked(left: Family, right: Family, percent: int) -> np.ndarray:
+    return (100 + percent) * intersections(left, right) >= percent * (left.sizes[:, None] + right.sizes)
+
+
+def _with_inner_links(family: Family, percent: int) -> Family:
+    linked = _linked(family, family, percent)
+    np.fill_diagonal(linked, True)
+    roots, _ = _roots(linked, family.ids, family.ids)
+    return family._replace(roots=roots, links=linked @ family.copies - family.copies)
+
+
+def summarise_links(left: Family, right: Family, percent: int, count_links: bool) -> np.ndarray:
+    """Describe the links between two families by few rows of `LINKS`.
 
-    ``links`` counts the documents linked, and ``root`` is the smallest member that these links reach.
+    Rows without ``links`` join a root of either family to a smaller one. With ``count_links``, every linked
+    member also has a row that names itself as ``root`` and counts the documents linked in the other family.
     """
-    common = intersections(left, right)
-    linked = (100 + percent) * common >= percent * (left.sizes[:, None] + right.sizes)
-    if left.ids[0] == right.ids[0]:
-        np.fill_diagonal(linked, True)
-        rows = np.column_stack((left.ids, _roots(linked, left.ids, left.ids)[0], linked @ left.copies - left.copies))
-    else:
-        links = np.concatenate((linked @ right.copies, left.copies @ linked))
-        roots = np.concatenate(_roots(linked, left.ids, right.ids))
-        rows = np.column_stack((np.concatenate((left.ids, right.ids)), roots, links))
-    return rows[rows[:, 2] > 0]
+    linked, roots = _linked(left, right, percent), np.concatenate((left.roots, right.roots))
+    reached = np.concatenate(_roots(linked, left.roots, right.roots))
+    moved = reached < roots
+    joins = np.array(sorted({*zip(roots[moved], reached[moved], repeat(0))}), np.int64).reshape(-1, 3)
+    if not count_links:
+        return joins
+    ids, links = np.concatenate((left.ids, right.ids)), np.concatenate((linked @ right.copies, left.copies @ linked))
+    return np.concatenate((joins, np.column_stack((ids, ids, links))[links > 0]))
 
 
 def families_of(column: pa.StructArray) -> Iterator[Family]:
