@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -26,6 +26,8 @@ from triptych.streaming.match_board import follow_match_board
 from triptych.streaming.season import follow_feed
 from triptych.streaming.sketches import follow_sketches
 
+Job = Callable[..., object]
+
 
 def save_query(spark: SparkSession, name: str, data_dir: str, output_path: str, *, csv: bool = False) -> None:
     """Run a ready-made query over a folder of Parquet tables and write its result as Parquet or header CSV."""
@@ -34,7 +36,7 @@ def save_query(spark: SparkSession, name: str, data_dir: str, output_path: str,
     write(all_queries()[name](spark, data_dir), output_path)
 
 
-COMMANDS: dict[str, Callable[..., object]] = {
+COMMANDS: dict[str, Job] = {
     "count-recognition": sketches.count_recognition,
     "count-far-starts": sketches.count_far_starts,
     "average-strokes": sketches.average_strokes,
@@ -84,7 +86,7 @@ def _how_to_read(annotation: Any) -> dict[str, Any]:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
-def _add_job(command: argparse.ArgumentParser, job: Callable[..., object], **extra: dict[str, Any]) -> None:
+def _add_job(command: argparse.ArgumentParser, job: Job, **extra: dict[str, Any]) -> None:
     """Make a job's positional parameters required arguments, and its keyword-only ones options."""
     command.set_defaults(job=job)
     _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
@@ -97,28 +99,35 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., object], **ext
             command.add_argument(parameter.name, **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Build the parser, with a command for each job and one for the ready-made queries."""
-    parser = argparse.ArgumentParser(prog="triptych")
+def _new_command(commands: Any, name: str, job: Job, epilog: str | None = None) -> argparse.ArgumentParser:
+    text, as_written = inspect.getdoc(job).replace("`", ""), argparse.RawDescriptionHelpFormatter
+    summary = text.splitlines()[0]
+    return commands.add_parser(name, help=summary, description=text, epilog=epilog, formatter_class=as_written)
+
+
+def job_parser(program: str, jobs: Mapping[str, Job]) -> tuple[argparse.ArgumentParser, Any]:
+    """Build a parser with a command for each job. Its commands are returned too, so that more can be added."""
+    parser = argparse.ArgumentParser(prog=program)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, job in jobs.items():
+        _add_job(_new_command(commands, name, job), job)
+    return parser, commands
 
-    def new_command(name: str, job: Callable[..., object], epilog: str | None = None) -> argparse.ArgumentParser:
-        text, as_written = inspect.getdoc(job).replace("`", ""), argparse.RawDescriptionHelpFormatter
-        summary = text.splitlines()[0]
-        return commands.add_parser(name, help=summary, description=text, epilog=epilog, formatter_class=as_written)
 
-    for name, job in COMMANDS.items():
-        _add_job(new_command(name, job), job)
+def build_parser() -> argparse.ArgumentParser:
+    """Build the parser, with a command for each job and one for the ready-made queries."""
+    parser, commands = job_parser("triptych", COMMANDS)
     queries = all_queries()
     listing = "queries:" + "".join(f"\n  {name}\n      {inspect.getdoc(query)}" for name, query in queries.items())
-    _add_job(new_command("query", save_query, listing), save_query, name={"choices": queries, "metavar": "name"})
+    command = _new_command(commands, "query", save_query, listing)
+    _add_job(command, save_query, name={"choices": queries, "metavar": "name"})
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def run_job(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
     """Run one job, and wait for it if it is a stream. Bad arguments are refused before Spark starts."""
-    arguments = vars(build_parser().parse_args(argv))
-    name, job = f"triptych {arguments.pop('command')}", arguments.pop("job")
+    arguments = vars(parser.parse_args(argv))
+    name, job = f"{parser.prog} {arguments.pop('command')}", arguments.pop("job")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("triptych").setLevel(logging.INFO)
     try:
@@ -127,3 +136,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"{name}: {refusal}") from refusal
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command line."""
+    run_job(build_parser(), argv)
