@@ -22,17 +22,16 @@ from triptych.llm.neighbours import build_index, search
 from triptych.llm.quality import fit_quality, with_quality
 from triptych.llm.secret_scan import BASE_RULES, scan_secrets
 from triptych.llm.substring_dedup import remove_repeated_passages
-from triptych.llm.tables import PIECES_FILE, RANKS_FILE, load, tokenizer_file
+from triptych.llm.tables import PIECES_FILE, RANKS_FILE, load, spread_small, tokenizer_file
 from triptych.llm.text_statistics import with_statistics
 from triptych.llm.token_counts import count_tokens
 from triptych.sources.storage import materialize, scratch_folder
-from triptych.sources.tables import spread
 
 CONTEXT_TOKENS = 4096
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "documents").select("doc_id", "text")
+    return spread_small(load(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _listed(records: Column, *fields: str) -> Column:
@@ -58,12 +57,12 @@ def with_round_trip(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again. Ids are digested as little-endian 32-bit integers."""
-    return with_round_trip(spread(_texts(spark, data_dir))).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    return with_round_trip(_texts(spark, data_dir)).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that quote benchmark items, and list these as ``item:edits:start:end``, in words."""
-    found = find_contamination(spread(_texts(spark, data_dir)), load(spark, data_dir, "benchmark"))
+    found = find_contamination(_texts(spark, data_dir), load(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
@@ -84,7 +83,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has learnt from the labels that are not held out."""
-    measured = materialize(with_statistics(spread(_texts(spark, data_dir))).select("doc_id", "statistics"))
+    measured = materialize(with_statistics(_texts(spark, data_dir)).select("doc_id", "statistics"))
     model = fit_quality(measured.join(training_labels(spark, data_dir), "doc_id"))
     return with_quality(measured, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
@@ -122,7 +121,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
 
     names = F.filter("notices", lambda notice: notice["exact"])
-    return scan_licenses(spread(_texts(spark, data_dir))).select(
+    return scan_licenses(_texts(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(names).cast("long").alias("n_base"),
@@ -136,7 +135,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the SentencePiece tokens of every document, and flag those that exceed a context of 4,096."""
-    counted = count_tokens(spread(_texts(spark, data_dir)), tokenizer_file(PIECES_FILE))
+    counted = count_tokens(_texts(spark, data_dir), tokenizer_file(PIECES_FILE))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 

@@ -3,20 +3,33 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triptych.sources.storage import file_size
 from triptych.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
 
+# Spark makes no smaller splits by default.
+_SPLIT_BYTES = 4 << 20
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``benchmark``, ``conversations`` or ``embeddings``, with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small(scan: DataFrame) -> DataFrame:
+    """Share out a table so small that its splits would leave cores idle. Any other is returned without a shuffle."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < len(files) < cores and sum(file_size(spark, unquote(file)) for file in files) < cores * _SPLIT_BYTES
+    return scan.repartition(cores) if is_small else scan
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Give the path of a file in a folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
