@@ -8,23 +8,21 @@ whatever their names. Every stage takes a null text for an empty one, and no row
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from triptych.llm.decontamination import drop_contaminated
 from triptych.llm.jaccard_join import drop_near_duplicates
 from triptych.llm.quality import drop_poor_quality, fit_quality
 from triptych.llm.queries import training_labels, with_round_trip
 from triptych.llm.secret_scan import redact_secrets
-from triptych.llm.tables import load
+from triptych.llm.tables import load, spread_small
 from triptych.llm.text_statistics import with_statistics
 from triptych.sources.storage import materialize, scratch_folder
-from triptych.sources.tables import spread
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the folder's labelled documents, and drop the documents that it rejects."""
     labelled = load(spark, sf_dir, "documents").select("doc_id", "text").join(training_labels(spark, sf_dir), "doc_id")
-    return drop_poor_quality(spread(docs), fit_quality(with_statistics(labelled)))
+    return drop_poor_quality(spread_small(docs), fit_quality(with_statistics(labelled)))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +42,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every text by its BPE token ids, with digests of the ids and of the bytes that they decode to."""
-    return with_round_trip(spread(docs)).drop("text")
+    return with_round_trip(spread_small(docs)).drop("text")
 
 
 STAGES = [
