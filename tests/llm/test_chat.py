@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, runs_python, with_clashes
-from triptych.llm.chat_layouts import LAYOUTS, TURNS, Fields, canonical_turns, gather_messages
+from triptych.llm.chat_layouts import LAYOUTS, TURNS, UNNUMBERED_PART, Fields, canonical_turns, gather_messages
 from triptych.llm.chat_template import TEMPLATE, ChatTemplate, format_chats
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
@@ -95,7 +95,7 @@ def test_rows_are_gathered_in_order_and_long_conversations_in_parts(spark):
     gathered = gather_messages(with_clashes(frame(spark, rows, schema), "part", "messages"), turns_per_record=2)
     assert gathered.orderBy("conv_id", "part").collect() == [
         (None, 0, [("user", "z")]),
-        (1, None, [("user", "n")]),
+        (1, UNNUMBERED_PART, [("user", "n")]),
         (1, 0, [("user", "a"), ("", ""), ("user", "b"), ("user", "b")]),
         (1, 1, [("user", "c")]),
     ]

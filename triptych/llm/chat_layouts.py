@@ -19,6 +19,7 @@ from triptych.llm.batches import attach
 
 TURNS = "array<struct<role: string, text: string>>"
 TURNS_PER_RECORD = 256
+UNNUMBERED_PART = -(2**63)
 
 
 def _string_at(value: Column, path: str) -> Column:
@@ -150,5 +151,6 @@ def gather_messages(rows: DataFrame, turns_per_record: int = TURNS_PER_RECORD) -
     """
     role, content = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", role.alias("role"), content.alias("content"))))
-    parts = rows.groupBy("conv_id", F.floor(F.col("turn") / turns_per_record).alias("part"))
+    part = F.coalesce(F.floor(F.col("turn") / turns_per_record), F.lit(UNNUMBERED_PART))
+    parts = rows.groupBy("conv_id", part.alias("part"))
     return parts.agg(F.transform(ordered, lambda message: message.dropFields("turn")).alias("messages"))
