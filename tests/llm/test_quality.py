@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, stored, with_clashes
-from triptych.llm import queries
+from triptych.llm import quality, queries
 from triptych.llm.quality import PENALTY, FourierFeatures, drop_poor_quality, fit_quality, isotonic, with_quality
 from triptych.llm.tables import load
 from triptych.llm.text_statistics import STATISTICS, measure, with_statistics
@@ -34,8 +34,9 @@ def test_statistics_worked_by_hand():
 
 def test_inner_products_approximate_the_gaussian_kernel():
     points = np.random.default_rng(1).normal(size=(30, 4))
-    cosines = all_features(FourierFeatures.draw(np.zeros(4), np.ones(4), 20_000, 0), points)[:, :-1]
-    kernel = np.exp(-np.square(points[:, None] - points).sum(axis=2) / 8)
+    summary = np.repeat([[0], [1], [-9], [9]], 4, axis=1)
+    cosines = all_features(FourierFeatures.draw(summary, 20_000, 0), points)[:, :-1]
+    kernel = np.exp(-np.square(points[:, None] - points).sum(axis=2) / (2 * 4 * quality.BANDWIDTH**2))
     assert np.abs(cosines @ cosines.T - kernel).max() < 0.04
 
 
@@ -83,6 +84,12 @@ def test_labels_that_teach_nothing(spark, examples, score):
     assert with_quality(with_statistics(numbered(spark, ["any text"])), model).first().score == score
 
 
+def test_a_good_text_stays_good_when_it_is_longer_than_any_labelled_one(spark, sample_data):
+    labelled = load(spark, sample_data, "documents").join(queries.training_labels(spark, sample_data), "doc_id")
+    anthology = "\n".join(row.text for row in labelled.where("quality = 1").collect())
+    assert drop_poor_quality(numbered(spark, [anthology]), fit_quality(with_statistics(labelled))).count() == 1
+
+
 def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_data, tmp_path):
     flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     load(spark, sample_data, "labels").withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")

@@ -24,7 +24,8 @@ from triptych.llm.text_statistics import STATISTICS, with_statistics
 from triptych.sources.storage import materialize
 
 FEATURES = 512
-PENALTY = 0.1
+BANDWIDTH = 2.0
+PENALTY = 0.01
 THRESHOLD = 0.7
 CALIBRATION_STEPS = 1000
 
@@ -35,23 +36,33 @@ _ROWS_AT_ONCE = 2048
 
 @dataclass(frozen=True)
 class FourierFeatures:
-    """Maps statistics to random cosines and a constant, which carries the intercept."""
+    """Maps statistics to random cosines and a constant, which carries the intercept.
+
+    A statistic beyond the range seen in training counts as that range's end. The kernel would otherwise fade
+    out, and a text that is merely longer than all labelled ones would get an arbitrary score.
+    """
 
     mean: np.ndarray
     deviation: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
     frequencies: np.ndarray
     phases: np.ndarray
 
     @classmethod
-    def draw(cls, mean: np.ndarray, deviation: np.ndarray, count: int, seed: int) -> FourierFeatures:
-        """Approximate ``exp(-d² / 2n)`` for the distance ``d`` between ``n`` standardised statistics."""
-        random = np.random.default_rng(seed)
-        frequencies = random.normal(scale=len(mean) ** -0.5, size=(len(mean), count))
-        return cls(mean, np.maximum(deviation, _LEAST_DEVIATION), frequencies, random.uniform(0, 2 * np.pi, count))
+    def draw(cls, summary: np.ndarray, count: int, seed: int) -> FourierFeatures:
+        """Draw features for ``n`` statistics with these means, deviations, minima and maxima.
+
+        They approximate ``exp(-d² / (2 n BANDWIDTH²))`` for the distance ``d`` between standardised statistics.
+        """
+        (mean, deviation, lowest, highest), random = summary, np.random.default_rng(seed)
+        frequencies = random.normal(scale=len(mean) ** -0.5 / BANDWIDTH, size=(len(mean), count))
+        phases = random.uniform(0, 2 * np.pi, count)
+        return cls(mean, np.maximum(deviation, _LEAST_DEVIATION), lowest, highest, frequencies, phases)
 
     def blocks(self, statistics: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
         """Give the features of a bounded number of rows at a time."""
-        matrix = statistics.flatten().to_numpy().reshape(-1, len(self.mean))
+        matrix = statistics.flatten().to_numpy().reshape(-1, len(self.mean)).clip(self.lowest, self.highest)
         standard = np.clip((matrix - self.mean) / self.deviation, -_FARTHEST_DEVIATIONS, _FARTHEST_DEVIATIONS)
         for start in range(0, len(matrix), _ROWS_AT_ONCE):
             rows = slice(start, start + _ROWS_AT_ONCE)
@@ -133,8 +144,9 @@ def fit_quality(
     usable = labelled.where(F.col(label).isin(0, 1))
     examples = materialize(usable.select("statistics", F.col(label).cast("double").alias("label")))
     columns = [F.col("statistics")[number] for number in range(len(STATISTICS))]
-    count, *moments = examples.agg(F.count("*"), F.array(*map(F.avg, columns)), F.array(*map(F.std, columns))).first()
-    features = FourierFeatures.draw(*np.nan_to_num(np.array(moments, float)).round(9), n_features, seed)
+    summaries = [F.array(*map(summarise, columns)) for summarise in (F.avg, F.std, F.min, F.max)]
+    count, *summary = examples.agg(F.count("*"), *summaries).first()
+    features = FourierFeatures.draw(np.nan_to_num(np.array(summary, float)).round(9), n_features, seed)
     if not count:
         return QualityModel(features, np.zeros(n_features + 1), np.zeros(1), np.ones(1))
 
