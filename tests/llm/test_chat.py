@@ -47,6 +47,12 @@ def test_fingerprints_select_layouts(spark):
     assert not runs_python(chats) and "Exchange" not in plan_of(chats)
 
 
+def test_a_variant_record_may_hold_a_text_too_long_for_the_json_parser(spark):
+    record = F.to_variant_object(F.struct(F.lit("Q").alias("prompt"), F.repeat(F.lit("A"), "id").alias("completion")))
+    chats = format_chats(canonical_turns(spark.range(21_000_000, 21_000_001).select(record.alias("record"))))
+    assert chats.select("loss_spans").first()[0] == [(50, 21_000_050)]
+
+
 def test_a_new_layout_is_only_a_declaration(spark):
     records = frame(spark, [('{"ask": {"text": "Q"}, "reply": "A"}',)], "turns string")
     own = {"own": (Fields("user", ("ask.text",)), Fields("assistant", ("reply",)))}

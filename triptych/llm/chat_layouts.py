@@ -119,7 +119,10 @@ def field_paths(value: Column, depth: int, prefix: Column) -> Column:
 
 
 def canonical_turns(records: DataFrame, column: str = "record", layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
-    """Add the ``fingerprint``, ``layout`` and ``turns`` of the JSON text in ``column``, without a shuffle.
+    """Add the ``fingerprint``, ``layout`` and ``turns`` of the record in ``column``, without a shuffle.
+
+    A record is JSON text or a variant. Spark parses no JSON string of over 20 million characters; a variant may
+    hold 128 MiB.
 
     A null role or text becomes the empty one. A record that is null, is not JSON, has an empty list of
     messages or fits no layout keeps its row, with null as layout and turns. All other columns and repeated
@@ -132,7 +135,8 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Mapping
     # The parsed record waits in the column that its turns will take.
     record = F.col("turns")
     paths = F.sort_array(F.array_intersect(field_paths(record, depth, F.lit(None).cast("string")), F.lit(known)))
-    rows = attach(records, turns=F.try_parse_json(column))
+    is_variant = records.select(column).dtypes[0][1] == "variant"
+    rows = attach(records, turns=F.col(column) if is_variant else F.try_parse_json(column))
     rows = attach(rows, fingerprint=F.sha2(F.array_join(paths, "\n"), 256))
     rows = attach(rows, layout=F.try_element_at(by_fingerprint, "fingerprint"))
     mapped = [
