@@ -20,36 +20,49 @@ from triptych.llm.tables import RANKS_FILE, tokenizer_file
 RANKS = bpe.read_ranks(tokenizer_file(RANKS_FILE))
 
 
-def library(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def library(ranks, pattern=bpe.SPLIT_PATTERN):
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encoded(ranks, texts):
+    return bpe.Encoder(ranks).encode(pa.array(texts, pa.string())).to_pylist()
 
 
 @given(st.lists(st.tuples(st.integers(0, 300_000), st.integers(0, 9))))
 def test_the_queue_gives_the_lowest_rank_and_leftmost_position_first(entries):
     queue = bpe.RankQueue(300_000)
-    for entry in entries:
-        queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries)
+    for rank, position in entries:
+        queue.bucket(rank).append(position)
+    assert [(rank, position) for rank, positions in queue.drain() for position in positions] == sorted(entries)
     assert not queue.buckets and not any(queue.leaves) and not any(queue.branches)
 
 
-@settings(deadline=None, max_examples=60)
-@given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.text("ab", min_size=1, max_size=40))
-def test_merges_follow_the_ranks_even_where_a_token_outranks_its_parts(tokens, text):
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.lists(st.text("ab", max_size=40)))
+def test_merges_follow_the_ranks_even_where_a_token_outranks_its_parts(tokens, texts):
     ranks = {bytes([byte]): byte for byte in range(256)} | {token.encode(): 256 + n for n, token in enumerate(tokens)}
-    assert bpe.merge_bytes(text.encode(), ranks, bpe.RankQueue(len(ranks))) == library(ranks).encode_ordinary(text)
+    assert encoded(ranks, texts) == list(map(library(ranks).encode_ordinary, texts))
+
+
+@pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"\S+\s*|\s+"])
+def test_cutting_and_remembering_change_no_id(pattern):
+    rng, fragments = random.Random(2), [" ", "  ", "\n", "\xa0", "\u3000", *"a the é 語 🙂 . ' 's s 7".split()]
+    encoder, expected = bpe.Encoder(RANKS, pattern), library(RANKS, pattern)
+    for _ in range(3):
+        texts = ["".join(rng.choices(fragments, k=rng.randrange(12))) for _ in range(3000)]
+        assert encoder.encode(pa.array(texts)).to_pylist() == list(map(expected.encode_ordinary, texts))
 
 
 def test_one_pre_token_of_sixty_thousand_letters():
     text = "".join(random.Random(1).choices("etaoinshrdlu", k=60_000))
-    assert bpe.merge_bytes(text.encode(), RANKS, bpe.RankQueue(len(RANKS))) == library(RANKS).encode_ordinary(text)
+    assert encoded(RANKS, [text]) == [library(RANKS).encode_ordinary(text)]
 
 
 def test_the_memory_of_pre_tokens_is_bounded(monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_PRE_TOKENS", 20)
-    encoder, text = bpe._Encoder(RANKS, bpe.SPLIT_PATTERN), " ".join(map(str, range(500)))
+    encoder, text = bpe.Encoder(RANKS), " ".join(map(str, range(500)))
     assert encoder.encode(pa.array([text])).to_pylist() == [library(RANKS).encode_ordinary(text)]
-    assert len(encoder) <= 20
+    assert len(encoder.remembered) <= 20
 
 
 @pytest.mark.parametrize("name", [RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])

@@ -3,15 +3,16 @@
 The parts of a pre-token form a linked list. Every pair of neighbours that the vocabulary could
 merge waits in the bucket of its rank, and a three-level bitmap finds the lowest occupied bucket.
 A merge touches only its two neighbours, so a pre-token of a million bytes takes about a million
-steps, where a search for the best pair would take a million for every merge.
+steps, where a search for the best pair would take a million for every merge. Short pre-tokens lie
+end to end in one list and share the queue, which spreads the cost of finding each rank.
 """
 
 from __future__ import annotations
 
 import base64
-from array import array
-from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +22,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triptych.llm.arrays import offsets_of
-from triptych.llm.batches import attach, broadcast, limit_batches, text_function, whole_text
+from triptych.llm.arrays import bytes_of, offsets_of, run_bounds, strings_of
+from triptych.llm.batches import attach, balanced_slices, broadcast, limit_batches, text_function, whole_text
+from triptych.llm.segments import as_list, cut_texts
 
 # The pre-tokens of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,6 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PRE_TOKENS = 500_000
 LONGEST_REMEMBERED = 40
 
+_TEXT_BYTES_AT_ONCE = 32 << 10
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a ``.tiktoken`` file, whose lines hold a token in Base64 and its rank."""
@@ -40,6 +44,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
+
+
 class RankQueue:
     """Positions in one bucket per rank. A bit of ``leaves`` marks a bucket in use, and each level above 64 below."""
 
@@ -49,94 +57,117 @@ class RankQueue:
         self.branches = [0] * ((highest_rank >> 12) + 1)
         self.root = 0
 
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of a rank."""
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
-        self.leaves[rank >> 6] |= 1 << (rank & 63)
-        self.branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self.root |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out the leftmost position of the lowest rank until none is left. More may be pushed meanwhile."""
-        buckets, leaves, branches = self.buckets, self.leaves, self.branches
-        while root := self.root:
-            branch = (root & -root).bit_length() - 1
-            branch_bits = branches[branch]
-            leaf = (branch << 6) + (branch_bits & -branch_bits).bit_length() - 1
-            leaf_bits = leaves[leaf]
-            rank = (leaf << 6) + (leaf_bits & -leaf_bits).bit_length() - 1
-            bucket = buckets[rank]
-            position = heappop(bucket)
-            if not bucket:
-                del buckets[rank]
-                leaves[leaf] = leaf_bits = leaf_bits & (leaf_bits - 1)
-                if not leaf_bits:
-                    branches[branch] = branch_bits = branch_bits & (branch_bits - 1)
-                    if not branch_bits:
-                        self.root = root & (root - 1)
-            yield rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """Encode one pre-token: merge the pair of the lowest rank, the leftmost of equals, until no pair has a rank."""
-    rank_of, push, size = ranks.get, queue.push, len(piece)
-    if (whole := rank_of(piece)) is not None:
-        return [whole]
-
-    # A part is known by its first byte. Its `pair_ranks` entry is the rank of the part joined with the next.
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-    pair_ranks = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_ranks):
-        if rank is not None:
-            push(rank, start)
-
-    for rank, start in queue.drain():
-        if pair_ranks[start] != rank:
-            continue
-        absorbed = following[start]
-        following[start] = end = following[absorbed]
-        preceding[end] = start
-        pair_ranks[absorbed] = None
-        pair_ranks[start] = right = rank_of(piece[start : following[end]]) if end < size else None
-        if right is not None:
-            push(right, start)
-        if start:
-            before = preceding[start]
-            pair_ranks[before] = left = rank_of(piece[before:end])
-            if left is not None:
-                push(left, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
-
-
-class _Encoder(dict):
-    """Maps a pre-token to its ids as packed integers, and remembers a bounded number of answers."""
-
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str) -> None:
-        super().__init__()
-        self.ranks, self.pattern, self.queue = dict(ranks), regex.compile(pattern), RankQueue(max(ranks.values()))
-
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = array("i", merge_bytes(pre_token.encode(), self.ranks, self.queue)).tobytes()
-        if len(self) >= REMEMBERED_PRE_TOKENS:
-            # Frequent pre-tokens are met early, so the latest ones make room.
-            for _ in range(REMEMBERED_PRE_TOKENS // 4):
-                self.popitem()
-        if len(pre_token) <= LONGEST_REMEMBERED:
-            self[pre_token] = ids
-        return ids
+    def bucket(self, rank: int) -> list[int]:
+        """Give the bucket of a rank, to which positions can be added."""
+        if rank not in self.buckets:
+            self.buckets[rank] = []
+            self.leaves[rank >> 6] |= 1 << (rank & 63)
+            self.branches[rank >> 12] |= 1 << (rank >> 6 & 63)
+            self.root |= 1 << (rank >> 12)
+        return self.buckets[rank]
+
+    def drain(self, below: float = math.inf) -> Iterator[tuple[int, list[int]]]:
+        """Take out the lowest rank below a limit, with its sorted positions, until none is left or added."""
+        while self.root:
+            branch = _first_set(self.root)
+            leaf = branch << 6 | _first_set(self.branches[branch])
+            rank = leaf << 6 | _first_set(self.leaves[leaf])
+            if rank >= below:
+                return
+            self.leaves[leaf] ^= 1 << (rank & 63)
+            if not self.leaves[leaf]:
+                self.branches[branch] ^= 1 << (leaf & 63)
+                if not self.branches[branch]:
+                    self.root ^= 1 << branch
+            yield rank, sorted(self.buckets.pop(rank))
+
+
+class Encoder:
+    """Encodes by merging the pair of the lowest rank, the leftmost of equals, until no pair has a rank."""
+
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        self.ranks, self.pattern, self.no_rank = dict(ranks), regex.compile(pattern), max(ranks.values()) + 1
+        self.byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self.byte_pair_ranks = np.full((256, 256), self.no_rank)
+        for token in filter(lambda token: len(token) == 2, ranks):
+            self.byte_pair_ranks[tuple(token)] = ranks[token]
+        self.remembered: dict[str, bytes] = {}
+
+    def merge(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """Give the ids of each pre-token as packed 32-bit integers."""
+        data, offsets = b"".join(pieces), offsets_of(list(map(len, pieces)))
+        rank_of, no_rank, queue = self.ranks.get, self.no_rank, RankQueue(self.no_rank)
+        codes, bucket = np.frombuffer(data + b" ", np.uint8), queue.bucket
+        at_border = np.zeros(len(codes), bool)
+        at_border[offsets] = True
+        first_ranks = np.where(at_border[1:], no_rank, self.byte_pair_ranks[codes[:-1], codes[1:]])
+        order = np.argsort(first_ranks)
+        for low, high in pairwise(run_bounds(first_ranks[order]).tolist()):
+            bucket(first_ranks.item(order[low])).extend(order[low:high].tolist())
+
+        # A part is known by its first byte. Its entry in `pair_ranks` is its rank when joined with the next part.
+        ids, pair_ranks, is_border = self.byte_ranks[codes[:-1]].tolist(), first_ranks.tolist(), at_border.tobytes()
+        preceding = list(range(-1, len(codes)))
+        following = preceding[2:]
+
+        def merge_below(limit: int) -> None:
+            for rank, starts in queue.drain(limit):
+                for start in starts:
+                    if pair_ranks[start] != rank:
+                        continue
+                    absorbed = following[start]
+                    following[start] = end = following[absorbed]
+                    preceding[end], ids[start] = start, rank
+                    ids[absorbed] = pair_ranks[absorbed] = left = right = no_rank
+                    if not is_border[end] and (right := rank_of(data[start : following[end]], no_rank)) < no_rank:
+                        bucket(right).append(start)
+                    pair_ranks[start] = right
+                    if not is_border[start]:
+                        before = preceding[start]
+                        pair_ranks[before] = left = rank_of(data[before:end], no_rank)
+                        if left < no_rank:
+                            bucket(left).append(before)
+                    # In some vocabularies a token outranks its own parts, and so goes ahead of this bucket's rest.
+                    if left < rank or right < rank:
+                        merge_below(rank)
+
+        merge_below(no_rank)
+        merged = np.array(ids, np.int32)
+        return as_list(strings_of(merged[merged < no_rank], 4 * offsets_of(merged < no_rank)[offsets]))
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        packed = [b"".join(map(self.__getitem__, self.pattern.findall(text))) for text in texts.to_pylist()]
-        offsets = offsets_of([len(ids) // 4 for ids in packed])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
+        """Give the ids of each text. A bounded number of pre-tokens is remembered for later calls.
+
+        The standard pattern starts a pre-token at every cut of `cut_texts`, so equal segments are encoded once,
+        and one that is a remembered pre-token need not even be split.
+        """
+        is_standard = self.pattern.pattern == SPLIT_PATTERN
+        segments, first_segments = cut_texts(texts, at_spaces=is_standard)
+        coded = segments.dictionary_encode()
+        packed = list(map((self.remembered if is_standard else {}).get, as_list(coded.dictionary)))
+        missing = np.flatnonzero([ids is None for ids in packed])
+        unsplit = coded.dictionary.take(missing)
+        for share in balanced_slices(unsplit, _TEXT_BYTES_AT_ONCE):
+            for place, ids in zip(missing[share].tolist(), self._packed(as_list(unsplit[share]))):
+                packed[place] = ids
+        data, offsets = bytes_of(pa.array(packed, pa.large_binary()).take(coded.indices))
+        return pa.ListArray.from_arrays(pa.array(offsets[first_segments] // 4, pa.int32()), data.view(np.int32))
+
+    def _packed(self, texts: list[str]) -> list[bytes]:
+        split, known = list(map(self.pattern.findall, texts)), self.remembered
+        unknown = list(set().union(*split).difference(known))
+        pieces = list(map(str.encode, unknown))
+        for pre_token, piece, ids in zip(unknown, pieces, self.merge(pieces)):
+            # A pre-token that the vocabulary has is one token, whether or not merges lead to it.
+            known[pre_token] = np.int32(self.ranks[piece]).tobytes() if piece in self.ranks else ids
+        packed = [b"".join(map(known.__getitem__, pre_tokens)) for pre_tokens in split]
+
+        for pre_token in filter(lambda pre_token: len(pre_token) > LONGEST_REMEMBERED, unknown):
+            del known[pre_token]
+        # Frequent pre-tokens are met early, so the latest ones make room.
+        while len(known) > REMEMBERED_PRE_TOKENS:
+            known.popitem()
+        return packed
 
 
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -146,7 +177,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     text. A null or empty text has no ids. All rows and other columns stay, repeated or not; an input
     column ``token_ids`` is replaced. Only the vocabulary is broadcast.
     """
-    encoder = broadcast(docs.sparkSession, _Encoder(ranks, pattern))
+    encoder = broadcast(docs.sparkSession, Encoder(ranks, pattern))
     to_ids = text_function(docs.sparkSession, lambda: encoder.value.encode, "array<int>")
     return attach(docs, token_ids=to_ids(whole_text()))
 

@@ -19,15 +19,15 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triptych.llm.arrays import bytes_of, offsets_of, strings_of
+from triptych.llm.arrays import offsets_of
 from triptych.llm.batches import attach, balanced_slices, text_function, whole_text
-from triptych.llm.words import SPACE
+from triptych.llm.segments import as_list, cut_texts
 
 BYTES_PER_CALL = 256 << 10
 
 
 class Counter(Protocol):
-    """A tokenizer that tells lengths. If ``cuts_at_spaces``, it treats a text like its `segments`."""
+    """A tokenizer that tells lengths. If ``cuts_at_spaces``, it treats a text like its parts by `cut_texts`."""
 
     cuts_at_spaces: bool
 
@@ -74,36 +74,19 @@ class JsonCounter:
     count_sequels = count_openings
 
 
-def safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Find the spaces inside texts that follow a character which no tokenizer takes for white space.
-
-    These characters are visible ASCII, U+00C0 to U+0FFF and U+4000 to U+D7FF, told by their first byte.
-    """
-    is_cut = data == SPACE
-    filled = np.flatnonzero(np.diff(offsets))
-    is_cut[offsets[filled]] = is_cut[offsets[filled + 1] - 1] = False
-    spaces = np.flatnonzero(is_cut)
-    one, two, three = (data[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
-    return spaces[(one > 0x20) & (one < 0x7F) | (two >= 0xC3) & (two <= 0xDF) | (three == 0xE0) | (three - 0xE4 < 10)]
-
-
 def count_batch(texts: pa.Array, counter: Counter, bytes_per_call: int = BYTES_PER_CALL) -> pa.Array:
     """Count the tokens of texts without nulls."""
-    data, offsets = bytes_of(texts)
-    cuts = safe_cuts(data, offsets) if counter.cuts_at_spaces else offsets[:0]
-    bounds = np.insert(cuts, np.searchsorted(cuts, offsets), offsets)
-    first_segments = np.searchsorted(cuts, offsets) + np.arange(len(offsets))
-    segments = strings_of(data, bounds)
+    segments, first_segments = cut_texts(texts, counter.cuts_at_spaces)
     opens = np.zeros(len(segments), bool)
     opens[first_segments[:-1]] = True
 
     counts = np.zeros(len(segments), np.int64)
     for chosen, count in ((opens, counter.count_openings), (~opens, counter.count_sequels)):
         coded = segments.filter(chosen).dictionary_encode()
-        distinct = coded.dictionary.cast(pa.large_string())
+        distinct = coded.dictionary
         lengths = np.zeros(len(distinct), np.int64)
         for share in balanced_slices(distinct, bytes_per_call):
-            lengths[share] = count(distinct[share].to_numpy(zero_copy_only=False).tolist())
+            lengths[share] = count(as_list(distinct[share]))
         counts[chosen] = lengths[coded.indices.to_numpy()]
     return pa.array(np.diff(offsets_of(counts)[first_segments]))
 
