@@ -57,7 +57,7 @@ def test_windows_are_judged_on_the_input_and_repeats_within_a_document_stay(spar
     texts = ["a b c", "a b c d e", "x c d e", "p q r p q r", "A b c"]
     result = remove_repeated_passages(numbered(spark, texts), width=3)
     assert [row.text for row in sorted(result.collect())] == ["a b c", "d e", "x", "p q r p q r", "A b c"]
-    assert "ReusedExchange" in plan_of(result)
+    assert "hashpartitioning" not in plan_of(result)
 
 
 def test_equal_hashes_do_not_make_windows_equal(monkeypatch):

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame, GroupedData
 
 from triptych.llm.arrays import bytes_of, columns_of, offsets_of, run_bounds, strings_of
 from triptych.llm.batches import total_text_bytes
+from triptych.sources.storage import materialize
 
 PARCELS = "address long, numbers binary, strings binary"
 HOP_BITS = 10
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def bucket_bits(docs: DataFrame, bucket_bytes: int) -> int:
     """Choose the power of two that gives every core a bucket, and no bucket over ``bucket_bytes`` of the texts."""
@@ -30,6 +33,18 @@ def bucket_bits(docs: DataFrame, bucket_bytes: int) -> int:
     return (buckets - 1).bit_length()
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """`materialize` rows, and have Spark drop their shuffle files now instead of at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    if settings.get(_CLEANUP_SETTING, None) is not None:
+        return materialize(rows)
+    settings.set(_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.unset(_CLEANUP_SETTING)
+
+
 def _to_planes(numbers: np.ndarray) -> bytes:
     """Lay columns out byte by byte, as differences from the row before. Small and sorted numbers give runs of zeros."""
     changes = numbers.copy()

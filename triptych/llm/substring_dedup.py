@@ -19,12 +19,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triptych.llm.arrays import columns_of, expand, least_by_group, mix, offsets_of, run_bounds, strings_of
 from triptych.llm.batches import BATCH_BYTES, balanced_slices, limit_batches, whole_text
-from triptych.llm.parcels import HOP_BITS, PARCELS, Route, bucket_bits
+from triptych.llm.parcels import HOP_BITS, PARCELS, Route, bucket_bits, materialize_and_free
 from triptych.llm.words import Words, gram_hashes, split_words
 from triptych.sources.storage import materialize
 
@@ -200,11 +200,9 @@ def remove_repeated_passages(
         for batch in batches:
             yield from (_cut(batch[share]) for share in balanced_slices(batch["text"]))
 
-    # The final join reuses this shuffle. Its sort also makes a task that is run again form the same batches.
-    version = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("text"))
-    versions = texts.withColumn("version", version.cast("long"))
-    buckets = windows.route.deliver(versions.mapInArrow(pack, PARCELS), _settle_copies)
+    # A checksum tells apart the texts under one id. The sort makes a task that is run again form the same batches.
+    keys, versions = ["doc_id", "version"], texts.withColumn("version", F.crc32("text"))
+    buckets = windows.route.deliver(versions.sortWithinPartitions(keys).mapInArrow(pack, PARCELS), _settle_copies)
     repeats = buckets.applyInArrow(lambda parcels: windows.find_repeats(parcels), _SPANS)
-    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans"))
-    own_spans = F.filter("spans", lambda span: span["version"] == F.col("version")).alias("spans")
-    return versions.join(spans, "doc_id", "left").select("doc_id", "text", own_spans).mapInArrow(cut, _RESULT)
+    spans = materialize_and_free(repeats.groupBy(keys).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    return versions.join(spans, keys, "left").mapInArrow(cut, _RESULT)
