@@ -75,6 +75,13 @@ def test_odd_rows_encode_as_in_the_library_and_decode_to_themselves(spark, name)
     assert "Exchange" not in plan_of(result)
 
 
+def test_both_steps_together_give_the_same_in_one_python_step(spark):
+    docs = with_clashes(numbered(spark, ODD_TEXTS), "token_ids", "ids_sha256")
+    together, apart = bpe.encode_and_decode(docs, RANKS), bpe.decode(bpe.encode(docs, RANKS), RANKS)
+    assert together.drop("ids_sha256").collect() == apart.drop("ids_sha256").collect()
+    assert plan_of(together).count("over_batches") == 1
+
+
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     broken = spark.range(1).select(F.unhex(F.lit("61ff62")).cast("string").alias("text"))
     assert bpe.decode(bpe.encode(broken, RANKS), RANKS).select("decoded").first()[0] == "a�b".encode()

@@ -10,6 +10,7 @@ end to end in one list and share the queue, which spreads the cost of finding ea
 from __future__ import annotations
 
 import base64
+import hashlib
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -33,6 +34,7 @@ REMEMBERED_PRE_TOKENS = 500_000
 LONGEST_REMEMBERED = 40
 
 _TEXT_BYTES_AT_ONCE = 32 << 10
+_ROUND_TRIP = {"token_ids": "array<int>", "ids_sha256": "string", "decoded": "binary"}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -170,6 +172,22 @@ class Encoder:
         return packed
 
 
+class Decoder:
+    """Turns lists of ids back into bytes."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.unknown = max(by_id) + 1
+        self.tokens = pa.array(map(by_id.get, range(self.unknown + 1)), pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """Give the bytes of each list, or null if it is null or holds an id that is null or has no token."""
+        ids = lists.flatten().fill_null(self.unknown).to_numpy()
+        parts = self.tokens.take(np.where((ids < 0) | (ids > self.unknown), self.unknown, ids))
+        offsets = pa.array(offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+
+
 def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``, the encoding of the whole ``text``, without a shuffle.
 
@@ -189,14 +207,28 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     a null id and an id outside the vocabulary give null.
     """
     limit_batches(encoded.sparkSession)
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = broadcast(encoded.sparkSession, pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
+    decoder = broadcast(encoded.sparkSession, Decoder(ranks))
 
     def to_bytes(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        parts = tokens.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        offsets = pa.array(offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()), pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
+        return decoder.value.decode(lists)
 
     return attach(encoded, decoded=F.arrow_udf(to_bytes, "binary")("token_ids"))
+
+
+def encode_and_decode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Do `encode` and `decode` in one Python worker per task instead of two, and add or replace ``ids_sha256``.
+
+    That is the digest of the ids as little-endian 32-bit integers.
+    """
+    coders = broadcast(docs.sparkSession, (Encoder(ranks, pattern), Decoder(ranks)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders.value
+        lists = encoder.encode(texts)
+        rows = np.split(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()[1:-1])
+        digests = pa.array([hashlib.sha256(ids).hexdigest() for ids in rows])
+        return pa.StructArray.from_arrays([lists, digests, decoder.decode(lists)], list(_ROUND_TRIP))
+
+    fields = ", ".join(f"{name}: {kind}" for name, kind in _ROUND_TRIP.items())
+    result = text_function(docs.sparkSession, lambda: there_and_back, f"struct<{fields}>")(whole_text())
+    return attach(attach(docs, token_ids=result), **{name: F.col("token_ids")[name] for name in _ROUND_TRIP})

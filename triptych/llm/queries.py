@@ -5,11 +5,6 @@ Texts, ids and spans are reported by their SHA-256, so that two runs can be comp
 
 from __future__ import annotations
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,21 +33,11 @@ def _listed(records: Column, *fields: str) -> Column:
     return F.array_join(F.transform(records, lambda record: F.concat_ws(":", *[record[name] for name in fields])), ",")
 
 
-def _sha256_of_ids(lists: pa.Array) -> pa.Array:
-    ends = np.cumsum(pc.list_value_length(lists).to_numpy())
-    rows = np.split(lists.flatten().to_numpy().astype("<u4"), ends)[:-1]
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in rows], pa.string())
-
-
 def with_round_trip(docs: DataFrame) -> DataFrame:
     """Add ``token_ids`` and their number, the digest of the ids, and the digest of what they decode to."""
-    ranks = bpe.read_ranks(tokenizer_file(RANKS_FILE))
-    return attach(
-        bpe.decode(bpe.encode(docs, ranks), ranks),
-        n_tokens=F.size("token_ids").cast("long"),
-        ids_sha256=F.arrow_udf(_sha256_of_ids, "string")("token_ids"),
-        decoded_sha256=F.sha2("decoded", 256),
-    ).drop("decoded")
+    coded = bpe.encode_and_decode(docs, bpe.read_ranks(tokenizer_file(RANKS_FILE)))
+    digested = attach(coded, n_tokens=F.size("token_ids").cast("long"), decoded_sha256=F.sha2("decoded", 256))
+    return digested.drop("decoded")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
