@@ -25,7 +25,7 @@ from triptych.llm.arrays import columns_of, expand, row_numbers, run_bounds
 from triptych.llm.batches import BATCH_BYTES, limit_batches, whole_groups, whole_text
 from triptych.llm.components import connected_components
 from triptych.llm.expressions import text_digest
-from triptych.llm.parcels import HOP_BITS, bucket_bits
+from triptych.llm.parcels import HOP_BITS, bucket_bits, materialize_and_free
 from triptych.llm.set_families import FAMILIES, LINKS, families_of, form_families, summarise_links
 from triptych.llm.shingle_sets import shingle_sets
 from triptych.operators.skew import lookup
@@ -181,7 +181,7 @@ def jaccard_components(
     texts = docs.select(F.col("doc_id").cast("long"), text_digest().alias("digest"), whole_text().alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
     members = materialize(texts.groupBy("doc_id").agg(F.max("digest").alias("digest")))
-    sets = materialize(shingle_sets(texts, members, width, percent, bucket_bits(docs, block_bytes), hop_bits))
+    sets = materialize_and_free(shingle_sets(texts, members, width, percent, bucket_bits(docs, block_bytes), hop_bits))
     families, crowded = _families(sets, percent, family_members)
     if count_links or crowded.isEmpty():
         hubs = empty_table(docs.sparkSession, "family_id long, hub long")
