@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import struct
+import unicodedata
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +55,12 @@ def test_cutting_and_remembering_change_no_id(pattern):
         assert encoder.encode(pa.array(texts)).to_pylist() == list(map(expected.encode_ordinary, texts))
 
 
+def test_letters_and_digits_of_recent_unicode_versions_split_as_in_the_library():
+    unassigned = "".join(char for char in map(chr, range(0x40000)) if unicodedata.category(char) == "Cn")
+    texts = [f"a{char}'s {char}7{char}." for char in [*regex.findall(r"\P{Cn}", unassigned), "\uffff", "\u0378"]]
+    assert encoded(RANKS, texts) == list(map(library(RANKS).encode_ordinary, texts))
+
+
 def test_one_pre_token_of_sixty_thousand_letters():
     text = "".join(random.Random(1).choices("etaoinshrdlu", k=60_000))
     assert encoded(RANKS, [text]) == [library(RANKS).encode_ordinary(text)]

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -20,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -155,8 +157,16 @@ class Encoder:
         data, offsets = bytes_of(pa.array(packed, pa.large_binary()).take(coded.indices))
         return pa.ListArray.from_arrays(pa.array(offsets[first_segments] // 4, pa.int32()), data.view(np.int32))
 
+    def _pre_tokens(self, texts: list[str]) -> list[list[str]]:
+        """Split texts as the tokenizer libraries do, to which the latest letters that `regex` knows are unassigned."""
+        if "Cn" not in map(unicodedata.category, set("".join(texts))):
+            return list(map(self.pattern.findall, texts))
+        # U+FFFF is unassigned in every version of Unicode.
+        masked = tokenizers.normalizers.Replace(tokenizers.Regex(r"\p{Cn}"), "\uffff").normalize_str
+        return [[text[slice(*match.span())] for match in self.pattern.finditer(masked(text))] for text in texts]
+
     def _packed(self, texts: list[str]) -> list[bytes]:
-        split, known = list(map(self.pattern.findall, texts)), self.remembered
+        split, known = self._pre_tokens(texts), self.remembered
         unknown = list(set().union(*split).difference(known))
         pieces = list(map(str.encode, unknown))
         for pre_token, piece, ids in zip(unknown, pieces, self.merge(pieces)):
