@@ -53,6 +53,13 @@ def test_overlaps_copies_and_odd_rows(spark, settings):
     assert collected(result) == brute_force(rows, settings.get("width", 13))
 
 
+def test_a_row_that_is_repeated_many_times_gives_each_copy_the_same_result(spark):
+    rows = [(1, "a b c d"), *[(2, "x a b c y")] * 3000, (2, "a b c y z"), (3, "b c y")]
+    result = remove_repeated_passages(frame(spark, rows), width=3, bucket_bytes=2000, hop_bits=2)
+    kept = result.groupBy("doc_id", "text").count()
+    assert sorted(kept.collect()) == [(1, "a b c d", 1), (2, "x y", 3000), (2, "y z", 1), (3, "", 1)]
+
+
 def test_windows_are_judged_on_the_input_and_repeats_within_a_document_stay(spark):
     texts = ["a b c", "a b c d e", "x c d e", "p q r p q r", "A b c"]
     result = remove_repeated_passages(numbered(spark, texts), width=3)
@@ -75,7 +82,7 @@ def test_a_frequent_minimiser_is_dealt_out_window_by_window(spark):
     (batch,) = docs.selectExpr("*", "1L AS version").toArrow().combine_chunks().to_batches()
 
     def largest_share(overfull):
-        buckets = windows.route.unpack(windows.pack_runs(batch, overfull))["bucket"].to_numpy()
+        buckets = windows.route.unpack(windows.pack_runs(batch, overfull, wave=0))["bucket"].to_numpy()
         return np.bincount(buckets).max() / len(buckets)
 
     assert largest_share(np.zeros(0, np.int64)) > 0.1

@@ -36,6 +36,22 @@ def test_parcels_return_their_rows_and_a_hop_has_few_destinations(rows, sender):
     assert sorted(zip(*route.unpack(parcels).to_pydict().values())) == sorted(rows)
 
 
+@settings(deadline=None)
+@given(st.integers(1, 25), st.integers(1, 10), LONGS, LONGS)
+def test_a_row_belongs_to_one_wave_and_its_last_hop_ends_at_its_bucket(bits, hop_bits, key, origin):
+    route = Route(bits, (), hop_bits=hop_bits)
+    bucket, address = route.bucket_of(np.array([key, origin], np.int64)).tolist()
+    for hop in range(1, route.hops + 1):
+        (address,) = route.pack(pa.table({"bucket": [bucket]}), address, hop)["address"].to_pylist()
+    assert address == bucket
+    assert 0 <= route.wave_of(np.array([bucket]))[0] < route.hops
+
+
+def test_waves_share_the_buckets_equally():
+    route = Route(12, (), hop_bits=4)
+    assert np.bincount(route.wave_of(np.arange(4096))).tolist() == [1366, 1365, 1365]
+
+
 def test_groups_are_reunited_across_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1], [1, 2, 3], [3], [4])]
     assert [batch["key"].to_pylist() for batch in whole_groups(batches, "key")] == [[1, 1, 1, 2], [3, 3], [4]]

@@ -3,7 +3,8 @@
 As Spark rows, such data would take several times the room of the corpus. Here the rows that one
 batch has for one bucket travel as a single value. Where buckets are so many that parcels would hold
 only a few rows, they are dealt in hops, as in a radix sort: every hop settles some more leading
-bits of the bucket number.
+bits of the bucket number. The files of all hops exist at the same time, so the buckets are served in
+as many *waves* as there are hops, and the peak disk use stays that of a single shuffle at every size.
 """
 
 from __future__ import annotations
@@ -70,13 +71,22 @@ class Route:
     string: str | None = None
     hop_bits: int = HOP_BITS
 
+    @property
+    def hops(self) -> int:
+        """The number of shuffles on the way of a row, and of waves."""
+        return -(-self.bits // self.hop_bits)
+
+    def wave_of(self, buckets: np.ndarray) -> np.ndarray:
+        """Divide the buckets into equal ranges, so that a wave has fewer parcels, not smaller ones."""
+        return buckets * self.hops >> self.bits
+
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         """Choose buckets by the leading bits of 64-bit hashes."""
         return (hashes.view(np.uint64) >> (64 - self.bits)).view(np.int64)
 
     def pack(self, rows: pa.Table, sender: int, hop: int = 1) -> pa.Table:
         """Turn rows into `PARCELS`. The numbers of the senders should be spread evenly over those of the buckets."""
-        unsettled = (1 << max(self.bits - hop * self.hop_bits, 0)) - 1
+        unsettled = (1 << self.bits * (self.hops - hop) // self.hops) - 1
         addresses = rows["bucket"].to_numpy() & ~unsettled | sender & unsettled
         order = np.argsort(addresses, kind="stable")
         rows, addresses = rows.take(order), addresses[order]
@@ -109,7 +119,7 @@ class Route:
 
     def deliver(self, parcels: DataFrame, combine: Callable[[pa.Table, int], pa.Table] | None = None) -> GroupedData:
         """Group parcels by bucket. Between two hops, ``combine`` may shrink the rows that have met at an address."""
-        for hop in range(2, -(-self.bits // self.hop_bits) + 1):
+        for hop in range(2, self.hops + 1):
             parcels = parcels.groupBy("address").applyInArrow(self._forwarder(hop, combine), PARCELS)
         return parcels.groupBy("address")
 

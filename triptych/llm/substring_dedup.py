@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ WINDOW_WORDS = 13
 MINIMISER_WORDS = 2
 OVERFULL = 3
 
-_RUN_NUMBERS = ("doc_id", "version", "position", "windows")
+_DOCUMENT = ["doc_id", "version"]
+_RUN_NUMBERS = (*_DOCUMENT, "position", "windows")
 _SPANS = "doc_id long, version long, start long, end long"
 _RESULT = "doc_id long, text string, n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 
@@ -78,7 +80,9 @@ class _Windows:
                 buckets = self.route.bucket_of(self.minimisers(words.hashes(), words.windows(self.width)[1]))
                 yield pa.record_batch(list(np.unique(buckets, return_counts=True)), ["bucket", "windows"])
 
-    def pack_runs(self, docs: pa.RecordBatch, overfull: np.ndarray) -> pa.Table:
+    def pack_runs(self, docs: pa.RecordBatch, overfull: np.ndarray, wave: int) -> pa.Table:
+        """Give the parcels of one wave for sorted documents. A repeated row sends its runs once."""
+        docs = docs.take(run_bounds(*columns_of(docs, *_DOCUMENT))[:-1])
         words = split_words(docs["text"])
         hashes, (texts, starts) = words.hashes(), words.windows(self.width)
         keys = self.minimisers(hashes, starts)
@@ -87,10 +91,12 @@ class _Windows:
             keys[diverted] = gram_hashes(hashes, self.width)[starts[diverted]]
 
         bounds = run_bounds(texts, keys)
-        text, start, windows = texts[bounds[:-1]], starts[bounds[:-1]], np.diff(bounds)
-        doc_ids, versions = columns_of(docs, "doc_id", "version")
+        buckets = self.route.bucket_of(keys[bounds[:-1]])
+        due = np.flatnonzero(self.route.wave_of(buckets) == wave)
+        text, start, windows = texts[bounds[due]], starts[bounds[due]], np.diff(bounds)[due]
+        doc_ids, versions = columns_of(docs, *_DOCUMENT)
         runs = {
-            "bucket": self.route.bucket_of(keys[bounds[:-1]]),
+            "bucket": buckets[due],
             "doc_id": doc_ids[text],
             "version": versions[text],
             "position": start - words.first[text],
@@ -143,6 +149,10 @@ def _overfull_buckets(texts: DataFrame, windows: _Windows) -> np.ndarray:
     return loads.where(F.col("windows") > OVERFULL * mean).select("bucket").toArrow()["bucket"].to_numpy()
 
 
+def _pooled(spans: DataFrame, more: DataFrame) -> DataFrame:
+    return spans.union(more).groupBy(_DOCUMENT).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
 def _cut(docs: pa.RecordBatch) -> pa.RecordBatch:
     """Take the words in each document's ``spans``, which may overlap, out of its text."""
     words = split_words(docs["text"])
@@ -190,19 +200,24 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).where(F.col("doc_id").isNotNull())
     windows = _Windows(width, Route(bucket_bits(docs, bucket_bytes), _RUN_NUMBERS, "words", hop_bits))
     overfull = spark.sparkContext.broadcast(_overfull_buckets(texts, windows))
+    # A checksum tells apart the texts under one id.
+    versions = texts.withColumn("version", F.crc32("text"))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for share in balanced_slices(batch["text"]):
-                yield from windows.pack_runs(batch[share], overfull.value).to_batches()
+    def spans_of(wave: int) -> DataFrame:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for share in balanced_slices(batch["text"]):
+                    yield from windows.pack_runs(batch[share], overfull.value, wave).to_batches()
+
+        # The sort makes a task that is run again form the same batches.
+        parcels = versions.sortWithinPartitions(_DOCUMENT).mapInArrow(pack, PARCELS)
+        buckets = windows.route.deliver(parcels, _settle_copies)
+        repeats = buckets.applyInArrow(lambda arrived: windows.find_repeats(arrived), _SPANS).groupBy(_DOCUMENT)
+        return materialize_and_free(repeats.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (_cut(batch[share]) for share in balanced_slices(batch["text"]))
 
-    # A checksum tells apart the texts under one id. The sort makes a task that is run again form the same batches.
-    keys, versions = ["doc_id", "version"], texts.withColumn("version", F.crc32("text"))
-    buckets = windows.route.deliver(versions.sortWithinPartitions(keys).mapInArrow(pack, PARCELS), _settle_copies)
-    repeats = buckets.applyInArrow(lambda parcels: windows.find_repeats(parcels), _SPANS)
-    spans = materialize_and_free(repeats.groupBy(keys).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return versions.join(spans, keys, "left").mapInArrow(cut, _RESULT)
+    spans = reduce(_pooled, map(spans_of, range(windows.route.hops)))
+    return versions.join(spans, _DOCUMENT, "left").mapInArrow(cut, _RESULT)
