@@ -8,6 +8,7 @@ each of its shingles once, with a count, and is told the total of those that mor
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triptych.llm.arrays import columns_of, locate, offsets_of, row_numbers, run_bounds
-from triptych.llm.parcels import PARCELS, Route
+from triptych.llm.parcels import PARCELS, Route, materialize_and_free
 from triptych.llm.words import LOWER_CASE, gram_hashes, split_words
 
 SETS = "digest binary, set_id long, copies long, size long, shared array<long>"
@@ -55,11 +56,12 @@ class _Blocks:
         distinct = run_bounds(owners, joined)[:-1]
         return joined[distinct], np.searchsorted(owners[distinct], np.arange(len(sets)))
 
-    def report(self, block: pa.Table) -> pa.Table:
+    def report(self, block: pa.Table, wave: int) -> pa.Table:
         number = block["address"][0].as_py()
         shingles, counts = np.unique(self.postings(_distinct_texts(block)["text"])[0], return_counts=True)
-        rows = {"shingle": shingles, "count": counts, "block": np.full(len(shingles), number)}
-        return self.outward.pack(pa.table({"bucket": self.outward.bucket_of(shingles), **rows}), number)
+        buckets = self.outward.bucket_of(shingles)
+        rows = {"bucket": buckets, "shingle": shingles, "count": counts, "block": np.full(len(shingles), number)}
+        return self.outward.pack(pa.table(rows).filter(self.outward.wave_of(buckets) == wave), number)
 
     def add_up(self, parcels: pa.Table) -> pa.Table:
         shingles, counts, blocks = columns_of(self.outward.unpack(parcels), "shingle", "count", "block")
@@ -101,7 +103,12 @@ def shingle_sets(
     address = F.pmod(F.xxhash64("doc_id"), F.lit(1 << bits))
     blocks = texts.unionByName(holders, allowMissingColumns=True).withColumn("address", address).groupBy("address")
 
-    reports = blocks.applyInArrow(lambda block: work.report(block), PARCELS)
-    replies = work.outward.deliver(reports).applyInArrow(lambda parcels: work.add_up(parcels), PARCELS)
+    def replies_of(wave: int) -> DataFrame:
+        reports = blocks.applyInArrow(lambda block: work.report(block, wave), PARCELS)
+        return outward.deliver(reports).applyInArrow(lambda parcels: work.add_up(parcels), PARCELS)
+
+    # The last wave stays in the plan, where it shares the shuffle of the texts with the step that orders the sets.
+    *earlier, last = map(replies_of, range(outward.hops))
+    replies = reduce(DataFrame.union, map(materialize_and_free, earlier), last)
     answered = blocks.cogroup(work.homeward.deliver(replies))
     return answered.applyInArrow(lambda block, parcels: work.order_sets(block, parcels), SETS)
