@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.corpus import frame, stored, with_clashes
+from tests.llm.corpus import frame, plan_of, stored, with_clashes
 from triptych.llm import queries
 from triptych.llm.centroid_graph import CentroidGraph, balanced_centroids, squared_distances
 from triptych.llm.neighbours import BLOCK_ROWS, REPLICAS, build_index, search
@@ -60,6 +60,25 @@ def test_recall(spark, shape):
     assert shape == "uniform" or index.beam < len(index.graph.value.centroids) / 3
 
 
+def test_a_heap_of_equal_vectors_is_indexed_whole_but_not_compared_pair_by_pair(spark):
+    vectors = clustered(np.random.default_rng(3), 6000)
+    vectors[::3] = vectors[0]
+    rows = frame(spark, list(enumerate(vectors)), VECTORS)
+    index = build_index(rows, list_size=40)
+    blocks = index.postings.select("spare", "ids").collect()
+    assert {vec_id for block in blocks for vec_id in block.ids} == set(range(6000))
+    assert sum(vec_id % 3 == 0 for block in blocks if not block.spare for vec_id in block.ids) <= 50
+
+    expected = [
+        (query_id, rank, vec_id, 0)
+        for query_id in (0, 30, 5997)
+        for rank, vec_id in enumerate([other for other in range(0, 33, 3) if other != query_id][:10], 1)
+    ]
+    found = search(index, rows.where("vec_id IN (0, 30, 5997)"))
+    assert sorted(found.collect()) == expected
+    assert "BroadcastExchange" not in plan_of(found)
+
+
 def test_unusable_vectors_ties_repeats_and_short_vectors(spark):
     usable = [(0, [1, 0]), (5, [1, 1]), (5, [1, 1]), (3, [1, -1]), (4, [1]), (9, [3e38, 0])]
     unusable = [(1, None), (2, [0, 0]), (6, [1, None]), (7, [math.nan, 1]), (8, [-math.inf, 1])]

@@ -17,9 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triptych.llm.arrays import expand, run_bounds
+from triptych.llm.arrays import columns_of, expand, offsets_of, run_bounds
 from triptych.llm.batches import broadcast, limit_batches
 from triptych.llm.centroid_graph import CentroidGraph, balanced_centroids, row_blocks, squared_distances
+from triptych.llm.parcels import materialize_and_free
 from triptych.sources.storage import materialize
 
 NEIGHBOURS = 10
@@ -51,11 +52,15 @@ def _matrix(vectors: pa.Array, dimension: int, dtype: type | None = np.float64)
     return matrix
 
 
+def _places_in_runs(*columns: np.ndarray) -> np.ndarray:
+    return expand(np.diff(run_bounds(*columns)))[1]
+
+
 def _first_hits(hits: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
     """Keep the ``k`` nearest distinct hits of every query."""
     ordered = pa.concat_batches(hits).sort_by([(name, "ascending") for name in ("query_id", "distance", "vec_id")])
     distinct = ordered.take(run_bounds(*[column.to_numpy() for column in ordered.columns])[:-1])
-    return distinct.filter(expand(np.diff(run_bounds(distinct["query_id"].to_numpy())))[1] < k)
+    return distinct.filter(_places_in_runs(distinct["query_id"].to_numpy()) < k)
 
 
 def _nearest(
@@ -80,11 +85,35 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("rank"), *hits.columns[1:]).where(F.col("rank") <= k).distinct()
 
 
-def _list_blocks(vectors: DataFrame, graph: Broadcast, beam: int, ratio: float, least: int, most: int) -> DataFrame:
+def _packed(rows: pa.RecordBatch, dimension: int, k: int) -> pa.RecordBatch:
+    """Form blocks of rows that are sorted by ``list``, ``content`` and ``vec_id``.
+
+    Ties go to the smaller id, so of equal vectors only the first ``k``, and one in place of the query itself, can
+    be a result. Further copies get ``spare`` blocks, which a search need not open.
+    """
+    rows = rows.take(run_bounds(*columns_of(rows, "list", "content", "vec_id"))[:-1])
+    (lists, ids), matrix = columns_of(rows, "list", "vec_id"), _matrix(rows["embedding"], dimension, None)
+    spare = _places_in_runs(lists, offsets_of((matrix[1:] != matrix[:-1]).any(axis=1))) > k
+    order = np.lexsort((spare, lists))
+    lists, spare = lists[order], spare[order]
+    bounds = run_bounds(lists, spare, _places_in_runs(lists, spare) // BLOCK_ROWS).astype(np.int32)
+    return pa.record_batch(
+        {
+            "list": lists[bounds[:-1]],
+            "spare": spare[bounds[:-1]],
+            "ids": pa.ListArray.from_arrays(bounds, ids[order]),
+            "values": pa.ListArray.from_arrays(bounds * dimension, matrix[order].ravel()),
+        }
+    )
+
+
+def _list_blocks(
+    vectors: DataFrame, graph: Broadcast, k: int, beam: int, ratio: float, least: int, most: int
+) -> DataFrame:
     """Deal vectors to their lists, and pack each list into rows of at most `BLOCK_ROWS` ``ids`` and their ``values``.
 
     A vector goes to its ``least`` nearest centroids, and up to ``most`` whose squared distance is within ``ratio``
-    of the nearest. Lists are cut by ranges of ids, so that even a heap of equal vectors spreads over the cluster.
+    of the nearest. Lists are cut into ranges, so that even a heap of equal vectors spreads over the cluster.
     """
     array_type = vectors.schema["embedding"].dataType.simpleString()
 
@@ -94,22 +123,19 @@ def _list_blocks(vectors: DataFrame, graph: Broadcast, beam: int, ratio: float,
             for rows in row_blocks(len(batch), most * dimension):
                 lists, distances = graph.value.search(_matrix(batch["embedding"][rows], dimension), beam)
                 place = np.arange(lists.shape[1])
-                row, column = np.nonzero((place < least) | (place < most) & (distances <= ratio * distances[:, :1]))
-                yield batch[rows].take(row).append_column("list", pa.array(lists[row, column]))
+                chosen = (place < least) | (place < most) & (distances <= ratio * distances[:, :1])
+                offsets = pa.array(offsets_of(chosen.sum(axis=1)), pa.int32())
+                yield batch[rows].append_column("lists", pa.ListArray.from_arrays(offsets, lists[chosen]))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dimension = graph.value.centroids.shape[1]
-        for batch in batches:
-            batch = batch.take(run_bounds(batch["list"].to_numpy(), batch["vec_id"].to_numpy())[:-1])
-            lists = batch["list"].to_numpy()
-            bounds = run_bounds(lists, expand(np.diff(run_bounds(lists)))[1] // BLOCK_ROWS).astype(np.int32)
-            values = pa.ListArray.from_arrays(bounds * dimension, _matrix(batch["embedding"], dimension, None).ravel())
-            ids = pa.ListArray.from_arrays(bounds, batch["vec_id"])
-            yield pa.record_batch({"list": lists[bounds[:-1]], "ids": ids, "values": values})
+        return (_packed(batch, graph.value.centroids.shape[1], k) for batch in batches)
 
-    dealt = materialize(vectors.mapInArrow(deal, f"vec_id long, embedding {array_type}, list long"))
-    ordered = dealt.repartitionByRange("list", "vec_id").sortWithinPartitions("list", "vec_id", "embedding")
-    return ordered.mapInArrow(pack, f"list long, ids array<long>, values {array_type}")
+    # Choosing the ranges reads the rows twice, which is not to repeat the search of the graph.
+    dealt = materialize(vectors.mapInArrow(deal, f"vec_id long, embedding {array_type}, lists array<long>"))
+    posted = dealt.select(F.explode("lists").alias("list"), F.xxhash64("embedding").alias("content"), *vectors.columns)
+    order = ["list", "content", "vec_id"]
+    ordered = posted.repartitionByRange(*order).sortWithinPartitions(order)
+    return ordered.mapInArrow(pack, f"list long, spare boolean, ids array<long>, values {array_type}")
 
 
 def _tune(
@@ -185,7 +211,7 @@ def build_index(
 
     lists = max(min(count // list_size, len(sample) // _SAMPLES_PER_LIST), 1)
     graph = broadcast(spark, CentroidGraph.connect(balanced_centroids(sample, lists) if count else np.zeros((1, 1))))
-    postings = materialize(_list_blocks(vectors, graph, _POSTING_BEAM, BOUNDARY_RATIO, 1, REPLICAS))
+    postings = materialize_and_free(_list_blocks(vectors, graph, k, _POSTING_BEAM, BOUNDARY_RATIO, 1, REPLICAS))
     tuning = drawn["vec_id"].to_numpy()[:TUNING_QUERIES], sample[:TUNING_QUERIES]
     return VectorIndex(postings, graph, k, *_tune(vectors, graph, *tuning, k, target_recall))
 
@@ -195,11 +221,12 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
     A row has ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``distance`` in double precision. Ties go to
     the smaller id. A query gets ``index.k`` rows, or all candidates if there are fewer. Repeated rows count once,
-    a query longer than every indexed vector gets no rows, and other columns are ignored.
+    and different vectors under one id each on their own. A query longer than every indexed vector gets no rows,
+    and other columns are ignored.
     """
     k, dimension = index.k, index.graph.value.centroids.shape[1]
     fitting = usable_vectors(queries).where(F.size("embedding") <= dimension)
-    probes = _list_blocks(fitting, index.graph, index.beam, index.ratio, k + 1, index.beam)
+    probes = _list_blocks(fitting, index.graph, k, index.beam, index.ratio, k + 1, index.beam).drop("spare")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,5 +237,7 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
                 hits.append(_nearest(query_ids, asked, ids, values, k))
             yield _first_hits(hits, k)
 
-    blocks = probes.toDF("list", "query_ids", "queries").join(index.postings, "list")
+    # The planner counts a query once, not once per list, and would broadcast far more than it thinks.
+    asked_blocks = probes.toDF("list", "query_ids", "queries").hint("merge")
+    blocks = asked_blocks.join(index.postings.where(~F.col("spare")), "list")
     return _ranked(blocks.mapInArrow(compare, _HITS), k)
