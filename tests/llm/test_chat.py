@@ -107,3 +107,17 @@ def test_rows_are_gathered_in_order_and_long_conversations_in_parts(spark):
     ]
     nothing = gather_messages(frame(spark, [], schema)).select(F.to_json(F.struct("messages")).alias("record"))
     assert format_chats(canonical_turns(nothing)).collect() == []
+
+
+def test_null_and_repeated_turn_numbers_fill_no_part_beyond_its_bound(spark):
+    texts = [f"said {number // 2:03}" for number in range(200)]
+    rows = [(conv_id, turn, "user", text) for conv_id, turn in ((1, 7), (2, None), (None, 0)) for text in texts[::-1]]
+    rows += [(1, 8, "user", "last"), (3, 50, "user", "alone")]
+    table = frame(spark, rows, "conv_id long, turn long, role string, text string")
+    gathered = gather_messages(with_clashes(table, "chat", "place"), turns_per_record=10).orderBy("part")
+    said = {conv_id: [] for conv_id in (None, 1, 2, 3)}
+    for conv_id, _, messages in gathered.collect():
+        assert len(messages) <= 10
+        said[conv_id] += [message.content for message in messages]
+    assert said == {None: texts, 1: [*texts, "last"], 2: texts, 3: ["alone"]}
+    assert not runs_python(gathered)

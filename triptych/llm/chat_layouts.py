@@ -16,10 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triptych.llm.batches import attach
+from triptych.operators.skew import lookup, number_rows
+from triptych.sources.storage import materialize
 
 TURNS = "array<struct<role: string, text: string>>"
 TURNS_PER_RECORD = 256
 UNNUMBERED_PART = -(2**63)
+ROWS_PER_TURN = 4
+
+_TURN_ORDER = ("turn", "role", "content")
 
 
 def _string_at(value: Column, path: str) -> Column:
@@ -146,15 +151,33 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Mapping
     return attach(rows, turns=F.coalesce(*mapped))
 
 
+def _with_bounded_parts(turns: DataFrame, turns_per_record: int) -> DataFrame:
+    """Cut the conversations that have a crowded ``part`` by the places of their rows, not by their turn numbers."""
+    # Inside a struct, a null id equals itself.
+    keyed = turns.withColumn("chat", F.struct("conv_id"))
+    sizes = keyed.groupBy("chat", "part").count()
+    crowded = materialize(sizes.where(F.col("count") > ROWS_PER_TURN * turns_per_record).select("chat").distinct())
+    if crowded.isEmpty():
+        return turns
+    others, chosen = (lookup(keyed, crowded, "chat", how) for how in ("left_anti", "left_semi"))
+    placed = number_rows(chosen, ["chat"], _TURN_ORDER, "place")
+    recut = placed.withColumn("part", F.floor((F.col("place") - 1) / turns_per_record))
+    return others.select(turns.columns).union(recut.select(turns.columns))
+
+
 def gather_messages(rows: DataFrame, turns_per_record: int = TURNS_PER_RECORD) -> DataFrame:
     """Collect rows of ``conv_id``, ``turn``, ``role`` and ``text`` into lists of ``messages``, as that layout has them.
 
     A conversation gives one ``part`` for every ``turns_per_record`` turn numbers, so that a very long one spreads
-    over the cluster. A null role or text is empty. A null turn comes first, and rows of the same turn are ordered
-    by role and text; repeated rows all stay. Rows with a null id form one conversation. Other columns are ignored.
+    over the cluster. If null or repeated numbers would make a part over `ROWS_PER_TURN` times that long, the
+    conversation is cut every ``turns_per_record`` rows instead. Either way its parts, in order, hold all its rows.
+
+    A null role or text is empty. A null turn comes first, and rows of the same turn are ordered by role and text;
+    repeated rows all stay. Rows with a null id form one conversation. Other columns are ignored.
     """
     role, content = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct("turn", role.alias("role"), content.alias("content"))))
     part = F.coalesce(F.floor(F.col("turn") / turns_per_record), F.lit(UNNUMBERED_PART))
-    parts = rows.groupBy("conv_id", part.alias("part"))
+    turns = rows.select("conv_id", part.alias("part"), "turn", role.alias("role"), content.alias("content"))
+    parts = _with_bounded_parts(turns, turns_per_record).groupBy("conv_id", "part")
+    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
     return parts.agg(F.transform(ordered, lambda message: message.dropFields("turn")).alias("messages"))
