@@ -20,6 +20,7 @@ CASES = {
     "decode-tokens {table} {ranks} {out}": "string(decoded) = 'ab'",
     "count-tokens {table} {pieces} {out}": "n_bytes = 28 AND n_tokens > 0",
     "score-quality {table} {table} {out}": "predicted = 1",
+    "train-quality {table} {model}; filter-quality {table} {model} {out}": f"text = '{TEXT}'",
     "group-near-duplicates {table} {out} --count-links": "component_id = 1 AND n_links = 1",
     "remove-repeated-passages {table} {out} --width 3": "n_removed = 3 * (doc_id - 1)",
     "find-contamination {table} {table} {out}": "size(matches) = 2",
@@ -27,11 +28,12 @@ CASES = {
     "scan-licenses {table} {out}": "notices[0].label = 'mit'",
     "format-chats {lines} {out}": "layout = 'completion' AND size(loss_spans) = 1",
     "find-neighbours {table} {table} {out} --k 1": "vec_id = 3 - query_id AND distance = 1",
+    "index-vectors {table} {model} --k 1; search-index {model} {table} {out}": "vec_id = 3 - query_id AND distance = 1",
 }
 
 
 def test_every_command_has_a_case():
-    assert [line.split()[0] for line in CASES] == list(COMMANDS)
+    assert [command.split()[0] for line in CASES for command in line.split(";")] == list(COMMANDS)
 
 
 @pytest.mark.parametrize("line", CASES, ids=lambda line: line.split()[0])
@@ -41,9 +43,12 @@ def test_a_command_writes_its_table(spark, tmp_path, line):
         "lines": write_text(tmp_path / "chats.jsonl", [json.dumps({"prompt": "Q", "completion": "A"})] * 2),
         "ranks": tokenizer_file(RANKS_FILE),
         "pieces": tokenizer_file(PIECES_FILE),
+        "model": f"{tmp_path}/model",
         "out": f"{tmp_path}/out",
     }
-    arguments = vars(job_parser("test", COMMANDS)[0].parse_args([word.format(**paths) for word in line.split()]))
-    del arguments["command"]
-    arguments.pop("job")(spark, **arguments)
+    parser, _ = job_parser("test", COMMANDS)
+    for command in line.split(";"):
+        arguments = vars(parser.parse_args([word.format(**paths) for word in command.split()]))
+        del arguments["command"]
+        arguments.pop("job")(spark, **arguments)
     assert spark.read.parquet(paths["out"]).where(CASES[line]).count() == 2

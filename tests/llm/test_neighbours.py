@@ -11,7 +11,7 @@ import pytest
 from tests.llm.corpus import frame, plan_of, stored, with_clashes
 from triptych.llm import queries
 from triptych.llm.centroid_graph import CentroidGraph, balanced_centroids, squared_distances
-from triptych.llm.neighbours import BLOCK_ROWS, REPLICAS, build_index, search
+from triptych.llm.neighbours import BLOCK_ROWS, REPLICAS, build_index, load_index, save_index, search
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -79,6 +79,18 @@ def test_a_heap_of_equal_vectors_is_indexed_whole_but_not_compared_pair_by_pair(
     assert "BroadcastExchange" not in plan_of(found)
 
 
+def test_a_stored_index_answers_as_it_did_before(spark, tmp_path):
+    rows = frame(spark, list(enumerate(clustered(np.random.default_rng(4), 1500))), VECTORS)
+    index, path = build_index(rows, k=3, list_size=40), str(tmp_path / "index")
+    save_index(index, path)
+    opened, asked = load_index(spark, path), rows.where("vec_id % 100 = 0")
+    assert (opened.k, opened.beam, opened.ratio) == (3, index.beam, index.ratio)
+    found = sorted(search(opened, asked).collect())
+    assert len(found) == 15 * 3 and found == sorted(search(index, asked).collect())
+    with pytest.raises(FileExistsError):
+        save_index(index, path)
+
+
 def test_unusable_vectors_ties_repeats_and_short_vectors(spark):
     usable = [(0, [1, 0]), (5, [1, 1]), (5, [1, 1]), (3, [1, -1]), (4, [1]), (9, [3e38, 0])]
     unusable = [(1, None), (2, [0, 0]), (6, [1, None]), (7, [math.nan, 1]), (8, [-math.inf, 1])]

@@ -63,6 +63,15 @@ def test_partition_sums_give_the_ridge_solution_and_learn_a_curved_boundary(spar
     assert np.mean((model.score(pa.array(list(points[1000:]))).to_numpy() >= 0.5) == labels[1000:]) > 0.9
 
 
+def test_a_stored_model_gives_exactly_the_same_scores(spark, tmp_path):
+    points = np.random.default_rng(3).normal(size=(300, len(STATISTICS)))
+    rows = frame(spark, [(point, int(point[0] > 0)) for point in points], "statistics array<double>, quality long")
+    model, path, statistics = fit_quality(rows, n_features=32), str(tmp_path / "model"), pa.array(list(points))
+    quality.save_model(spark, model, path)
+    scores = quality.load_model(spark, path).score(statistics)
+    assert scores == model.score(statistics) and len(scores.unique()) > 2
+
+
 def test_odd_rows_get_scores_and_keep_their_columns(spark):
     # Made-up good and deliberately corrupted texts.
     examples = [(f"This is plain sentence {n}, with a few words.", 1) for n in range(20)]

@@ -48,6 +48,20 @@ def score_quality(spark: SparkSession, docs_path: str, labelled_path: str, outpu
     return save_table(scored.drop("text", "statistics"), output_path)
 
 
+def train_quality(spark: SparkSession, labelled_path: str, model_path: str) -> None:
+    """Learn from a table of texts with a quality of 0 or 1, and store the model for filter-quality."""
+    require_absent(spark, model_path)
+    quality.save_model(spark, quality.fit_quality(with_statistics(spark.read.parquet(labelled_path))), model_path)
+
+
+def filter_quality(
+    spark: SparkSession, docs_path: str, model_path: str, output_path: str, *, threshold: float = quality.THRESHOLD
+) -> DataFrame:
+    """Write the documents, with all their columns, that a stored model scores at or above the threshold."""
+    model = quality.load_model(spark, model_path)
+    return save_table(quality.drop_poor_quality(spark.read.parquet(docs_path), model, threshold), output_path)
+
+
 def group_near_duplicates(
     spark: SparkSession,
     docs_path: str,
@@ -121,11 +135,34 @@ def find_neighbours(
     return save_table(neighbours.search(index, spark.read.parquet(queries_path)), output_path)
 
 
+def index_vectors(
+    spark: SparkSession,
+    vectors_path: str,
+    index_path: str,
+    *,
+    k: int = neighbours.NEIGHBOURS,
+    target_recall: float = neighbours.TARGET_RECALL,
+    sample_values: int = neighbours.SAMPLE_VALUES,
+) -> None:
+    """Index a table of embeddings once, and store the index for search-index. A larger sample allows more lists."""
+    require_absent(spark, index_path)
+    index = neighbours.build_index(spark.read.parquet(vectors_path), k, target_recall, sample_values=sample_values)
+    neighbours.save_index(index, index_path)
+
+
+def search_index(spark: SparkSession, index_path: str, queries_path: str, output_path: str) -> DataFrame:
+    """Find the nearest embeddings of a stored index for every row of a table."""
+    index = neighbours.load_index(spark, index_path)
+    return save_table(neighbours.search(index, spark.read.parquet(queries_path)), output_path)
+
+
 COMMANDS = {
     "encode-tokens": encode_tokens,
     "decode-tokens": decode_tokens,
     "count-tokens": count_tokens,
     "score-quality": score_quality,
+    "train-quality": train_quality,
+    "filter-quality": filter_quality,
     "group-near-duplicates": group_near_duplicates,
     "remove-repeated-passages": remove_repeated_passages,
     "find-contamination": find_contamination,
@@ -133,4 +170,6 @@ COMMANDS = {
     "scan-licenses": scan_licenses,
     "format-chats": format_chats,
     "find-neighbours": find_neighbours,
+    "index-vectors": index_vectors,
+    "search-index": search_index,
 }

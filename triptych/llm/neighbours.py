@@ -14,14 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from triptych.llm.arrays import columns_of, expand, offsets_of, run_bounds
 from triptych.llm.batches import broadcast, limit_batches
 from triptych.llm.centroid_graph import CentroidGraph, balanced_centroids, row_blocks, squared_distances
+from triptych.llm.model_files import load_arrays, save_arrays
 from triptych.llm.parcels import materialize_and_free
-from triptych.sources.storage import materialize
+from triptych.sources.storage import materialize, publish
 
 NEIGHBOURS = 10
 TARGET_RECALL = 0.97
@@ -216,6 +217,27 @@ def build_index(
     return VectorIndex(postings, graph, k, *_tune(vectors, graph, *tuning, k, target_recall))
 
 
+def save_index(index: VectorIndex, path: str) -> None:
+    """Store the posting lists, the graph and the tuned settings in a new folder, in full or not at all."""
+    spark = index.postings.sparkSession
+    settings = {"k": index.k, "beam": index.beam, "ratio": index.ratio, "tuned_recall": index.tuned_recall}
+
+    def write(folder: str) -> None:
+        index.postings.write.parquet(f"{folder}/postings")
+        save_arrays(spark, vars(index.graph.value) | settings, f"{folder}/graph")
+
+    publish(spark, path, write)
+
+
+def load_index(spark: SparkSession, path: str) -> VectorIndex:
+    """Open what `save_index` stored. Only the graph is fetched; the posting lists stay in their files."""
+    limit_batches(spark)
+    stored = load_arrays(spark, f"{path}/graph")
+    graph = broadcast(spark, CentroidGraph(stored["centroids"], stored["edges"].astype(np.int64)))
+    settings = int(stored["k"]), int(stored["beam"]), float(stored["ratio"]), float(stored["tuned_recall"])
+    return VectorIndex(spark.read.parquet(f"{path}/postings"), graph, *settings)
+
+
 def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     """Give the nearest vectors found for each of the `usable_vectors` among the queries, its own id excepted.
 

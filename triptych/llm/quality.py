@@ -10,16 +10,17 @@ so every labelled row serves both steps and none is scored by a model that has s
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triptych.llm.batches import attach
+from triptych.llm.model_files import load_arrays, save_arrays
 from triptych.llm.text_statistics import STATISTICS, with_statistics
 from triptych.sources.storage import materialize
 
@@ -158,6 +159,20 @@ def fit_quality(
     return QualityModel(features, weights, *_calibration(examples, features, weights, inverse))
 
 
+def save_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Store a model in a new folder, so that later deliveries of documents are held to the same standard."""
+    arrays = vars(model.features) | vars(model)
+    del arrays["features"]
+    save_arrays(spark, arrays, path)
+
+
+def load_model(spark: SparkSession, path: str) -> QualityModel:
+    """Read what `save_model` stored. The model gives exactly the scores that it gave before."""
+    arrays = load_arrays(spark, path)
+    features = FourierFeatures(*[arrays.pop(field.name) for field in fields(FourierFeatures)])
+    return QualityModel(features, **arrays)
+
+
 def with_quality(measured: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add the ``score`` of each row's ``statistics``, from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
