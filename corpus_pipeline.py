@@ -7,8 +7,11 @@ whatever their names. Every stage takes a null text for an empty one, and no row
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from triptych.cli import job_parser, run_job
 from triptych.llm.decontamination import drop_contaminated
 from triptych.llm.jaccard_join import drop_near_duplicates
 from triptych.llm.quality import drop_poor_quality, fit_quality
@@ -16,7 +19,7 @@ from triptych.llm.queries import training_labels, with_round_trip
 from triptych.llm.secret_scan import redact_secrets
 from triptych.llm.tables import load, spread_small
 from triptych.llm.text_statistics import with_statistics
-from triptych.sources.storage import materialize, scratch_folder
+from triptych.sources.storage import exists, require_absent, reserve, save_table, scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +57,30 @@ STAGES = [
 ]
 
 
+def prepare_corpus(spark: SparkSession, data_dir: str, output_root: str) -> DataFrame:
+    """Take the documents of a folder through all stages, and keep the result of each as a Parquet table.
+
+    The tables are ``1_quality`` to ``5_tokens`` under the root. After a stop, the job continues with the first
+    that is missing. It refuses a finished root, and one that was begun for another folder.
+    """
+    paths = [f"{output_root}/{number}_{name}" for number, (name, _) in enumerate(STAGES, 1)]
+    require_absent(spark, paths[-1])
+    reserve(spark, output_root, f"corpus-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}")
+    docs = load(spark, data_dir, "documents")
+    for path, (_, stage) in zip(paths, STAGES):
+        if exists(spark, path):
+            docs = spark.read.parquet(path)
+            continue
+        # A stage's own intermediate tables go as soon as its result is written.
+        with scratch_scope(spark):
+            docs = save_table(stage(spark, docs, data_dir), path)
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return prepare_corpus(spark, sf_dir, scratch_folder(spark))
+
+
+if __name__ == "__main__":
+    run_job(job_parser("corpus_pipeline.py", {"prepare": prepare_corpus})[0])

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, frame, stored, with_clashes
 from triptych.llm.tables import load
-from triptych.sources.storage import materialize
+from triptych.sources.storage import exists, materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -55,3 +55,31 @@ def test_a_whole_run(spark, sample_data, tmp_path, rows):
     for table in ("documents", "labels", "benchmark"):
         load(spark, sample_data, table).limit(rows).write.parquet(f"{tmp_path}/{table}.parquet")
     assert rows / 2 <= corpus_pipeline.run(spark, str(tmp_path)).count() <= rows
+
+
+def test_a_stopped_run_continues_with_the_unfinished_stage(spark, sample_data, tmp_path, monkeypatch):
+    calls, scratch_files, root = [], [], str(tmp_path / "corpus")
+
+    def even_ids(spark, docs, data_dir):
+        calls.append("even")
+        kept = materialize(docs.where("doc_id % 2 = 0"))
+        scratch_files.extend(kept.inputFiles())
+        return kept
+
+    def failing_once(spark, docs, data_dir):
+        calls.append("ids")
+        return docs.selectExpr("doc_id" if calls.count("ids") > 1 else "bigint(raise_error('stopped')) AS doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even_ids), ("ids", failing_once)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.prepare_corpus(spark, sample_data, root)
+    assert scratch_files and not any(exists(spark, file) for file in scratch_files)
+    with pytest.raises(ValueError, match="already fed"):
+        corpus_pipeline.prepare_corpus(spark, str(tmp_path / "other"), root)
+
+    finished = corpus_pipeline.prepare_corpus(spark, sample_data, root)
+    expected = [row for row in stored(sample_data, "documents", "doc_id") if row[0] % 2 == 0]
+    assert sorted(finished.collect()) == sorted(expected)
+    assert calls == ["even", "ids", "ids"]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.prepare_corpus(spark, sample_data, root)
