@@ -18,13 +18,16 @@ from tests.building import (
     record_line,
     side,
     write_tables,
+    write_text,
 )
 from tests.comparing import assert_matches_sql, assert_rows, settings
 from triptych.jobs import exports
 from triptych.jobs.season_tables import SeasonTables
 from triptych.operators import counters, feed, sheets
+from triptych.operators.timeline import match_timeline
 from triptych.plans import matches_sql
-from triptych.sources.tables import table_path
+from triptych.sources.tables import load_archive, table_path
+from triptych.sources.text_files import read_lines
 from triptych.streaming.ingest import ingest_feed
 
 
@@ -106,6 +109,17 @@ def test_an_exported_match_lies_in_order_in_one_file_however_long(spark, tmp_pat
     assert positions == [0, *[seq for seq in range(1, 61) if seq % 4]]
 
 
+def test_the_index_shows_lines_that_are_missing_or_out_of_order(spark, tmp_path):
+    events = [event(1, seq, 7, 8) | {"seq": seq} for seq in (1, 2, 3)]
+    archive = write_tables(tmp_path, match_events=events, match_records=[record(1)])
+    timeline = match_timeline(*load_archive(spark, archive))
+    header, first, _, third = (row.line_text for row in timeline.lines().collect())
+    # An export that is damaged on purpose.
+    written = read_lines(spark, write_text(tmp_path / "damaged.txt", [header, third, first]))
+    expected = [(1, 0, "match", None, None, None), (1, 1, "event", 1, 8, 3), (1, 2, "event", 2, 8, 1)]
+    assert_rows(timeline.index(written), expected)
+
+
 def test_ingesting_the_export_gives_back_the_archive(spark, tmp_path, odd_data):
     exports.export_timeline(spark, odd_data, f"{tmp_path}/feed")
     ingest_feed(spark, f"{tmp_path}/feed", f"{tmp_path}/tables").awaitTermination()

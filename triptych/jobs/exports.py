@@ -15,7 +15,7 @@ from triptych.session import run_together
 from triptych.sources.csv_files import read_csv, read_input, write_csv
 from triptych.sources.storage import materialize, require_absent, save_table
 from triptych.sources.tables import column_names, load, load_archive, read_table, spread, table_path
-from triptych.sources.text_files import write_lines
+from triptych.sources.text_files import read_lines, write_lines
 
 
 def split_feed(spark: SparkSession, feed_path: str, output_root: str) -> DataFrame:
@@ -41,12 +41,13 @@ def export_timeline(
     """Write the archive as feed lines for a backfill, each match's record ahead of its events.
 
     Every match lies whole and in order within one file. One with more than ``events_per_run`` events is
-    sorted and rendered by many tasks, and only the finished text is appended by one.
+    sorted and rendered by many tasks, and only the finished text is appended by one. The result lists the
+    lines as they are read back from the files.
     """
     require_absent(spark, output_path)
     timeline = match_timeline(*load_archive(spark, archive_dir), events_per_run)
     write_lines(timeline.lines(), "line_text", output_path)
-    return timeline.index()
+    return timeline.index(read_lines(spark, output_path))
 
 
 def export_profiles(spark: SparkSession, archive_dir: str, output_path: str, *, single_file: bool = False) -> DataFrame:

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triptych.functions.arrays import once
 from triptych.functions.strict_json import to_json_with_nulls
-from triptych.operators.feed import EVENT_KEYS, FORMATION, FORMATION_LISTS, HEADER_KEYS
+from triptych.operators.feed import EVENT, EVENT_KEYS, FORMATION, FORMATION_LISTS, HEADER_KEYS, RECORD
 from triptych.operators.sheets import unique_records
-from triptych.operators.skew import lookup, number_rows
+from triptych.operators.skew import lookup, number_rows, number_runs
 from triptych.sources.storage import materialize
 
 # A hundred times the events of a real match, and about ten megabytes of text.
@@ -37,14 +38,19 @@ class Timeline:
         # Other events become text only here, because they are much smaller to shuffle as columns.
         return ordered.select(F.coalesce("rendered", _as_feed_line(EVENT_KEYS)).alias("line_text"))
 
-    def index(self) -> DataFrame:
-        """List the `lines` with their ``line_no`` in the match, which is 0 for the record."""
+    def index(self, written: DataFrame) -> DataFrame:
+        """List the lines that were read back from an export, with their ``line_no`` in the match: 0 for the record.
+
+        Only ``seq``, which the feed form lacks, is taken from the archive: that of the event which belongs in this
+        place. A line that is missing, added or out of order therefore shows in the list.
+        """
         numbered = self.events.withColumn("line_no", F.row_number().over(Window.partitionBy("match_id").orderBy("seq")))
         if self.long_events is not None:
             numbered = numbered.unionByName(self.long_events)
-        listed = numbered.selectExpr("match_id", "line_no", "'event' AS kind", "seq", "event_code", "player_id")
-        headers = self.records.selectExpr("match_id", "0L AS line_no", "'match' AS kind")
-        return headers.unionByName(listed, allowMissingColumns=True)
+        placed = lookup(_placed_lines(written), self.records.selectExpr("match_id", "1 AS headers"), "match_id", "left")
+        found = placed.withColumn("line_no", F.col("place") - F.coalesce("headers", F.lit(0)))
+        listed = found.join(numbered.select("match_id", "line_no", "seq"), ["match_id", "line_no"], "left")
+        return listed.select("match_id", "line_no", "kind", "seq", "event_code", "player_id")
 
     def _rendered_runs(self) -> DataFrame:
         lines = F.sort_array(F.collect_list(F.struct("seq", _as_feed_line(EVENT_KEYS).alias("line"))))["line"]
@@ -63,6 +69,20 @@ def match_timeline(events: DataFrame, records: DataFrame, events_per_run: int =
     return Timeline(short, number_rows(long, ["match_id"], ["seq"], "line_no"), played, events_per_run)
 
 
+def _placed_lines(written: DataFrame) -> DataFrame:
+    """Parse exported lines, and give each its ``place`` among those of its match, from 1 in the order of the files."""
+    parsed = F.from_json("line_text", "wyId long, matchId long, eventId long, playerId long")
+    lines = written.select("line_id", once(parsed).alias("line")).select(
+        F.struct("line_id.file", "line_id.block").alias("split"),
+        F.col("line_id.row"),
+        F.coalesce("line.wyId", "line.matchId").alias("match_id"),
+        F.when(F.col("line.wyId").isNull(), EVENT).otherwise(RECORD).alias("kind"),
+        F.col("line.eventId").alias("event_code"),
+        F.col("line.playerId").alias("player_id"),
+    )
+    return number_runs(lines, ["match_id"], "split", "row", "place")
+
+
 def _as_feed_line(keys: dict[str, str], *extra: Column) -> Column:
     return to_json_with_nulls(*[F.col(name).alias(key) for name, key in keys.items()], *extra)
 
