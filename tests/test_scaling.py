@@ -100,6 +100,14 @@ def test_with_a_hub_all_ranks_are_still_shuffled_once_per_iteration(spark):
         assert shuffles_by_node(3) == shuffles_by_node(2) + 1
 
 
+def test_with_a_hub_no_iteration_is_computed_twice(spark):
+    edges = spark.range(300).selectExpr("string(if(id < 100, 0, id - 100)) AS src", "string(id % 150) AS dst")
+    with pagerank.link_graph(edges, 0.85, 20) as links:
+        advanced = links.iterate(links.initial_ranks(), 4)
+        assert links.hub_lists is not None
+        assert advanced._jdf.queryExecution().optimizedPlan().toString().count("Generate explode(targets") == 4
+
+
 def test_stored_ranks_are_shuffled_once_though_an_iteration_reads_them_twice(spark, odd_data):
     with pagerank.link_graph(parse_edges(load(spark, odd_data, "edge_lines"))) as links:
         advanced = links.iterate(links.initial_ranks().select("node", "page_rank"), 1)

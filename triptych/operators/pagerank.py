@@ -3,16 +3,16 @@
 A node's inflow sums, over its distinct incoming links, the source's rank divided by the source's
 out-degree. The rank of nodes without targets is lost.
 
-The iterative operators shuffle the links once and keep them cached. An iteration then moves only
-partial sums. Every few iterations the ranks go to shared storage, so that the loss of an executor
-costs no more than those iterations.
+The iterative operators lay out the links once and keep them cached. An iteration then moves only
+partial sums and, in a graph with hubs, one rank per node. Every few iterations the ranks go to shared
+storage, so that the loss of an executor costs no more than those iterations.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -32,6 +32,8 @@ MAX_ROUNDS = 30
 
 # Iterations between two convergence checks. Rank in a loop of one, two or three links is back by then.
 _CYCLE = 6
+# The slice number of a node that is no hub.
+_WHOLE_LIST = -1
 
 
 def _damped(inflow: Column, damping: float, rounded: bool = True) -> Column:
@@ -68,19 +70,18 @@ def update_ranks(lists: DataFrame, stored_ranks: DataFrame, damping: float = DAM
 class LinkGraph:
     """A graph laid out for iterating. Open one with `link_graph`.
 
-    ``ordinary`` lists are partitioned by node. The lists of hubs, if any, are in ``hub_lists``, partitioned by node
-    and slice, and ``hub_slices`` names each slice with the out-degree of its whole hub.
+    ``lists`` are partitioned by node, and also by slice if there are hubs. ``hub_lists`` then names the node and
+    slice of each list of a hub, with the out-degree of the whole hub.
     """
 
-    ordinary: DataFrame
+    lists: DataFrame
     hub_lists: DataFrame | None
-    hub_slices: DataFrame | None
     damping: float
 
     @property
     def links(self) -> DataFrame:
         """All rows of a ``node`` and its ``targets``."""
-        return self.ordinary if self.hub_lists is None else self.ordinary.unionByName(self.hub_lists.drop("slice"))
+        return self.lists.drop("slice")
 
     def initial_ranks(self) -> DataFrame:
         """Give every node its degrees and its start value as ``page_rank``."""
@@ -106,14 +107,17 @@ class LinkGraph:
         )
 
     def _with_source_ranks(self, ranks: DataFrame) -> DataFrame:
-        """Bring ranks to the links, which stay where they are. A hub's rank goes to each of its slices."""
-        ranks = ranks.hint("merge")
-        sources = self.ordinary.join(ranks, "node", "left").withColumn("out_degree", F.size("targets"))
+        """Bring ranks to the links, which stay where they are. A hub's rank goes to each of its slices.
+
+        The ranks must be used only once. Adaptive execution does not share a shuffle that reads a cache, so a
+        second use would double the work of all earlier iterations.
+        """
         if self.hub_lists is None:
-            return sources
-        # Both joins read the same shuffle of the ranks. Only the few ranks of hubs are shuffled again.
-        per_slice = self.hub_slices.join(ranks, "node", "left").hint("merge")
-        return sources.unionByName(self.hub_lists.join(per_slice, ["node", "slice"]).drop("slice"))
+            return self.lists.join(ranks.hint("merge"), "node", "left").withColumn("out_degree", F.size("targets"))
+        # The join is full because a hub that nothing links to has no row of ranks, but still needs its out-degree.
+        per_list = ranks.join(self.hub_lists.hint("shuffle_hash"), "node", "full").fillna(_WHOLE_LIST, "slice")
+        sources = self.lists.join(per_list.hint("merge"), ["node", "slice"], "left")
+        return sources.withColumn("out_degree", F.coalesce("out_degree", F.size("targets")))
 
     def fingerprint(self) -> str:
         """Identify the links and the damping, so that saved ranks are never applied to another graph."""
@@ -126,14 +130,17 @@ def link_graph(
     edges: DataFrame, damping: float = DAMPING, targets_per_slice: int = TARGETS_PER_SLICE
 ) -> Iterator[LinkGraph]:
     """Cache the links of ``edges``, partitioned and sorted for the join of every iteration."""
-    ordinary, hub_lists = split_adjacency(edges, targets_per_slice)
-    with ExitStack() as caches:
-        ordinary, hub_slices = caches.enter_context(cached(ordinary.sortWithinPartitions("node"))), None
-        if hub_lists is not None:
-            hub_lists = caches.enter_context(cached(hub_lists.sortWithinPartitions("node", "slice")))
-            out_degree = F.sum(F.size("targets")).over(Window.partitionBy("node"))
-            hub_slices = materialize(hub_lists.select("node", "slice", out_degree.alias("out_degree")))
-        yield LinkGraph(ordinary, hub_lists, hub_slices, damping)
+    lists, slices = split_adjacency(edges, targets_per_slice)
+    key = ["node"] if slices is None else ["node", "slice"]
+    if slices is not None:
+        lists = lists.withColumn("slice", F.lit(_WHOLE_LIST)).unionByName(slices).repartition(*key)
+    with cached(lists.sortWithinPartitions(*key)) as lists:
+        hub_lists = None
+        if slices is not None:
+            out_degree = F.sum("links").over(Window.partitionBy("node")).alias("out_degree")
+            sizes = lists.where(F.col("slice") != _WHOLE_LIST).select(*key, F.size("targets").alias("links"))
+            hub_lists = materialize(sizes.select(*key, out_degree))
+        yield LinkGraph(lists, hub_lists, damping)
 
 
 def pagerank(graph: LinkGraph, rounds: int = ROUNDS) -> DataFrame:
