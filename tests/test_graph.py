@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
 
 from tests import by_hand
 from tests.building import frame, numbered, write_tables, write_text, written_lines
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, executed_plan
 from triptych.jobs import graph as jobs
 from triptych.operators import pagerank
 from triptych.operators.graph import adjacency as gather_targets
+from triptych.operators.graph import split_adjacency
 from triptych.plans import graph as queries
 
 LINES = ["# from to", "1\t2", "1 2", "1\t3", "2\t3", "3\t1", "3\t4", "5\t1", "", "1 2 3"]
@@ -77,6 +79,13 @@ def test_slicing_hubs_changes_no_rank(spark):
     assert_rows(ranks.select("node", "page_rank"), _iterated(_web(), 6).items())
 
 
+def test_hubs_are_not_broadcast_by_their_text(spark):
+    ordinary, slices = split_adjacency(frame(spark, _web(), "src string, dst string"), 40)
+    assert {row.node for row in slices.collect()} == {"hub"}
+    for lists in (ordinary, slices):
+        assert not re.search(r"BroadcastExchange .*input\[\d+, string", executed_plan(lists))
+
+
 def test_links_that_drop_out_of_the_cache_are_computed_again(spark):
     with pagerank.link_graph(frame(spark, _web(), "src string, dst string"), targets_per_slice=16) as graph:
         ranks = pagerank.pagerank(graph, rounds=1)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triptych.operators.skew import heavy_keys, lookup
+from triptych.operators.skew import heavy_keys
 from triptych.sources.storage import materialize
 
 INITIAL_RANK = 1.0
@@ -50,14 +50,18 @@ def split_adjacency(edges: DataFrame, targets_per_slice: int) -> tuple[DataFrame
 
     A hub has more than ``targets_per_slice`` edges. It takes several rows, numbered by ``slice``, so that no list
     grows without bound. A target's hash picks its slice, where its repeats still meet and count once.
+
+    Hubs are told by a 64-bit hash of their id, since a broadcast keyed by text claims a whole memory page
+    however few its rows. A node that shares a hub's hash is merely sliced too.
     """
-    edges = materialize(edges.withColumnRenamed("src", "node"))
-    targets, hubs = F.collect_set("dst").alias("targets"), heavy_keys(edges, "node", targets_per_slice)
+    node_hash = F.when(F.col("node").isNotNull(), F.xxhash64("node"))
+    edges = materialize(edges.withColumnRenamed("src", "node")).withColumn("node_hash", node_hash)
+    targets, hubs = F.collect_set("dst").alias("targets"), heavy_keys(edges, "node_hash", targets_per_slice)
     if hubs is None:
         return edges.groupBy("node").agg(targets), None
     hub_slice = F.pmod(F.xxhash64("dst"), F.ceil(F.col("row_count") / targets_per_slice)).alias("slice")
-    ordinary = lookup(edges, hubs, "node", "left_anti").groupBy("node").agg(targets)
-    return ordinary, lookup(edges, hubs, "node").groupBy("node", hub_slice).agg(targets)
+    ordinary = edges.join(hubs, "node_hash", "left_anti").groupBy("node").agg(targets)
+    return ordinary, edges.join(hubs, "node_hash").groupBy("node", hub_slice).agg(targets)
 
 
 def adjacency(
