@@ -111,6 +111,24 @@ def test_a_stopped_ranking_continues_from_its_saved_ranks(spark, tmp_path, edge_
     assert sorted(written_lines(tmp_path / "ranks")) == sorted(expected)
 
 
+def test_the_jobs_of_a_ranking_with_a_hub_do_not_double_with_every_round(spark, tmp_path):
+    edges = EDGES | {("1", str(node)) for node in range(pagerank.TARGETS_PER_SLICE + 1)}
+    edge_path, context = write_text(tmp_path / "edges.txt", map(" ".join, edges)), spark.sparkContext
+
+    def jobs_of(rounds: int) -> int:
+        path = f"{tmp_path}/ranks{rounds}"
+        context.setLocalProperty("spark.jobGroup.id", path)
+        try:
+            jobs.rank_nodes(spark, edge_path, path, rounds=rounds)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(path))
+
+    assert 0 < jobs_of(5) < 2 * jobs_of(2)
+    expected = [f"{node},{rank:.5f}" for node, rank in _iterated(edges, 5).items()]
+    assert sorted(written_lines(tmp_path / "ranks5")) == sorted(expected)
+
+
 def test_saved_ranks_are_tied_to_their_links_and_damping(spark):
     def fingerprint(edges: list, damping: float = 0.85) -> str:
         with pagerank.link_graph(frame(spark, edges, "src string, dst string"), damping) as graph:
