@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 from datetime import date
 
-from tests.building import frame, member, numbered, player, prediction_request, record, side
-from tests.comparing import assert_rows
+from tests.building import frame, member, numbered, player, prediction_request, record, side, write_tables
+from tests.comparing import assert_rows, executed_plan
 from triptych.operators import lookups, predictions, sheets
 from triptych.operators.age_model import SEASON_END, AgeModel
 from triptych.operators.requests import route_requests
+from triptych.plans.requests import lineup_resolution
 
 _SMALLEST_SIDE = ["GK", "DF", "DF", "DF", "MD", "MD", "FW"]
 
@@ -103,3 +104,11 @@ def test_match_details_name_the_scorers_teams_or_list_no_goals(spark):
         {"date": "2021-08-08", **header, "winner": 0, "goals": [], "red_cards": "No players"},
         "invalid_match",
     ]
+
+
+def test_listed_names_are_not_broadcast_however_small_their_file(spark, tmp_path):
+    body = json.dumps({"req_type": 1, "team1": {"name": "Club", "player1": "Ada", "player2": "Nobody"}})
+    players = [player(1, "Ada", "GK"), player(2, "Ada", None), player(3, None)]
+    resolved = lineup_resolution(spark, write_tables(tmp_path, request_files=[(7, body)], players=players))
+    assert "Broadcast" not in executed_plan(resolved)
+    assert_rows(resolved, [(7, 1, "player1", 1, "GK"), (7, 1, "player1", 2, None)])

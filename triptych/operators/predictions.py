@@ -49,7 +49,9 @@ def _entries(routed: DataFrame) -> DataFrame:
 
 def resolve_lineups(routed: DataFrame, players: DataFrame) -> DataFrame:
     """Give each listed name every player with exactly that name. Unknown names give no row."""
-    resolved = lookup(_entries(routed), players.select("player_name", "player_id", "player_role"), "player_name")
+    # Spark sizes the listed names by their compressed requests, and would broadcast them all if it had the choice.
+    bearers = players.select("player_name", "player_id", "player_role").hint("merge")
+    resolved = lookup(_entries(routed), bearers, "player_name")
     return resolved.select("request_id", "side", "slot", "player_id", "player_role")
 
 
