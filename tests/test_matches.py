@@ -109,6 +109,15 @@ def test_an_exported_match_lies_in_order_in_one_file_however_long(spark, tmp_pat
     assert positions == [0, *[seq for seq in range(1, 61) if seq % 4]]
 
 
+def test_a_larger_archive_is_exported_and_listed_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("triptych.operators.timeline.EVENTS_PER_PART", 20)
+    events = in_sequence(event(match, 1, 7, 8) for match in range(200) for _ in range(2))
+    archive = write_tables(tmp_path, match_events=events, match_records=[record(1)])
+    index = exports.export_timeline(spark, archive, f"{tmp_path}/out")
+    assert len(part_files(tmp_path / "out")) == index.rdd.getNumPartitions() == 20
+    assert_matches_sql(index, matches_sql.MATCH_TIMELINE_EXPORT, archive)
+
+
 def test_the_index_shows_lines_that_are_missing_or_out_of_order(spark, tmp_path):
     events = [event(1, seq, 7, 8) | {"seq": seq} for seq in (1, 2, 3)]
     archive = write_tables(tmp_path, match_events=events, match_records=[record(1)])

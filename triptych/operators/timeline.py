@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,16 +17,25 @@ from triptych.sources.storage import materialize
 
 # A hundred times the events of a real match, and about ten megabytes of text.
 EVENTS_PER_RUN = 100_000
+# What one task sorts and one file holds, on average.
+EVENTS_PER_PART = 500_000
+
+_LINE_VALUES = ("is_record", "event_code", "player_id")
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """The events of ordinary matches, the numbered events of overlong ones if there are any, and all their records."""
+    """The events of ordinary matches, the numbered events of overlong ones if there are any, and all their records.
+
+    The matches are dealt into ``parts`` partitions, so that a larger archive takes more tasks and not larger ones.
+    """
 
     events: DataFrame
+    long_matches: DataFrame
     long_events: DataFrame | None
     records: DataFrame
     events_per_run: int
+    parts: int
 
     def lines(self) -> DataFrame:
         """Give the ``line_text`` in order, with each match in one partition. A long match has many lines per row."""
@@ -34,7 +44,7 @@ class Timeline:
         if self.long_events is not None:
             rendered = rendered.unionByName(self._rendered_runs(), allowMissingColumns=True)
         rows = self.events.unionByName(rendered, allowMissingColumns=True)
-        ordered = rows.repartition("match_id").sortWithinPartitions("match_id", F.asc_nulls_first("seq"))
+        ordered = rows.repartition(self.parts, "match_id").sortWithinPartitions("match_id", F.asc_nulls_first("seq"))
         # Other events become text only here, because they are much smaller to shuffle as columns.
         return ordered.select(F.coalesce("rendered", _as_feed_line(EVENT_KEYS)).alias("line_text"))
 
@@ -44,13 +54,36 @@ class Timeline:
         Only ``seq``, which the feed form lacks, is taken from the archive: that of the event which belongs in this
         place. A line that is missing, added or out of order therefore shows in the list.
         """
-        numbered = self.events.withColumn("line_no", F.row_number().over(Window.partitionBy("match_id").orderBy("seq")))
-        if self.long_events is not None:
-            numbered = numbered.unionByName(self.long_events)
-        placed = lookup(_placed_lines(written), self.records.selectExpr("match_id", "1 AS headers"), "match_id", "left")
-        found = placed.withColumn("line_no", F.col("place") - F.coalesce("headers", F.lit(0)))
-        listed = found.join(numbered.select("match_id", "line_no", "seq"), ["match_id", "line_no"], "left")
-        return listed.select("match_id", "line_no", "kind", "seq", "event_code", "player_id")
+        lines = _parsed_lines(written)
+        if self.long_events is None:
+            listed = self._list_ordinary(lines)
+        else:
+            short, long = _split_matches(materialize(lines), self.long_matches)
+            listed = self._list_ordinary(short).unionByName(self._list_long(long))
+        kind = F.when(F.col("is_record"), RECORD).otherwise(EVENT).alias("kind")
+        return listed.select("match_id", "line_no", kind, "seq", "event_code", "player_id")
+
+    def _list_ordinary(self, lines: DataFrame) -> DataFrame:
+        """Number each match's written lines and its archived events, and pair them, all behind one shuffle."""
+        events = self.events.selectExpr("match_id", "seq AS row", "false AS is_record")
+        archived = events.unionByName(self.records.selectExpr("match_id", "NULL AS row", "true AS is_record"))
+        rows = lines.unionByName(archived, allowMissingColumns=True).repartition(self.parts, "match_id")
+        is_written = F.col("is_written")
+        is_header = ~is_written & F.col("is_record")
+        order = Window.partitionBy("match_id", is_written).orderBy(~is_header, "file", "block", "row")
+        line_no = F.row_number().over(order) - F.count_if(is_header).over(Window.partitionBy("match_id"))
+        numbered = rows.withColumn("is_written", F.col("file").isNotNull()).withColumn("line_no", line_no)
+        as_read = [F.max(F.when(is_written, F.col(name))).alias(name) for name in _LINE_VALUES]
+        seq = F.max(F.when(~is_written, F.col("row"))).alias("seq")
+        return numbered.groupBy("match_id", "line_no").agg(seq, *as_read).where("is_record IS NOT NULL")
+
+    def _list_long(self, lines: DataFrame) -> DataFrame:
+        """Do the same for overlong matches, without bringing one of them to a single task."""
+        lines = lines.withColumn("split", F.struct("file", "block")).drop("file", "block")
+        placed = number_runs(lines, ["match_id"], "split", "row", "place")
+        headed = lookup(placed, self.records.selectExpr("match_id", "1 AS headers"), "match_id", "left")
+        found = headed.withColumn("line_no", F.col("place") - F.coalesce("headers", F.lit(0))).drop("place", "headers")
+        return found.join(self.long_events.select("match_id", "line_no", "seq"), ["match_id", "line_no"], "left")
 
     def _rendered_runs(self) -> DataFrame:
         lines = F.sort_array(F.collect_list(F.struct("seq", _as_feed_line(EVENT_KEYS).alias("line"))))["line"]
@@ -63,24 +96,33 @@ def match_timeline(events: DataFrame, records: DataFrame, events_per_run: int =
     sizes = materialize(events.groupBy("match_id").count())
     long_matches = sizes.where(F.col("count") > events_per_run)
     played = unique_records(records).join(sizes, "match_id", "left_semi")
-    if long_matches.isEmpty():
-        return Timeline(events, None, played, events_per_run)
-    short, long = (lookup(events, long_matches, "match_id", how) for how in ("left_anti", "left_semi"))
-    return Timeline(short, number_rows(long, ["match_id"], ["seq"], "line_no"), played, events_per_run)
+    total, longest = (figure or 0 for figure in sizes.agg(F.sum("count"), F.max("count")).first())
+    parts = max(events.sparkSession.sparkContext.defaultParallelism, math.ceil(total / EVENTS_PER_PART))
+    long_events = None
+    if longest > events_per_run:
+        events, long = _split_matches(events, long_matches)
+        long_events = number_rows(long, ["match_id"], ["seq"], "line_no")
+    return Timeline(events, long_matches, long_events, played, events_per_run, parts)
+
+
+def _split_matches(rows: DataFrame, long_matches: DataFrame) -> list[DataFrame]:
+    """Give the rows of ordinary matches and those of overlong ones."""
+    return [lookup(rows, long_matches, "match_id", how) for how in ("left_anti", "left_semi")]
 
 
-def _placed_lines(written: DataFrame) -> DataFrame:
-    """Parse exported lines, and give each its ``place`` among those of its match, from 1 in the order of the files."""
+def _parsed_lines(written: DataFrame) -> DataFrame:
+    """Parse exported lines, keeping their position. A match lies in one file, so a hash can stand for the long path."""
     parsed = F.from_json("line_text", "wyId long, matchId long, eventId long, playerId long")
     lines = written.select("line_id", once(parsed).alias("line")).select(
-        F.struct("line_id.file", "line_id.block").alias("split"),
+        F.xxhash64("line_id.file").alias("file"),
+        F.col("line_id.block"),
         F.col("line_id.row"),
         F.coalesce("line.wyId", "line.matchId").alias("match_id"),
-        F.when(F.col("line.wyId").isNull(), EVENT).otherwise(RECORD).alias("kind"),
+        F.col("line.wyId").isNotNull().alias("is_record"),
         F.col("line.eventId").alias("event_code"),
         F.col("line.playerId").alias("player_id"),
     )
-    return number_runs(lines, ["match_id"], "split", "row", "place")
+    return lines.where("match_id IS NOT NULL")
 
 
 def _as_feed_line(keys: dict[str, str], *extra: Column) -> Column:
