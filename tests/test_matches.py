@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 import pytest
@@ -137,3 +138,14 @@ def test_ingesting_the_export_gives_back_the_archive(spark, tmp_path, odd_data):
     assert_matches_sql(tables.current_minutes().drop("seq"), matches_sql.MINUTES_PLAYED, odd_data)
     played = "SELECT match_id FROM match_records INTERSECT SELECT match_id FROM match_events"
     assert_matches_sql(tables.read("match_profiles").select("match_id"), played, odd_data)
+
+
+def test_a_compressed_export_has_the_same_lines_and_can_be_ingested(spark, tmp_path, odd_data):
+    exports.export_timeline(spark, odd_data, f"{tmp_path}/plain")
+    index = exports.export_timeline(spark, odd_data, f"{tmp_path}/feed", compress=True)
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in sorted((tmp_path / "feed").glob("part-*"))]
+    assert [text.split("\n")[:-1] for text in texts] == part_files(tmp_path / "plain")
+    assert_matches_sql(index, matches_sql.MATCH_TIMELINE_EXPORT, odd_data)
+    ingest_feed(spark, f"{tmp_path}/feed", f"{tmp_path}/tables", tables=["counters"]).awaitTermination()
+    totals = counters.sum_counters(SeasonTables(spark, f"{tmp_path}/tables").read("counters"))
+    assert_matches_sql(totals, matches_sql.PLAYER_MATCH_COUNTERS, odd_data)

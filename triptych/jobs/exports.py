@@ -36,17 +36,23 @@ def split_feed(spark: SparkSession, feed_path: str, output_root: str) -> DataFra
 
 
 def export_timeline(
-    spark: SparkSession, archive_dir: str, output_path: str, *, events_per_run: int = EVENTS_PER_RUN
+    spark: SparkSession,
+    archive_dir: str,
+    output_path: str,
+    *,
+    events_per_run: int = EVENTS_PER_RUN,
+    compress: bool = False,
 ) -> DataFrame:
     """Write the archive as feed lines for a backfill, each match's record ahead of its events.
 
     Every match lies whole and in order within one file. One with more than ``events_per_run`` events is
     sorted and rendered by many tasks, and only the finished text is appended by one. The result lists the
-    lines as they are read back from the files.
+    lines as they are read back from the files. ``compress`` writes the same lines as gzip files, which the
+    feed jobs read as they are.
     """
     require_absent(spark, output_path)
     timeline = match_timeline(*load_archive(spark, archive_dir), events_per_run)
-    write_lines(timeline.lines(), "line_text", output_path)
+    write_lines(timeline.lines(), "line_text", output_path, compress=compress)
     return timeline.index(read_lines(spark, output_path))
 
 

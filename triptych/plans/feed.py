@@ -56,7 +56,7 @@ def feed_csv_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter table after a backfill, which exports the archive as a feed and ingests that."""
     root = scratch_folder(spark)
-    exports.export_timeline(spark, data_dir, f"{root}/feed")
+    exports.export_timeline(spark, data_dir, f"{root}/feed", compress=True)
     ingest_feed(spark, f"{root}/feed", root).awaitTermination()
     return sum_counters(SeasonTables(spark, root).read("counters"))
 

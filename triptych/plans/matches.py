@@ -56,7 +56,7 @@ def profile_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_timeline_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the archive's export in feed form, by match and line number."""
-    return exports.export_timeline(spark, data_dir, f"{scratch_folder(spark)}/timeline")
+    return exports.export_timeline(spark, data_dir, f"{scratch_folder(spark)}/timeline", compress=True)
 
 
 def player_season_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from triptych.sources.storage import publish
 from triptych.sources.tables import LINES, is_parquet
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files, or a Parquet table of lines, as ``line_id`` and ``line_text``.
@@ -28,9 +30,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").select(position.alias("line_id"), text.alias("line_text"))
 
 
-def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
-    """Write ``line`` for every row. Sorted rows stay sorted across the part files, taken by name."""
-    publish(rows.sparkSession, path, rows.select(line).write.text)
+def write_lines(rows: DataFrame, line: Column | str, path: str, *, compress: bool = False) -> None:
+    """Write ``line`` for every row. Sorted rows stay sorted across the part files, taken by name.
+
+    ``compress`` writes gzip files, which Spark reads like plain ones but cannot split.
+    """
+    publish(rows.sparkSession, path, rows.select(line).write.options(**(_FAST_GZIP if compress else {})).text)
 
 
 def write_figures(row: DataFrame, figures: list[Column], path: str) -> None:
