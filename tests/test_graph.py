@@ -18,6 +18,7 @@ from triptych.plans import graph as queries
 
 LINES = ["# from to", "1\t2", "1 2", "1\t3", "2\t3", "3\t1", "3\t4", "5\t1", "", "1 2 3"]
 EDGES = {("1", "2"), ("1", "3"), ("2", "3"), ("3", "1"), ("3", "4"), ("5", "1")}
+RANKS = "node string, stored_rank double"
 
 
 def _web() -> set[tuple[str, str]]:
@@ -56,6 +57,21 @@ def test_each_update_reads_the_files_of_the_step_before(spark, tmp_path, edge_pa
     ]
 
 
+@pytest.mark.parametrize("hub_edges", [0, 4, 100])
+def test_contributions_of_null_and_repeated_rows_are_the_same_for_hubs_and_other_sources(spark, hub_edges):
+    listed = [("a", "b"), ("a", "b"), ("a", "a"), ("a", ""), ("a", None), ("a", None), (None, "a"), (None, None)]
+    listed += [("b", None), ("b", None), ("", "a"), ("new", "a"), ("new", "A"), ("twice", "a")]
+    stored = [("a", 2.0), ("b", None), ("", 0.0), (None, 7.0), ("gone", 9.0), ("twice", 3.0), ("twice", 4.0)]
+    edges, ranks = frame(spark, listed, "src string, dst string"), frame(spark, stored, RANKS)
+    contributions = pagerank.rank_contributions(edges, ranks, hub_edges)
+    assert contributions.columns == ["src", "dst", "out_degree", "src_rank", "contribution"]
+    expected = [("a", dst, 4, 2.0, 0.5) for dst in ("b", "a", "", None)] + [("new", dst, 2, 1.0, 0.5) for dst in "aA"]
+    expected += [("b", None, 1, 1.0, 1.0), ("", "a", 1, 0.0, 0.0)]
+    expected += [("twice", "a", 1, rank, rank) for rank in (3.0, 4.0)]
+    assert_rows(contributions, expected)
+    assert pagerank.rank_contributions(edges.limit(0), ranks, hub_edges).collect() == []
+
+
 def test_a_hub_gets_one_row_and_one_sorted_line(spark, tmp_path):
     edge_path = write_text(tmp_path / "edges.txt", [f"{src} {dst}" for src, dst in _web()] * 2)
     adjacency, start = f"{tmp_path}/adjacency", f"{tmp_path}/start"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ def _largest_share(rows) -> float:
     [
         (graph.link_edges, 1),
         (graph.sink_nodes, 2),
+        (graph.rank_contributions, 2),
         (sketches.shape_key_audit, 2),
         (matches.event_counters, 0),
         (matches.player_match_counters, 1),
@@ -115,6 +117,22 @@ def test_stored_ranks_are_shuffled_once_though_an_iteration_reads_them_twice(spa
         assert "ReusedExchange" in advanced._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_contributions_of_a_hub_are_made_by_several_tasks(spark, hot_rows):
+    edges = hot_rows.selectExpr("string(key) AS src", "text AS dst")
+    ranks = spark.range(100).selectExpr("string(id) AS node", "2D AS stored_rank")
+    contributions = pagerank.rank_contributions(edges, ranks, hub_edges=1000)
+    placed = contributions.select("src", F.spark_partition_id()).collect()
+    hub_rows = Counter(partition for src, partition in placed if src == "0")
+    assert hub_rows.total() == 10_000 and max(hub_rows.values()) < hub_rows.total() / 2
+
+
+def test_a_hot_key_is_told_from_nearly_all_others(hot_rows):
+    hot = [row.key for row in hot_rows.where(skew.hot_key_condition(hot_rows, "key", 1000)).collect()]
+    assert hot.count(0) == 10_000 and len(hot) < 10_050
+    assert hot_rows.where(skew.hot_key_condition(hot_rows, "key", 11_000)).isEmpty()
+    assert hot_rows.where(skew.hot_key_condition(hot_rows, "id", 0)).isEmpty()
+
+
 def test_a_lookup_between_two_aggregations_on_its_key_still_splits_the_hot_key(hot_rows):
     sizes = hot_rows.groupBy("key").count()
     joined = skew.lookup(hot_rows, sizes, "key").groupBy("key").agg(F.max("text"), F.sum("count"))

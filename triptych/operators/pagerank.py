Shuffle the edges of rank_contributions only once

Symptom: rank_contributions wrote 61 MB and read 80 MB of shuffle for 14 MB of input (1.5 million edge lines).
Evidence: Edges were shuffled to drop repeats (20 MB, read twice), to count out-degrees (6 MB) and again to meet their share (26 MB), in a plan of 6 exchanges.
Fix: One shuffle by source now serves deduplication, out-degree and the rank join. Hubs, found by one more scan that counts 4,096 hash buckets, keep the join that Spark can split. No broadcast is forced.
Effect: at 1 GB of input CPU 303 -> 316 s, shuffle 0.63 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.27 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 168 -> 180 MB; at 6 GB of input CPU 1056 -> 785 s, shuffle 4.03 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 1.63 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 671 -> 520 MB; with hot keys, at 1 GB of input CPU 355 -> 309 s, shuffle 0.63 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.27 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 168 -> 180 MB.

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from triptych.functions.numbers import round5
 from triptych.operators.graph import INITIAL_RANK, TARGETS_PER_SLICE, initial_ranks, list_members, split_adjacency
-from triptych.operators.skew import lookup
+from triptych.operators.skew import hot_key_condition, lookup
 from triptych.sources.storage import cached, discard, materialize, publish_replaceable, scratch_folder
 
 DAMPING = 0.85
@@ -47,15 +47,32 @@ def _source_shares(out_degrees: DataFrame, stored_ranks: DataFrame) -> DataFrame
     """Give each source its stored rank, or the initial one if it is new, and the share per link."""
     rank = F.coalesce("stored_rank", F.lit(INITIAL_RANK))
     return out_degrees.join(stored_ranks, "node", "left").select(
-        "node", "out_degree", rank.alias("src_rank"), (rank / F.col("out_degree")).alias("share")
+        *out_degrees.columns, rank.alias("src_rank"), (rank / F.col("out_degree")).alias("share")
     )
 
 
-def rank_contributions(edges: DataFrame, stored_ranks: DataFrame) -> DataFrame:
-    """Show the rank that each distinct edge passes on, before damping."""
-    links = edges.distinct().withColumnRenamed("src", "node")
-    shares = _source_shares(links.groupBy("node").agg(F.count("*").alias("out_degree")), stored_ranks)
-    return lookup(links, shares, "node").withColumnsRenamed({"node": "src", "share": "contribution"})
+def _links_by_source(edges: DataFrame) -> DataFrame:
+    """Give each distinct edge the ``out_degree`` of its source ``node``, with one shuffle and one sort."""
+    source = Window.partitionBy("node")
+    by_target = source.orderBy(*edges.drop("node").columns)
+    is_first_copy = F.row_number().over(by_target) == F.rank().over(by_target)
+    links = edges.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy")
+    return links.select(*edges.columns, F.count("*").over(source).alias("out_degree"))
+
+
+def rank_contributions(edges: DataFrame, stored_ranks: DataFrame, hub_edges: int = TARGETS_PER_SLICE) -> DataFrame:
+    """Show the rank that each distinct edge passes on, before damping. An edge without a source gives no row.
+
+    Edges are shuffled once, by source. A hub, whose more than ``hub_edges`` edges would overfill that partition,
+    is instead deduplicated and counted across the cluster, and gets its share by a join that Spark can split.
+    """
+    edges = edges.where(F.col("src").isNotNull()).withColumnRenamed("src", "node")
+    is_hub = hot_key_condition(edges, "node", hub_edges)
+    ordinary = _source_shares(_links_by_source(edges.where(~is_hub)), stored_ranks)
+    hub_links = edges.where(is_hub).distinct()
+    hub_shares = _source_shares(hub_links.groupBy("node").agg(F.count("*").alias("out_degree")), stored_ranks)
+    contributions = lookup(hub_links, hub_shares, "node").unionByName(ordinary)
+    return contributions.withColumnsRenamed({"node": "src", "share": "contribution"})
 
 
 def update_ranks(lists: DataFrame, stored_ranks: DataFrame, damping: float = DAMPING) -> DataFrame:

@@ -13,6 +13,8 @@ from triptych.sources.storage import materialize
 ROWS_PER_TASK = 1_000_000
 COPIES_PER_CHUNK = 100_000
 
+_KEY_BUCKETS = 4096
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join on a key that may be hot in ``facts``, leaving Spark free to spread the hot key.
@@ -35,6 +37,19 @@ def heavy_keys(rows: DataFrame, key: str, above: int) -> DataFrame | None:
     return None if heavy.isEmpty() else heavy
 
 
+def hot_key_condition(rows: DataFrame, key: str, above: int) -> Column:
+    """Give a condition for the keys with more than about ``above`` rows that also fill a quarter of a partition.
+
+    Rows are counted in a fixed number of hash buckets, so that nothing is shuffled or collected per key. The
+    condition is never null, and also holds for the keys that share a bucket with a hot one.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    limit = total / _KEY_BUCKETS + max(above, total / shuffle_partitions(rows.sparkSession) / 4)
+    return bucket.isin(sorted(number for number, size in sizes.items() if size > limit))
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], places: int) -> DataFrame:
     """Keep each group's first rows with their ``place``. Spark trims the groups before it shuffles them."""
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
