@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import random
+import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +90,25 @@ def test_any_turns_are_read_back_exactly(spark, template):
         assert list(map(rendering.count, template.controls)) == [len(turns)] * 3 + [0] * len(template.reserved)
 
 
+@pytest.mark.parametrize("template", [TEMPLATE, ChatTemplate("^a", "]b", "-c", ("&d", "&e", "[f", "7g", "🙂h", "Ei"))])
+def test_exactly_the_control_strings_are_escaped(spark, template):
+    firsts, rests = zip(*[(control[0], control[1:]) for control in template.controls])
+    cases = [(odd, odd or "") for odd in ODD_TEXTS if "<" not in (odd or "")]
+    for first, slashes, rest in product(firsts, ("", "\\", "\\\\"), rests):
+        added = "\\" if first + rest in template.controls else ""
+        cases.append((f"{first}{slashes}{rest} " * 2, f"{first}{added}{slashes}{rest} " * 2))
+    texts, escaped = frame(spark, [case[:1] for case in cases], "text string"), template.escape(F.col("text"))
+    rows = texts.select(template.unescape(escaped), escaped).collect()
+    assert rows == [(text or "", disarmed) for text, disarmed in cases]
+    assert texts.where("text IS NULL").select(template.unescape(F.col("text"))).collect() == [(None,)]
+
+
+def test_plain_text_is_not_tried_against_every_control_string(spark):
+    texts = spark.range(1).selectExpr("string(id) AS text")
+    assert re.search(r"regexp_replace\([^|]*, \[[^|]*\]\(\?=", plan_of(texts.select(TEMPLATE.escape(F.col("text")))))
+    assert re.search(r"WHEN Contains\(.* THEN regexp_replace", plan_of(texts.select(TEMPLATE.unescape(F.col("text")))))
+
+
 @pytest.mark.parametrize("controls", [("<a>", "<a>"), ("<a>", "><"), ("##", "<b>"), ("a", "<b>")])
 def test_ambiguous_control_strings_are_refused(controls):
     with pytest.raises(ValueError):

Find control strings by their first character in formatted_chats

Symptom: formatted_chats took 552 CPU seconds a GB on 46 MB of conversations.
Evidence: The stage that renders chats and reads them back took 22 of 24 JVM seconds. Its largest cost was the escape pattern, which tried eight alternatives at every character, in three passes over the texts.
Fix: The pattern now opens with a class of the control strings' first characters, and unescaping skips texts that hold no backslash.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 229 -> 198 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 679 -> 379 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 405 -> 42 MB; with hot keys, at 0.6 GB of input CPU 226 -> 202 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -49,15 +49,22 @@ class ChatTemplate:
         return self.opening, self.divider, self.closing, *self.reserved
 
     def _first_characters(self) -> str:
-        return "|".join(rf"{_literal(control[0])}(?=\\*+{_literal(control[1:])})" for control in self.controls)
+        """Match the first character of a control string, escaped or not.
+
+        The pattern opens with a character class, since Java would try each alternative at every place in the text.
+        """
+        firsts = "".join(sorted({_literal(control[0]) for control in self.controls}))
+        rests = "|".join(rf"(?<={_literal(control[0])})\\*+{_literal(control[1:])}" for control in self.controls)
+        return f"[{firsts}](?={rests})"
 
     def escape(self, text: Column) -> Column:
         """Disarm the control strings in a text. Null becomes the empty text."""
         return F.regexp_replace(F.coalesce(text, F.lit("")), self._first_characters(), r"$0\\")
 
     def unescape(self, text: Column) -> Column:
-        """Undo `escape`."""
-        return F.regexp_replace(text, rf"({self._first_characters()})\\", "$1")
+        """Undo `escape`. A text without a backslash has nothing to undo, and is not searched."""
+        pattern = rf"({self._first_characters()})\\"
+        return let(text, lambda own: F.when(own.contains("\\"), F.regexp_replace(own, pattern, "$1")).otherwise(own))
 
     def render(self, turns: Column) -> Column:
         """Give the struct of the ``formatted`` text and its ``loss_spans``."""
