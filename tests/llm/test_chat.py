@@ -11,7 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, runs_python, with_clashes
-from triptych.llm.chat_layouts import LAYOUTS, TURNS, UNNUMBERED_PART, Fields, canonical_turns, gather_messages
+from triptych.llm.chat_layouts import (
+    LAYOUTS,
+    TURNS,
+    UNNUMBERED_PART,
+    Fields,
+    canonical_turns,
+    field_paths,
+    gather_messages,
+)
 from triptych.llm.chat_template import TEMPLATE, ChatTemplate, format_chats
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
@@ -49,6 +57,26 @@ def test_fingerprints_select_layouts(spark):
     assert not runs_python(chats) and "Exchange" not in plan_of(chats)
 
 
+def test_field_paths_of_null_empty_and_oddly_named_values(spark):
+    cases = [
+        (None, [None], ["p"]),
+        ("null", [None], ["p"]),
+        ('{"a": {}, "b": []}', [], []),
+        ('{"": 1, "a.b": 2, "a[b": null}', ["", "a_b"], ["p.", "p.a_b"]),
+        ('{"": {"a": 1}}', [".a"], ["p..a"]),
+        ('[1, {"a": 1}, null, [2], {"a": 3}]', ["[]", "[].a", "[][]"], ["p[]", "p[].a", "p[][]"]),
+        ('{"a": [{"b": 1, "c": {"too deep": 1}}, {"b": 2}]}', ["a[].b"], ["p.a[].b"]),
+    ]
+    paths = [field_paths(F.try_parse_json("record"), 3, F.lit(prefix).cast("string")) for prefix in (None, "p")]
+    records = frame(spark, [case[:1] for case in cases], "record string")
+    assert records.select(*paths).collect() == [case[1:] for case in cases]
+
+
+def test_a_field_name_is_not_cleaned_again_at_every_level_below_it(spark):
+    plan = plan_of(canonical_turns(spark.range(1).selectExpr("string(id) AS record")).select("fingerprint"))
+    assert plan.count("translate(") == plan.count("map_entries(") > 0
+
+
 def test_a_variant_record_may_hold_a_text_too_long_for_the_json_parser(spark):
     record = F.to_variant_object(F.struct(F.lit("Q").alias("prompt"), F.repeat(F.lit("A"), "id").alias("completion")))
     chats = format_chats(canonical_turns(spark.range(21_000_000, 21_000_001).select(record.alias("record"))))

@@ -106,21 +106,33 @@ def _fingerprints(layouts: Mapping[str, Layout]) -> dict[str, str]:
     return names
 
 
-def field_paths(value: Column, depth: int, prefix: Column) -> Column:
-    """List the distinct paths to the plain values within ``depth`` steps. A step enters a field or a list."""
+def _steps_below(value: Column, depth: int) -> Column:
+    """List the ways to the plain values inside a value, with ``.name`` for a field and ``[]`` for a list.
+
+    They are built from the inside out, so that those of a list's elements are merged before they grow longer.
+    """
     fields, elements = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
-    nothing = F.array().cast("array<string>")
+    itself, nothing = F.array(F.lit("")), F.array().cast("array<string>")
     if not depth:
-        return F.when(fields.isNull() & elements.isNull(), F.array(prefix)).otherwise(nothing)
+        return F.when(fields.isNull() & elements.isNull(), itself).otherwise(nothing)
 
     def in_field(entry: Column) -> Column:
-        return field_paths(entry["value"], depth - 1, F.concat_ws(".", prefix, F.translate(entry["key"], ".[", "__")))
+        name = F.translate(entry["key"], ".[", "__")
+        return F.transform(_steps_below(entry["value"], depth - 1), lambda steps: F.concat(F.lit("."), name, steps))
+
+    below_elements = F.array_distinct(F.flatten(F.transform(elements, lambda item: _steps_below(item, depth - 1))))
+    in_elements = F.transform(below_elements, lambda steps: F.concat(F.lit("[]"), steps))
+    return F.coalesce(F.flatten(F.transform(F.map_entries(fields), in_field)), in_elements, itself)
+
+
+def field_paths(value: Column, depth: int, prefix: Column) -> Column:
+    """List the distinct paths to the plain values within ``depth`` steps. A step enters a field or a list."""
 
-    def in_element(element: Column) -> Column:
-        return field_paths(element, depth - 1, F.concat_ws("", prefix, F.lit("[]")))
+    def path(steps: Column) -> Column:
+        without_prefix = F.when(steps != "", F.regexp_replace(steps, r"^\.", ""))
+        return F.coalesce(F.concat(prefix, steps), without_prefix)
 
-    nested = F.coalesce(F.transform(F.map_entries(fields), in_field), F.transform(elements, in_element))
-    return F.coalesce(F.array_distinct(F.flatten(nested)), F.array(prefix))
+    return F.array_distinct(F.transform(_steps_below(value, depth), path))
 
 
 def canonical_turns(records: DataFrame, column: str = "record", layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
