@@ -77,6 +77,23 @@ def test_a_field_name_is_not_cleaned_again_at_every_level_below_it(spark):
     assert plan.count("translate(") == plan.count("map_entries(") > 0
 
 
+def test_only_the_nestings_that_a_layout_has_are_searched(spark):
+    plan = plan_of(canonical_turns(spark.range(1).selectExpr("string(id) AS record")).select("fingerprint"))
+    assert plan.count("map_entries(") <= 5
+
+
+def test_a_search_by_nesting_finds_every_wanted_path_of_odd_records(spark):
+    wanted = ["prompt", "a_b", "[].a", "messages[].role", "messages[].content", "thread.posts[].body.text"]
+    odd = [None, {}, {"a.b": 1}, [{"a": 1}], {"": [{"a": None}]}, {"prompt": []}, {"messages": {"role": "user"}}]
+    odd += [{"messages": [[{"role": "user"}], {"role": {}}, 1, {"content": ""}]}, {"thread": [{"posts": POSTS}]}]
+    texts = [json.dumps(record) for record in odd + [case[0] for case in RECORDS]] + ["", None]
+    record, no_prefix = F.try_parse_json("record"), F.lit(None).cast("string")
+    found = [F.array_intersect(field_paths(record, 5, no_prefix, like), F.lit(wanted)) for like in (None, wanted)]
+    everywhere, by_nesting = zip(*frame(spark, [(text,) for text in texts], "record string").select(*found).collect())
+    assert by_nesting == everywhere
+    assert {path for paths in by_nesting for path in paths} == set(wanted)
+
+
 def test_a_variant_record_may_hold_a_text_too_long_for_the_json_parser(spark):
     record = F.to_variant_object(F.struct(F.lit("Q").alias("prompt"), F.repeat(F.lit("A"), "id").alias("completion")))
     chats = format_chats(canonical_turns(spark.range(21_000_000, 21_000_001).select(record.alias("record"))))

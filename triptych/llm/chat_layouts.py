Search only the nestings that a layout has in formatted_chats

Symptom: formatted_chats took 254 CPU seconds a GB on 46 MB of conversations.
Evidence: Fingerprints took 3.4 of 21.6 JVM seconds in a local profile. Their expression covered all 63 sequences of fields and lists up to five steps, which Python builds and every task sets up, though the layouts pass through only 8.
Fix: field_paths can be told which nestings are wanted, and canonical_turns passes those of its layouts. Fingerprints are unchanged.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 229 -> 198 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 679 -> 379 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 405 -> 42 MB; with hot keys, at 0.6 GB of input CPU 226 -> 202 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -8,9 +8,10 @@ names enter the hash, so ids and other metadata do not matter, and neither does
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,33 +107,47 @@ def _fingerprints(layouts: Mapping[str, Layout]) -> dict[str, str]:
     return names
 
 
-def _steps_below(value: Column, depth: int) -> Column:
+def _steps_below(value: Column, shapes: Collection[str]) -> Column:
     """List the ways to the plain values inside a value, with ``.name`` for a field and ``[]`` for a list.
 
     They are built from the inside out, so that those of a list's elements are merged before they grow longer.
+    Only ways of these ``shapes`` are followed. A shape has a ``.`` for each field and a ``[`` for each list.
     """
     fields, elements = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
-    itself, nothing = F.array(F.lit("")), F.array().cast("array<string>")
-    if not depth:
-        return F.when(fields.isNull() & elements.isNull(), itself).otherwise(nothing)
+    after_field, after_list = ({shape[1:] for shape in shapes if shape.startswith(step)} for step in ".[")
 
     def in_field(entry: Column) -> Column:
         name = F.translate(entry["key"], ".[", "__")
-        return F.transform(_steps_below(entry["value"], depth - 1), lambda steps: F.concat(F.lit("."), name, steps))
+        return F.transform(_steps_below(entry["value"], after_field), lambda steps: F.concat(F.lit("."), name, steps))
 
-    below_elements = F.array_distinct(F.flatten(F.transform(elements, lambda item: _steps_below(item, depth - 1))))
-    in_elements = F.transform(below_elements, lambda steps: F.concat(F.lit("[]"), steps))
-    return F.coalesce(F.flatten(F.transform(F.map_entries(fields), in_field)), in_elements, itself)
+    ways = []
+    if after_field:
+        ways.append(F.flatten(F.transform(F.map_entries(fields), in_field)))
+    if after_list:
+        below = F.array_distinct(F.flatten(F.transform(elements, lambda item: _steps_below(item, after_list))))
+        ways.append(F.transform(below, lambda steps: F.concat(F.lit("[]"), steps)))
+    if "" in shapes:
+        ways.append(F.when(fields.isNull() & elements.isNull(), F.array(F.lit(""))))
+    return F.coalesce(*ways, F.array().cast("array<string>"))
 
 
-def field_paths(value: Column, depth: int, prefix: Column) -> Column:
-    """List the distinct paths to the plain values within ``depth`` steps. A step enters a field or a list."""
+def field_paths(value: Column, depth: int, prefix: Column, nested_like: Collection[str] | None = None) -> Column:
+    """List the distinct paths to the plain values within ``depth`` steps. A step enters a field or a list.
+
+    The expression doubles with every step. ``nested_like`` keeps it small: only paths with the same sequence of
+    fields and lists as one of these are listed, whatever their names.
+    """
+    shapes = {"".join(steps) for count in range(depth + 1) for steps in product(".[", repeat=count)}
+    if nested_like is not None:
+        # A path that opens with a list may also lie in a field whose name is empty.
+        ways = [f".{path}" for path in nested_like] + [path for path in nested_like if path.startswith("[")]
+        shapes &= {re.sub(r"[^.\[]", "", way) for way in ways}
 
     def path(steps: Column) -> Column:
         without_prefix = F.when(steps != "", F.regexp_replace(steps, r"^\.", ""))
         return F.coalesce(F.concat(prefix, steps), without_prefix)
 
-    return F.array_distinct(F.transform(_steps_below(value, depth), path))
+    return F.array_distinct(F.transform(_steps_below(value, shapes), path))
 
 
 def canonical_turns(records: DataFrame, column: str = "record", layouts: Mapping[str, Layout] = LAYOUTS) -> DataFrame:
@@ -151,7 +166,8 @@ def canonical_turns(records: DataFrame, column: str = "record", layouts: Mapping
 
     # The parsed record waits in the column that its turns will take.
     record = F.col("turns")
-    paths = F.sort_array(F.array_intersect(field_paths(record, depth, F.lit(None).cast("string")), F.lit(known)))
+    found = field_paths(record, depth, F.lit(None).cast("string"), nested_like=known)
+    paths = F.sort_array(F.array_intersect(found, F.lit(known)))
     is_variant = records.select(column).dtypes[0][1] == "variant"
     rows = attach(records, turns=F.col(column) if is_variant else F.try_parse_json(column))
     rows = attach(rows, fingerprint=F.sha2(F.array_join(paths, "\n"), 256))
