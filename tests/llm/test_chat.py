@@ -154,6 +154,25 @@ def test_plain_text_is_not_tried_against_every_control_string(spark):
     assert re.search(r"WHEN Contains\(.* THEN regexp_replace", plan_of(texts.select(TEMPLATE.unescape(F.col("text")))))
 
 
+def test_many_null_repeated_and_unordered_spans_are_read_as_each_is_alone(spark):
+    text = "".join(f"é{number}🙂<\\/s>" for number in range(200))
+    spans = [(start, start + start % 11) for start in range(0, 2000, 13)]
+    masks = [spans[:count] for count in (0, 1, 15, 16, 17, 32, len(spans))] + [spans[::-1], spans * 2, None]
+    masks += [[None, (None, 4), (3, None), (9, 2), (5, 9)], [(40, 50), (-6, -2)], [None] * 20]
+    schema = "formatted string, spans array<struct<start: int, end: int>>"
+    chats, formatted = frame(spark, list(product([text, "", None], masks)), schema), F.col("formatted")
+    alone = F.transform("spans", lambda at: TEMPLATE.unescape(formatted.substr(at.start + 1, at.end - at.start)))
+    rows = chats.select(TEMPLATE.read_loss_text(formatted, F.col("spans")), F.array_join(alone, "")).collect()
+    assert [row[0] for row in rows] == [row[1] for row in rows]
+
+
+def test_a_rendering_is_not_counted_from_its_start_for_every_span(spark):
+    chats = frame(spark, [("said", [(1, 3)])], "formatted string, spans array<struct<start: int, end: int>>")
+    plan = plan_of(chats.repartition(1).select(TEMPLATE.read_loss_text(chats.formatted, chats.spans).alias("loss")))
+    assert re.search(r"substr(ing)?\(lambda ", plan)
+    assert not re.search(r"substr(ing)?\(formatted#\d+, \(lambda ", plan)
+
+
 @pytest.mark.parametrize("controls", [("<a>", "<a>"), ("<a>", "><"), ("##", "<b>"), ("a", "<b>")])
 def test_ambiguous_control_strings_are_refused(controls):
     with pytest.raises(ValueError):

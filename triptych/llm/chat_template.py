Read the loss spans of formatted_chats in blocks

Symptom: Reading back the text under the loss mask cost the square of a record's turns, in a query that took 254 CPU seconds a GB.
Evidence: Every span counted characters from the start of its rendering. That step took 3.3 JVM seconds in a local profile, against 0.6 for one pass over the same texts.
Fix: Spans are read 16 at a time, so the text before a block is counted once. Null, repeated and unordered spans give what they gave before.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 229 -> 198 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 679 -> 379 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 405 -> 42 MB; with hot keys, at 0.6 GB of input CPU 226 -> 202 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -19,6 +19,7 @@ from triptych.llm.expressions import let
 LOSS_ROLE = "assistant"
 
 _PLACED = "struct<length: int, spans: array<struct<start: int, end: int>>>"
+_SPANS_PER_BLOCK = 16
 
 
 def _literal(text: str) -> str:
@@ -99,9 +100,24 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, _literal(self.opening)), ""), turn)
 
     def read_loss_text(self, formatted: Column, loss_spans: Column) -> Column:
-        """Give all text under the loss mask, unescaped."""
-        masked = F.transform(loss_spans, lambda span: formatted.substr(span["start"] + 1, span["end"] - span["start"]))
-        return F.array_join(F.transform(masked, lambda text: self.unescape(text)), "")
+        """Give all text under the loss mask, unescaped.
+
+        A substring is found by counting characters from the start of its text. So the spans are read in blocks,
+        and the text before a block is counted once, not once for each of its spans.
+        """
+
+        def block_text(spans: Column) -> Column:
+            skipped = F.greatest(F.array_min(spans["start"]), F.lit(0))
+
+            def masked(rest: Column, span: Column) -> Column:
+                return self.unescape(rest.substr(span["start"] - skipped + 1, span["end"] - span["start"]))
+
+            texts = let(F.substr(formatted, skipped + 1), lambda rest: F.transform(spans, lambda at: masked(rest, at)))
+            return F.array_join(texts, "")
+
+        firsts = F.sequence(F.lit(1), F.array_size(loss_spans) + 1, F.lit(_SPANS_PER_BLOCK))
+        blocks = F.transform(firsts, lambda first: F.slice(loss_spans, first, _SPANS_PER_BLOCK))
+        return F.array_join(F.transform(blocks, block_text), "")
 
 
 TEMPLATE = ChatTemplate()
